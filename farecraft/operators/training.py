@@ -1,0 +1,299 @@
+"""Training the two-tower model with Adam on the loss 1 - mean(cosine).
+
+Tasks compute exact gradients on their share of the pairs. Where the weights live depends on their
+measured size: a small model is broadcast and updated in one place, a large one stays a table.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farecraft.functions import vectors
+from farecraft.functions.draws import draw_bits
+from farecraft.operators.features import FLIGHT, USER, training_pairs
+from farecraft.operators.model import TwoTowerModel
+from farecraft.operators.skew import assign_row_ids, lookup
+from farecraft.session import checkpointed, staged
+
+EPOCHS = 30
+LEARNING_RATE = 0.001
+BATCH_PAIRS = 32
+
+_STATE = ("weights", "first_moment", "second_moment")
+_NUMBER_TYPES = {"float": np.float32, "double": np.float64}
+_MIN_PAIRS_PER_TASK = 4096
+_PAIRS_PER_BLOCK = 20_000
+
+
+def assign_minibatches(
+    pairs: DataFrame, epochs: Sequence[int], seed: int, size: int = BATCH_PAIRS
+) -> DataFrame:
+    """For each epoch, shuffle the pairs afresh (``pos``) and cut them into batches."""
+    per_epoch = pairs.withColumn("epoch", F.explode(F.lit(list(epochs))))
+    drawn = per_epoch.withColumn("lot", draw_bits(seed, "shuffle", "epoch", "record_id"))
+    shuffled = assign_row_ids(drawn, ["lot", "record_id"], within="epoch", name="pos")
+    batch_no = F.call_function("div", F.col("pos"), F.lit(size))
+    return shuffled.select("epoch", *pairs.columns, "pos", batch_no.alias("batch_no"))
+
+
+def pair_scores(model: TwoTowerModel, preferences: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``score`` of each flight record for its own user."""
+    pairs = training_pairs(model.represent_users(preferences), model.represent(records, FLIGHT))
+    return model.with_scores(pairs).select("record_id", "score")
+
+
+def similarity_loss(
+    model: TwoTowerModel, preferences: DataFrame, records: DataFrame, size: int = BATCH_PAIRS
+) -> DataFrame:
+    """The loss of each batch of pairs in ``record_id`` order, and their unweighted mean."""
+    scores = checkpointed(pair_scores(model, preferences, records))
+    batches = (
+        assign_row_ids(scores, ["record_id"])
+        .groupBy(F.call_function("div", F.col("row_id"), F.lit(size)).alias("batch_no"))
+        .agg(F.count("*").cast("int").alias("pairs"), (1 - F.avg("score")).alias("loss"))
+    )
+    return batches.withColumn("epoch_loss", batches.agg(F.avg("loss")).scalar())
+
+
+@dataclass
+class Pairs:
+    """Encoded training pairs in shared storage: record_id, user_input and flight_input."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def encode(cls, model: TwoTowerModel, preferences: DataFrame, records: DataFrame) -> "Pairs":
+        """Encode once for all steps. Spreading by record evens out the busiest accounts."""
+        users = model.with_slots(preferences, USER).select("user_id", "user_input")
+        flights = model.with_slots(records, FLIGHT).select("record_id", "user_id", "flight_input")
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        pairs = training_pairs(users, flights).drop("user_id")
+        rows = checkpointed(pairs.repartition(cores, "record_id"))
+        return cls(rows, rows.count())
+
+    def batches(self, epoch: int, seed: int, size: int | None) -> Iterator["Pairs"]:
+        """An epoch's reshuffled batches; one batch of everything if ``size`` is not given."""
+        if size is None or size >= self.count:
+            yield self
+            return
+        assigned = staged(assign_minibatches(self.rows, [epoch], seed, size), "batch_no")
+        for number, start in enumerate(range(0, self.count, size)):
+            rows = assigned.where(F.col("batch_no") == number).select(*self.rows.columns)
+            yield Pairs(rows, min(size, self.count - start))
+
+    @cached_property
+    def in_blocks(self) -> DataFrame:
+        blocks = math.ceil(self.count / _PAIRS_PER_BLOCK)
+        return self.rows.withColumn("block", F.pmod(F.xxhash64("record_id"), blocks))
+
+    @cached_property
+    def slots_per_block(self) -> DataFrame:
+        """The weights that each block needs. Even the hottest slot occurs once per block."""
+        slot = F.explode(F.concat("user_input", "flight_input")).alias("slot")
+        return checkpointed(self.in_blocks.select("block", slot).distinct())
+
+
+class Trainer(ABC):
+    """Adam's state for a model: each slot's weights and moments, and the ``steps`` taken so far."""
+
+    def __init__(
+        self,
+        model: TwoTowerModel,
+        state: DataFrame | None,
+        steps: int,
+        precision: str,
+        learning_rate: float,
+    ):
+        self.model = model
+        self.steps = steps
+        self.precision = precision
+        self.learning_rate = learning_rate
+        self._vector = f"array<{precision}>"
+        self._gradient_schema = f"slot int, gradient {self._vector}, score_sum double"
+        state = model.by_slot() if state is None else state
+        known = [F.col(name).cast(self._vector) for name in _STATE if name in state.columns]
+        self._restore(state.select("slot", *known))
+
+    @staticmethod
+    def start(
+        model: TwoTowerModel,
+        state: DataFrame | None = None,
+        steps: int = 0,
+        precision: str = "double",
+        learning_rate: float = LEARNING_RATE,
+    ) -> "Trainer":
+        """Begin from a model's weights, or go on from the ``state`` saved after ``steps`` steps."""
+        fits = model.fits_broadcast(np.dtype(_NUMBER_TYPES[precision]).itemsize)
+        kind = BroadcastTrainer if fits else PartitionedTrainer
+        return kind(model, state, steps, precision, learning_rate)
+
+    @abstractmethod
+    def _restore(self, state: DataFrame) -> None:
+        """Take over a state, in which absent moments are zero."""
+
+    @abstractmethod
+    def state(self, columns: Sequence[str] = _STATE) -> DataFrame:
+        """One row per slot, enough to go on from here later."""
+
+    @abstractmethod
+    def loss(self, pairs: Pairs) -> float:
+        """The loss of the current weights."""
+
+    @abstractmethod
+    def step(self, pairs: Pairs) -> float:
+        """Take one step on the pairs' exact gradient, and return the loss before it."""
+
+    def epoch(self, pairs: Pairs, number: int, seed: int, batch_size: int | None = None) -> float:
+        """Use every pair once, and return the unweighted mean of the batch losses."""
+        return float(np.mean([self.step(batch) for batch in pairs.batches(number, seed, batch_size)]))
+
+    def weights(self) -> DataFrame:
+        """The current weights with their vocabulary, in the layout of ``model_weights``."""
+        current = self.state(["weights"]).select("slot", F.col("weights").cast("array<float>"))
+        labelled = self.model.by_slot().drop("weights").join(current.hint("merge"), "slot")
+        return labelled.select(*self.model.weights.columns)
+
+    def _sum_by_slot(self, gradients: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(gradient[{place}])" for place in range(self.model.hidden))
+        return gradients.groupBy("slot").agg(
+            F.expr(f"array({sums})").cast(self._vector).alias("gradient"),
+            F.sum("score_sum").alias("score_sum"),
+        )
+
+
+class BroadcastTrainer(Trainer):
+    """For weights that fit in a broadcast. A step is one job, and only gradients come back."""
+
+    def _restore(self, state: DataFrame) -> None:
+        table = state.toArrow().sort_by("slot")
+        weights = vectors.to_matrix(table["weights"])
+        self._matrices = {
+            name: (
+                vectors.to_matrix(table[name]).copy()
+                if name in table.column_names
+                else np.zeros_like(weights)
+            )
+            for name in _STATE
+        }
+
+    def state(self, columns: Sequence[str] = _STATE) -> DataFrame:
+        spark = self.model.weights.sparkSession
+        shared = spark.sparkContext.broadcast({name: self._matrices[name] for name in columns})
+
+        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch["id"].to_numpy().astype(np.int32)
+                values = {name: vectors.to_lists(shared.value[name][slots]) for name in columns}
+                yield pa.record_batch({"slot": slots, **values})
+
+        schema = ", ".join(["slot int", *(f"{name} {self._vector}" for name in columns)])
+        tasks = math.ceil(self.model.slot_count / 2**14)
+        return spark.range(0, self.model.slot_count, 1, tasks).mapInArrow(rows_of, schema)
+
+    def loss(self, pairs: Pairs) -> float:
+        return self._loss_and_gradient(pairs)[0]
+
+    def step(self, pairs: Pairs) -> float:
+        loss, gradient = self._loss_and_gradient(pairs)
+        self.steps += 1
+        vectors.adam_update(*self._matrices.values(), gradient, self.steps, self.learning_rate)
+        return loss
+
+    def _loss_and_gradient(self, pairs: Pairs) -> tuple[float, np.ndarray]:
+        weights = self._matrices["weights"]
+        context = pairs.rows.sparkSession.sparkContext
+        shared = context.broadcast(vectors.with_zero_row(weights))
+
+        def gradient_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            score_sum, gradient = 0.0, np.zeros(shared.value.shape, shared.value.dtype)
+            is_touched = np.zeros(len(gradient), bool)
+            for batch in batches:
+                inputs = map(vectors.to_matrix, batch.columns)
+                scores, slots, slopes = vectors.score_gradient(shared.value, *inputs)
+                score_sum += scores
+                gradient[slots] += slopes
+                is_touched[slots] = True
+            yield vectors.gradient_batch(score_sum, np.flatnonzero(is_touched), gradient[is_touched])
+
+        tasks = min(context.defaultParallelism, math.ceil(pairs.count / _MIN_PAIRS_PER_TASK))
+        inputs = pairs.rows.select("user_input", "flight_input").coalesce(tasks)
+        partial = inputs.mapInArrow(gradient_of, self._gradient_schema)
+        # A few tasks' gradients are collected as they are; those of many are summed in Spark first.
+        if tasks * weights.nbytes > 2 * self.model.max_broadcast_bytes:
+            partial = self._sum_by_slot(partial)
+        score_sum, gradient = 0.0, np.zeros_like(weights)
+        for batch in partial.toArrow().to_batches():
+            if len(batch):
+                score_sum += batch["score_sum"].to_numpy().sum()
+                gradient[batch["slot"].to_numpy()] += vectors.to_matrix(batch["gradient"])
+        shared.destroy()
+        gradient /= -pairs.count
+        return float(1 - score_sum / pairs.count), gradient
+
+
+class PartitionedTrainer(Trainer):
+    """For weights of any size. No task and no single machine ever holds them all.
+
+    Each block of pairs is joined to just the weights it uses, the blocks' gradients are summed by
+    slot, and each slot is updated where it lies. The state is checkpointed after every step.
+    """
+
+    def _restore(self, state: DataFrame) -> None:
+        absent = {name: self._zeros() for name in _STATE if name not in state.columns}
+        self._state = checkpointed(state.withColumns(absent))
+
+    def state(self, columns: Sequence[str] = _STATE) -> DataFrame:
+        return self._state.select("slot", *columns)
+
+    def loss(self, pairs: Pairs) -> float:
+        return self._loss(self._block_gradients(pairs), pairs)
+
+    def step(self, pairs: Pairs) -> float:
+        self.steps += 1
+        step, learning_rate, count = self.steps, self.learning_rate, pairs.count
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                state = [vectors.to_matrix(batch[name]).copy() for name in _STATE]
+                gradient = vectors.to_matrix(batch["gradient"]) / -count
+                vectors.adam_update(*state, gradient, step, learning_rate)
+                columns = [batch["slot"], *map(vectors.to_lists, state), batch["score_sum"]]
+                yield pa.record_batch(columns, names=["slot", *_STATE, "score_sum"])
+
+        state = self.state()
+        gradients = self._sum_by_slot(self._block_gradients(pairs))
+        self._state = checkpointed(
+            state.join(gradients.hint("merge"), "slot", "left")
+            .withColumn("gradient", F.coalesce("gradient", self._zeros()))
+            .mapInArrow(update, f"{state.schema.toDDL()}, score_sum double")
+        )
+        return self._loss(self._state, pairs)
+
+    def _zeros(self):
+        return F.array_repeat(F.lit(0).cast(self.precision), self.model.hidden)
+
+    @staticmethod
+    def _loss(scored: DataFrame, pairs: Pairs) -> float:
+        return 1 - scored.agg(F.sum("score_sum")).first()[0] / pairs.count
+
+    def _block_gradients(self, pairs: Pairs) -> DataFrame:
+        def gradient_of(block: pa.Table, weights: pa.Table) -> pa.Table:
+            weights = weights.sort_by("slot")
+            slots = weights["slot"].to_numpy()
+            inputs = (vectors.to_matrix(block[name]) for name in ("user_input", "flight_input"))
+            local = (np.where(each < 0, -1, np.searchsorted(slots, each)) for each in inputs)
+            matrix = vectors.with_zero_row(vectors.to_matrix(weights["weights"]))
+            score_sum, touched, gradient = vectors.score_gradient(matrix, *local)
+            return pa.table(vectors.gradient_batch(score_sum, slots[touched], gradient))
+
+        needed = lookup(pairs.slots_per_block, self.state(["weights"]), ["slot"], "inner")
+        together = pairs.in_blocks.groupBy("block").cogroup(needed.groupBy("block"))
+        return together.applyInArrow(gradient_of, self._gradient_schema)
