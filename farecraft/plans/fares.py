@@ -62,7 +62,7 @@ def merge_price_delivery(
     return fare_history.compare_prices(table.read(), before)
 
 
-def apply_fare_delivery(table: KeyedTable, offers: DataFrame) -> None:
+def _apply_fare_delivery(table: KeyedTable, offers: DataFrame) -> None:
     """Fold offers into the current fares. Late and repeated ones never overwrite newer ones."""
     latest = fare_history.latest_per_trip(fare_history.trip_sightings(offers))
     if table.is_new():
@@ -81,7 +81,7 @@ def upsert_current_fares(
     offers = read_table(spark, source, ITINERARIES)
     for delivery in range(deliveries):
         is_due = F.pmod(F.xxhash64("itinerary_id"), deliveries) == delivery
-        apply_fare_delivery(table, offers.where(is_due))
+        _apply_fare_delivery(table, offers.where(is_due))
     return table.read()
 
 
