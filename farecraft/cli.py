@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farecraft.plans import (
     database,
@@ -93,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("farecraft").setLevel(logging.INFO)
-    result = job(build_session(f"farecraft {job.__name__}"), **options)
+    spark = SparkSession.getActiveSession() or build_session(f"farecraft {job.__name__}")
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -1,4 +1,8 @@
-"""JSON documents as variants, which keep unknown members and each value's own type."""
+"""Reading JSON strictly.
+
+Variants know each value's type, and ``from_json`` keeps numbers as they were written, so the first
+checks documents and the second extracts from them.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,18 +31,18 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def read_member(document: Column, name: str, kind: str) -> Column:
+def read_member(document: Column, texts: Column, name: str, kind: str) -> Column:
     """A member as ``string``, ``int``, ``bigint`` or ``double``; null if absent or unreadable.
 
-    Numbers may be quoted, and a number where text is wanted becomes its text.
+    ``texts`` is the JSON text ``document`` as ``from_json`` reads it into string fields. Numbers may
+    be quoted, and a number where text is wanted becomes its text.
     """
-    path = f"$.{name}"
-    text = F.try_variant_get(document, path, "string")
+    text = texts[name]
     if kind == "double":
         return read_number(text)
     if kind != "string":
         return read_integer(text, kind)
-    # Flags, arrays and objects turn into text as well, so text that looks like one is checked.
-    doubtful = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    is_text = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    return F.when(~doubtful | is_text, text)
+    # Flags, arrays and objects turn into text as well, so text that starts like one is checked.
+    is_doubtful = F.ascii(text).isin(*map(ord, "tf[{"))
+    value = F.try_variant_get(F.try_parse_json(document), f"$.{name}", "variant")
+    return F.when(~is_doubtful | (F.schema_of_variant(value) == "STRING"), text)

@@ -3,15 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farecraft.functions.values import read_distance
+from farecraft.functions.values import as_column, occurrences, read_distance
 
 SEPARATOR = "||"
 _SEPARATOR_PATTERN = r"\|\|"
+_STAND_IN = "\x1f"
 
 
 def split_segments(packed: Column | str) -> Column:
     """The entries of a list, empty ones included. A null list stays null."""
-    return F.split(packed, _SEPARATOR_PATTERN)
+    # Spark compiles the pattern anew for every row unless it is a single character, so splitting
+    # on a stand-in takes half the time.
+    quickly = F.split(F.replace(packed, F.lit(SEPARATOR), F.lit(_STAND_IN)), _STAND_IN)
+    has_stand_in = as_column(packed).contains(_STAND_IN)
+    return F.when(has_stand_in, F.split(packed, _SEPARATOR_PATTERN)).otherwise(quickly)
+
+
+def count_segments(packed: Column | str) -> Column:
+    return occurrences(packed, SEPARATOR) + 1
 
 
 def segment_entries(packed: Column | str) -> Column:
@@ -29,7 +38,10 @@ def first_entry(packed: Column | str) -> Column:
 
 
 def last_entry(packed: Column | str) -> Column:
-    return F.element_at(split_segments(packed), -1)
+    # Searching from the right finds the same entry unless three bars meet.
+    is_ambiguous = as_column(packed).contains("|||")
+    from_left = F.element_at(F.split(packed, _SEPARATOR_PATTERN), -1)
+    return F.when(is_ambiguous, from_left).otherwise(F.substring_index(packed, SEPARATOR, -1))
 
 
 def summed_distance(packed: Column | str) -> Column:

@@ -19,8 +19,13 @@ _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def _read(text: Column | str, pattern: str, kind: str) -> Column:
-    return F.regexp_substr(text, F.lit(rf"\A{pattern}\z")).try_cast(kind)
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
 
 
 def read_date(text: Column | str) -> Column:
@@ -71,7 +76,13 @@ def read_duration_minutes(text: Column | str) -> Column:
         for group in (1, 2, 3)
     )
     length = (days * 1440 + hours * 60 + minutes).try_cast("bigint")
-    return F.when(F.regexp_like(text, F.lit(_DURATION)), length)
+    return F.when(as_column(text).rlike(_DURATION), length)
+
+
+def occurrences(text: Column | str, part: str) -> Column:
+    """How often ``part`` occurs, counted from the left without overlaps and without splitting."""
+    removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
+    return quotient(removed_bytes, len(part.encode()))
 
 
 def first_word(text: Column | str) -> Column:
@@ -108,10 +119,15 @@ def decimal_text(number: Column) -> Column:
     ).otherwise(shortest)
 
 
+def quotient(dividend: Column | str, divisor: int) -> Column:
+    """Whole-number division, which unlike ``/`` stays exact beyond 2**53."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def time_slot(instant: Column | str, micros: int) -> Column:
     """The number of the ``micros``-long slot, counted from 1970 UTC, that holds an instant."""
     since_1970 = F.unix_micros(instant)
-    return F.call_function("div", since_1970 - F.pmod(since_1970, micros), F.lit(micros))
+    return quotient(since_1970 - F.pmod(since_1970, micros), micros)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -50,6 +50,17 @@ def chunks(length: int, size: int = _CACHE_SIZED_ROWS) -> list[slice]:
     return [slice(start, start + size) for start in range(0, length, size)]
 
 
+def uniform_rows(seeds: np.ndarray, width: int) -> np.ndarray:
+    """For each seed, ``width`` numbers strictly between -1 and 1.
+
+    The generator is SplitMix64 (Steele, Lea and Flood, 2014), which runs on all seeds at once.
+    """
+    state = seeds.view(np.uint64)[:, None] + np.arange(width, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    return ((state >> 42) + 0.5) / 2**21 - 1
+
+
 def with_zero_row(weights: np.ndarray) -> np.ndarray:
     """Append the row that slot -1, an unknown value, selects."""
     return np.vstack([weights, np.zeros((1, weights.shape[1]), weights.dtype)])
@@ -154,6 +165,13 @@ def adam_update(
         weights[chunk] -= learning_rate / (1 - FIRST_DECAY**step) * first / spread
 
 
+def score_batch(
+    record_ids: np.ndarray, weights: np.ndarray, user_slots: np.ndarray, flight_slots: np.ndarray
+) -> pa.RecordBatch:
+    scores = cosine_similarity(sum_rows(weights, user_slots), sum_rows(weights, flight_slots))
+    return pa.record_batch({"record_id": record_ids, "score": scores})
+
+
 def gradient_batch(score_sum: float, slots: np.ndarray, gradient: np.ndarray) -> pa.RecordBatch:
     """A task's result as rows that can be summed by slot; the first row carries the score."""
     score_sums = np.zeros(len(slots))

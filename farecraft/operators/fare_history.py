@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions.values import MICROS_PER_HOUR, is_payable, time_slot, without_nan
-from farecraft.operators.skew import with_best_so_far
+from farecraft.operators.skew import lookup, with_best_so_far
 from farecraft.schemas import ROUTE, ROUTE_DAY, TRIP
+from farecraft.session import checkpointed
 
 # The ticket member that must equal each column of an offer for both to be the same trip.
 _TICKET_TRIP = {
@@ -122,7 +123,9 @@ def stale_fares(tickets: DataFrame, offers: DataFrame) -> DataFrame:
         *(F.col(member).alias(name) for member, name in _TICKET_TRIP.items()),
         F.col("received_at").alias("at"),
     )
-    seen = fares_per_search(offers, trip).select(
+    asked = checkpointed(asked)
+    wanted = lookup(offers, asked.select(*trip).distinct(), trip, "left_semi")
+    seen = fares_per_search(wanted, trip).select(
         *trip, F.col("searched_at").alias("at"), F.struct("searched_at", "fare").alias("search")
     )
     # Tickets without a time come before every search, and are spread out by their request.

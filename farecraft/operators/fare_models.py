@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farecraft.functions.segments import first_entry, split_segments, summed_distance
-from farecraft.functions.values import read_duration_minutes, utc_date
+from farecraft.functions.segments import count_segments, first_entry, summed_distance
+from farecraft.functions.values import utc_date
 from farecraft.operators.fares import daily_fares
 from farecraft.operators.offers import once_per_offer, priced_offers
 from farecraft.operators.skew import lookup
@@ -20,6 +20,8 @@ from farecraft.session import checkpointed
 
 HOLDOUT_DAYS = 7
 
+_LABELS = ["airline", "legs", "weekday", "notice", "has_miles"]
+_AMOUNTS = ["log_miles", "log_miles_squared"]
 # A route's own correction counts half when it rests on this many offers.
 _ROUTE_PRIOR_OFFERS = 3
 # No single fare moves a mean as if it were off by more than this, in natural logarithms.
@@ -36,29 +38,25 @@ def _first_held_out_day(rows: DataFrame, days: int) -> Column:
 
 
 def _offer_traits(itineraries: DataFrame) -> DataFrame:
-    """What a fare can depend on. Unknown amounts are 0, and flagged by a label of their own."""
+    """What a fare can depend on: ``_LABELS`` and ``_AMOUNTS``. An unknown amount is 0, and flagged."""
     stated = F.when(F.col("total_travel_distance") > 0, F.col("total_travel_distance"))
+    days_ahead = F.greatest(F.datediff("flight_date", utc_date("searched_at")), F.lit(0))
     traits = once_per_offer(
         priced_offers(itineraries),
         *ROUTE_DAY,
         "total_fare",
         F.coalesce(stated, summed_distance("segments_distance")).alias("miles"),
-        read_duration_minutes("travel_duration").alias("minutes"),
-        F.datediff("flight_date", utc_date("searched_at")).alias("days_ahead"),
+        F.floor(2 * F.log1p(days_ahead)).alias("notice"),
         first_entry("segments_airline_code").alias("airline"),
-        F.array_size(split_segments("segments_departure_airport_code")).alias("legs"),
+        count_segments("segments_departure_airport_code").alias("legs"),
     )
-    log_miles, log_minutes = (F.coalesce(F.log1p(name), F.lit(0.0)) for name in ("miles", "minutes"))
-    return traits.withColumns(
+    log_miles = F.coalesce(F.log1p("miles"), F.lit(0.0))
+    return checkpointed(traits).withColumns(
         {
-            "log_fare": F.log("total_fare"),
             "log_miles": log_miles,
             "log_miles_squared": log_miles**2,
-            "log_minutes": log_minutes,
-            "log_minutes_alone": F.when(F.isnull("miles"), log_minutes).otherwise(0.0),
-            "unknowns": F.concat_ws("/", F.isnull("miles"), F.isnull("minutes")),
+            "has_miles": F.isnotnull("miles"),
             "weekday": F.weekday("flight_date"),
-            "notice": F.floor(2 * F.log1p(F.greatest("days_ahead", F.lit(0)))),
         }
     )
 
@@ -66,33 +64,37 @@ def _offer_traits(itineraries: DataFrame) -> DataFrame:
 def predict_fares(itineraries: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """A ``predicted_fare`` for each offer of the last flight days, learnt from the earlier ones.
 
-    A ridge regression on distance, duration, airline, stops, weekday and notice is corrected by
-    each route's mean residual, shrunk towards zero so that rare and unseen routes stay sensible.
+    A ridge regression on distance, airline, stops, weekday and notice is corrected by each route's
+    mean residual, shrunk towards zero so that rare and unseen routes stay sensible. It is fitted on
+    the weighted means of like offers, whose number does not grow with repeated searches.
     """
-    offers = checkpointed(_offer_traits(itineraries))
+    offers = _offer_traits(itineraries)
     is_held_out = F.col("flight_date") >= _first_held_out_day(offers, holdout_days)
-    train, test = offers.where(~is_held_out), offers.where(is_held_out)
-    lowest, highest = train.agg(F.min("total_fare"), F.max("total_fare")).first()
+    test = offers.where(is_held_out)
+    train = checkpointed(
+        offers.where(~is_held_out)
+        .groupBy(*ROUTE, *_LABELS)
+        .agg(
+            F.count("*").alias("offers"),
+            F.avg(F.log("total_fare")).alias("log_fare"),
+            *(F.avg(name).alias(name) for name in _AMOUNTS),
+        )
+    )
+    lowest, highest = train.agg(F.min("log_fare"), F.max("log_fare")).first()
     if lowest is None:
-        return test.limit(0).selectExpr("itinerary_id", "total_fare", "total_fare AS predicted_fare")
-    labels = ["airline", "legs", "unknowns", "weekday", "notice"]
-    amounts = ["log_miles", "log_miles_squared", "log_minutes", "log_minutes_alone"]
-    regression = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=labels, categoricalCols=labels, outputCol="hashed", numFeatures=512),
-            VectorAssembler(inputCols=[*amounts, "hashed"], outputCol="features"),
-            LinearRegression(labelCol="log_fare", regParam=1e-4, solver="normal"),
-        ]
-    ).fit(train)
+        return test.limit(0).selectExpr("itinerary_id", "total_fare", "total_fare predicted_fare")
+    stages = [
+        FeatureHasher(inputCols=_LABELS, categoricalCols=_LABELS, outputCol="kind", numFeatures=512),
+        VectorAssembler(inputCols=[*_AMOUNTS, "kind"], outputCol="features"),
+        LinearRegression(labelCol="log_fare", weightCol="offers", regParam=1e-4, solver="normal"),
+    ]
+    regression = Pipeline(stages=stages).fit(train)
     residual = _clamp(F.col("log_fare") - F.col("prediction"), -_MAX_RESIDUAL, _MAX_RESIDUAL)
-    corrections = (
-        regression.transform(train)
-        .groupBy(*ROUTE)
-        .agg((F.sum(residual) / (F.count("*") + _ROUTE_PRIOR_OFFERS)).alias("correction"))
-    )
-    fare = F.exp(F.col("prediction") + F.coalesce("correction", F.lit(0.0)))
+    correction = F.sum(residual * F.col("offers")) / (F.sum("offers") + _ROUTE_PRIOR_OFFERS)
+    corrections = regression.transform(train).groupBy(*ROUTE).agg(correction.alias("correction"))
+    log_fare = F.col("prediction") + F.coalesce("correction", F.lit(0.0))
     return lookup(regression.transform(test), corrections, ROUTE).select(
-        "itinerary_id", "total_fare", _clamp(fare, lowest, highest).alias("predicted_fare")
+        "itinerary_id", "total_fare", F.exp(_clamp(log_fare, lowest, highest)).alias("predicted_fare")
     )
 
 

@@ -9,6 +9,7 @@ from farecraft.operators.offers import priced_offers
 from farecraft.operators.places import extract_airport
 from farecraft.operators.skew import first_per_group, value_band, with_best_so_far
 from farecraft.schemas import ROUTE, ROUTE_DAY
+from farecraft.session import checkpointed
 
 
 def routes_between_airports(offers: DataFrame, airports: DataFrame) -> DataFrame:
@@ -113,26 +114,25 @@ def nonstop_premiums(offers: DataFrame) -> DataFrame:
 
 
 def unbeaten_offers(offers: DataFrame) -> DataFrame:
-    """Per route and day, the offers that are faster than every cheaper one."""
-    timed = priced_offers(offers).select(
-        "itinerary_id",
-        *ROUTE_DAY,
-        "total_fare",
-        read_duration_minutes("travel_duration").alias("duration_minutes"),
+    """Per route and day, the offers that are cheaper than every faster one."""
+    kept = ("itinerary_id", *ROUTE_DAY, "total_fare")
+    by_fare = ("total_fare", "itinerary_id")
+    priced = priced_offers(offers).select(*kept, "travel_duration")
+    cheapest_per_duration = (
+        first_per_group(priced, [*ROUTE_DAY, "travel_duration"], *by_fare)
+        .select(*kept, read_duration_minutes("travel_duration").alias("duration_minutes"))
     )
-    order = (F.isnull("duration_minutes"), "duration_minutes", "itinerary_id")
-    fastest_per_fare = first_per_group(timed, [*ROUTE_DAY, "total_fare"], *order)
     compared = with_best_so_far(
-        fastest_per_fare.where(F.isnotnull("duration_minutes")),
-        "fastest_cheaper",
+        checkpointed(cheapest_per_duration).where(F.isnotnull("duration_minutes")),
+        "fare_to_beat",
         F.min,
-        F.col("duration_minutes"),
+        F.col("total_fare"),
         keys=ROUTE_DAY,
-        order=["total_fare"],
-        band=value_band("total_fare"),
+        order=["duration_minutes", *by_fare],
+        band=value_band("duration_minutes"),
     )
-    is_faster = F.col("duration_minutes") < F.col("fastest_cheaper")
-    return compared.where(F.isnull("fastest_cheaper") | is_faster).select(*timed.columns)
+    is_cheaper = F.col("total_fare") < F.col("fare_to_beat")
+    return compared.where(F.isnull("fare_to_beat") | is_cheaper).drop("fare_to_beat")
 
 
 def cheapest_between_cities(offers: DataFrame, responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions.segments import pack_segments
-from farecraft.functions.values import first_broken_rule, without_nan
+from farecraft.functions.values import first_broken_rule, quotient, without_nan
 from farecraft.operators.skew import assign_row_ids
 from farecraft.schemas import FLIGHT_INFO
 
@@ -85,7 +85,7 @@ def count_flights(flights: DataFrame) -> DataFrame:
 
 def number_batches(flights: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Number distinct flights in the order of their columns, and cut them into equal batches."""
-    batch_no = F.call_function("div", F.col("row_id"), F.lit(batch_rows))
+    batch_no = quotient("row_id", batch_rows)
     numbered = assign_row_ids(flights, flights.columns)
     return numbered.select("row_id", batch_no.alias("batch_no"), *flights.columns)
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions import values
+from farecraft.operators.skew import lookup
 from farecraft.schemas import OFFER_COLUMNS
 
 _QUOTE = '"'
-_FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
+_QUOTED = '"[^"]*+"'
+_FIELD_AND_COMMA = f'((?:[^",]++|{_QUOTED})*+),'
 _READERS = {
     "string": lambda text: F.nullif(text, F.lit("")),
     "date": values.read_date,
@@ -53,39 +55,42 @@ def _split_fields(line: Column) -> Column:
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their ``fields``, the ``places`` of the offer columns and any ``reason``."""
+    """Data lines with the ``places`` of the offer columns in their file, and any ``reason``."""
     text = F.col("line_text")
-    split = lines.withColumn("fields", _split_fields(text))
-    header_names = F.lit([values.camel_case(name) for name in OFFER_COLUMNS])
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_name",
-        text.alias("header"),
-        F.size("fields").alias("width"),
-        F.transform(
-            header_names, lambda name: (F.array_position("fields", name) - 1).cast("int")
-        ).alias("places"),
+    wanted = F.split(F.lit(",".join(map(values.camel_case, OFFER_COLUMNS))), ",")
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    headers = (
+        lines.where(F.col("line_no") == 1)
+        .withColumn("names", _split_fields(text))
+        .select("file_name", text, F.size("names"), places)
+        .toDF("file_name", "header", "width", "places")
     )
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(_QUOTE)))
+    unquoted = F.when(text.contains(_QUOTE), F.regexp_replace(text, _QUOTED, "")).otherwise(text)
     reason = values.first_broken_rule(
         {
-            "no_header": F.col("header").isNull(),
+            "no_header": F.isnull("header"),
             "empty_line": text == "",
-            "unclosed_quote": quotes % 2 == 1,
+            "unclosed_quote": unquoted.contains(_QUOTE),
             "repeated_header": text == F.col("header"),
-            "field_count": F.size("fields") != F.col("width"),
+            "field_count": values.occurrences(unquoted, ",") + 1 != F.col("width"),
         }
     )
-    data = split.where(F.col("line_no") != 1)
-    return data.join(headers, "file_name", "left").withColumn("reason", reason)
+    data = lines.where(F.col("line_no") != 1)
+    return lookup(data, headers, ["file_name"]).withColumn("reason", reason)
 
 
 def parse_offers(lines: DataFrame) -> DataFrame:
     """One typed offer per sound data line. Empty, absent and unreadable values become null."""
     typed = (
-        _READERS[kind](F.get("fields", F.col("places")[place])).alias(name)
+        _READERS[kind](F.expr(f"get(fields, places[{place}])")).alias(name)
         for place, (name, kind) in enumerate(OFFER_COLUMNS.items())
     )
-    return _checked_lines(lines).where(F.isnull("reason")).select("file_name", "line_no", *typed)
+    return (
+        _checked_lines(lines)
+        .where(F.isnull("reason"))
+        .withColumn("fields", _split_fields(F.col("line_text")))
+        .select("file_name", "line_no", *typed)
+    )
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:

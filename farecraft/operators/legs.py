@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farecraft.functions.segments import split_segments
+from farecraft.functions.segments import count_segments, split_segments
 from farecraft.functions.values import MICROS_PER_MINUTE, is_payable, read_distance, read_time
 from farecraft.operators.offers import (
     LEG_LISTS,
@@ -34,14 +34,13 @@ def find_faults(itineraries: DataFrame) -> DataFrame:
     Copies of an offer have the same faults, so they are merged afterwards, when few rows are left.
     """
     origins, ends, departs, arrives = map(F.col, (*LINK, *_TIMES))
-    lengths = [F.array_size(split_segments(name)) for name in SEGMENT_LISTS]
     unpacked = itineraries.withColumns(
         {name: split_segments(LEG_LISTS[name]) for name in LINK}
         | {
-            name: F.transform(split_segments(LEG_LISTS[name]), lambda entry: read_time(entry))
+            name: F.transform(split_segments(LEG_LISTS[name]), read_time)
             for name in _TIMES
         }
-        | {"lengths": F.array(*lengths)}
+        | {"lengths": F.array(*map(count_segments, SEGMENT_LISTS))}
     )
     faults = {
         "missing_key": (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions import vectors
-from farecraft.functions.draws import draw_real
+from farecraft.functions.draws import draw_bits
 from farecraft.operators.features import FLIGHT, TOWER_FIELDS, USER
 from farecraft.operators.skew import MAX_BROADCAST_BYTES
 from farecraft.operators.vocabulary import Vocabulary
@@ -40,31 +40,35 @@ class TwoTowerModel:
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> "TwoTowerModel":
         """Seeded uniform weights, no larger than one over the root of their tower's input width."""
-        sizes = Vocabulary(vocabulary)
+        known = Vocabulary(vocabulary, max_broadcast_bytes)
         biases = vocabulary.sparkSession.range(0, 1, 1, 1).select(
             F.explode(F.lit(list(TOWER_FIELDS))).alias("tower"),
             F.lit("bias").alias("field_name"),
             F.lit("").alias("category"),
             F.lit(-1).alias("idx"),
         )
-        user_bound, flight_bound = (max(sizes.width(tower), 1) ** -0.5 for tower in (USER, FLIGHT))
+        user_bound, flight_bound = (max(known.width(tower), 1) ** -0.5 for tower in (USER, FLIGHT))
         bound = F.when(F.col("tower") == USER, user_bound).otherwise(flight_bound)
-        drawn = F.transform(
-            F.sequence(F.lit(1), F.lit(hidden)),
-            lambda at: (bound * draw_real((-1, 1), seed, "weight", "weight_id", at)).cast("float"),
-        )
+
+        @F.arrow_udf("array<float>")
+        def draw(seeds: pa.Array, bounds: pa.Array) -> pa.Array:
+            drawn = vectors.uniform_rows(seeds.to_numpy(), hidden) * bounds.to_numpy()[:, None]
+            return vectors.to_lists(drawn.astype(np.float32))
+
         weights = (
             biases.unionByName(vocabulary.select(*biases.columns))
-            .select((_slot(sizes, F.col("tower")) + 1).cast("bigint").alias("weight_id"), "*")
-            .withColumn("weights", drawn)
+            .select((_slot(known, F.col("tower")) + 1).cast("bigint").alias("weight_id"), "*")
+            .withColumn("weights", draw(draw_bits(seed, "weights", "weight_id"), bound))
         )
-        return cls(weights, max_broadcast_bytes)
+        model = cls(weights, max_broadcast_bytes)
+        model.vocabulary, model.hidden = known, hidden
+        return model
 
     @cached_property
     def _biases(self) -> dict[str, list[float]]:
         return dict(self.weights.where(F.col("idx") == -1).select("tower", "weights").collect())
 
-    @property
+    @cached_property
     def hidden(self) -> int:
         return len(self._biases[USER])
 

@@ -157,6 +157,19 @@ def _extrapolation(products: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's ``score`` and its values after each of a pass's steps, as the array ``walked``."""
+    age = F.when(F.col("stays"), F.col("age") + 1).otherwise(0).alias("age")
+    inflow = F.sum(F.col("base") + F.col("share") * F.col("score")).alias("score")
+    fresh = F.col("age") == 0
+    scores = scores.withColumn("age", F.lit(0))
+    for _ in range(_WALKS_PER_PASS):
+        moved = scores.withColumn("fresh", fresh).join(moves, ["node", "fresh"])
+        scores = moved.groupBy(F.col("neighbour").alias("node"), age).agg(inflow)
+    oldest_first = F.sort_array(F.collect_list(F.struct("age", "score")), asc=False)["score"]
+    return checkpointed(scores.groupBy("node").agg(oldest_first.alias("walked")))
+
+
 def pagerank(
     links: DataFrame,
     damping: float = DAMPING,
@@ -172,43 +185,37 @@ def pagerank(
     """
     edges = checkpointed(links.select(*LINK, "legs").toDF("node", "neighbour", "legs"))
     leaving = edges.groupBy("node").agg(F.sum("legs").alias("leaving"))
-    flows = edges.join(leaving, "node").select(
-        "node", "neighbour", (damping * F.col("legs") / F.col("leaving")).alias("share")
+    flows = edges.join(leaving, "node").selectExpr(
+        "node", "neighbour", "true fresh", "false stays", "0 base", f"{damping}D * legs / leaving share"
     )
-    # An edge without a share leads from each node to itself, and carries its earlier scores along.
-    stays = _nodes(edges).withColumn("neighbour", F.col("node"))
-    moves = _for_repeated_joins(
-        flows.unionByName(stays, allowMissingColumns=True), max_broadcast_bytes
+    # A node's moves to itself add the constant 1 to its new score, and carry its earlier ones along.
+    loops = _nodes(edges).selectExpr(
+        "node", "node", "inline(array((true, false, 1, 0), (true, true, 0, 1), (false, true, 0, 1)))"
     )
-    walks = [f"x{number}" for number in range(_WALKS_PER_PASS + 1)]
-    steps = [f"({after} - {before})" for before, after in zip(walks, walks[1:])]
-    products = ", ".join(f"sum({left} * {right})" for left in steps for right in steps)
+    moves = _for_repeated_joins(flows.union(loops), max_broadcast_bytes)
+    steps = [f"(walked[{at + 1}] - walked[{at}])" for at in range(_WALKS_PER_PASS)]
+    products = ", ".join(f"sum(step * {other})" for other in steps)
 
-    scores = _nodes(edges).withColumn(walks[0], F.lit(1 / (1 - damping)))
+    scores = _nodes(edges).withColumn("score", F.lit(1 / (1 - damping)))
     extrapolate, previous_change = True, float("inf")
     for _ in range(_MAX_WALK_PASSES):
-        for done in range(1, len(walks)):
-            earlier = (F.expr(f"max(if(share IS NULL, {x}, NULL)) AS {x}") for x in walks[:done])
-            inflow = F.coalesce(F.sum(F.col("share") * F.col(walks[done - 1])), F.lit(0.0))
-            scores = (
-                scores.join(moves, "node")
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(*earlier, (1 + inflow).alias(walks[done]))
-            )
-        scores = checkpointed(scores)
-        total, change, flat_products = scores.selectExpr(
-            f"sum({walks[-1]})", f"sum(abs({steps[-1]}))", f"array({products})"
-        ).first()
-        if total is None or change <= tolerance * total:
-            score = F.col(walks[-1]) / F.lit(total).cast("double")
-            return scores.select(F.col("node").alias("airport_code"), score.alias("score"))
+        walks = _walk(scores, moves).withColumn("score", F.element_at("walked", -1))
+        per_step = sorted(
+            walks.selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (step_no, step)")
+            .groupBy("step_no")
+            .agg(F.sum("score"), F.sum(F.abs("step")), F.expr(f"array({products}) AS products"))
+            .collect()
+        )
+        _, total, change, _ = per_step[-1] if per_step else (0, 1.0, 0.0, [])
+        if change <= tolerance * total:
+            return walks.select("node", F.col("score") / total).toDF("airport_code", "score")
         extrapolate &= change <= previous_change * damping**_WALKS_PER_PASS
         previous_change = change
-        restart = F.col(walks[-1])
         if extrapolate:
-            weights = _extrapolation(np.reshape(flat_products, (len(steps), len(steps))))
-            restart = sum(weight * F.col(x) for weight, x in zip(weights, walks[1:]))
-        scores = scores.select("node", restart.alias(walks[0]))
+            weights = _extrapolation(np.array([row.products for row in per_step]))
+            mixed = sum(weight * F.col("walked")[at] for at, weight in enumerate(weights, start=1))
+            walks = walks.withColumn("score", mixed)
+        scores = walks.select("node", "score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farecraft.functions.segments import segment_entries, split_segments
+from farecraft.functions.segments import segment_entries
 from farecraft.functions.values import is_payable, read_distance, read_epoch
 from farecraft.schemas import ROUTE_DAY
 

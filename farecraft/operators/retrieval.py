@@ -15,7 +15,7 @@ from farecraft.operators.features import FLIGHT, offer_features
 from farecraft.operators.history import usual_routes
 from farecraft.operators.model import TwoTowerModel
 from farecraft.operators.offers import priced_offers
-from farecraft.operators.skew import pair_tiles
+from farecraft.operators.skew import over_all_cores, pair_tiles
 from farecraft.schemas import ROUTE
 from farecraft.session import checkpointed
 
@@ -124,8 +124,8 @@ def approximate_top_offers(
     outside the sample. While that is below ``min_recall`` the sample grows, and once the pool could
     outgrow a broadcast the search is made exactly instead.
     """
-    users = checkpointed(model.represent_users(preferences))
-    catalogue = checkpointed(daily_bargains(offers, model).drop(*ROUTE))
+    users = checkpointed(over_all_cores(model.represent_users(preferences), "user_id"))
+    catalogue = checkpointed(over_all_cores(daily_bargains(offers, model).drop(*ROUTE), "itinerary_id"))
     shuffled = users.orderBy(draw_bits(seed, "scout", "user_id"), "user_id")
     depth = 3 * k
     while scouts * depth * model.hidden * 8 <= model.max_broadcast_bytes:

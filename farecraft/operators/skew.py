@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farecraft.session import checkpointed
@@ -19,15 +19,20 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _BANDS_PER_E_FOLD = 256
 
 
+def _sort_prefix(*keys: str) -> Column:
+    """A leading key that changes no group, but spares Spark's sort most comparisons of text."""
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``table`` of any size with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's
     facts over many tasks. But it only splits shuffles that exist for the join alone, which is not
     so when the table is an aggregate on the same keys. Joining on the keys' hash as well gives both
-    sides a shuffle of their own, and a cheap leading sort key.
+    sides a shuffle of their own.
     """
-    facts, table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (facts, table))
+    facts, table = (side.select("*", _sort_prefix(*keys)) for side in (facts, table))
     return facts.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
@@ -42,11 +47,17 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ()) -
     ).drop("_identity")
 
 
+def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Spread narrow rows evenly, for work that is heavier than their size leads Spark to expect."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each group's first row in ascending ``order``. A task passes on one row per group."""
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    groups = rows.groupBy(_sort_prefix(*keys), *keys)
+    return groups.agg(first.alias("_first")).select(*keys, "_first.*")
 
 
 def assign_row_ids(
@@ -83,7 +94,7 @@ def value_band(value: Column | str) -> Column:
     return F.floor(F.log1p(value) * _BANDS_PER_E_FOLD)
 
 
-def preceding(keys: Sequence[str], *order: Column | str):
+def preceding(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """The window of all rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -104,14 +115,16 @@ def with_best_so_far(
     holds more than one band's rows; what earlier bands contribute arrives as one carried row.
     """
     banded = rows.withColumns({"_band": band, "_value": value, "_carried": F.lit(False)})
+    per_band = [_sort_prefix(*keys, "_band"), *keys, "_band"]
+    earlier_bands = preceding([_sort_prefix(*keys), *keys], "_band")
     carried = (
-        banded.groupBy(*keys, "_band")
+        banded.groupBy(*per_band)
         .agg(best("_value").alias("_value"))
-        .withColumn("_value", best("_value").over(preceding(keys, "_band")))
-        .where(F.col("_value").isNotNull())
+        .select(*keys, "_band", best("_value").over(earlier_bands).alias("_value"))
+        .where(F.isnotnull("_value"))
         .withColumn("_carried", F.lit(True))
     )
-    within_band = preceding([*keys, "_band"], F.desc("_carried"), *order)
+    within_band = preceding(per_band, F.desc("_carried"), *order)
     return (
         banded.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, best("_value").over(within_band))
@@ -155,7 +168,7 @@ def pair_tiles(
 
     For work that a matrix product does better than a row per pair. A side with more than about
     ``tile_rows`` distinct rows under one key is cut into tiles, and each left tile meets each right
-    tile once, in a task of its own choosing. Keys missing on either side give nothing.
+    tile once, the meetings being spread over all tasks. Keys missing on either side give nothing.
     """
     sides = {"left": checkpointed(left), "right": checkpointed(right)}
     left_tiles, right_tiles = (

@@ -5,21 +5,24 @@ measured size: a small model is broadcast and updated in one place, a large one
 """
 
 import math
+import statistics
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions import vectors
 from farecraft.functions.draws import draw_bits
+from farecraft.functions.values import quotient
 from farecraft.operators.features import FLIGHT, USER, training_pairs
 from farecraft.operators.model import TwoTowerModel
-from farecraft.operators.skew import assign_row_ids, lookup
+from farecraft.operators.skew import assign_row_ids, lookup, over_all_cores
 from farecraft.session import checkpointed, staged
 
 EPOCHS = 30
@@ -27,6 +30,8 @@ LEARNING_RATE = 0.001
 BATCH_PAIRS = 32
 
 _STATE = ("weights", "first_moment", "second_moment")
+_INPUTS = ("user_input", "flight_input")
+_SCORE_SCHEMA = "record_id bigint, score double"
 _NUMBER_TYPES = {"float": np.float32, "double": np.float64}
 _MIN_PAIRS_PER_TASK = 4096
 _PAIRS_PER_BLOCK = 20_000
@@ -39,8 +44,7 @@ def assign_minibatches(
     per_epoch = pairs.withColumn("epoch", F.explode(F.lit(list(epochs))))
     drawn = per_epoch.withColumn("lot", draw_bits(seed, "shuffle", "epoch", "record_id"))
     shuffled = assign_row_ids(drawn, ["lot", "record_id"], within="epoch", name="pos")
-    batch_no = F.call_function("div", F.col("pos"), F.lit(size))
-    return shuffled.select("epoch", *pairs.columns, "pos", batch_no.alias("batch_no"))
+    return shuffled.select("epoch", *pairs.columns, "pos", quotient("pos", size).alias("batch_no"))
 
 
 def pair_scores(model: TwoTowerModel, preferences: DataFrame, records: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def similarity_loss(
     scores = checkpointed(pair_scores(model, preferences, records))
     batches = (
         assign_row_ids(scores, ["record_id"])
-        .groupBy(F.call_function("div", F.col("row_id"), F.lit(size)).alias("batch_no"))
+        .groupBy(quotient("row_id", size).alias("batch_no"))
         .agg(F.count("*").cast("int").alias("pairs"), (1 - F.avg("score")).alias("loss"))
     )
     return batches.withColumn("epoch_loss", batches.agg(F.avg("loss")).scalar())
@@ -74,9 +78,8 @@ class Pairs:
         """Encode once for all steps. Spreading by record evens out the busiest accounts."""
         users = model.with_slots(preferences, USER).select("user_id", "user_input")
         flights = model.with_slots(records, FLIGHT).select("record_id", "user_id", "flight_input")
-        cores = records.sparkSession.sparkContext.defaultParallelism
         pairs = training_pairs(users, flights).drop("user_id")
-        rows = checkpointed(pairs.repartition(cores, "record_id"))
+        rows = checkpointed(over_all_cores(pairs, "record_id"))
         return cls(rows, rows.count())
 
     def batches(self, epoch: int, seed: int, size: int | None) -> Iterator["Pairs"]:
@@ -89,6 +92,12 @@ class Pairs:
             rows = assigned.where(F.col("batch_no") == number).select(*self.rows.columns)
             yield Pairs(rows, min(size, self.count - start))
 
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks the pairs are worth: one per core, unless they are very few."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(cores, math.ceil(self.count / _MIN_PAIRS_PER_TASK))
+
     @cached_property
     def in_blocks(self) -> DataFrame:
         blocks = math.ceil(self.count / _PAIRS_PER_BLOCK)
@@ -144,16 +153,19 @@ class Trainer(ABC):
         """One row per slot, enough to go on from here later."""
 
     @abstractmethod
-    def loss(self, pairs: Pairs) -> float:
-        """The loss of the current weights."""
+    def scores(self, pairs: Pairs) -> DataFrame:
+        """Each pair's ``score`` under the current weights."""
 
     @abstractmethod
     def step(self, pairs: Pairs) -> float:
         """Take one step on the pairs' exact gradient, and return the loss before it."""
 
+    def loss(self, pairs: Pairs) -> float:
+        return 1 - self.scores(pairs).agg(F.avg("score")).first()[0]
+
     def epoch(self, pairs: Pairs, number: int, seed: int, batch_size: int | None = None) -> float:
         """Use every pair once, and return the unweighted mean of the batch losses."""
-        return float(np.mean([self.step(batch) for batch in pairs.batches(number, seed, batch_size)]))
+        return statistics.fmean(map(self.step, pairs.batches(number, seed, batch_size)))
 
     def weights(self) -> DataFrame:
         """The current weights with their vocabulary, in the layout of ``model_weights``."""
@@ -198,45 +210,54 @@ class BroadcastTrainer(Trainer):
         tasks = math.ceil(self.model.slot_count / 2**14)
         return spark.range(0, self.model.slot_count, 1, tasks).mapInArrow(rows_of, schema)
 
-    def loss(self, pairs: Pairs) -> float:
-        return self._loss_and_gradient(pairs)[0]
+    def scores(self, pairs: Pairs) -> DataFrame:
+        shared = self._share_weights()
+
+        def scores_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs = (vectors.to_matrix(batch[name]) for name in _INPUTS)
+                yield vectors.score_batch(batch["record_id"].to_numpy(), shared.value, *inputs)
+
+        return pairs.rows.coalesce(pairs.tasks).mapInArrow(scores_of, _SCORE_SCHEMA)
 
     def step(self, pairs: Pairs) -> float:
-        loss, gradient = self._loss_and_gradient(pairs)
+        shared = self._share_weights()
+        score_sum, gradient = 0.0, np.zeros_like(self._matrices["weights"])
+        for batch in self._task_gradients(pairs, shared).toArrow().to_batches():
+            if len(batch):
+                score_sum += batch["score_sum"].to_numpy().sum()
+                gradient[batch["slot"].to_numpy()] += vectors.to_matrix(batch["gradient"])
+        shared.destroy()
         self.steps += 1
+        gradient /= -pairs.count
         vectors.adam_update(*self._matrices.values(), gradient, self.steps, self.learning_rate)
-        return loss
+        return float(1 - score_sum / pairs.count)
+
+    def _share_weights(self) -> Broadcast:
+        context = self.model.weights.sparkSession.sparkContext
+        return context.broadcast(vectors.with_zero_row(self._matrices["weights"]))
 
-    def _loss_and_gradient(self, pairs: Pairs) -> tuple[float, np.ndarray]:
-        weights = self._matrices["weights"]
-        context = pairs.rows.sparkSession.sparkContext
-        shared = context.broadcast(vectors.with_zero_row(weights))
+    def _task_gradients(self, pairs: Pairs, shared: Broadcast) -> DataFrame:
+        """Gradient rows, of which no partition holds a slot twice."""
 
         def gradient_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score_sum, gradient = 0.0, np.zeros(shared.value.shape, shared.value.dtype)
-            is_touched = np.zeros(len(gradient), bool)
+            touched = np.zeros(len(gradient), bool)
             for batch in batches:
                 inputs = map(vectors.to_matrix, batch.columns)
                 scores, slots, slopes = vectors.score_gradient(shared.value, *inputs)
                 score_sum += scores
                 gradient[slots] += slopes
-                is_touched[slots] = True
-            yield vectors.gradient_batch(score_sum, np.flatnonzero(is_touched), gradient[is_touched])
+                touched[slots] = True
+            yield vectors.gradient_batch(score_sum, np.flatnonzero(touched), gradient[touched])
 
-        tasks = min(context.defaultParallelism, math.ceil(pairs.count / _MIN_PAIRS_PER_TASK))
-        inputs = pairs.rows.select("user_input", "flight_input").coalesce(tasks)
-        partial = inputs.mapInArrow(gradient_of, self._gradient_schema)
+        inputs = pairs.rows.select(*_INPUTS).coalesce(pairs.tasks)
+        per_task = inputs.mapInArrow(gradient_of, self._gradient_schema)
         # A few tasks' gradients are collected as they are; those of many are summed in Spark first.
-        if tasks * weights.nbytes > 2 * self.model.max_broadcast_bytes:
-            partial = self._sum_by_slot(partial)
-        score_sum, gradient = 0.0, np.zeros_like(weights)
-        for batch in partial.toArrow().to_batches():
-            if len(batch):
-                score_sum += batch["score_sum"].to_numpy().sum()
-                gradient[batch["slot"].to_numpy()] += vectors.to_matrix(batch["gradient"])
-        shared.destroy()
-        gradient /= -pairs.count
-        return float(1 - score_sum / pairs.count), gradient
+        most_bytes = pairs.tasks * self._matrices["weights"].nbytes
+        if most_bytes > 2 * self.model.max_broadcast_bytes:
+            return self._sum_by_slot(per_task)
+        return per_task
 
 
 class PartitionedTrainer(Trainer):
@@ -253,8 +274,11 @@ class PartitionedTrainer(Trainer):
     def state(self, columns: Sequence[str] = _STATE) -> DataFrame:
         return self._state.select("slot", *columns)
 
-    def loss(self, pairs: Pairs) -> float:
-        return self._loss(self._block_gradients(pairs), pairs)
+    def scores(self, pairs: Pairs) -> DataFrame:
+        def scores_of(record_ids, _, *weights_and_inputs) -> pa.RecordBatch:
+            return vectors.score_batch(record_ids, *weights_and_inputs)
+
+        return self._per_block(pairs, scores_of, _SCORE_SCHEMA)
 
     def step(self, pairs: Pairs) -> float:
         self.steps += 1
@@ -268,32 +292,37 @@ class PartitionedTrainer(Trainer):
                 columns = [batch["slot"], *map(vectors.to_lists, state), batch["score_sum"]]
                 yield pa.record_batch(columns, names=["slot", *_STATE, "score_sum"])
 
+        def gradient_of(_, slots, *weights_and_inputs) -> pa.RecordBatch:
+            score_sum, touched, gradient = vectors.score_gradient(*weights_and_inputs)
+            return vectors.gradient_batch(score_sum, slots[touched], gradient)
+
         state = self.state()
-        gradients = self._sum_by_slot(self._block_gradients(pairs))
+        gradients = self._sum_by_slot(self._per_block(pairs, gradient_of, self._gradient_schema))
         self._state = checkpointed(
             state.join(gradients.hint("merge"), "slot", "left")
             .withColumn("gradient", F.coalesce("gradient", self._zeros()))
             .mapInArrow(update, f"{state.schema.toDDL()}, score_sum double")
         )
-        return self._loss(self._state, pairs)
+        return 1 - self._state.agg(F.sum("score_sum")).first()[0] / count
 
-    def _zeros(self):
+    def _zeros(self) -> Column:
         return F.array_repeat(F.lit(0).cast(self.precision), self.model.hidden)
 
-    @staticmethod
-    def _loss(scored: DataFrame, pairs: Pairs) -> float:
-        return 1 - scored.agg(F.sum("score_sum")).first()[0] / pairs.count
+    def _per_block(self, pairs: Pairs, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """Call ``work(record_ids, slots, weights, user_inputs, flight_inputs)`` on each block.
+
+        ``weights`` holds the rows of the block's ``slots``, and the inputs are renumbered to match.
+        """
 
-    def _block_gradients(self, pairs: Pairs) -> DataFrame:
-        def gradient_of(block: pa.Table, weights: pa.Table) -> pa.Table:
+        def with_own_weights(block: pa.Table, weights: pa.Table) -> pa.Table:
             weights = weights.sort_by("slot")
             slots = weights["slot"].to_numpy()
-            inputs = (vectors.to_matrix(block[name]) for name in ("user_input", "flight_input"))
+            inputs = (vectors.to_matrix(block[name]) for name in _INPUTS)
             local = (np.where(each < 0, -1, np.searchsorted(slots, each)) for each in inputs)
             matrix = vectors.with_zero_row(vectors.to_matrix(weights["weights"]))
-            score_sum, touched, gradient = vectors.score_gradient(matrix, *local)
-            return pa.table(vectors.gradient_batch(score_sum, slots[touched], gradient))
+            return pa.table(work(block["record_id"].to_numpy(), slots, matrix, *local))
 
-        needed = lookup(pairs.slots_per_block, self.state(["weights"]), ["slot"], "inner")
+        weights = self.state(["weights"]).hint("merge")
+        needed = lookup(pairs.slots_per_block, weights, ["slot"], "inner")
         together = pairs.in_blocks.groupBy("block").cogroup(needed.groupBy("block"))
-        return together.applyInArrow(gradient_of, self._gradient_schema)
+        return together.applyInArrow(with_own_weights, schema)

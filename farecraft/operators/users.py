@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.functions.draws import draw_choice, draw_integer, draw_real
+from farecraft.functions.values import quotient
 from farecraft.schemas import PREFERENCE_FIELDS
 
 # The application's category codes: business traveller, travel enthusiast and family holidaymaker;
@@ -59,7 +60,7 @@ def user_identity(user_type: Column, number: Column) -> dict[str, Column]:
 
 def generate_users(spark: SparkSession, per_persona: int, first_id: int, seed: int) -> DataFrame:
     """``per_persona`` accounts of each persona in turn, with ids counting up from ``first_id``."""
-    persona_no = F.call_function("div", F.col("id"), F.lit(max(per_persona, 1))).cast("int")
+    persona_no = quotient("id", max(per_persona, 1)).cast("int")
     accounts = spark.range(per_persona * len(PERSONAS)).select(
         (F.col("id") + first_id).alias("user_id"),
         F.lit(list(PERSONAS))[persona_no].alias("user_type"),

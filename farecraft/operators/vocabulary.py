@@ -185,10 +185,14 @@ class Vocabulary:
         width = DENSE_WIDTHS[tower] if width is None else width
         if width < self.width(tower):
             raise ValueError(f"A width of {width} cannot hold {self.width(tower)} categories.")
-        features = F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
-            lambda position: F.array_contains("indices", position).cast("float"),
-        )
+        zero, one, positions = F.lit(0).cast("float"), F.lit(1).cast("float"), F.col("indices")
+
+        def run_up_to(previous: Column, position: Column) -> Column:
+            """The zeros since the previous one and the next one; after the last, the padding."""
+            zeros = F.array_repeat(zero, F.coalesce(position, F.lit(width)) - previous - 1)
+            return F.concat(zeros, F.array_repeat(one, position.isNotNull().cast("int")))
+
+        features = F.flatten(F.zip_with(F.array_prepend(positions, -1), positions, run_up_to))
         return self.one_hot_encode(rows, tower).withColumn("features", features).drop("indices")
 
     def coverage(self, rows: DataFrame, tower: str) -> DataFrame:

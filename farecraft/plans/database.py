@@ -59,7 +59,7 @@ def _stage_actions(
         return loading.look_up_airports(warehouse, responses)
 
     return {
-        "flight_info": lambda: loading.append_flights(warehouse, offers, delivery.label),
+        "flight_info": lambda: loading.load_with_rejects(warehouse, offers, delivery.label),
         "predict_price_info": lambda: warehouse.store(
             schemas.PREDICT_PRICE_INFO, price_info(offers), delivery.label
         ),
@@ -75,7 +75,7 @@ def _stage_actions(
         "airline_info": lambda: loading.load_airlines(
             warehouse, read_airlines(spark, lookups), read_alliances(spark, lookups)
         ),
-        "city_info": lambda: loading.upsert_cities(
+        "city_info": lambda: loading.upsert_city_dim(
             warehouse, airport_lookups(), read_stored_cities(spark, lookups)
         ),
         "airport_info": lambda: loading.load_airports(warehouse, airport_lookups()),
@@ -87,7 +87,7 @@ def _row_counts(warehouse: Warehouse) -> DataFrame:
     outputs = {layout.name: warehouse.table(layout).read() for layout in _TABLES} | {
         extract.name: csv_files.scan_code_list(warehouse, extract)
         for extract in _EXTRACTS
-        if files.exists(warehouse.spark, warehouse.path(extract.name))
+        if files.exists(warehouse.spark, extract.path(warehouse))
     }
     counts = (
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

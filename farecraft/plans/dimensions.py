@@ -131,7 +131,7 @@ def upsert_city_info(
     """Add the cities of all airports to the city table by name, keeping existing ids."""
     lookups = checkpointed(places.resolve_airport_city(*_codes_and_responses(spark, source)))
     warehouse = Warehouse(spark, output, database)
-    return loading.upsert_cities(warehouse, lookups, read_stored_cities(spark, source))
+    return loading.upsert_city_dim(warehouse, lookups, read_stored_cities(spark, source))
 
 
 def load_airport_info(
@@ -141,5 +141,5 @@ def load_airport_info(
     warehouse = Warehouse(spark, output, database)
     export_airport_codes(spark, source, warehouse.folder)
     lookups = loading.look_up_airports(warehouse, read_table(spark, source, LOCATION_RESPONSES))
-    loading.upsert_cities(warehouse, lookups, read_stored_cities(spark, source))
+    loading.upsert_city_dim(warehouse, lookups, read_stored_cities(spark, source))
     return loading.load_airports(warehouse, lookups)

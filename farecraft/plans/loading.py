@@ -59,7 +59,7 @@ def ingest_delivery(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return Delivery(label, offers.read_commit(label))
 
 
-def append_flights(warehouse: Warehouse, offers: DataFrame, label: str | None = None) -> None:
+def load_with_rejects(warehouse: Warehouse, offers: DataFrame, label: str | None = None) -> None:
     """Add the offers' distinct rows to ``flight_info`` or its rejects, unless they are there."""
     layouts = (schemas.FLIGHT_INFO, schemas.FLIGHT_INFO_REJECTS)
     for layout, rows in zip(layouts, split_rejects(dedup_flight_info(offers))):
@@ -76,7 +76,7 @@ def report_load(warehouse: Warehouse) -> LoadReport:
     return report
 
 
-def append_flights_in_batches(
+def load_in_batches(
     warehouse: Warehouse,
     delivery: Delivery,
     batches: int = LOAD_BATCHES,
@@ -134,7 +134,7 @@ def look_up_airports(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return checkpointed(places.resolve_airport_city(listed, responses))
 
 
-def upsert_cities(warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame) -> DataFrame:
+def upsert_city_dim(warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame) -> DataFrame:
     """Start an empty ``city_info`` from ``stored_cities``, then insert the names that it lacks."""
     table = warehouse.table(schemas.CITY_INFO)
     if table.is_new():

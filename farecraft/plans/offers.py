@@ -27,7 +27,7 @@ def load_flight_info(
 ) -> DataFrame:
     """Clean, merge and load offers into ``flight_info``, setting aside rows it cannot hold."""
     warehouse = Warehouse(spark, output, database)
-    loading.append_flights(warehouse, read_table(spark, source, ITINERARIES))
+    loading.load_with_rejects(warehouse, read_table(spark, source, ITINERARIES))
     loading.report_load(warehouse)
     return warehouse.table(schemas.FLIGHT_INFO).read()
 
@@ -43,7 +43,7 @@ def load_flight_info_from_csv(
     """Load CSV files into ``flight_info`` in batches, going on where an earlier run stopped."""
     warehouse = Warehouse(spark, output, database)
     delivery = loading.ingest_delivery(warehouse, read_delivery(spark, source))
-    loading.append_flights_in_batches(warehouse, delivery, batches, max_batches)
+    loading.load_in_batches(warehouse, delivery, batches, max_batches)
     return warehouse.table(schemas.FLIGHT_INFO).read()
 
 

@@ -22,6 +22,11 @@ class Layout:
     def ddl(self) -> str:
         return _ddl(self.columns)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that pick the table's columns by name, with their declared types."""
+        return [f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()]
+
 
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

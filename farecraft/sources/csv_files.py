@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecraft import schemas
+from farecraft.operators.ingest import parse_offers
+from farecraft.operators.skew import lookup
 from farecraft.session import staged
+from farecraft.sources import files
 from farecraft.sources.catalog import Warehouse, has_table, read_table
 
 # Standard CSV quoting, with Spark's default trimming turned off.
@@ -23,11 +26,14 @@ _DIALECT = {
 
 @dataclass(frozen=True)
 class Extract:
-    """A code list's folder name, and the header under which each of its columns is written."""
+    """A code list's name, and the header under which each of its columns is written."""
 
     name: str
     headers: dict[str, str]
 
+    def path(self, warehouse: Warehouse) -> str:
+        return warehouse.path(f"{self.name}.csv")
+
 
 UNIQUE_AIRPORTS = Extract("unique_airports", {"airport_code": "airport_code"})
 UNIQUE_AIRLINES = Extract(
@@ -58,11 +64,16 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
+    return lookup(lines, blocks, ["file_name", "block"], "inner").select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
+def scan_itineraries(spark: SparkSession, path: str) -> DataFrame:
+    """The typed offers in the CSV files at ``path``, for use without a warehouse."""
+    return parse_offers(scan_lines(spark, path))
+
+
 def read_delivery(spark: SparkSession, source: str) -> DataFrame:
     """The lines of a delivery: the folder's ``itinerary_lines`` table, or else its CSV files."""
     if has_table(spark, source, schemas.ITINERARY_LINES):
@@ -71,10 +82,10 @@ def read_delivery(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_csv_extract(warehouse: Warehouse, extract: Extract, codes: DataFrame) -> None:
-    """Replace an extract with one CSV file. Meant for distinct code lists, which stay small."""
+    """Overwrite an extract's one CSV file. Meant for distinct code lists, which stay small."""
     named = codes.select(*(F.col(name).alias(header) for name, header in extract.headers.items()))
-    writer = named.repartition(1).write.options(**_DIALECT)
-    writer.csv(warehouse.path(extract.name), mode="overwrite")
+    with files.replacing_file(warehouse.spark, extract.path(warehouse)) as folder:
+        named.repartition(1).write.options(**_DIALECT).csv(folder)
 
 
 def scan_code_list(warehouse: Warehouse, extract: Extract) -> DataFrame:
@@ -84,6 +95,6 @@ def scan_code_list(warehouse: Warehouse, extract: Extract) -> DataFrame:
         # A marker that no value equals keeps a quoted empty field apart from a missing one.
         .option("nullValue", uuid.uuid4().hex)
         .schema(", ".join(f"{header} string" for header in extract.headers.values()))
-        .csv(warehouse.path(extract.name))
+        .csv(extract.path(warehouse))
         .toDF(*extract.headers)
     )

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +31,27 @@ def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
         raise OSError(f"Could not move {path} into {folder}.")
 
 
+@contextmanager
+def replacing_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder for Spark to write one part file to, which then takes the place of ``path``.
+
+    Readers of ``path`` never see a half-written file, and a failed write leaves the old one.
+    """
+    folder, name = path.rsplit("/", 1)
+    scratch = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    system, made_here = _locate(spark, scratch)
+    try:
+        yield scratch
+        (part,) = glob(spark, f"{scratch}/part-*")
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(hadoop.Path(part), system.makeQualified(hadoop.Path(path)), options)
+    finally:
+        system.delete(made_here, True)
+
+
 class Progress:
     """The finished steps of a job, one marker file each, so that a restart can skip them."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.schemas import Layout
-from farecraft.session import checkpointed
+from farecraft.session import checkpointed, no_rows
 
 _LOAD_LOG = Layout("load_log", {"table_name": "string", "label": "string"})
 
@@ -81,8 +81,7 @@ class JdbcTable:
         self.database = database
         self.layout = layout
         for needed in (layout, _LOAD_LOG):
-            no_rows = spark.read.schema(needed.ddl).parquet().limit(0)
-            write_table_append(no_rows, database, needed.name)
+            write_table_append(no_rows(spark, needed.ddl), database, needed.name)
 
     def has(self, label: str) -> bool:
         # Some databases cannot compare the long text type that Spark creates, so Spark compares.
@@ -101,8 +100,7 @@ class JdbcTable:
         """Add all of ``rows`` or none. A ``label`` that was committed before adds nothing."""
         if label and self.has(label):
             return
-        typed = (F.col(name).cast(kind) for name, kind in self.layout.columns.items())
-        rows = checkpointed(rows.select(*typed))
+        rows = checkpointed(rows.selectExpr(*self.layout.casts))
         expected = (rows.count(),)
         for _ in range(self.ATTEMPTS):
             with self._staging_table(rows) as staging:
@@ -168,5 +166,4 @@ def read_database_table(spark: SparkSession, database: Database, layout: Layout)
     """A table with its declared types, read in parallel by its date or its leading id."""
     first, kind = next(iter(layout.columns.items()))
     split_by = layout.dated_by or (first if kind == "bigint" else None)
-    rows = scan_table(spark, database, layout.name, split_by)
-    return rows.select(*(F.col(name).cast(kind) for name, kind in layout.columns.items()))
+    return scan_table(spark, database, layout.name, split_by).selectExpr(*layout.casts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farecraft.functions.values import read_date, utc_date
 from farecraft.schemas import Layout
+from farecraft.session import no_rows
 from farecraft.sources import files
 
 _SNAPSHOT = "snapshot"
@@ -54,7 +55,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. A ``label`` that was committed before adds nothing."""
-        self._commit(rows.select(*self._typed_columns()), label)
+        self._commit(rows.selectExpr(*self.layout.casts), label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows or the new ones, never a mix."""
@@ -84,9 +85,6 @@ class ParquetTable:
         snapshots = [at for at, commit in enumerate(commits) if commit.label.startswith(_SNAPSHOT)]
         return commits[max(snapshots, default=0) :]
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(name).cast(kind) for name, kind in self.layout.columns.items()]
-
     def _month(self) -> Column:
         name = self.layout.dated_by
         day = {
@@ -113,10 +111,11 @@ class ParquetTable:
 
     def _scan(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
         months = ("month int",) if self.layout.dated_by else ()
-        reader = self.spark.read.schema(", ".join((self.layout.ddl, *self._bookkeeping, *months)))
+        schema = ", ".join((self.layout.ddl, *self._bookkeeping, *months))
         if not commits:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*(each.folder for each in commits))
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(commit.folder for commit in commits))
         if near is None or not self.layout.dated_by:
             return rows
         wanted = [row[0] for row in near.select(self._month()).distinct().collect()]
@@ -160,6 +159,6 @@ class KeyedTable(ParquetTable):
         return [name for name in self.layout.columns if name not in self.layout.key]
 
     def _apply(self, changes: DataFrame, label: str | None) -> None:
-        self._commit(changes.select(*self._typed_columns(), "removed"), label)
+        self._commit(changes.selectExpr(*self.layout.casts, "removed"), label)
         if len(self._live_commits()) > self.COMPACT_AFTER:
             self.replace(self.read())

@@ -11,7 +11,7 @@ from farecraft.operators.fare_history import fares_per_search, record_lows
 from farecraft.operators.fares import cheapest_fare
 from farecraft.operators.offers import once_per_offer, priced_offers
 from farecraft.operators.skew import lookup
-from farecraft.plans.loading import append_flights
+from farecraft.plans.loading import load_with_rejects
 from farecraft.schemas import ROUTE, ROUTE_DAY, Layout
 from farecraft.session import checkpointed
 from farecraft.sources.catalog import Warehouse, append_unseen
@@ -23,7 +23,7 @@ def maintain_flight_info(offers: DataFrame, warehouse: Warehouse) -> DataStreamW
     return for_each_batch(
         offers,
         warehouse.checkpoint(schemas.FLIGHT_INFO),
-        lambda batch, label: append_flights(warehouse, batch, label),
+        lambda batch, label: load_with_rejects(warehouse, batch, label),
     )
 
 

@@ -52,6 +52,14 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, small, cs
     assert_same_rows(named, read_table(spark, small, schemas.ITINERARY_LINES))
 
 
+def test_a_single_file_can_be_scanned_into_typed_offers(spark, tmp_path):
+    path = tmp_path / "offers.csv"
+    path.write_text('totalFare,remark,isNonStop,startingAirport\n248.60,"a, b",TRUE,ATL\ncut,off\n')
+    offers_read = csv_files.scan_itineraries(spark, str(path))
+    picked = offers_read.select("line_no", "starting_airport", "total_fare", "is_non_stop")
+    assert_same_rows(picked, [(2, "ATL", 248.6, True)])
+
+
 def test_headers_offers_and_broken_lines_add_up(spark, awkward, output):
     for _ in range(2):
         kept = offers.ingest_itinerary_csv(spark, awkward, output)
@@ -144,7 +152,8 @@ def test_an_extract_is_one_standard_csv_file_that_reads_back_exactly(spark, outp
     for written in (rows[:3], rows):
         csv_files.write_csv_extract(warehouse, extract, literal_rows(spark, layout, written))
     assert_same_rows(csv_files.scan_code_list(warehouse, extract), rows)
-    (path,) = Path(output, extract.name).glob("*.csv")
+    (path,) = Path(output).glob("[!.]*")
+    assert path.name == f"{extract.name}.csv"
     with path.open(encoding="utf-8", newline="") as text:
         header, *plain = csv.reader(text)
     assert header == list(extract.headers.values())
@@ -191,5 +200,5 @@ def test_offers_that_differ_only_in_airline_or_sign_of_zero_are_one_flight(spark
     warehouse = Warehouse(spark, output)
     for airline, fare in (("Alpha", 0.0), ("Beta", -0.0)):
         variant = offer | {"segments_airline_name": airline, "total_fare": fare}
-        loading.append_flights(warehouse, frame(spark, schemas.ITINERARIES, [variant]))
+        loading.load_with_rejects(warehouse, frame(spark, schemas.ITINERARIES, [variant]))
     assert loading.report_load(warehouse) == (1, 1, 0)
