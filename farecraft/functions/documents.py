@@ -34,8 +34,8 @@ def is_object(value: Column) -> Column:
 def read_member(document: Column, texts: Column, name: str, kind: str) -> Column:
     """A member as ``string``, ``int``, ``bigint`` or ``double``; null if absent or unreadable.
 
-    ``texts`` is the JSON text ``document`` as ``from_json`` reads it into string fields. Numbers may
-    be quoted, and a number where text is wanted becomes its text.
+    ``texts`` is the JSON text ``document`` as ``from_json`` reads it into string fields. Numbers
+    may be quoted, and a number where text is wanted becomes its text.
     """
     text = texts[name]
     if kind == "double":

@@ -1,4 +1,4 @@
-"""The model's arithmetic on one Arrow batch at a time."""
+"""The model's arithmetic, on the rows that one task holds."""
 
 import sys
 
@@ -18,35 +18,7 @@ _TIE_DECIMALS = 12
 _CACHE_SIZED_ROWS = 256
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-null lists of one length as the rows of a matrix."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def unpack_tiles(batch: pa.RecordBatch) -> tuple[dict, dict, list[tuple[slice, slice]]]:
-    """Paired tiles as the columns of all left rows, those of all right rows, and each pair's rows."""
-    columns, extents = [], []
-    for tiles in (batch["left"], batch["right"]):
-        rows = pa.RecordBatch.from_struct_array(tiles.flatten())
-        columns.append(
-            {
-                name: to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy()
-                for name, column in zip(rows.column_names, rows.columns)
-            }
-        )
-        ends = np.cumsum(tiles.value_lengths().to_numpy()).tolist()
-        extents.append(map(slice, [0, *ends], ends))
-    return *columns, list(zip(*extents))
-
-
-def chunks(length: int, size: int = _CACHE_SIZED_ROWS) -> list[slice]:
+def _chunks(length: int, size: int = _CACHE_SIZED_ROWS) -> list[slice]:
     return [slice(start, start + size) for start in range(0, length, size)]
 
 
@@ -66,10 +38,16 @@ def with_zero_row(weights: np.ndarray) -> np.ndarray:
     return np.vstack([weights, np.zeros((1, weights.shape[1]), weights.dtype)])
 
 
+def places_in(available: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Renumber ``slots`` by their places among the ``available`` ones; -1 stays -1."""
+    order = np.argsort(available)
+    return np.where(slots < 0, -1, order[np.searchsorted(available[order], slots)])
+
+
 def sum_rows(weights: np.ndarray, slots: np.ndarray, dtype=np.float64) -> np.ndarray:
     """A linear layer on one-hot input: the sum of the weight rows in each row of ``slots``."""
     sums = np.empty((len(slots), weights.shape[1]), dtype)
-    for chunk in chunks(len(slots)):
+    for chunk in _chunks(len(slots)):
         weights[slots[chunk].T].sum(axis=0, dtype=dtype, out=sums[chunk])
     return sums
 
@@ -83,6 +61,12 @@ def cosine_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip((left * right).sum(axis=1) / (norms(left) * norms(right)), -1, 1)
 
 
+def pair_scores(
+    weights: np.ndarray, user_slots: np.ndarray, flight_slots: np.ndarray
+) -> np.ndarray:
+    return cosine_similarity(sum_rows(weights, user_slots), sum_rows(weights, flight_slots))
+
+
 def cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(norms(left), norms(right))
 
@@ -94,7 +78,7 @@ def best_matches(
     by_id = np.argsort(right_ids)
     right, k = right[by_id], min(k, len(right))
     picks = []
-    for chunk in chunks(len(left)):
+    for chunk in _chunks(len(left)):
         scores = cosine_matrix(left[chunk], right).round(_TIE_DECIMALS)
         cut = np.partition(scores, -k, axis=1)[:, [-k]]
         above, level = scores > cut, scores == cut
@@ -157,7 +141,7 @@ def adam_update(
     learning_rate: float,
 ) -> None:
     """Take Adam's ``step``-th step, counted from 1, in place."""
-    for chunk in chunks(len(weights), 4 * _CACHE_SIZED_ROWS):
+    for chunk in _chunks(len(weights), 4 * _CACHE_SIZED_ROWS):
         first, second, slope = first_moment[chunk], second_moment[chunk], gradient[chunk]
         first += (1 - FIRST_DECAY) * (slope - first)
         second += (1 - SECOND_DECAY) * (slope * slope - second)
@@ -165,21 +149,5 @@ def adam_update(
         weights[chunk] -= learning_rate / (1 - FIRST_DECAY**step) * first / spread
 
 
-def score_batch(
-    record_ids: np.ndarray, weights: np.ndarray, user_slots: np.ndarray, flight_slots: np.ndarray
-) -> pa.RecordBatch:
-    scores = cosine_similarity(sum_rows(weights, user_slots), sum_rows(weights, flight_slots))
-    return pa.record_batch({"record_id": record_ids, "score": scores})
-
-
-def gradient_batch(score_sum: float, slots: np.ndarray, gradient: np.ndarray) -> pa.RecordBatch:
-    """A task's result as rows that can be summed by slot; the first row carries the score."""
-    score_sums = np.zeros(len(slots))
-    score_sums[:1] = score_sum
-    return pa.record_batch(
-        {"slot": slots.astype(np.int32), "gradient": to_lists(gradient), "score_sum": score_sums}
-    )
-
-
 # Tasks receive this module with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

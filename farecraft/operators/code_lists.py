@@ -91,7 +91,8 @@ def preview(lists: dict[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
     def head(list_name: str, values: DataFrame) -> DataFrame:
         item, item_name, *_ = (*map(F.col, values.columns), F.lit(None).cast("string"))
         first = values.orderBy(*values.columns).limit(rows)
-        return first.select(F.lit(list_name), item, item_name).toDF("list_name", "item", "item_name")
+        named = first.select(F.lit(list_name), item, item_name)
+        return named.toDF("list_name", "item", "item_name")
 
     heads = reduce(DataFrame.unionByName, (head(*named) for named in lists.items()))
     pos = F.row_number().over(Window.partitionBy("list_name").orderBy("item", "item_name"))

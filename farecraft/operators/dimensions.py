@@ -26,7 +26,9 @@ def enrich_airline_country(rows: DataFrame, airlines: DataFrame) -> DataFrame:
     return joined.fillna({"country": UNKNOWN_COUNTRY})
 
 
-def enrich_airline_alliance(rows: DataFrame, airlines: DataFrame, alliances: DataFrame) -> DataFrame:
+def enrich_airline_alliance(
+    rows: DataFrame, airlines: DataFrame, alliances: DataFrame
+) -> DataFrame:
     """Add the ``alliance_id``, found by the alliance's key because its display name may differ."""
     members = airlines.join(alliances, "alliance_key").select("airline_name", "alliance_id")
     return rows.join(members, "airline_name", "left")

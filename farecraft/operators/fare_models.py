@@ -38,7 +38,7 @@ def _first_held_out_day(rows: DataFrame, days: int) -> Column:
 
 
 def _offer_traits(itineraries: DataFrame) -> DataFrame:
-    """What a fare can depend on: ``_LABELS`` and ``_AMOUNTS``. An unknown amount is 0, and flagged."""
+    """Offers with ``_LABELS`` and ``_AMOUNTS``. An unknown amount is 0, and flagged by a label."""
     stated = F.when(F.col("total_travel_distance") > 0, F.col("total_travel_distance"))
     days_ahead = F.greatest(F.datediff("flight_date", utc_date("searched_at")), F.lit(0))
     traits = once_per_offer(
@@ -84,7 +84,9 @@ def predict_fares(itineraries: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> D
     if lowest is None:
         return test.limit(0).selectExpr("itinerary_id", "total_fare", "total_fare predicted_fare")
     stages = [
-        FeatureHasher(inputCols=_LABELS, categoricalCols=_LABELS, outputCol="kind", numFeatures=512),
+        FeatureHasher(
+            inputCols=_LABELS, categoricalCols=_LABELS, outputCol="kind", numFeatures=512
+        ),
         VectorAssembler(inputCols=[*_AMOUNTS, "kind"], outputCol="features"),
         LinearRegression(labelCol="log_fare", weightCol="offers", regParam=1e-4, solver="normal"),
     ]
@@ -93,9 +95,9 @@ def predict_fares(itineraries: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> D
     correction = F.sum(residual * F.col("offers")) / (F.sum("offers") + _ROUTE_PRIOR_OFFERS)
     corrections = regression.transform(train).groupBy(*ROUTE).agg(correction.alias("correction"))
     log_fare = F.col("prediction") + F.coalesce("correction", F.lit(0.0))
-    return lookup(regression.transform(test), corrections, ROUTE).select(
-        "itinerary_id", "total_fare", F.exp(_clamp(log_fare, lowest, highest)).alias("predicted_fare")
-    )
+    predicted = F.exp(_clamp(log_fare, lowest, highest)).alias("predicted_fare")
+    corrected = lookup(regression.transform(test), corrections, ROUTE)
+    return corrected.select("itinerary_id", "total_fare", predicted)
 
 
 def forecast_fares(itineraries: DataFrame, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -125,5 +127,5 @@ def forecast_fares(itineraries: DataFrame, horizon_days: int = HOLDOUT_DAYS) ->
         .withColumn("weekday", F.weekday("flight_date"))
         .join(F.broadcast(weekdays), "weekday", "left")
         .join(fares.where(F.col("flight_date") >= first_day), list(ROUTE_DAY), "left")
-        .select(*ROUTE_DAY, "actual_fare", F.exp(_clamp(log_forecast, -700, 700)).alias("forecast_fare"))
+        .select(*ROUTE_DAY, "actual_fare", F.exp(log_forecast).alias("forecast_fare"))
     )

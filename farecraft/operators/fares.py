@@ -54,7 +54,8 @@ def daily_fares(offers: DataFrame, name: str = "fare") -> DataFrame:
 
 def flexible_dates(offers: DataFrame, days: int = 3) -> DataFrame:
     """The cheapest day within ``days`` either way; ties go to the nearest day, then the earlier."""
-    nearby = Window.partitionBy(*ROUTE).orderBy(F.unix_date("flight_date")).rangeBetween(-days, days)
+    day_no = F.unix_date("flight_date")
+    nearby = Window.partitionBy(*ROUTE).orderBy(day_no).rangeBetween(-days, days)
     choices = F.transform(
         "nearby",
         lambda day: F.struct(
@@ -75,9 +76,7 @@ def round_trips(offers: DataFrame, longest_stay: int = 14) -> DataFrame:
     """Each outbound route and day with the cheapest return 1 to ``longest_stay`` days later."""
     origin, destination = map(F.col, ROUTE)
     # Both directions of a route share a window, in which each looks ahead at the other.
-    later = (
-        Window.partitionBy("airports").orderBy("day_no").rangeBetween(1, longest_stay)
-    )
+    later = Window.partitionBy("airports").orderBy("day_no").rangeBetween(1, longest_stay)
     ascending = origin < destination
     day = F.struct(F.col("fare").alias("return_fare"), F.col("flight_date").alias("return_date"))
     cheapest_return = F.when(ascending, F.min(F.when(~ascending, day)).over(later)).otherwise(
@@ -118,12 +117,10 @@ def unbeaten_offers(offers: DataFrame) -> DataFrame:
     kept = ("itinerary_id", *ROUTE_DAY, "total_fare")
     by_fare = ("total_fare", "itinerary_id")
     priced = priced_offers(offers).select(*kept, "travel_duration")
-    cheapest_per_duration = (
-        first_per_group(priced, [*ROUTE_DAY, "travel_duration"], *by_fare)
-        .select(*kept, read_duration_minutes("travel_duration").alias("duration_minutes"))
-    )
+    minutes = read_duration_minutes("travel_duration").alias("duration_minutes")
+    cheapest_per_duration = first_per_group(priced, [*ROUTE_DAY, "travel_duration"], *by_fare)
     compared = with_best_so_far(
-        checkpointed(cheapest_per_duration).where(F.isnotnull("duration_minutes")),
+        checkpointed(cheapest_per_duration.select(*kept, minutes)).dropna(),
         "fare_to_beat",
         F.min,
         F.col("total_fare"),

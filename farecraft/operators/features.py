@@ -51,7 +51,9 @@ def select_features(rows: DataFrame, tower: str, *kept: str) -> DataFrame:
 def stringify_categoricals(rows: DataFrame) -> DataFrame:
     """Write the model's text, date and flag fields as categories, leaving numbers as numbers."""
     fields = [name for name in (*PREFERENCE_FIELDS, *HISTORY_FIELDS) if name in rows.columns]
-    return rows.withColumns({name: category_of(name) for name in fields if name not in NUMBER_FIELDS})
+    return rows.withColumns(
+        {name: category_of(name) for name in fields if name not in NUMBER_FIELDS}
+    )
 
 
 def training_pairs(preferences: DataFrame, records: DataFrame) -> DataFrame:
@@ -59,7 +61,9 @@ def training_pairs(preferences: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(records, preferences, ["user_id"], "inner")
 
 
-def _trip_fields(departures: str, arrivals: str, aircraft: str, distances: str) -> dict[str, Column]:
+def _trip_fields(
+    departures: str, arrivals: str, aircraft: str, distances: str
+) -> dict[str, Column]:
     return {
         "total_fare": without_nan("total_fare"),
         "segments_departure_time_epoch": read_epoch(first_entry(departures)),

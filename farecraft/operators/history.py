@@ -72,7 +72,11 @@ def wishes_met(users: DataFrame, preferences: DataFrame, records: DataFrame) ->
     return (
         with_persona(per_user, users)
         .groupBy("user_type", "wish")
-        .agg(F.count("*").alias("users"), F.sum("flights").alias("flights"), F.sum("met").alias("met"))
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("flights").alias("flights"),
+            F.sum("met").alias("met"),
+        )
         .withColumn("met_share", F.col("met") / F.col("flights"))
     )
 

@@ -98,7 +98,7 @@ def estimate_distances(itineraries: DataFrame) -> DataFrame:
 
 
 def _layovers(itineraries: DataFrame) -> DataFrame:
-    """Each wait between two legs: its airport, ``minutes``, and ``count`` of offers that have it."""
+    """Each wait between two legs, with the ``count`` of offers that have it."""
     lists = lists_behind(*LINK, *_TIMES)
     trips = once_per_offer(itineraries, *lists).groupBy(*lists).count()
     origins, ends, departs, arrives = map(split_segments, lists)

@@ -89,7 +89,9 @@ def alliance_mix(itineraries: DataFrame, airlines: DataFrame, alliances: DataFra
         once_per_offer(itineraries, carriers, payable(F.col("total_fare")).alias("fare"))
         .groupBy(carriers)
         .agg(
-            F.count("*").alias("offers"), F.count("fare").alias("priced"), F.sum("fare").alias("fares")
+            F.count("*").alias("offers"),
+            F.count("fare").alias("priced"),
+            F.sum("fare").alias("fares"),
         )
         .withColumn("airline_name", F.explode_outer(split_segments(carriers)))
     )

@@ -1,14 +1,14 @@
 """The two-tower model: one linear tower for users, one for flights, and the cosine between them."""
 
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farecraft.functions import vectors
+from farecraft.functions import batches, vectors
 from farecraft.functions.draws import draw_bits
 from farecraft.operators.features import FLIGHT, TOWER_FIELDS, USER
 from farecraft.operators.skew import MAX_BROADCAST_BYTES
@@ -16,6 +16,8 @@ from farecraft.operators.vocabulary import Vocabulary
 
 HIDDEN_WIDTH = 64
 
+_BYTES_PER_WEIGHT = 4
+
 
 class TwoTowerModel:
     """Weights and vocabulary together, in the layout of the ``model_weights`` table.
@@ -53,7 +55,7 @@ class TwoTowerModel:
         @F.arrow_udf("array<float>")
         def draw(seeds: pa.Array, bounds: pa.Array) -> pa.Array:
             drawn = vectors.uniform_rows(seeds.to_numpy(), hidden) * bounds.to_numpy()[:, None]
-            return vectors.to_lists(drawn.astype(np.float32))
+            return batches.to_lists(drawn.astype(np.float32))
 
         weights = (
             biases.unionByName(vocabulary.select(*biases.columns))
@@ -76,8 +78,9 @@ class TwoTowerModel:
     def slot_count(self) -> int:
         return sum(self.vocabulary.width(tower) + 1 for tower in TOWER_FIELDS)
 
-    def fits_broadcast(self, bytes_per_number: int = 4) -> bool:
-        return self.slot_count * self.hidden * bytes_per_number <= self.max_broadcast_bytes
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.slot_count * self.hidden * _BYTES_PER_WEIGHT <= self.max_broadcast_bytes
 
     def by_slot(self) -> DataFrame:
         """The weights table with each row's ``slot``, its number across both towers."""
@@ -96,20 +99,23 @@ class TwoTowerModel:
 
     def represent(self, rows: DataFrame, tower: str) -> DataFrame:
         """Add ``<tower>_input``, which ``embed`` turns into the tower's vector."""
-        if self.fits_broadcast():
+        if self.fits_broadcast:
             return self.with_slots(rows, tower)
-        bias, zeros = F.lit(self._biases[tower]), F.array_repeat(F.lit(0.0), self.hidden)
+        bias = np.array(self._biases[tower])
+        zeros = F.array_repeat(F.lit(0).cast("float"), len(bias))
 
-        def add(total: Column, weights: Column) -> Column:
-            return F.zip_with(total, F.coalesce(weights, zeros), lambda left, right: left + right)
+        @F.arrow_udf("array<double>")
+        def add_up(joined: pa.Array) -> pa.Array:
+            by_field = batches.to_matrix(joined).reshape(len(joined), -1, len(bias))
+            return batches.to_lists(bias + by_field.sum(axis=1, dtype=np.float64))
 
         return self.vocabulary.attach(
             rows,
             tower,
             f"{tower}_input",
             F.col("weights"),
-            lambda matches: reduce(add, matches, bias),
-            value_bytes=4 * self.hidden,
+            lambda matches: add_up(F.concat(*(F.coalesce(match, zeros) for match in matches))),
+            value_bytes=_BYTES_PER_WEIGHT * self.hidden,
         )
 
     def represent_users(self, preferences: DataFrame) -> DataFrame:
@@ -118,10 +124,10 @@ class TwoTowerModel:
     @cached_property
     def embed(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function for use inside tasks, from a matrix of tower inputs to their vectors."""
-        if not self.fits_broadcast():
+        if not self.fits_broadcast:
             return lambda inputs: inputs
         table = self.by_slot().select("slot", "weights").toArrow().sort_by("slot")
-        matrix = vectors.with_zero_row(vectors.to_matrix(table["weights"]))
+        matrix = vectors.with_zero_row(batches.to_matrix(table["weights"]))
         shared = self.weights.sparkSession.sparkContext.broadcast(matrix)
         return lambda inputs: vectors.sum_rows(shared.value, inputs)
 
@@ -131,7 +137,7 @@ class TwoTowerModel:
 
         @F.arrow_udf("array<double>")
         def embedding(inputs: pa.Array) -> pa.Array:
-            return vectors.to_lists(embed(vectors.to_matrix(inputs)))
+            return batches.to_lists(embed(batches.to_matrix(inputs)))
 
         represented = self.represent(rows, tower)
         return represented.select(*rows.columns, embedding(f"{tower}_input").alias("embedding"))
@@ -143,7 +149,7 @@ class TwoTowerModel:
         @F.arrow_udf("double")
         def cosine(users: pa.Array, flights: pa.Array) -> pa.Array:
             known = users.is_valid().to_numpy(zero_copy_only=False)
-            sides = (embed(vectors.to_matrix(side.filter(known))) for side in (users, flights))
+            sides = (embed(batches.to_matrix(side.filter(known))) for side in (users, flights))
             scores = np.zeros(len(users))
             scores[known] = vectors.cosine_similarity(*sides)
             return pa.array(scores, mask=~known)

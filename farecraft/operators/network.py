@@ -157,8 +157,19 @@ def _extrapolation(products: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
+def _move(
+    fresh: bool, stays: bool = False, base: float = 0.0, share: Column | float = 0.0
+) -> Column:
+    """How a node's newest (``fresh``) or an earlier score moves: as ``base + share * score``.
+
+    A score that ``stays`` grows one step older; any other adds to the neighbour's next score.
+    """
+    terms = {"fresh": fresh, "stays": stays, "base": base, "share": share}
+    return F.struct(*(F.lit(value).alias(name) for name, value in terms.items()))
+
+
 def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each node's ``score`` and its values after each of a pass's steps, as the array ``walked``."""
+    """Each node's ``score`` before and after each step of a pass, as the array ``walked``."""
     age = F.when(F.col("stays"), F.col("age") + 1).otherwise(0).alias("age")
     inflow = F.sum(F.col("base") + F.col("share") * F.col("score")).alias("score")
     fresh = F.col("age") == 0
@@ -185,13 +196,17 @@ def pagerank(
     """
     edges = checkpointed(links.select(*LINK, "legs").toDF("node", "neighbour", "legs"))
     leaving = edges.groupBy("node").agg(F.sum("legs").alias("leaving"))
-    flows = edges.join(leaving, "node").selectExpr(
-        "node", "neighbour", "true fresh", "false stays", "0 base", f"{damping}D * legs / leaving share"
+    share = damping * F.col("legs") / F.col("leaving")
+    flows = edges.join(leaving, "node").select(
+        "node", "neighbour", F.inline(F.array(_move(fresh=True, share=share)))
     )
-    # A node's moves to itself add the constant 1 to its new score, and carry its earlier ones along.
-    loops = _nodes(edges).selectExpr(
-        "node", "node", "inline(array((true, false, 1, 0), (true, true, 0, 1), (false, true, 0, 1)))"
+    # A node's moves to itself add the constant to its new score, and carry its earlier ones along.
+    own_moves = F.array(
+        _move(fresh=True, base=1.0),
+        _move(fresh=True, stays=True, share=1.0),
+        _move(fresh=False, stays=True, share=1.0),
     )
+    loops = _nodes(edges).select("node", "node", F.inline(own_moves))
     moves = _for_repeated_joins(flows.union(loops), max_broadcast_bytes)
     steps = [f"(walked[{at + 1}] - walked[{at}])" for at in range(_WALKS_PER_PASS)]
     products = ", ".join(f"sum(step * {other})" for other in steps)

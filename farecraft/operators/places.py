@@ -66,7 +66,7 @@ def extract_airport(responses: DataFrame) -> DataFrame:
 
 
 def extract_city(responses: DataFrame) -> DataFrame:
-    """The city found for each name, as the city table stores it. It needs a name and coordinates."""
+    """Each city hit that has a name and coordinates, as the city table would store it."""
     return (
         place_hits(responses)
         .where(F.col("sub_type") == _CITY)

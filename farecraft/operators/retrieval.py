@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farecraft.functions import vectors
+from farecraft.functions import batches, vectors
 from farecraft.functions.draws import draw_bits
 from farecraft.operators.fares import cheapest_fare
 from farecraft.operators.features import FLIGHT, offer_features
@@ -45,9 +45,10 @@ def exact_top_offers(
     """
     embed = model.embed
 
-    def best_per_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asking, offered, tiles = vectors.unpack_tiles(batch)
+    def best_per_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            asking, offered = batches.members(batch["left"]), batches.members(batch["right"])
+            tiles = zip(batches.extents(batch["left"]), batches.extents(batch["right"]))
             yield pa.concat_batches(
                 vectors.match_batch(
                     asking["user_id"][left],
@@ -59,7 +60,8 @@ def exact_top_offers(
                 for left, right in tiles
             )
 
-    return _keep_best(pair_tiles(users, catalogue, keys).mapInArrow(best_per_tile, _MATCH_SCHEMA), k)
+    tiles = pair_tiles(users, catalogue, keys)
+    return _keep_best(tiles.mapInArrow(best_per_tile, _MATCH_SCHEMA), k)
 
 
 def recommend_on_usual_route(
@@ -71,9 +73,9 @@ def recommend_on_usual_route(
 
 
 def _share_vectors(rows: DataFrame, model: TwoTowerModel):
-    """Broadcast (ids, vectors) of rows of an id and a tower input. The caller bounds their number."""
+    """Broadcast rows of an id and a tower input as (ids, vectors). The caller bounds the rows."""
     ids, inputs = rows.toArrow().columns
-    embedded = (ids.to_numpy(), model.embed(vectors.to_matrix(inputs)))
+    embedded = (ids.to_numpy(), model.embed(batches.to_matrix(inputs)))
     return rows.sparkSession.sparkContext.broadcast(embedded)
 
 
@@ -81,11 +83,11 @@ def _shortlists(scouts, catalogue: DataFrame, model: TwoTowerModel, depth: int)
     """The exact ``depth`` best offers of each of the broadcast ``scouts``."""
     embed = model.embed
 
-    def best_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best_per_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, offers = np.empty(0, np.int64), scouts.value[1][:0]
-        for batch in batches:
+        for batch in rows:
             ids = np.concatenate([ids, batch["itinerary_id"].to_numpy()])
-            offers = np.concatenate([offers, embed(vectors.to_matrix(batch["flight_input"]))])
+            offers = np.concatenate([offers, embed(batches.to_matrix(batch["flight_input"]))])
             contenders = np.unique(vectors.best_matches(scouts.value[1], offers, ids, depth)[1])
             ids, offers = ids[contenders], offers[contenders]
         if len(ids):
@@ -97,9 +99,9 @@ def _shortlists(scouts, catalogue: DataFrame, model: TwoTowerModel, depth: int)
 def _best_in_pool(users: DataFrame, pool, model: TwoTowerModel, k: int) -> DataFrame:
     embed = model.embed
 
-    def best_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asking = embed(vectors.to_matrix(batch["user_input"]))
+    def best_per_user(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            asking = embed(batches.to_matrix(batch["user_input"]))
             yield vectors.match_batch(batch["user_id"].to_numpy(), asking, *pool.value, k)
 
     return _keep_best(users.mapInArrow(best_per_user, _MATCH_SCHEMA), k)
@@ -125,7 +127,8 @@ def approximate_top_offers(
     outgrow a broadcast the search is made exactly instead.
     """
     users = checkpointed(over_all_cores(model.represent_users(preferences), "user_id"))
-    catalogue = checkpointed(over_all_cores(daily_bargains(offers, model).drop(*ROUTE), "itinerary_id"))
+    bargains = daily_bargains(offers, model).drop(*ROUTE)
+    catalogue = checkpointed(over_all_cores(bargains, "itinerary_id"))
     shuffled = users.orderBy(draw_bits(seed, "scout", "user_id"), "user_id")
     depth = 3 * k
     while scouts * depth * model.hidden * 8 <= model.max_broadcast_bytes:

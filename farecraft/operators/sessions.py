@@ -31,7 +31,7 @@ def within_reach(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored sessions that newly ``arrived`` bursts might join; older ones are not read."""
     earliest = arrived.agg(F.min(F.unix_micros("session_start"))).first()[0] or 0
     cutoff = F.timestamp_micros(F.lit(earliest - LONGEST_PAUSE_MICROS))
-    return sessions.where(F.col("session_end") >= cutoff).join(arrived, "user_id", "left_semi")
+    return sessions.where(F.col("session_end") >= cutoff)
 
 
 def unite(spans: DataFrame) -> DataFrame:
@@ -39,11 +39,10 @@ def unite(spans: DataFrame) -> DataFrame:
     order = ("session_start", "session_end")
     active_until = F.max("session_end").over(preceding(["user_id"], *order))
     pause = F.unix_micros("session_start") - F.unix_micros(active_until)
+    so_far = Window.partitionBy("user_id").orderBy(*order)
     return (
         spans.withColumn("follows_pause", pause > LONGEST_PAUSE_MICROS)
-        .withColumn(
-            "session", F.count_if("follows_pause").over(Window.partitionBy("user_id").orderBy(*order))
-        )
+        .withColumn("session", F.count_if("follows_pause").over(so_far))
         .groupBy("user_id", "session")
         .agg(
             F.min("session_start").alias("session_start"),

@@ -16,10 +16,11 @@ from farecraft.session import checkpointed
 # The most that is ever broadcast. Operators measure their data against it and join beyond it.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
+_BYTES_PER_HASH = 64
 _BANDS_PER_E_FOLD = 256
 
 
-def _sort_prefix(*keys: str) -> Column:
+def _key_hash(*keys: str) -> Column:
     """A leading key that changes no group, but spares Spark's sort most comparisons of text."""
     return F.xxhash64(*keys).alias("_key_hash")
 
@@ -32,13 +33,13 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     so when the table is an aggregate on the same keys. Joining on the keys' hash as well gives both
     sides a shuffle of their own.
     """
-    facts, table = (side.select("*", _sort_prefix(*keys)) for side in (facts, table))
+    facts, table = (side.select("*", _key_hash(*keys)) for side in (facts, table))
     return facts.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The rows that no stored row equals in ``keys`` (by default all columns), nulls being equal."""
-    identity = F.struct(*(keys or rows.columns))
+def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that no stored row equals in ``keys``, nulls being equal."""
+    identity = F.struct(*keys)
     return lookup(
         rows.withColumn("_identity", identity),
         stored.select(identity.alias("_identity")),
@@ -47,6 +48,17 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ()) -
     ).drop("_identity")
 
 
+def narrowed_to(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all stored rows whose ``keys`` none of the ``rows`` has.
+
+    This broadcasts a hash per row, so if their ``count`` is too high, nothing is dropped.
+    """
+    if count * _BYTES_PER_HASH > MAX_BROADCAST_BYTES:
+        return stored
+    wanted = F.broadcast(rows.select(_key_hash(*keys)))
+    return stored.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
     """Spread narrow rows evenly, for work that is heavier than their size leads Spark to expect."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
@@ -56,7 +68,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str)
     """Each group's first row in ascending ``order``. A task passes on one row per group."""
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order))
-    groups = rows.groupBy(_sort_prefix(*keys), *keys)
+    groups = rows.groupBy(_key_hash(*keys), *keys)
     return groups.agg(first.alias("_first")).select(*keys, "_first.*")
 
 
@@ -75,17 +87,19 @@ def assign_row_ids(
         .sortWithinPartitions(*groups, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range", *groups).agg(
-        F.min("_place").alias("first"), F.count("*").alias("size")
+    sizes = (
+        ranges.groupBy("_range", *groups)
+        .agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+        .toArrow()
+        .sort_by("first")
     )
-    numbered = Counter()
-    shifts = []
-    sizes = sizes.toArrow().sort_by("first")
+    numbered, shifts = Counter(), []
     for part in sizes.to_pylist():
         shifts.append(numbered[part.get(within)] - part["first"])
         numbered[part.get(within)] += part["size"]
-    shifts = sizes.select(["_range", *groups]).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), ["_range", *groups])
+    table = sizes.select(["_range", *groups]).append_column("_shift", pa.array(shifts, pa.int64()))
+    per_range = F.broadcast(rows.sparkSession.createDataFrame(table))
+    shifted = ranges.join(per_range, ["_range", *groups])
     return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
@@ -115,8 +129,8 @@ def with_best_so_far(
     holds more than one band's rows; what earlier bands contribute arrives as one carried row.
     """
     banded = rows.withColumns({"_band": band, "_value": value, "_carried": F.lit(False)})
-    per_band = [_sort_prefix(*keys, "_band"), *keys, "_band"]
-    earlier_bands = preceding([_sort_prefix(*keys), *keys], "_band")
+    per_band = [_key_hash(*keys, "_band"), *keys, "_band"]
+    earlier_bands = preceding([_key_hash(*keys), *keys], "_band")
     carried = (
         banded.groupBy(*per_band)
         .agg(best("_value").alias("_value"))

@@ -87,6 +87,7 @@ def self_transfers(
     onward = _undominated(onward, ["destination_airport"], F.desc("reach")).withColumnsRenamed(
         {"fare": "onward_fare", "reach": "onward_reach"}
     )
+    cheapest_via = F.min_by("via_airport", F.struct(F.round("fare", 2), "via_airport"))
     return (
         inbound.join(onward, _MEETING)
         .where(F.col("onward_reach") >= F.col("reach"))
@@ -94,8 +95,5 @@ def self_transfers(
         .groupBy(*ROUTE_DAY, "via_airport")
         .agg(F.min(F.col("fare") + F.col("onward_fare")).alias("fare"))
         .groupBy(*ROUTE_DAY)
-        .agg(
-            F.min_by("via_airport", F.struct(F.round("fare", 2), "via_airport")).alias("via_airport"),
-            F.min("fare").alias("total_fare"),
-        )
+        .agg(cheapest_via.alias("via_airport"), F.min("fare").alias("total_fare"))
     )

@@ -66,11 +66,12 @@ def generate_users(spark: SparkSession, per_persona: int, first_id: int, seed: i
         F.lit(list(PERSONAS))[persona_no].alias("user_type"),
     )
     ages = (draw_integer(bounds, seed, "age", "user_id") for bounds in (BUSINESS_AGES, OTHER_AGES))
+    number = draw_integer(NAME_NUMBERS, seed, "name", "user_id")
     return accounts.withColumns(
         {
             "age": _by_persona(*ages),
             "gender": draw_choice(GENDERS, seed, "gender", "user_id"),
-            **user_identity(F.col("user_type"), draw_integer(NAME_NUMBERS, seed, "name", "user_id")),
+            **user_identity(F.col("user_type"), number),
         }
     )
 

@@ -1,7 +1,7 @@
 """The runnable jobs. Each takes ``(spark, source)``, and returns its result as a DataFrame.
 
-``source`` is where the input tables are (see ``sources.catalog.read_table``). A job that writes also
-takes an ``output`` folder, by default a new one in ``spark.checkpoint.dir``; one that fills the
-application's tables also takes a ``database``. Beside each module, ``<module>_sql`` states the same
-results in plain DuckDB SQL, with which the tests compare them.
+``source`` is where the input tables are (see ``sources.catalog.read_table``). A job that writes
+also takes an ``output`` folder, by default a new one in ``spark.checkpoint.dir``; one that fills
+the application's tables also takes a ``database``. Beside each module, ``<module>_sql`` states the
+same results in plain DuckDB SQL, with which the tests compare them.
 """

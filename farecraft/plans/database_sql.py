@@ -15,8 +15,10 @@ _OUTPUTS = {
     "airport_info": dimensions_sql.AIRPORT_DIMENSION,
 }
 
-# The delivered offers take the name of the table that each output's SQL reads.
-ROW_COUNTS = f"WITH itineraries AS MATERIALIZED ({offers_sql.DELIVERED_OFFERS})" + " UNION ALL ".join(
+_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
     for name, rows in _OUTPUTS.items()
 )
+
+# The delivered offers take the name of the table that each output's SQL reads.
+ROW_COUNTS = f"WITH itineraries AS MATERIALIZED ({offers_sql.DELIVERED_OFFERS}) {_COUNTS}"

@@ -28,7 +28,9 @@ def airport_traffic(spark: SparkSession, source: Source) -> DataFrame:
     return code_lists.airport_traffic(read_table(spark, source, ITINERARIES))
 
 
-def top_airports(spark: SparkSession, source: Source, k: int = code_lists.TOP_AIRPORTS) -> DataFrame:
+def top_airports(
+    spark: SparkSession, source: Source, k: int = code_lists.TOP_AIRPORTS
+) -> DataFrame:
     """Rank the busiest airports by departures plus arrivals."""
     return code_lists.top_airports(airport_traffic(spark, source), k)
 
@@ -60,7 +62,9 @@ def preview_code_lists(
     return code_lists.preview(lists, rows)
 
 
-def export_airport_codes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def export_airport_codes(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Export every airport code on any leg as a CSV list."""
     warehouse, offers = Warehouse(spark, output), read_table(spark, source, ITINERARIES)
     write_csv_extract(warehouse, UNIQUE_AIRPORTS, code_lists.segment_airports(offers))

@@ -9,7 +9,8 @@ UNION SELECT destination_airport FROM itineraries
 """
 
 AIRPORT_TRAFFIC = """
-SELECT airport_code, count(*) FILTER (leaves) AS departures, count(*) FILTER (NOT leaves) AS arrivals,
+SELECT airport_code, count(*) FILTER (leaves) AS departures,
+       count(*) FILTER (NOT leaves) AS arrivals,
        count(*) AS traffic
 FROM (
     SELECT starting_airport AS airport_code, true AS leaves FROM itineraries
@@ -39,7 +40,8 @@ FROM (SELECT *, unnest({entries("segments_airline_code")}) AS airline_code FROM
 
 CODE_LIST_PREVIEW = f"""
 SELECT list_name, (row_number() OVER (
-           PARTITION BY list_name ORDER BY item NULLS FIRST, item_name NULLS FIRST))::INTEGER AS pos,
+           PARTITION BY list_name
+           ORDER BY item NULLS FIRST, item_name NULLS FIRST))::INTEGER AS pos,
        item, item_name
 FROM (
     SELECT 'airlines', * FROM ({AIRLINE_SEQUENCES})
@@ -63,7 +65,8 @@ FROM itineraries WHERE segments_airline_code IS NULL OR segments_airline_name IS
 """
 
 AIRCRAFT_TYPES = f"""
-SELECT DISTINCT unnest({entries("segments_equipment_description")}) AS aircraft_type FROM itineraries
+SELECT DISTINCT unnest({entries("segments_equipment_description")}) AS aircraft_type
+FROM itineraries
 """
 
 AIRCRAFT_DIMENSION = f"""
@@ -105,7 +108,8 @@ FROM {_LOOKUPS} WHERE city_name IS NULL
 """
 
 AIRPORTS_WITH_DEFAULTS = f"""
-SELECT keyword, coalesce(iata_code, 'N/A') AS airport_code, coalesce(name, 'Unknown') AS airport_name,
+SELECT keyword, coalesce(iata_code, 'N/A') AS airport_code,
+       coalesce(name, 'Unknown') AS airport_name,
        0::BIGINT AS city_id, coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude
 FROM {PLACE_HITS} WHERE sub_type = 'AIRPORT' AND keyword IN ({SEGMENT_AIRPORTS})
 """
@@ -113,7 +117,8 @@ FROM {PLACE_HITS} WHERE sub_type = 'AIRPORT' AND keyword IN ({SEGMENT_AIRPORTS})
 CITY_DIMENSION = f"""
 SELECT * FROM stored_cities
 UNION ALL
-SELECT (SELECT coalesce(max(city_id), 0) FROM stored_cities) + row_number() OVER (ORDER BY city_name),
+SELECT (SELECT coalesce(max(city_id), 0) FROM stored_cities)
+           + row_number() OVER (ORDER BY city_name),
        city_name, city_code, latitude, longitude
 FROM (
     SELECT * FROM {_LOOKUPS} ANTI JOIN stored_cities USING (city_name)
@@ -124,5 +129,6 @@ FROM (
 AIRPORT_DIMENSION = f"""
 SELECT airport_code, airport_name, city_id, latitude, longitude
 FROM {_LOOKUPS}
-JOIN (SELECT city_name, min(city_id) AS city_id FROM ({CITY_DIMENSION}) GROUP BY ALL) USING (city_name)
+JOIN (SELECT city_name, min(city_id) AS city_id FROM ({CITY_DIMENSION}) GROUP BY ALL)
+    USING (city_name)
 """

@@ -8,7 +8,7 @@ from farecraft.operators import estimates, fare_history, fare_models, fares, mar
 from farecraft.operators.code_lists import TOP_AIRPORTS
 from farecraft.operators.requests import queued_tickets
 from farecraft.plans import loading
-from farecraft.schemas import ITINERARIES, TRIP
+from farecraft.schemas import ITINERARIES, ROUTE_DAY, TRIP
 from farecraft.session import checkpointed
 from farecraft.sources.catalog import Source, Warehouse, read_table
 from farecraft.sources.csv_files import read_delivery
@@ -55,10 +55,9 @@ def merge_price_delivery(
         table.upsert(fares.daily_fares(read_table(spark, source, ITINERARIES), "price"))
     before = table.read()
     label, offers = loading.ingest_delivery(warehouse, read_delivery(spark, delivery or source))
-    delivered = fare_history.compare_prices(
-        fares.daily_fares(offers, "price"), table.read(near=offers)
-    )
-    table.upsert(delivered.where(F.col("outcome") != "kept"), label)
+    delivered = checkpointed(fares.daily_fares(offers, "price"))
+    compared = fare_history.compare_prices(delivered, table.read_near(delivered, ROUTE_DAY))
+    table.upsert(compared.where(F.col("outcome") != "kept"), label)
     return fare_history.compare_prices(table.read(), before)
 
 
@@ -69,7 +68,7 @@ def _apply_fare_delivery(table: KeyedTable, offers: DataFrame) -> None:
         table.upsert(latest)
         return
     latest = checkpointed(latest)
-    before = table.read(near=latest).join(latest, list(TRIP), "left_semi")
+    before = checkpointed(table.read_near(latest, TRIP))
     table.revise(before, fare_history.latest_per_trip(before.unionByName(latest)))
 
 

@@ -22,7 +22,8 @@ WHERE starting_airport IN (FROM busiest) AND destination_airport IN (FROM busies
 
 CHEAPEST_OFFERS = f"""
 SELECT * FROM (SELECT * REPLACE ({sql.without_nan("total_fare")} AS total_fare) FROM itineraries)
-QUALIFY row_number() OVER (PARTITION BY {ROUTE_DAY} ORDER BY total_fare NULLS LAST, itinerary_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY {ROUTE_DAY} ORDER BY total_fare NULLS LAST, itinerary_id) = 1
 """
 
 MERGED_PRICES = f"""
@@ -36,7 +37,8 @@ FROM {DAILY_FARES} FULL JOIN (
 """
 
 CURRENT_FARES = f"""
-SELECT {_TRIP}, itinerary_id, total_fare, min(searched_at) OVER (PARTITION BY {_TRIP}) AS first_seen,
+SELECT {_TRIP}, itinerary_id, total_fare,
+       min(searched_at) OVER (PARTITION BY {_TRIP}) AS first_seen,
        searched_at AS last_seen
 FROM {_TRIP_OFFERS}
 QUALIFY row_number() OVER (
@@ -56,7 +58,8 @@ FROM {sql.TICKETS} t LEFT JOIN (FROM itineraries WHERE {sql.payable()}) o
     ON o.starting_airport = t.start_airport AND o.destination_airport = t.dest_airport
     AND o.segments_departure_time_raw = t.segment_departure_time
     AND o.segments_arrival_time_raw = t.segment_arrival_time AND o.searched_at <= t.received_at
-QUALIFY row_number() OVER (PARTITION BY request_id, pos ORDER BY o.searched_at DESC, o.total_fare) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY request_id, pos ORDER BY o.searched_at DESC, o.total_fare) = 1
 """
 
 ROUTE_SUMMARY = f"""

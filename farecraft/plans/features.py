@@ -44,7 +44,9 @@ def approx_vocabulary_width(spark: SparkSession, source: Source) -> DataFrame:
     return users.unionByName(flights)
 
 
-def encode_flight_records(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
+def encode_flight_records(
+    spark: SparkSession, source: Source, model: str | None = None
+) -> DataFrame:
     """One-hot encode the flight history with the stored vocabulary, as active positions."""
     known = load_model(spark, model or source).vocabulary
     encoded = known.one_hot_encode(read_table(spark, source, USER_FLIGHT_RECORDS), FLIGHT)
@@ -54,7 +56,7 @@ def encode_flight_records(spark: SparkSession, source: Source, model: str | None
 def dense_flight_features(
     spark: SparkSession, source: Source, width: int = vocabulary.DENSE_WIDTHS[FLIGHT]
 ) -> DataFrame:
-    """Export flown flights as dense one-hot vectors of their commonest values, padded to a width."""
+    """Export flown flights as zero-padded one-hot vectors of their commonest values."""
     records = read_table(spark, source, USER_FLIGHT_RECORDS)
     frequent = vocabulary.Vocabulary.of_frequent_values(records, FLIGHT)
     return frequent.pad_features(records, FLIGHT, width).select("record_id", "features")

@@ -6,7 +6,10 @@ from farecraft.plans.shared_sql import HISTORY, NUMBERS, PREFERENCES
 
 def ticket_features(tickets: str) -> str:
     trip = sql.trip_fields(
-        "segment_departure_time", "segment_arrival_time", "segment_aircraft_type", "segment_distance"
+        "segment_departure_time",
+        "segment_arrival_time",
+        "segment_aircraft_type",
+        "segment_distance",
     )
     return f"""
     SELECT request_id, pos, user_id, {sql.date("departure_date")} AS flight_date,
@@ -23,7 +26,8 @@ _PAIR_FIELDS = ", ".join(
 )
 
 TRAINING_PAIRS = f"""
-SELECT record_id, user_id, {_PAIR_FIELDS} FROM user_flight_records JOIN user_preference USING (user_id)
+SELECT record_id, user_id, {_PAIR_FIELDS}
+FROM user_flight_records JOIN user_preference USING (user_id)
 """
 
 VOCABULARY = f"""
@@ -52,10 +56,12 @@ WITH held AS (
     QUALIFY row_number() OVER (
         PARTITION BY field_no ORDER BY count(*) DESC, number_value, text_value) <= 10
 ), placed AS (
-    SELECT *, row_number() OVER (ORDER BY field_no, number_value, text_value) - 1 AS idx FROM frequent
+    SELECT *, row_number() OVER (ORDER BY field_no, number_value, text_value) - 1 AS idx
+    FROM frequent
 ), active AS (
     SELECT record_id, list(idx) AS indices FROM held JOIN placed
-        ON held.field_no = placed.field_no AND held.text_value IS NOT DISTINCT FROM placed.text_value
+        ON held.field_no = placed.field_no
+        AND held.text_value IS NOT DISTINCT FROM placed.text_value
         AND held.number_value IS NOT DISTINCT FROM placed.number_value
     GROUP BY ALL
 )

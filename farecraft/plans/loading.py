@@ -51,7 +51,7 @@ def ingest_delivery(warehouse: Warehouse, lines: DataFrame) -> Delivery:
         offers.append(ingest.parse_offers(lines), label)
         quarantine.append(ingest.broken_lines(lines), label)
         kept, broken = (table.read_commit(label).count() for table in (offers, quarantine))
-        tally = f"{summary.headers} headers, {kept} offers, {broken} broken of {summary.lines} lines"
+        tally = f"{summary.lines} lines, {summary.headers} headers, {kept} kept, {broken} broken"
         if summary.headers + kept + broken != summary.lines:
             raise RuntimeError(f"Lines went missing: {tally}.")
         log.info(tally)
@@ -134,7 +134,9 @@ def look_up_airports(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return checkpointed(places.resolve_airport_city(listed, responses))
 
 
-def upsert_city_dim(warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame) -> DataFrame:
+def upsert_city_dim(
+    warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame
+) -> DataFrame:
     """Start an empty ``city_info`` from ``stored_cities``, then insert the names that it lacks."""
     table = warehouse.table(schemas.CITY_INFO)
     if table.is_new():
@@ -159,4 +161,4 @@ def check_links(warehouse: Warehouse) -> None:
         rows, targets = warehouse.table(layout).read(), warehouse.table(dimension).read()
         dangling = dimensions.dangling_ids(rows, targets, id_column).first()
         if dangling:
-            raise RuntimeError(f"{layout.name} has {id_column} {dangling[0]}; {dimension.name} not.")
+            raise RuntimeError(f"{dimension.name} lacks the {id_column} {dangling[0]}.")

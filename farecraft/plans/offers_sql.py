@@ -24,7 +24,8 @@ _CHECKED_LINES = """(
             PARTITION BY file_name, line_no ORDER BY place) AS field_no
         FROM opening
     ), raw AS (
-        SELECT file_name, line_no, line_text, field_no, string_agg(piece, ',' ORDER BY place) AS field
+        SELECT file_name, line_no, line_text, field_no,
+               string_agg(piece, ',' ORDER BY place) AS field
         FROM numbered GROUP BY ALL
     ), split AS (
         SELECT file_name, line_no, line_text, list(
@@ -88,7 +89,8 @@ def checked_flights(offers: str) -> str:
     FROM (
         SELECT DISTINCT starting_airport AS start_airport, destination_airport AS dest_airport,
                travel_duration, flight_date AS departure_date,
-               {sql.without_nan("total_fare")} AS total_fare, total_travel_distance AS total_distance,
+               {sql.without_nan("total_fare")} AS total_fare,
+               total_travel_distance AS total_distance,
                coalesce(is_non_stop, false)::INTEGER AS is_not_stop,
                segments_arrival_time_raw AS arrival_date,
                coalesce(segments_departure_time_raw, '') AS segment_departure_time,
@@ -132,7 +134,8 @@ FROM (
 
 TYPED_LEGS = f"""
 SELECT itinerary_id, leg_no, departure_airport, arrival_airport,
-       {sql.epoch("departure_time")} AS departure_epoch, {sql.epoch("arrival_time")} AS arrival_epoch,
+       {sql.epoch("departure_time")} AS departure_epoch,
+       {sql.epoch("arrival_time")} AS arrival_epoch,
        airline_code, airline_name, aircraft_type, {sql.distance("distance_text")} AS distance
 FROM {sql.legs(OFFERS)}
 """

@@ -120,7 +120,8 @@ WITH usual AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, {ROUTE}) = 1
 )
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, itinerary_id))::INTEGER AS rank,
+       (row_number() OVER (
+           PARTITION BY user_id ORDER BY score DESC, itinerary_id))::INTEGER AS rank,
        itinerary_id, score
 FROM (
     SELECT user_id, itinerary_id, {sql.cosine("u.vector", "o.vector")} AS score

@@ -1,7 +1,7 @@
 """DuckDB expressions and relations that the SQL of several jobs is built from.
 
-The SQL states each result in the most direct way, with no thought for scale, and shares no code with
-the Spark operators. That is what makes it a useful check on them.
+The SQL states each result in the most direct way, with no thought for scale, and shares no code
+with the Spark operators. That is what makes it a useful check on them.
 """
 
 ROUTE = "starting_airport, destination_airport"
@@ -163,7 +163,8 @@ TICKETS = """(
 
 PLACE_HITS = """(
     SELECT sub_type, keyword, hit ->> 'name' AS name, hit ->> 'iataCode' AS iata_code,
-           hit ->> '$.address.cityName' AS city_name, hit ->> '$.address.countryCode' AS country_code,
+           hit ->> '$.address.cityName' AS city_name,
+           hit ->> '$.address.countryCode' AS country_code,
            TRY_CAST(hit ->> '$.geoCode.latitude' AS DOUBLE) AS latitude,
            TRY_CAST(hit ->> '$.geoCode.longitude' AS DOUBLE) AS longitude
     FROM (
@@ -192,5 +193,7 @@ def legs(offers: str) -> str:
     picked = ", ".join(f"{entries(packed)}[leg_no] AS {name}" for name, packed in lists.items())
     return f"""(
     SELECT *, {picked}
-    FROM (SELECT *, unnest(generate_series(1, greatest(1, {longest})))::INTEGER AS leg_no FROM {offers})
-    )"""
+    FROM (
+        SELECT *, unnest(generate_series(1, greatest(1, {longest})))::INTEGER AS leg_no
+        FROM {offers}
+    ))"""

@@ -1,8 +1,8 @@
 """Jobs that run a stream until it has caught up, and return the table that it maintains.
 
-With an ``inbox`` they take the Parquet files that have arrived there since their last run on the same
-``output``. Without one they backfill: the source's stored table is replayed in several deliveries,
-and the stream is stopped after each and resumed from its checkpoint.
+With an ``inbox`` they take the Parquet files that have arrived there since their last run on the
+same ``output``. Without one they backfill: the source's stored table is replayed in several
+deliveries, and the stream is stopped after each and resumed from its checkpoint.
 """
 
 from collections.abc import Callable

@@ -45,7 +45,8 @@ WITH request AS (
         PARTITION BY user_id ORDER BY received_at)) > 30 * 60e6 AS follows_pause
     FROM request
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY user_id ORDER BY received_at) AS visit
+    SELECT *, count(*) FILTER (follows_pause) OVER (
+        PARTITION BY user_id ORDER BY received_at) AS visit
     FROM marked
 )
 SELECT user_id, min(received_at) AS session_start, max(received_at) AS session_end,

@@ -54,7 +54,10 @@ def seed_flight_records(
 ) -> DataFrame:
     """Draw a starting flight history for every user, store it as training data, and return it."""
     flights = users.generate_flight_records(
-        read_table(spark, source, USER_INFO), read_table(spark, source, USER_PREFERENCE), as_of, seed
+        read_table(spark, source, USER_INFO),
+        read_table(spark, source, USER_PREFERENCE),
+        as_of,
+        seed,
     )
     table = Warehouse(spark, output, database).table(USER_FLIGHT_RECORDS)
     highest_id = table.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()

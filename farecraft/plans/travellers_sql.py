@@ -8,7 +8,8 @@ UNION ALL
 SELECT user_id, defaults.* EXCLUDE (is_business), true
 FROM (FROM user_info ANTI JOIN user_preference USING (user_id))
 JOIN (VALUES
-    (true, '不敏感', 'Delta', '直飞', '商务舱', '早班机', '首选', 'Boeing 737-800', '长途', '长距离'),
+    (true, '不敏感', 'Delta', '直飞', '商务舱', '早班机', '首选',
+     'Boeing 737-800', '长途', '长距离'),
     (false, '中等', '任意', '不限', '经济舱', '不限', '首选', '任意', '不限', '不限')
 ) defaults(is_business) ON is_business = (user_type IS NOT DISTINCT FROM '商务旅行者')
 """
@@ -25,7 +26,8 @@ SELECT * REPLACE (
 
 TRAVEL_PROFILES = f"""
 WITH flight AS (SELECT DISTINCT * EXCLUDE (record_id), true AS flown FROM user_flight_records)
-SELECT user_id, user_type, count(flown) AS flights, count(*) FILTER (is_non_stop) AS non_stop_flights,
+SELECT user_id, user_type, count(flown) AS flights,
+       count(*) FILTER (is_non_stop) AS non_stop_flights,
        coalesce(sum(total_fare) FILTER ({sql.payable()}), 0) AS total_spent,
        min(flight_date) AS first_date, max(flight_date) AS last_date, top_airline
 FROM user_info LEFT JOIN flight USING (user_id)

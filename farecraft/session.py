@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farecraft.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,6 +66,30 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Generations:
+    """Holds the latest state of an iteration in the shared folder, so that disk use stays level."""
+
+    _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = None
+
+    def keep(self, state: DataFrame) -> DataFrame:
+        """Store ``state``, then free the shuffles behind it and the generation kept before."""
+        folder, setting = new_folder(self.spark, "state"), self.spark.conf.get(self._FREE_SHUFFLES)
+        self.spark.conf.set(self._FREE_SHUFFLES, "true")
+        try:
+            state.write.parquet(folder, compression="none")
+        finally:
+            self.spark.conf.set(self._FREE_SHUFFLES, setting)
+        if self._folder:
+            system, made_here = files.locate(self.spark, self._folder)
+            system.delete(made_here, True)
+        self._folder = folder
+        return self.spark.read.schema(state.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

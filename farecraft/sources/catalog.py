@@ -44,11 +44,11 @@ def literal_rows(spark: SparkSession, layout: Layout, rows: Sequence[tuple]) ->
 
 
 def not_yet_stored(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
-    """The rows that the table lacks, comparing only with the months that could hold them."""
+    """The rows that no stored row equals in ``keys``, by default all columns."""
     if table.is_new():
         return rows
-    rows = checkpointed(rows)
-    return missing_from(rows, table.read(near=rows), keys)
+    rows, keys = checkpointed(rows), keys or rows.columns
+    return missing_from(rows, table.read_near(rows, keys), keys)
 
 
 def append_unseen(ledger: ParquetTable, rows: DataFrame, id_column: str, label: str) -> DataFrame:

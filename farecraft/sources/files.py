@@ -7,39 +7,40 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(located) or ())
 
 
 def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
     """Give a file or folder its place in ``folder`` in one step."""
-    system, target = _locate(spark, f"{folder}/{name}")
+    system, target = locate(spark, f"{folder}/{name}")
     system.mkdirs(target.getParent())
-    if not system.rename(_locate(spark, path)[1], target):
+    if not system.rename(locate(spark, path)[1], target):
         raise OSError(f"Could not move {path} into {folder}.")
 
 
 @contextmanager
 def replacing_file(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a new folder for Spark to write one part file to, which then takes the place of ``path``.
+    """Give Spark a new folder to write one part file to, which then takes the place of ``path``.
 
     Readers of ``path`` never see a half-written file, and a failed write leaves the old one.
     """
     folder, name = path.rsplit("/", 1)
     scratch = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    system, made_here = _locate(spark, scratch)
+    system, made_here = locate(spark, scratch)
     try:
         yield scratch
         (part,) = glob(spark, f"{scratch}/part-*")
@@ -63,5 +64,5 @@ class Progress:
         return {path.rsplit("/", 1)[1] for path in glob(self.spark, f"{self.folder}/*")}
 
     def record(self, step: str) -> None:
-        system, marker = _locate(self.spark, f"{self.folder}/{step}")
+        system, marker = locate(self.spark, f"{self.folder}/{step}")
         system.createNewFile(marker)

@@ -1,13 +1,14 @@
 """Tables in a relational database, with the same guarantees as the Parquet ones."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farecraft.operators.skew import narrowed_to
 from farecraft.schemas import Layout
 from farecraft.session import checkpointed, no_rows
 
@@ -110,14 +111,17 @@ class JdbcTable:
                     return
         raise RuntimeError(f"Retried tasks kept repeating rows meant for {self.layout.name}.")
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table; with ``near``, a dated table reads only the span of those rows' dates."""
-        rows = read_database_table(self.spark, self.database, self.layout)
-        if near is None or not self.layout.dated_by:
-            return rows
-        day = F.col(self.layout.dated_by)
-        first, last = near.agg(F.min(day), F.max(day)).first()
-        return rows.where(day.between(first, last) | day.isNull())
+    def read(self) -> DataFrame:
+        return read_database_table(self.spark, self.database, self.layout)
+
+    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All stored rows that equal one of ``rows`` in ``keys``, and as few others as is cheap."""
+        stored = self.read()
+        if self.layout.dated_by:
+            day = F.col(self.layout.dated_by)
+            first, last = rows.agg(F.min(day), F.max(day)).first()
+            stored = stored.where(day.between(first, last) | day.isNull())
+        return narrowed_to(stored, rows, rows.count(), keys)
 
     @contextmanager
     def _transaction(self) -> Iterator:

@@ -13,7 +13,7 @@ def persist_model(warehouse: Warehouse, weights: DataFrame, version: str | None
 
 
 def load_model(spark: SparkSession, source: Source, version: str | None = None) -> TwoTowerModel:
-    """A ``version`` saved in a folder, by default the latest, or a plain ``model_weights`` table."""
+    """A folder's saved ``version``, by default the latest, or its plain ``model_weights`` table."""
     if isinstance(source, str):
         saved = Warehouse(spark, source).table(MODEL_WEIGHTS)
         if version or not saved.is_new():

@@ -8,12 +8,14 @@ or deleted. A table takes one writer at a time.
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecraft.functions.values import read_date, utc_date
+from farecraft.operators.skew import narrowed_to
 from farecraft.schemas import Layout
 from farecraft.session import no_rows
 from farecraft.sources import files
@@ -61,12 +63,24 @@ class ParquetTable:
         """Make ``rows`` the whole table. Readers see the old rows or the new ones, never a mix."""
         self.append(rows, f"{_SNAPSHOT}-{uuid.uuid4().hex}")
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now; later commits do not show up in the result.
+    def read(self) -> DataFrame:
+        """The table as it stands now; later commits do not show up in the result."""
+        commits = self._live_commits()
+        return self._current(self._scan(commits), commits)
+
+    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All stored rows that equal one of ``rows`` in ``keys``, and as few others as is cheap.
 
-        With ``near``, a dated table reads only the months that occur in those rows.
+        A dated table reads only the months of ``rows``, so equal keys must mean equal months.
         """
-        return self._scan(self._live_commits(), near).select(*self.layout.columns)
+        commits = self._live_commits()
+        stored = self._scan(commits)
+        if commits:
+            per_month = dict(rows.groupBy(self._month()).count().collect())
+            if self.layout.dated_by:
+                stored = stored.where(F.col("month").isin(list(per_month)))
+            stored = narrowed_to(stored, rows, sum(per_month.values()), keys)
+        return self._current(stored, commits)
 
     def read_commit(self, label: str | None = None) -> DataFrame:
         """The rows of the commit with that label, or of the latest one."""
@@ -85,14 +99,21 @@ class ParquetTable:
         snapshots = [at for at, commit in enumerate(commits) if commit.label.startswith(_SNAPSHOT)]
         return commits[max(snapshots, default=0) :]
 
+    def _current(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
+        """The rows that count among those ``stored`` by some ``commits``."""
+        return stored.select(*self.layout.columns)
+
     def _month(self) -> Column:
+        """A row's partition as yyyyMM, or 0 if it has no date."""
         name = self.layout.dated_by
+        if name is None:
+            return F.lit(0).alias("month")
         day = {
             "date": F.col,
             "timestamp": utc_date,
             "string": lambda text: read_date(F.substring(text, 1, 10)),
         }[self.layout.columns[name]](name)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).alias("month")
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
         label = label or uuid.uuid4().hex
@@ -104,22 +125,18 @@ class ParquetTable:
         number = commits[-1].number + 1 if commits else 0
         writer = rows.write
         if self.layout.dated_by:
-            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
+            writer = rows.select("*", self._month()).write.partitionBy("month")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.path}/commit={number:010}.{label}.{uuid.uuid4().hex[:8]}"
         )
 
-    def _scan(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         months = ("month int",) if self.layout.dated_by else ()
         schema = ", ".join((self.layout.ddl, *self._bookkeeping, *months))
         if not commits:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(commit.folder for commit in commits))
-        if near is None or not self.layout.dated_by:
-            return rows
-        wanted = [row[0] for row in near.select(self._month()).distinct().collect()]
-        return rows.where(F.col("month").isin(wanted))
+        return reader.parquet(*(commit.folder for commit in commits))
 
 
 class KeyedTable(ParquetTable):
@@ -145,15 +162,12 @@ class KeyedTable(ParquetTable):
         changed = compared.where(~F.col("old").eqNullSafe(F.col("new")))
         self._apply(changed.select(*key, "new.*", F.isnull("new").alias("removed")), label)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        commits = self._live_commits()
-        rows = self._scan(commits, near)
+    def _current(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
         if len(commits) > 1:
-            key = self.layout.key
-            latest = (F.max_by(name, "number").alias(name) for name in (*self._values(), "removed"))
             number = F.substring_index("commit", ".", 1).cast("bigint")
-            rows = rows.withColumn("number", number).groupBy(*key).agg(*latest)
-        return rows.where(~F.col("removed").eqNullSafe(True)).select(*self.layout.columns)
+            latest = (F.max_by(name, "number").alias(name) for name in (*self._values(), "removed"))
+            stored = stored.withColumn("number", number).groupBy(*self.layout.key).agg(*latest)
+        return stored.where(~F.col("removed").eqNullSafe(True)).select(*self.layout.columns)
 
     def _values(self) -> list[str]:
         return [name for name in self.layout.columns if name not in self.layout.key]

@@ -10,7 +10,6 @@ from farecraft.operators.code_lists import airport_traffic, code_sightings
 from farecraft.operators.fare_history import fares_per_search, record_lows
 from farecraft.operators.fares import cheapest_fare
 from farecraft.operators.offers import once_per_offer, priced_offers
-from farecraft.operators.skew import lookup
 from farecraft.plans.loading import load_with_rejects
 from farecraft.schemas import ROUTE, ROUTE_DAY, Layout
 from farecraft.session import checkpointed
@@ -19,7 +18,7 @@ from farecraft.streaming.runner import for_each_batch
 
 
 def maintain_flight_info(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each distinct row to ``flight_info`` or its rejects once, however late it comes again."""
+    """Append each distinct row to ``flight_info`` or its rejects once, however late it recurs."""
     return for_each_batch(
         offers,
         warehouse.checkpoint(schemas.FLIGHT_INFO),
@@ -30,8 +29,10 @@ def maintain_flight_info(offers: DataFrame, warehouse: Warehouse) -> DataStreamW
 def _upsert_changes(aggregate: DataFrame, warehouse: Warehouse, layout: Layout) -> DataStreamWriter:
     """For aggregates that repeats cannot change, so Spark's state is one row per stored row."""
     table = warehouse.table(layout)
-    # No label: Spark needs a replayed batch read to its end, and upserting it again changes nothing.
-    return for_each_batch(aggregate, warehouse.checkpoint(layout), lambda rows, _: table.upsert(rows))
+    # No label: Spark needs a replayed batch read to its end, and upserting it again is harmless.
+    return for_each_batch(
+        aggregate, warehouse.checkpoint(layout), lambda rows, _: table.upsert(rows)
+    )
 
 
 def maintain_cheapest_fares(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -48,14 +49,14 @@ def maintain_code_lists(offers: DataFrame, warehouse: Warehouse) -> DataStreamWr
 def maintain_hourly_traffic(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count offers from and to each airport per hour of search time, each offer once."""
     seen, table = warehouse.table(schemas.SEEN_OFFERS), warehouse.table(schemas.HOURLY_TRAFFIC)
-    key, counts = list(table.layout.key), ("departures", "arrivals")
+    key, counts = table.layout.key, ("departures", "arrivals")
 
     def add_counts(batch: DataFrame, label: str) -> None:
         arrived = once_per_offer(batch, "searched_at", *ROUTE)
         fresh = append_unseen(seen, arrived, "itinerary_id", label)
-        added = airport_traffic(fresh.withColumn("hour_start", utc_hour("searched_at")), "hour_start")
-        added = checkpointed(added.select(*key, *counts))
-        before = table.read(near=added).join(added, key, "left_semi")
+        hourly = fresh.withColumn("hour_start", utc_hour("searched_at"))
+        added = checkpointed(airport_traffic(hourly, "hour_start").select(*key, *counts))
+        before = table.read_near(added, key)
         totals = (F.sum(name).alias(name) for name in counts)
         table.upsert(before.unionByName(added).groupBy(*key).agg(*totals), label)
 
@@ -73,8 +74,7 @@ def maintain_fare_drop_alerts(offers: DataFrame, warehouse: Warehouse) -> DataSt
 
     def revise_alerts(batch: DataFrame, label: str) -> None:
         fares = checkpointed(fares_per_search(batch, ROUTE_DAY))
-        touched = fares.select(*ROUTE_DAY).distinct()
-        before = checkpointed(lookup(table.read(near=fares), touched, ROUTE_DAY, "left_semi"))
+        before = checkpointed(table.read_near(fares, ROUTE_DAY))
         table.revise(before, record_lows(before.drop("previous_low").unionByName(fares)), label)
 
     return for_each_batch(offers, warehouse.checkpoint(table.layout), revise_alerts)

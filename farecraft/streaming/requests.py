@@ -34,8 +34,9 @@ def maintain_sessions(requests: DataFrame, warehouse: Warehouse) -> DataStreamWr
     seen, table = warehouse.table(schemas.SEEN_REQUESTS), warehouse.table(schemas.REQUEST_SESSIONS)
 
     def revise_sessions(batch: DataFrame, label: str) -> None:
-        bursts = checkpointed(sessions.bursts(append_unseen(seen, batch.distinct(), "request_id", label)))
-        before = checkpointed(sessions.within_reach(table.read(), bursts))
+        fresh = append_unseen(seen, batch.distinct(), "request_id", label)
+        bursts = checkpointed(sessions.bursts(fresh))
+        before = checkpointed(sessions.within_reach(table.read_near(bursts, ["user_id"]), bursts))
         table.revise(before, sessions.unite(before.unionByName(bursts)), label)
 
     tickets = F.coalesce(F.array_size("candidate_tickets"), F.lit(0)).alias("tickets")

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farecraft import schemas
 from farecraft.operators.model import TwoTowerModel
-from farecraft.operators.training import Pairs, Trainer
+from farecraft.operators.pairs import Pairs
+from farecraft.operators.trainers import start_training
 from farecraft.sources.catalog import Warehouse, literal_rows
 from farecraft.sources.models import persist_model
 from farecraft.streaming.runner import for_each_batch
@@ -36,13 +37,13 @@ def update_model(
         if pairs.count == 0:
             return
         if versions.is_new():
-            version, trainer = 1, Trainer.start(model)
+            version, trainer = 1, start_training(model, pairs)
         else:
             last = versions.read_commit().first()
             version = last.version + 1
-            trainer = Trainer.start(model, states.read_commit(last.label), last.steps)
-        losses = [trainer.step(pairs) for _ in range(steps_per_batch)]
-        summary = (version, trainer.steps, pairs.count, losses[0], trainer.loss(pairs), label)
+            trainer = start_training(model, pairs, states.read_commit(last.label), last.steps)
+        losses = [trainer.step() for _ in range(steps_per_batch)]
+        summary = (version, trainer.steps, pairs.count, losses[0], trainer.loss(), label)
         states.append(trainer.state(), label)
         persist_model(warehouse, trainer.weights(), label)
         versions.append(literal_rows(warehouse.spark, schemas.MODEL_VERSIONS, [summary]), label)

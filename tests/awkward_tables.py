@@ -22,7 +22,7 @@ ODD_AIRPORTS = [None, "", "aaa", "AAA ", "NA", 'E,"E', "#FF", "Ａ", "\U0001f6eb
 AIRLINES = [("A1", "Alpha"), ("B1", "Beta"), ("G1", "Gamma"), ("NA", "Nomad"), ("A2", "Alpha")]
 ODD_AIRLINES = [("", ""), ("S1", "Solo"), ("Q1", ' Quote "Q", Ltd'), ("A1", "alpha"), ("Z|", "Z\\")]
 AIRCRAFT = ["Jet 1", "Jet 2", "Prop", "None"]
-ODD_AIRCRAFT = ["", " ", "　Jet 3", "jet 1", "é" * 255, "x" * 256, "two\nlines", "\tTab "]
+ODD_AIRCRAFT = ["", " ", "\u3000Jet\xa03", "jet 1", "é" * 255, "x" * 256, "two\nlines", "\tTab "]
 FARES = [99.0, 99.0, 100.1, 100.104, 150.25, 199.9, 248.6, 300.0]
 ODD_FARES = [None, NAN, INF, 0.0, -5.0, 4999.5]
 DURATIONS = ["PT2H", "PT120M", "PT2H5M", "PT5H", "P1DT40M"]
@@ -40,7 +40,7 @@ ODD_TIMES = [
 ODD_DISTANCES = ["None", "", "-5", "1234567", "007", " 12", "１２"]
 DAYS = [date(2024, 4, 29) + timedelta(days) for days in (0, 1, 2, 3, 5, 14, 15)]
 MIDNIGHT = datetime(2024, 4, 30, tzinfo=UTC)
-PREFERENCE_VALUES = ["任意", "直飞", "Alpha", "Jet 1", "", "None", "不限　", None]
+PREFERENCE_VALUES = ["任意", "直飞", "Alpha", "Jet 1", "", "None", "不限\u3000", None]
 USERS = [*range(1, 25), 2**40, -5]
 
 
@@ -52,7 +52,9 @@ class _Draws(random.Random):
         return self.usually(self.choice(usual), odd)
 
     def instant(self) -> datetime | None:
-        offset = timedelta(minutes=30 * self.randint(-100, 100), microseconds=self.choice([0, 0, 1]))
+        offset = timedelta(
+            minutes=30 * self.randint(-100, 100), microseconds=self.choice([0, 0, 1])
+        )
         return self.usually(MIDNIGHT + offset, [None, MIDNIGHT], 0.2)
 
     def packed(self, entries: list[str]) -> str | None:
@@ -140,7 +142,8 @@ def _lines(draw: _Draws, trips: list[dict]) -> list[dict]:
             offer = draw.offer(trips) | {"note": 'a "quoted", remark'}
             offer |= {name: draw.usually(offer[name], odd) for name, odd in odd_values.items()}
             line = _csv_line([offer[name] for name in names])
-            lines.append(draw.usually(line, ["", lines[0], lines[-1], line[:30], line + ",", '"' + line]))
+            damaged = ["", lines[0], lines[-1], line[:30], line + ",", '"' + line]
+            lines.append(draw.usually(line, damaged))
         numbered = list(enumerate(lines, start=1))
         headless = number == len(layouts) - 1
         rows += [
@@ -215,10 +218,14 @@ def _records(draw: _Draws) -> list[dict]:
 def _bodies(draw: _Draws, trips: list[dict]) -> list[str | None]:
     def posted() -> dict:
         ticket = {camel_case(name): value for name, value in draw.ticket(trips).items()}
-        ticket["totalFare"] = draw.among(FARES, ["99.0", "1e2", "NaN", "free", 99, None, [1], "99d"])
+        ticket["totalFare"] = draw.among(
+            FARES, ["99.0", "1e2", "NaN", "free", 99, None, [1], "99d"]
+        )
         ticket["notStop"] = draw.usually(ticket["notStop"], ["1", 0.5, True, 2**31, "", " 1"])
         ticket["segmentDistance"] = draw.usually(ticket["segmentDistance"], [900, 12.5])
-        ticket["ticketRef"] = draw.usually(ticket["ticketRef"], [True, "true", {"a": 1}, "[x]", [1]])
+        ticket["ticketRef"] = draw.usually(
+            ticket["ticketRef"], [True, "true", {"a": 1}, "[x]", [1]]
+        )
         ticket["perks"] = {"bags": 1, "notes": ["含餐", None, "\U0001f6eb"]}
         return dict(draw.sample(sorted(ticket.items()), len(ticket) - draw.choice([0, 0, 1])))
 
@@ -231,7 +238,9 @@ def _bodies(draw: _Draws, trips: list[dict]) -> list[str | None]:
     sound = '{"user_id": 3, "candidate_tickets": [{}]}'
     spoilt = [None, "", " ", "null", "7", "{}", sound[:-1], f"[{sound}]", sound.replace('"', "'")]
     spoilt += [sound + tail for tail in (" x", "}", "]", ",0]", f",{sound}", sound)]
-    spoilt += [sound.replace("[{}]", other) for other in ("null", "{}", '"[]"', '["{}"]', "[{}, null]")]
+    spoilt += [
+        sound.replace("[{}]", other) for other in ("null", "{}", '"[]"', '["{}"]', "[{}, null]")
+    ]
     return [sound, f"\n {sound}\n", *spoilt, *(request() for _ in range(60))]
 
 
@@ -239,7 +248,8 @@ def _weights(draw: _Draws, categories: dict[str, dict[str, list[str]]]) -> list[
     rows = []
     for tower, fields in categories.items():
         known = [(field, category) for field, values in fields.items() for category in values]
-        for idx, (field, category) in enumerate([("bias", ""), *draw.sample(known, len(known))], -1):
+        in_order = [("bias", ""), *draw.sample(known, len(known))]
+        for idx, (field, category) in enumerate(in_order, start=-1):
             weights = [draw.randint(-200, 200) / 1024 for _ in range(64)]
             row = (len(rows), tower, field, category, idx, weights)
             rows.append(dict(zip(schemas.MODEL_WEIGHTS.columns, row)))
@@ -259,18 +269,23 @@ def _tables() -> list[tuple[schemas.Layout, list[dict]]]:
             "user_id": draw.usually(draw.among(USERS, [None, 999]), [3], 0.5),
             "received_at": draw.instant(),
             "candidate_tickets": draw.usually(
-                [draw.usually(draw.ticket(trips), [None], 0.05) for _ in range(3)] * draw.randint(1, 2),
+                [draw.usually(draw.ticket(trips), [None], 0.05) for _ in range(3)]
+                * draw.randint(1, 2),
                 [None, []],
             ),
         }
         for request_id in range(200)
     ]
-    bodies = [{"request_id": number, "body": body} for number, body in enumerate(_bodies(draw, trips))]
+    bodies = [
+        {"request_id": number, "body": body} for number, body in enumerate(_bodies(draw, trips))
+    ]
     accounts = [
         {
             "user_id": user_id,
             "age": draw.among([25, 40, 60], [None, 0, 199]),
-            "user_type": draw.usually(draw.choice(PERSONAS), [None, f"{PERSONAS[0]} ", "学生"], 0.3),
+            "user_type": draw.usually(
+                draw.choice(PERSONAS), [None, f"{PERSONAS[0]} ", "学生"], 0.3
+            ),
         }
         for user_id in USERS
         if user_id % 7

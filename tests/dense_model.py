@@ -1,4 +1,4 @@
-"""The two-tower model with dense one-hot matrices on one machine, to check the Spark one against."""
+"""The two-tower model with dense matrices on one machine, to check the Spark one against."""
 
 import math
 from collections import defaultdict

@@ -25,7 +25,9 @@ def test_jobs_write_to_and_read_from_a_database(spark, empty, tmp_path, output):
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": "jdbc:derby:memory:cli;create=true", "connections": 2}))
     cli.main(["seed_users", empty, "--per-persona", "2", "--database", str(settings)])
-    cli.main(["seed_flight_records", str(settings), "--as-of", "2030-01-01T00:00Z", "--save", output])
+    cli.main(
+        ["seed_flight_records", str(settings), "--as-of", "2030-01-01T00:00Z", "--save", output]
+    )
     flights = spark.read.parquet(output).collect()
     assert {row.user_id for row in flights} == {1, 2, 3, 4, 5, 6}
     assert all(date(2029, 1, 1) <= row.flight_date < date(2030, 1, 1) for row in flights)

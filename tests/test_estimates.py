@@ -16,8 +16,10 @@ def folder(request) -> str:
 
 def test_distinct_flights(spark, folder):
     flights = offers_sql.checked_flights("itineraries")
-    exact = dict(rows_of(run_sql(folder, f"SELECT start_airport, count(*) FROM {flights} GROUP BY 1")))
-    rows = dict(rows_of(run_sql(folder, "SELECT starting_airport, count(*) FROM itineraries GROUP BY 1")))
+    exact, rows = (
+        dict(rows_of(run_sql(folder, f"SELECT {origin}, count(*) FROM {relation} GROUP BY 1")))
+        for origin, relation in (("start_airport", flights), ("starting_airport", "itineraries"))
+    )
     result = rows_of(offers.approx_distinct_flights(spark, folder))
     assert {origin: count for origin, count, _ in result} == rows
     assert {origin: guess for origin, _, guess in result} == pytest.approx(exact, rel=0.05)
@@ -36,7 +38,9 @@ def test_fare_quantiles(spark, folder):
     listed = f"""
         SELECT {shared_sql.ROUTE}, list(total_fare) FROM itineraries
         WHERE {shared_sql.IS_PRICED} GROUP BY ALL"""
-    exact = {(start, end): sorted(offered) for start, end, offered in rows_of(run_sql(folder, listed))}
+    exact = {
+        (start, end): sorted(offered) for start, end, offered in rows_of(run_sql(folder, listed))
+    }
     result = rows_of(fares.approx_fare_quantiles(spark, folder))
     assert len(result) == len(exact)
     for start, end, count, *guesses in result:

@@ -20,7 +20,11 @@ def evaluate(spark, expression, inputs: list, kind=pa.string()) -> list:
         (
             values.read_epoch,
             {"1970-01-01T05:30:01.999+05:30": 1, "1969-12-31T23:59:59.500-00:00": -1},
-            ["1970-01-01T00:00:00.000Z", "1970-01-01T00:00:60.000+00:00", "1970-01-01T00:00:00+00:00"],
+            [
+                "1970-01-01T00:00:00.000Z",
+                "1970-01-01T00:00:60.000+00:00",
+                "1970-01-01T00:00:00+00:00",
+            ],
         ),
         (values.read_distance, {"0": 0, "000123": 123}, ["1234567", "-1", "1\n", " 1", "１", ""]),
         (values.read_integer, {"-2147483648": -(2**31), "+7": 7}, ["2147483648", "7.0", "7 "]),
@@ -32,7 +36,7 @@ def evaluate(spark, expression, inputs: list, kind=pa.string()) -> list:
             {"P1DT40M": 1480, "PT2H5M": 125, "P2D": 2880, "PT0M": 0, "P9999999D": 14399998560},
             ["P", "PT", "PT5", "PT1M2H", "PT1.5H", "PT1S", "P99999999999999999999D"],
         ),
-        (values.first_word, {"　Boeing\xa0737": "Boeing", "a": "a"}, ["", " \t "]),
+        (values.first_word, {"\u3000Boeing\xa0737": "Boeing", "a": "a"}, ["", " \t\u2003"]),
         (segments.summed_distance, {"1||02": 3, "999999||999999": 1999998}, ["1||", "1||None", ""]),
     ],
 )

@@ -45,8 +45,12 @@ def csv_folder(small, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, small, csv_folder, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"})
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(
+    spark, small, csv_folder, configure
+):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    )
     lines = csv_files.scan_lines(spark, csv_folder)
     named = lines.selectExpr("replace(file_name, '.gz') AS file_name", "line_no", "line_text")
     assert_same_rows(named, read_table(spark, small, schemas.ITINERARY_LINES))
@@ -142,8 +146,9 @@ def test_an_id_without_its_row_fails_the_link_check(spark, output):
 
 @pytest.mark.parametrize("extract", [csv_files.UNIQUE_AIRPORTS, csv_files.UNIQUE_AIRLINES])
 def test_an_extract_is_one_standard_csv_file_that_reads_back_exactly(spark, output, extract):
-    values = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a", "NA", "null", "任意", "\t"]
-    values += ["a\nb", "a\r\nb", "a\r", "\n", "\ufeffa", "x" * 9000, *extract.headers.values()]
+    values = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#a", "NA", "null", "任意"]
+    values += ["\t", "a\nb", "a\r\nb", "a\r", "\n", "\ufeffa", "x" * 9000]
+    values += extract.headers.values()
     rows = [(value,) for value in values]
     if len(extract.headers) == 2:
         rows = [(code, name) for code in [*values, None] for name in [*values, None]]

@@ -9,7 +9,9 @@ from farecraft.schemas import ITINERARIES, Layout
 from farecraft.sources.catalog import literal_rows
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
-LINKS = Layout("links", {"departure_airport": "string", "arrival_airport": "string", "legs": "bigint"})
+LINKS = Layout(
+    "links", {"departure_airport": "string", "arrival_airport": "string", "legs": "bigint"}
+)
 CHAIN = [(f"A{stop:02}", f"A{stop + 1:02}", 1) for stop in range(10)]
 
 
@@ -28,14 +30,23 @@ def solved_pagerank(links: list[tuple]) -> list[tuple]:
 def test_pagerank_solves_the_walk_exactly(spark, request, tables):
     folder = request.getfixturevalue(tables)
     links = f"""
-        SELECT departure_airport, arrival_airport, count(*) FROM {shared_sql.legs(shared_sql.OFFERS)}
-        WHERE departure_airport NOT IN ('', arrival_airport) AND arrival_airport <> '' GROUP BY ALL"""
+        SELECT departure_airport, arrival_airport, count(*)
+        FROM {shared_sql.legs(shared_sql.OFFERS)}
+        WHERE departure_airport NOT IN ('', arrival_airport) AND arrival_airport <> ''
+        GROUP BY ALL"""
     expected = solved_pagerank(rows_of(run_sql(folder, links)))
     assert_same_rows(network.airport_pagerank(spark, folder), expected)
 
 
 def test_pagerank_with_a_cycle_a_trap_and_a_dead_end(spark):
-    links = [*CHAIN, ("A10", "A00", 5), ("A03", "END", 1), ("A05", "X", 1), ("X", "Y", 2), ("Y", "X", 9)]
+    links = [
+        *CHAIN,
+        ("A10", "A00", 5),
+        ("A03", "END", 1),
+        ("A05", "X", 1),
+        ("X", "Y", 2),
+        ("Y", "X", 9),
+    ]
     scores = operators.pagerank(literal_rows(spark, LINKS, links), max_broadcast_bytes=0)
     assert_same_rows(scores, solved_pagerank(links))
 

@@ -71,9 +71,13 @@ def test_cutting_busy_routes_into_tiles_changes_nothing(spark, awkward, monkeypa
 
 
 def test_a_zero_vector_scores_zero(spark, awkward, monkeypatch):
-    zeroed = F.transform("weights", lambda weight: weight * (F.col("tower") == "user").cast("float"))
+    zeroed = F.transform(
+        "weights", lambda weight: weight * (F.col("tower") == "user").cast("float")
+    )
     monkeypatch.setattr(
-        models, "TwoTowerModel", lambda weights: TwoTowerModel(weights.withColumn("weights", zeroed))
+        models,
+        "TwoTowerModel",
+        lambda weights: TwoTowerModel(weights.withColumn("weights", zeroed)),
     )
     ranked = ranking.rerank_candidates(spark, awkward).collect()
     assert {row.score for row in ranked} == {0.0, None}
@@ -92,7 +96,7 @@ def test_a_dense_width_that_is_too_narrow_is_refused(spark, awkward):
 
 
 def recall_of(spark, folder, found) -> float:
-    """Check ranks and scores against scoring every pair, and return the share in the true top ten."""
+    """Check ranks and scores against scoring every pair; return the share in the true top ten."""
     model, users = DenseModel(read_rows(folder, MODEL_WEIGHTS)), read_rows(folder, USER_PREFERENCE)
     catalogue = offer_features(cheapest_fare(priced_offers(read_table(spark, folder, ITINERARIES))))
     catalogue = catalogue.toArrow().to_pylist()

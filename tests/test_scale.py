@@ -121,7 +121,8 @@ def test_relational_jobs_stay_in_the_jvm_and_spread_over_tasks(spark, tiny, job)
 
 
 def test_traffic_takes_one_scan_of_two_columns(spark, tiny):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(dimensions.top_airports(spark, tiny)))
+    plan = final_plan(dimensions.top_airports(spark, tiny))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert [re.sub(r"#\d+", "", scan) for scan in scans] == ["starting_airport,destination_airport"]
 
 

@@ -11,7 +11,17 @@ from farecraft.schemas import PREFERENCE_FIELDS, USER_FLIGHT_RECORDS, USER_INFO,
 from farecraft.sources.catalog import read_table
 from tests.support import assert_same_rows, read_rows
 
-BUSINESS_WISHES = ("不敏感", "Delta", "直飞", "商务舱", "早班机", "首选", "Boeing 737-800", "长途", "长距离")
+BUSINESS_WISHES = (
+    "不敏感",
+    "Delta",
+    "直飞",
+    "商务舱",
+    "早班机",
+    "首选",
+    "Boeing 737-800",
+    "长途",
+    "长距离",
+)
 OTHER_WISHES = ("中等", "任意", "不限", "经济舱", "不限", "首选", "任意", "不限", "不限")
 
 
@@ -76,7 +86,9 @@ def test_every_drawn_flight_is_stored_and_reflects_its_users_wishes(spark, awkwa
         airline = wishes[row.user_id]["preferred_airlines"]
         aircraft = wishes[row.user_id]["aircraft_type_preference"]
         assert row.segments_airline_name == ("Delta" if airline == "任意" else airline)
-        assert row.segments_aircraft_description == ("Airbus A321" if aircraft == "任意" else aircraft)
+        assert row.segments_aircraft_description == (
+            "Airbus A321" if aircraft == "任意" else aircraft
+        )
         assert row.total_fare == pytest.approx(1.2 * row.base_fare)
         assert row[3:6] == ("ATL", "BOS", "PT2H29M")
         assert row[9:11] == (1718323200, 1718330400) and row.segments_duration_in_seconds == 7200

@@ -59,7 +59,9 @@ def crash_after_the_next_commit(monkeypatch) -> None:
     ],
     ids=["flights", "cheapest", "alerts", "traffic", "codes", "sessions", "reranking"],
 )
-def test_a_batch_replayed_after_a_crash_counts_once(awkward, deliver, monkeypatch, job, layout, expected):
+def test_a_batch_replayed_after_a_crash_counts_once(
+    awkward, deliver, monkeypatch, job, layout, expected
+):
     rows = read_rows(awkward, layout)
     deliver(job, layout, rows[::2])
     crash_after_the_next_commit(monkeypatch)
@@ -71,7 +73,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(awkward, deliver, monkeypatc
 def test_a_late_offer_adds_changes_and_withdraws_alerts(deliver):
     def alerts_after(*searches):
         route = {"starting_airport": "A", "destination_airport": "B", "flight_date": 19_900}
-        offers = [route | {"searched_at": at(minute), "total_fare": fare} for minute, fare in searches]
+        offers = [
+            route | {"searched_at": at(minute), "total_fare": fare} for minute, fare in searches
+        ]
         alerts = deliver(streams.stream_fare_drop_alerts, schemas.ITINERARIES, offers)
         return alerts.select("searched_at", "fare", "previous_low")
 

@@ -9,14 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from farecraft import schemas
-from farecraft.plans import dimensions, dimensions_sql, offers, offers_sql, travellers, travellers_sql
+from farecraft.plans import (
+    dimensions,
+    dimensions_sql,
+    offers,
+    offers_sql,
+    travellers,
+    travellers_sql,
+)
 from farecraft.schemas import Layout
 from farecraft.sources import jdbc
 from farecraft.sources.catalog import Warehouse, literal_rows, not_yet_stored, read_table
 from farecraft.sources.parquet import KeyedTable
 from tests.support import assert_same_rows, read_rows, run_sql, write_table
 
-NOTES = Layout("notes", {"id": "bigint", "day": "date", "note": "string"}, dated_by="day", served=True)
+NOTES = Layout(
+    "notes", {"id": "bigint", "day": "date", "note": "string"}, dated_by="day", served=True
+)
 KEYED_NOTES = replace(NOTES, key=("id", "day"))
 APRIL, MAY = date(2024, 4, 30), date(2024, 5, 1)
 
@@ -59,9 +68,9 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, table):
 
 
 def test_only_rows_that_are_missing_are_offered_again(spark, table):
-    table.append(notes(spark, (1, APRIL, None), (2, None, "x"), (3, MAY, "x")))
+    table.append(notes(spark, (1, APRIL, None), (2, None, "x"), (1, MAY, "x"), (4, APRIL, "x")))
     offered = notes(spark, (1, APRIL, None), (1, APRIL, ""), (2, None, "x"))
-    assert_same_rows(table.read(near=offered), [(1, APRIL, None), (2, None, "x")])
+    assert_same_rows(table.read_near(offered, ["id"]), [(1, APRIL, None), (2, None, "x")])
     assert_same_rows(not_yet_stored(offered, table), [(1, APRIL, "")])
 
 
@@ -112,7 +121,9 @@ def test_compaction_keeps_rows_removals_and_labels(spark, output, monkeypatch):
     assert_same_rows(table.read(), [(2, MAY, "b"), (3, APRIL, "d")])
 
 
-def test_rows_that_a_retried_task_inserted_twice_never_reach_the_table(spark, database, monkeypatch):
+def test_rows_that_a_retried_task_inserted_twice_never_reach_the_table(
+    spark, database, monkeypatch
+):
     table, write = jdbc.JdbcTable(spark, database, NOTES), jdbc.write_table_append
     repeats = [2]
 

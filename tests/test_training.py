@@ -5,9 +5,10 @@ import pytest
 
 from farecraft import schemas
 from farecraft.functions import vectors
-from farecraft.operators import training as operators
+from farecraft.operators import trainers
 from farecraft.operators.model import TwoTowerModel
-from farecraft.operators.training import BroadcastTrainer, Pairs, PartitionedTrainer, Trainer
+from farecraft.operators.pairs import Pairs
+from farecraft.operators.trainers import BroadcastTrainer, ShardedTrainer, start_training
 from farecraft.operators.vocabulary import fit_vocabulary
 from farecraft.plans import features, ranking, training
 from farecraft.schemas import MODEL_WEIGHTS, USER_FLIGHT_RECORDS, USER_PREFERENCE
@@ -42,31 +43,38 @@ def test_the_gradient_matches_finite_differences(scale):
             nudge = np.zeros_like(weights)
             nudge[slot, place] = 1e-6 * scale
             above, below = (
-                vectors.score_gradient(weights + side * nudge, users, flights)[0] for side in (1, -1)
+                vectors.score_gradient(weights + side * nudge, users, flights)[0]
+                for side in (1, -1)
             )
             assert slope == pytest.approx((above - below) / (2e-6 * scale), rel=1e-5)
 
 
+@pytest.fixture
+def many_small_tasks(monkeypatch):
+    monkeypatch.setattr(Pairs, "tasks", 100)
+    monkeypatch.setattr(trainers, "_PAIRS_PER_BLOCK", 40)
+    monkeypatch.setattr(trainers, "_ROWS_PER_SHARD", 7)
+
+
 @pytest.mark.parametrize(
     "max_broadcast_bytes, kind",
-    [(2**27, BroadcastTrainer), (50_000, BroadcastTrainer), (1500, PartitionedTrainer)],
-    ids=["collected gradients", "summed gradients", "partitioned weights"],
+    [(2**27, BroadcastTrainer), (45_000, BroadcastTrainer), (1500, ShardedTrainer)],
+    ids=["collected gradients", "summed gradients", "sharded weights"],
 )
 def test_every_way_of_spreading_the_work_takes_the_same_steps(
-    spark, awkward, monkeypatch, max_broadcast_bytes, kind
+    spark, awkward, many_small_tasks, max_broadcast_bytes, kind
 ):
-    monkeypatch.setattr(operators, "_MIN_PAIRS_PER_TASK", 40)
-    monkeypatch.setattr(operators, "_PAIRS_PER_BLOCK", 40)
     model = TwoTowerModel(read_table(spark, awkward, MODEL_WEIGHTS), max_broadcast_bytes)
     expected = dense(model.weights)
     pairs, one_hot = Pairs.encode(model, *frames(spark, awkward)), dense_pairs(expected, awkward)
-    trainer = Trainer.start(model)
+    trainer = start_training(model, pairs)
     assert isinstance(trainer, kind)
+    assert kind is ShardedTrainer or trainer._can_collect_unsummed == (max_broadcast_bytes == 2**27)
     for _ in range(2):
-        assert trainer.step(pairs) == pytest.approx(expected.step(*one_hot), abs=1e-12)
-    resumed = Trainer.start(model, trainer.state(), trainer.steps)
-    assert resumed.step(pairs) == pytest.approx(expected.step(*one_hot), abs=1e-12)
-    assert resumed.loss(pairs) == pytest.approx(expected.loss(*one_hot), abs=1e-12)
+        assert trainer.step() == pytest.approx(expected.step(*one_hot), abs=1e-12)
+    resumed = start_training(model, pairs, trainer.state(), trainer.steps)
+    assert resumed.step() == pytest.approx(expected.step(*one_hot), abs=1e-12)
+    assert resumed.loss() == pytest.approx(expected.loss(*one_hot), abs=1e-12)
     assert dense(resumed.weights()).weights == pytest.approx(expected.weights, abs=1e-7)
 
 
@@ -76,11 +84,11 @@ def test_fine_tuning_resumes_after_a_stop_with_the_same_losses(spark, tiny, outp
     losses = [*(expected.step(*one_hot) for _ in range(30)), expected.loss(*one_hot)]
     step, taken = BroadcastTrainer.step, []
 
-    def step_or_stop(trainer, pairs):
+    def step_or_stop(trainer):
         taken.append(trainer.steps)
         if len(taken) == 13:
             raise InterruptedError
-        return step(trainer, pairs)
+        return step(trainer)
 
     monkeypatch.setattr(BroadcastTrainer, "step", step_or_stop)
     with pytest.raises(InterruptedError):
@@ -127,8 +135,9 @@ def test_a_trained_model_is_saved_whole_and_ranks_from_the_saved_copy(spark, awk
     assert all(row["rank"] == row["pos"] + 1 for row in tickets if not row["scored"])
 
 
-def test_an_epoch_in_batches_uses_each_pair_once(spark, awkward):
-    model = load_model(spark, awkward)
+@pytest.mark.parametrize("max_broadcast_bytes", [2**27, 100_000], ids=["broadcast", "sharded"])
+def test_an_epoch_in_batches_uses_each_pair_once(spark, awkward, max_broadcast_bytes):
+    model = TwoTowerModel(read_table(spark, awkward, MODEL_WEIGHTS), max_broadcast_bytes)
     expected, pairs = dense(model.weights), Pairs.encode(model, *frames(spark, awkward))
     preferences, records = (read_rows(awkward, layout) for layout in PAIR_TABLES)
     batches = [{row.record_id for row in each.rows.collect()} for each in pairs.batches(1, 5, 80)]
@@ -138,7 +147,8 @@ def test_an_epoch_in_batches_uses_each_pair_once(spark, awkward):
         expected.step(*expected.pairs(preferences, [r for r in records if r["record_id"] in batch]))
         for batch in batches
     ]
-    assert Trainer.start(model).epoch(pairs, 1, 5, 80) == pytest.approx(np.mean(losses), abs=1e-12)
+    loss = start_training(model, pairs).epoch(1, 5, 80)
+    assert loss == pytest.approx(np.mean(losses), abs=1e-12)
 
 
 def test_minibatches_are_unrelated_permutations_under_any_partitioning(spark, small, configure):
@@ -150,7 +160,10 @@ def test_minibatches_are_unrelated_permutations_under_any_partitioning(spark, sm
     correlations = places.reset_index().corr().to_numpy()
     assert np.abs(correlations - np.eye(4)).max() < 0.06
     configure(
-        {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "5",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
     assert_same_rows(training.assign_minibatches(spark, small), assigned)
 
