@@ -100,7 +100,7 @@ def preview(lists: dict[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def code_sightings(offers: DataFrame) -> DataFrame:
-    """When each airport, airline and aircraft type was first and last offered. Works on streams."""
+    """One row for each airport, airline and aircraft type in an offer, seen at its search time."""
     kinds = {
         "airport": lists_behind(*LINK),
         "airline": lists_behind("airline_name"),
@@ -112,8 +112,13 @@ def code_sightings(offers: DataFrame) -> DataFrame:
     )
     return (
         offers.select("searched_at", F.inline(F.array(*tagged)))
-        .select("searched_at", "kind", F.explode("items").alias("item"))
+        .select("kind", F.explode("items"), "searched_at", "searched_at")
+        .toDF("kind", "item", "first_seen", "last_seen")
         .where(F.col("item") != "")
-        .groupBy("kind", "item")
-        .agg(F.min("searched_at").alias("first_seen"), F.max("searched_at").alias("last_seen"))
+    )
+
+
+def first_and_last_seen(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("kind", "item").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )

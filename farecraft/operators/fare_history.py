@@ -27,16 +27,19 @@ def _sightings(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return offers.where(is_payable(F.col("total_fare"))).dropna(subset=[*keys, "searched_at"])
 
 
-def fares_per_search(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The lowest payable ``fare`` per ``keys`` and search time, none of them null."""
-    per_search = _sightings(offers, keys).groupBy(*keys, "searched_at")
-    return per_search.agg(F.min("total_fare").alias("fare"))
+def searched_fares(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each payable ``fare`` with its ``keys`` and search time, none of them null."""
+    return _sightings(offers, keys).select(*keys, "searched_at", F.col("total_fare").alias("fare"))
+
+
+def _lowest_per_search(fares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return fares.groupBy(*keys, "searched_at").agg(F.min("fare").alias("fare"))
 
 
 def changed_fares(offers: DataFrame) -> DataFrame:
     """The searches at which a trip's fare differs from that at the search before."""
     compared = with_best_so_far(
-        fares_per_search(offers, TRIP),
+        _lowest_per_search(searched_fares(offers, TRIP), TRIP),
         "previous",
         F.max,
         F.struct("searched_at", "fare"),
@@ -60,7 +63,7 @@ def record_lows(fares: DataFrame) -> DataFrame:
     mark to beat, so a search left out here never becomes a record later.
     """
     compared = with_best_so_far(
-        fares.groupBy(*ROUTE_DAY, "searched_at").agg(F.min("fare").alias("fare")),
+        _lowest_per_search(fares, ROUTE_DAY),
         "previous_low",
         F.min,
         F.col("fare"),
@@ -125,7 +128,7 @@ def stale_fares(tickets: DataFrame, offers: DataFrame) -> DataFrame:
     )
     asked = checkpointed(asked)
     wanted = lookup(offers, asked.select(*trip).distinct(), trip, "left_semi")
-    seen = fares_per_search(wanted, trip).select(
+    seen = _lowest_per_search(searched_fares(wanted, trip), trip).select(
         *trip, F.col("searched_at").alias("at"), F.struct("searched_at", "fare").alias("search")
     )
     # Tickets without a time come before every search, and are spread out by their request.

@@ -64,6 +64,12 @@ def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
 
 
+def even_parts(rows: DataFrame, id_column: str, parts: int) -> list[DataFrame]:
+    """Divide rows into parts of about one size, which together hold each row exactly once."""
+    part = F.pmod(F.xxhash64(id_column), parts)
+    return [rows.where(part == number) for number in range(parts)]
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each group's first row in ascending ``order``. A task passes on one row per group."""
     others = [name for name in rows.columns if name not in keys]

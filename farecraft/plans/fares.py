@@ -7,14 +7,14 @@ from farecraft import schemas
 from farecraft.operators import estimates, fare_history, fare_models, fares, market, transfers
 from farecraft.operators.code_lists import TOP_AIRPORTS
 from farecraft.operators.requests import queued_tickets
+from farecraft.operators.skew import even_parts
 from farecraft.plans import loading
-from farecraft.schemas import ITINERARIES, ROUTE_DAY, TRIP
+from farecraft.schemas import ITINERARIES, ROUTE_DAY
 from farecraft.session import checkpointed
 from farecraft.sources.catalog import Source, Warehouse, read_table
 from farecraft.sources.csv_files import read_delivery
 from farecraft.sources.jdbc import Database
 from farecraft.sources.lookups import read_airlines, read_alliances
-from farecraft.sources.parquet import KeyedTable
 
 
 def cheapest_route_fares(
@@ -61,26 +61,17 @@ def merge_price_delivery(
     return fare_history.compare_prices(table.read(), before)
 
 
-def _apply_fare_delivery(table: KeyedTable, offers: DataFrame) -> None:
-    """Fold offers into the current fares. Late and repeated ones never overwrite newer ones."""
-    latest = fare_history.latest_per_trip(fare_history.trip_sightings(offers))
-    if table.is_new():
-        table.upsert(latest)
-        return
-    latest = checkpointed(latest)
-    before = checkpointed(table.read_near(latest, TRIP))
-    table.revise(before, fare_history.latest_per_trip(before.unionByName(latest)))
-
-
 def upsert_current_fares(
     spark: SparkSession, source: Source, output: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Keep each trip's most recently seen fare, committing the offers in several deliveries."""
+    """Keep each trip's most recently seen fare, committing the offers in several deliveries.
+
+    Late and repeated offers never overwrite newer ones, so the job can be run on any new offers.
+    """
     table = Warehouse(spark, output).table(schemas.CURRENT_FARES)
-    offers = read_table(spark, source, ITINERARIES)
-    for delivery in range(deliveries):
-        is_due = F.pmod(F.xxhash64("itinerary_id"), deliveries) == delivery
-        _apply_fare_delivery(table, offers.where(is_due))
+    sightings = fare_history.trip_sightings(read_table(spark, source, ITINERARIES))
+    for delivery in even_parts(sightings, "itinerary_id", deliveries):
+        table.merge(delivery, fare_history.latest_per_trip)
     return table.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farecraft import schemas
 from farecraft.operators import history, personas, users
 from farecraft.operators.flight_info import nan_to_null
+from farecraft.operators.skew import even_parts
 from farecraft.schemas import USER_FLIGHT_RECORDS, USER_INFO, USER_PREFERENCE
 from farecraft.session import checkpointed
 from farecraft.sources.catalog import Source, Warehouse, not_yet_stored, read_table
@@ -106,9 +107,8 @@ def append_and_scan_history(
     layout = replace(USER_FLIGHT_RECORDS, name=table_name)
     table = Warehouse(spark, output, database).table(layout)
     records = nan_to_null(read_table(spark, source, USER_FLIGHT_RECORDS))
-    pending = not_yet_stored(records, table, "record_id")
-    for number in range(appends):
-        table.append(pending.where(F.pmod(F.xxhash64("record_id"), appends) == number))
+    for part in even_parts(not_yet_stored(records, table, "record_id"), "record_id", appends):
+        table.append(part)
     return table.read()
 
 

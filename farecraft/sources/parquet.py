@@ -8,7 +8,7 @@ or deleted. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farecraft.functions.values import read_date, utc_date
 from farecraft.operators.skew import narrowed_to
 from farecraft.schemas import Layout
-from farecraft.session import no_rows
+from farecraft.session import checkpointed, no_rows
 from farecraft.sources import files
 
 _SNAPSHOT = "snapshot"
@@ -162,6 +162,25 @@ class KeyedTable(ParquetTable):
         changed = compared.where(~F.col("old").eqNullSafe(F.col("new")))
         self._apply(changed.select(*key, "new.*", F.isnull("new").alias("removed")), label)
 
+    def merge(
+        self,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+        group: Sequence[str] = (),
+    ) -> None:
+        """Fold ``rows`` together with the stored rows of their ``group``, by default their key.
+
+        ``fold`` reduces rows in the table's layout group by group, and must give the same whether
+        it sees them all at once or its own results for parts of them.
+        """
+        if self.is_new():
+            self.upsert(fold(rows), label)
+        elif not (label and self.has(label)):
+            arrived = checkpointed(fold(rows))
+            before = checkpointed(self.read_near(arrived, group or self.layout.key))
+            self.revise(before, fold(before.unionByName(arrived)), label)
+
     def _current(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
         if len(commits) > 1:
             number = F.substring_index("commit", ".", 1).cast("bigint")

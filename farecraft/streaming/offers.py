@@ -1,18 +1,19 @@
 """Tables kept current from a stream of offers. Each function returns a writer, ready to start."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farecraft import schemas
 from farecraft.functions.values import utc_hour
-from farecraft.operators.code_lists import airport_traffic, code_sightings
-from farecraft.operators.fare_history import fares_per_search, record_lows
+from farecraft.operators.code_lists import airport_traffic, code_sightings, first_and_last_seen
+from farecraft.operators.fare_history import record_lows, searched_fares
 from farecraft.operators.fares import cheapest_fare
-from farecraft.operators.offers import once_per_offer, priced_offers
+from farecraft.operators.offers import priced_offers
 from farecraft.plans.loading import load_with_rejects
-from farecraft.schemas import ROUTE, ROUTE_DAY, Layout
-from farecraft.session import checkpointed
+from farecraft.schemas import ROUTE_DAY, Layout
 from farecraft.sources.catalog import Warehouse, append_unseen
 from farecraft.streaming.runner import for_each_batch
 
@@ -26,42 +27,31 @@ def maintain_flight_info(offers: DataFrame, warehouse: Warehouse) -> DataStreamW
     )
 
 
-def _upsert_changes(aggregate: DataFrame, warehouse: Warehouse, layout: Layout) -> DataStreamWriter:
-    """For aggregates that repeats cannot change, so Spark's state is one row per stored row."""
+def _merge_batches(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    layout: Layout,
+    fold: Callable[[DataFrame], DataFrame],
+    group: Sequence[str] = (),
+) -> DataStreamWriter:
     table = warehouse.table(layout)
-    # No label: Spark needs a replayed batch read to its end, and upserting it again is harmless.
-    return for_each_batch(
-        aggregate, warehouse.checkpoint(layout), lambda rows, _: table.upsert(rows)
-    )
+
+    def merge(batch: DataFrame, label: str) -> None:
+        table.merge(batch, fold, label, group)
+
+    return for_each_batch(rows, warehouse.checkpoint(layout), merge)
 
 
 def maintain_cheapest_fares(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the cheapest offer of every route and day."""
-    cheapest = cheapest_fare(priced_offers(offers).select(*schemas.CHEAPEST_FARES.columns))
-    return _upsert_changes(cheapest, warehouse, schemas.CHEAPEST_FARES)
+    priced = priced_offers(offers).select(*schemas.CHEAPEST_FARES.columns)
+    return _merge_batches(priced, warehouse, schemas.CHEAPEST_FARES, cheapest_fare)
 
 
 def maintain_code_lists(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep when each airport, airline and aircraft type was first and last seen."""
-    return _upsert_changes(code_sightings(offers), warehouse, schemas.CODE_LISTS)
-
-
-def maintain_hourly_traffic(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Count offers from and to each airport per hour of search time, each offer once."""
-    seen, table = warehouse.table(schemas.SEEN_OFFERS), warehouse.table(schemas.HOURLY_TRAFFIC)
-    key, counts = table.layout.key, ("departures", "arrivals")
-
-    def add_counts(batch: DataFrame, label: str) -> None:
-        arrived = once_per_offer(batch, "searched_at", *ROUTE)
-        fresh = append_unseen(seen, arrived, "itinerary_id", label)
-        hourly = fresh.withColumn("hour_start", utc_hour("searched_at"))
-        added = checkpointed(airport_traffic(hourly, "hour_start").select(*key, *counts))
-        before = table.read_near(added, key)
-        totals = (F.sum(name).alias(name) for name in counts)
-        table.upsert(before.unionByName(added).groupBy(*key).agg(*totals), label)
-
-    timed = offers.where(F.isnotnull("searched_at"))
-    return for_each_batch(timed, warehouse.checkpoint(table.layout), add_counts)
+    sightings = code_sightings(offers)
+    return _merge_batches(sightings, warehouse, schemas.CODE_LISTS, first_and_last_seen)
 
 
 def maintain_fare_drop_alerts(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -70,11 +60,22 @@ def maintain_fare_drop_alerts(offers: DataFrame, warehouse: Warehouse) -> DataSt
     The table also holds each first search, with a null ``previous_low``. Together these are all
     that is needed to add, change or withdraw alerts when a late offer arrives.
     """
-    table = warehouse.table(schemas.FARE_DROP_ALERTS)
+    fares = searched_fares(offers, ROUTE_DAY)
+    return _merge_batches(fares, warehouse, schemas.FARE_DROP_ALERTS, record_lows, ROUTE_DAY)
+
+
+def maintain_hourly_traffic(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Count offers from and to each airport per hour of search time, each offer once."""
+    seen, table = warehouse.table(schemas.SEEN_OFFERS), warehouse.table(schemas.HOURLY_TRAFFIC)
 
-    def revise_alerts(batch: DataFrame, label: str) -> None:
-        fares = checkpointed(fares_per_search(batch, ROUTE_DAY))
-        before = checkpointed(table.read_near(fares, ROUTE_DAY))
-        table.revise(before, record_lows(before.drop("previous_low").unionByName(fares)), label)
+    def add_up(counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("departures", "arrivals"))
+        return counts.groupBy(*table.layout.key).agg(*totals)
+
+    def count_fresh(batch: DataFrame, label: str) -> None:
+        fresh = append_unseen(seen, batch.distinct(), "itinerary_id", label)
+        hourly = fresh.withColumn("hour_start", utc_hour("searched_at"))
+        table.merge(airport_traffic(hourly, "hour_start"), add_up, label)
 
-    return for_each_batch(offers, warehouse.checkpoint(table.layout), revise_alerts)
+    timed = offers.select(*seen.layout.columns).where(F.isnotnull("searched_at"))
+    return for_each_batch(timed, warehouse.checkpoint(table.layout), count_fresh)
