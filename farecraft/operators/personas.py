@@ -1,7 +1,7 @@
 """Inferring travellers' personas, and finding segments in how they really fly."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from farecraft.session import checkpointed
 TEST_EVERY = 5
 
 _PLAUSIBLE_AGES = (1, 110)
-_CLUSTERING_ATTEMPTS = 10
+_CLUSTERING_STARTS = 5
+_GOOD_SHARE_UNEXPLAINED = 2 / 3
 
 
 def _persona_features(users: DataFrame, records: DataFrame) -> DataFrame:
@@ -71,6 +72,18 @@ def classify_personas(users: DataFrame, records: DataFrame) -> DataFrame:
     return predicted.select("user_id", "user_type", "subset", predicted_type)
 
 
+def _best_kmeans(points: DataFrame, k: int, good_cost: float, seed: int) -> KMeansModel:
+    """A start can waste a segment on outliers or leave one empty, so a poor result is redone."""
+    tried = []
+    for start in range(_CLUSTERING_STARTS):
+        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3).fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == k and model.summary.trainingCost <= good_cost:
+            return model
+        tried.append(model)
+    return min(tried, key=lambda model: model.summary.trainingCost)
+
+
 def segment_travellers(records: DataFrame, segments: int = 3, seed: int = 0) -> DataFrame:
     """Each traveller's k-means ``segment`` by how often, how dearly and how directly they fly."""
     travellers = checkpointed(
@@ -94,9 +107,6 @@ def segment_travellers(records: DataFrame, segments: int = 3, seed: int = 0) ->
         for axis, (mean, deviation, varies) in zip(axes, spreads)
     )
     points = travellers.withColumn("features", array_to_vector(F.array(*scaled)))
-    # On very few distinct points a start can leave a segment empty; another seed then helps.
-    for attempt in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=wanted, seed=seed + attempt, maxIter=100, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
+    total_variance = travellers.count() * sum(varies for _, _, varies in spreads)
+    model = _best_kmeans(points, wanted, _GOOD_SHARE_UNEXPLAINED * total_variance, seed)
     return model.transform(points).select(*travellers.columns, F.col("prediction").alias("segment"))

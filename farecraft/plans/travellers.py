@@ -53,14 +53,15 @@ def seed_flight_records(
     as_of: datetime = SEEDING_CLOCK,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw a starting flight history for every user, store it as training data, and return it."""
-    flights = users.generate_flight_records(
-        read_table(spark, source, USER_INFO),
-        read_table(spark, source, USER_PREFERENCE),
-        as_of,
-        seed,
-    )
+    """Draw a starting flight history for every user, store it as training data, and return it.
+
+    Users who already have flights in the target are left alone, so the job can be run again.
+    """
     table = Warehouse(spark, output, database).table(USER_FLIGHT_RECORDS)
+    accounts = read_table(spark, source, USER_INFO).select("user_id", "user_type")
+    newcomers = checkpointed(not_yet_stored(accounts, table, "user_id"))
+    preferences = read_table(spark, source, USER_PREFERENCE)
+    flights = users.generate_flight_records(newcomers, preferences, as_of, seed)
     highest_id = table.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
     table.append(flights.withColumn("record_id", highest_id + 1 + F.monotonically_increasing_id()))
     return flights.select("user_id", "record_no", *list(USER_FLIGHT_RECORDS.columns)[2:])

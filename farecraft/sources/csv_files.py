@@ -1,6 +1,7 @@
 """CSV at the edges: delivered offer files, and the code lists handed to other tools."""
 
 import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,8 +51,14 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read by many tasks. Each numbers the lines of its own block, and adding the
     sizes of the file's earlier blocks gives line numbers without sorting the text.
     """
+    text = spark.read.text(path, pathGlobFilter="*.{csv,CSV}*")
+    names = Counter(found.rsplit("/", 1)[1] for found in text.inputFiles())
+    if not names:
+        raise FileNotFoundError(f"{path} holds no CSV files.")
+    if repeated := [name for name, count in names.items() if count > 1]:
+        raise ValueError(f"A delivery's files need distinct names, but {repeated[0]} recurs.")
     lines = staged(
-        spark.read.text(path, pathGlobFilter="*.{csv,CSV}*").select(
+        text.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("read_order"),

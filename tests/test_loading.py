@@ -64,6 +64,16 @@ def test_a_single_file_can_be_scanned_into_typed_offers(spark, tmp_path):
     assert_same_rows(picked, [(2, "ATL", 248.6, True)])
 
 
+def test_a_delivery_without_files_or_with_two_of_one_name_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        offers.ingest_itinerary_csv(spark, str(tmp_path))
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "offers.csv").write_text("totalFare\n1.0\n")
+    with pytest.raises(ValueError, match="offers.csv recurs"):
+        csv_files.scan_lines(spark, f"{tmp_path}/*")
+
+
 def test_headers_offers_and_broken_lines_add_up(spark, awkward, output):
     for _ in range(2):
         kept = offers.ingest_itinerary_csv(spark, awkward, output)

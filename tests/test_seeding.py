@@ -98,6 +98,7 @@ def test_a_new_installation_can_be_seeded_up_to_training_pairs(spark, empty, out
     assert travellers.seed_users(spark, empty).count() == 0
     assert travellers.seed_users(spark, empty, output, per_persona=10).count() == 30
     flights = travellers.seed_flight_records(spark, output, output).count()
+    assert travellers.seed_flight_records(spark, output, output).isEmpty()
     assert features.training_pairs(spark, output).count() == flights
     assert features.fit_vocabulary(spark, output).where("tower = 'user'").count() == 17
 
