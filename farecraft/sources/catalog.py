@@ -26,15 +26,17 @@ def has_table(spark: SparkSession, source: Source, layout: Layout) -> bool:
 def read_table(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
     """Read an input table with its declared types.
 
-    ``source`` is a folder that holds ``<name>.parquet``, an earlier job's output folder, or a
-    database.
+    ``source`` is a folder that holds the table as Parquet (``<name>.parquet`` or ``<name>``), an
+    earlier job's output folder, or a database.
     """
     if isinstance(source, Database):
         return read_database_table(spark, source, layout)
     path = f"{source}/{layout.name}"
-    if not files.exists(spark, f"{path}.parquet") and files.exists(spark, path):
+    if files.exists(spark, f"{path}.parquet"):
+        path += ".parquet"
+    elif files.glob(spark, f"{path}/commit=*"):
         return Warehouse(spark, source).table(layout).read()
-    return spark.read.schema(layout.ddl).parquet(f"{path}.parquet")
+    return spark.read.schema(layout.ddl).parquet(path)
 
 
 def literal_rows(spark: SparkSession, layout: Layout, rows: Sequence[tuple]) -> DataFrame:

@@ -95,6 +95,13 @@ def test_replacing_a_table_keeps_the_old_files_for_open_readers(spark, output):
     assert table.superseded() == [table.commits()[0].folder]
 
 
+def test_a_plain_parquet_folder_is_read_and_a_missing_table_is_an_error(spark, output):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_table(spark, output, NOTES)
+    notes(spark, (1, APRIL, "plain")).write.parquet(f"{output}/notes")
+    assert_same_rows(read_table(spark, output, NOTES), [(1, APRIL, "plain")])
+
+
 def test_labels_cannot_leave_the_table_folder(spark, output):
     with pytest.raises(ValueError, match="label"):
         Warehouse(spark, output).table(NOTES).append(notes(spark), "../elsewhere")
