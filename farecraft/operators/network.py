@@ -4,10 +4,8 @@ Offers are first reduced to one row per link. The iterations then chain several
 query, and checkpoint between such passes so that a lost executor costs one pass at most.
 """
 
-from collections.abc import Callable, Sequence
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farecraft.operators.offers import LINK, count_legs, lists_behind, once_per_offer, priced_offers
@@ -45,17 +43,17 @@ def _spread_minimum(
     labels: DataFrame,
     edges: DataFrame,
     passed_on: Column,
-    scope: Sequence[str],
-    arrange: Callable[[DataFrame], DataFrame],
     max_broadcast_bytes: int,
 ) -> DataFrame:
     """Pass each node's ``value`` along the edges, keeping the lowest, until nothing improves.
 
-    ``passed_on`` is what a neighbour is offered, and ``scope`` the columns in which a label and an
-    edge must agree. Only values that have just improved are ``fresh`` and travel on. An edge from
-    each node to itself carries the current value over, so a hop reads its input only once.
+    ``passed_on`` is what a neighbour is offered. The labels' other columns divide the work into
+    parts, and where the edges have such a column too, the two must agree. Only values that have
+    just improved are ``fresh`` and travel on. An edge from each node to itself carries the current
+    value over, so a hop reads its input only once.
     """
     group = [name for name in labels.columns if name not in ("node", "value")]
+    scope = [name for name in group if name in edges.columns]
     stays = _nodes(edges, *scope).withColumns({"neighbour": F.col("node"), "stays": F.lit(True)})
     moves = _for_repeated_joins(
         edges.withColumns({"stays": F.lit(False), "fresh": F.lit(True)}).unionByName(
@@ -67,7 +65,9 @@ def _spread_minimum(
     lowest = F.min(F.coalesce(held, passed_on))
     labels = labels.withColumn("fresh", F.lit(True))
     while True:
-        labels = arrange(labels)
+        if not scope:
+            # Parts on the same edges are equal in size, and kept whole they hop without a shuffle.
+            labels = labels.repartition(*group)
         for _ in range(_HOPS_PER_PASS):
             labels = (
                 labels.join(moves, [*scope, "node", "fresh"])
@@ -82,8 +82,7 @@ def _spread_minimum(
 def shortest_paths(edges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The lowest total ``cost`` from each airport to each other one that it can reach.
 
-    ``edges`` has three columns: from, to and a positive cost. Paths are partitioned by where they
-    start, so with broadcast edges the hops of a pass need no shuffle.
+    ``edges`` has three columns: from, to and a positive cost.
     """
     edges = checkpointed(edges.toDF("node", "neighbour", "cost"))
     starts = _nodes(edges).select(
@@ -91,14 +90,7 @@ def shortest_paths(edges: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BY
         "node",
         F.lit(0).cast(edges.schema["cost"].dataType).alias("value"),
     )
-    paths = _spread_minimum(
-        starts,
-        edges,
-        passed_on=F.col("value") + F.col("cost"),
-        scope=(),
-        arrange=lambda labels: labels.repartition("start"),
-        max_broadcast_bytes=max_broadcast_bytes,
-    )
+    paths = _spread_minimum(starts, edges, F.col("value") + F.col("cost"), max_broadcast_bytes)
     return paths.where(F.col("start") != F.col("node")).toDF("from_airport", "to_airport", "cost")
 
 
@@ -134,14 +126,9 @@ def airline_components(
         .select("airline_code", F.inline(F.array(*both_ways)))
         .distinct()
     )
-    members = _spread_minimum(
-        _nodes(edges, "airline_code").withColumn("value", F.col("node")),
-        edges,
-        passed_on=F.col("value"),
-        scope=["airline_code"],
-        arrange=lambda labels: labels,
-        max_broadcast_bytes=max_broadcast_bytes,
-    ).toDF("airline_code", "airport_code", "component")
+    own_names = _nodes(edges, "airline_code").withColumn("value", F.col("node"))
+    lowest_names = _spread_minimum(own_names, edges, F.col("value"), max_broadcast_bytes)
+    members = lowest_names.toDF("airline_code", "airport_code", "component")
     group = ["airline_code", "component"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("airports"))
     return lookup(members, sizes, group, "inner").select(*members.columns, "airports")
@@ -181,6 +168,36 @@ def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
     return checkpointed(scores.groupBy("node").agg(oldest_first.alias("walked")))
 
 
+def _score_moves(edges: DataFrame, damping: float) -> DataFrame:
+    """All moves of one step: along each link, and from each node to itself."""
+    leaving = edges.groupBy("node").agg(F.sum("legs").alias("leaving"))
+    along_link = F.array(_move(fresh=True, share=damping * F.col("legs") / F.col("leaving")))
+    # These add the constant to a node's next score, and carry its earlier scores along.
+    to_itself = F.array(
+        _move(fresh=True, base=1.0),
+        _move(fresh=True, stays=True, share=1.0),
+        _move(fresh=False, stays=True, share=1.0),
+    )
+    flows = edges.join(leaving, "node").select("node", "neighbour", F.inline(along_link))
+    return flows.union(_nodes(edges).select("node", "node", F.inline(to_itself)))
+
+
+def _measure_steps(walks: DataFrame) -> list[Row]:
+    """Per step of a pass: the scores' final ``total``, its ``change``, and its dot ``products``."""
+    steps = [f"(walked[{at + 1}] - walked[{at}])" for at in range(_WALKS_PER_PASS)]
+    products = ", ".join(f"sum(step * {other})" for other in steps)
+    return sorted(
+        walks.selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (step_no, step)")
+        .groupBy("step_no")
+        .agg(
+            F.sum("score").alias("total"),
+            F.sum(F.abs("step")).alias("change"),
+            F.expr(f"array({products})").alias("products"),
+        )
+        .collect()
+    )
+
+
 def pagerank(
     links: DataFrame,
     damping: float = DAMPING,
@@ -191,43 +208,23 @@ def pagerank(
 
     Dead ends jump to any airport, like the undamped share does, so they only scale the solution of
     ``x = 1 + damping * (what flows in)``, which is normalised at the end. After each pass the walks
-    are mixed by reduced rank extrapolation (Sidi, 2008), which takes about a quarter of the steps
-    that plain iteration needs. It is dropped if it ever does worse than plain iteration must.
+    are mixed by reduced rank extrapolation (Sidi, 2008), which saves most of the steps that plain
+    iteration needs. It is dropped if it ever does worse than plain iteration must.
     """
     edges = checkpointed(links.select(*LINK, "legs").toDF("node", "neighbour", "legs"))
-    leaving = edges.groupBy("node").agg(F.sum("legs").alias("leaving"))
-    share = damping * F.col("legs") / F.col("leaving")
-    flows = edges.join(leaving, "node").select(
-        "node", "neighbour", F.inline(F.array(_move(fresh=True, share=share)))
-    )
-    # A node's moves to itself add the constant to its new score, and carry its earlier ones along.
-    own_moves = F.array(
-        _move(fresh=True, base=1.0),
-        _move(fresh=True, stays=True, share=1.0),
-        _move(fresh=False, stays=True, share=1.0),
-    )
-    loops = _nodes(edges).select("node", "node", F.inline(own_moves))
-    moves = _for_repeated_joins(flows.union(loops), max_broadcast_bytes)
-    steps = [f"(walked[{at + 1}] - walked[{at}])" for at in range(_WALKS_PER_PASS)]
-    products = ", ".join(f"sum(step * {other})" for other in steps)
-
+    moves = _for_repeated_joins(_score_moves(edges, damping), max_broadcast_bytes)
     scores = _nodes(edges).withColumn("score", F.lit(1 / (1 - damping)))
     extrapolate, previous_change = True, float("inf")
     for _ in range(_MAX_WALK_PASSES):
         walks = _walk(scores, moves).withColumn("score", F.element_at("walked", -1))
-        per_step = sorted(
-            walks.selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (step_no, step)")
-            .groupBy("step_no")
-            .agg(F.sum("score"), F.sum(F.abs("step")), F.expr(f"array({products}) AS products"))
-            .collect()
-        )
-        _, total, change, _ = per_step[-1] if per_step else (0, 1.0, 0.0, [])
+        steps = _measure_steps(walks)
+        total, change = (steps[-1].total, steps[-1].change) if steps else (1.0, 0.0)
         if change <= tolerance * total:
             return walks.select("node", F.col("score") / total).toDF("airport_code", "score")
         extrapolate &= change <= previous_change * damping**_WALKS_PER_PASS
         previous_change = change
         if extrapolate:
-            weights = _extrapolation(np.array([row.products for row in per_step]))
+            weights = _extrapolation(np.array([step.products for step in steps]))
             mixed = sum(weight * F.col("walked")[at] for at, weight in enumerate(weights, start=1))
             walks = walks.withColumn("score", mixed)
         scores = walks.select("node", "score")

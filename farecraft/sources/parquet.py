@@ -71,15 +71,13 @@ class ParquetTable:
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in ``keys``, and as few others as is cheap.
 
-        A dated table reads only the months of ``rows``, so equal keys must mean equal months.
+        A dated table reads only the period of ``rows``, so equal keys must mean equal dates.
         """
         commits = self._live_commits()
         stored = self._scan(commits)
         if commits:
-            per_month = dict(rows.groupBy(self._month()).count().collect())
-            if self.layout.dated_by:
-                stored = stored.where(F.col("month").isin(list(per_month)))
-            stored = narrowed_to(stored, rows, sum(per_month.values()), keys)
+            count, in_period = self._count_and_period(rows)
+            stored = narrowed_to(stored.where(in_period), rows, count, keys)
         return self._current(stored, commits)
 
     def read_commit(self, label: str | None = None) -> DataFrame:
@@ -107,13 +105,27 @@ class ParquetTable:
         """A row's partition as yyyyMM, or 0 if it has no date."""
         name = self.layout.dated_by
         if name is None:
-            return F.lit(0).alias("month")
+            return F.lit(0)
         day = {
             "date": F.col,
             "timestamp": utc_date,
             "string": lambda text: read_date(F.substring(text, 1, 10)),
         }[self.layout.columns[name]](name)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).alias("month")
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+    def _count_and_period(self, rows: DataFrame) -> tuple[int, Column]:
+        """How many rows there are, and a filter by which a scan skips other months and times."""
+        name = self.layout.dated_by
+        is_timed = self.layout.columns.get(name) == "timestamp"
+        micros = F.unix_micros(name) if is_timed else F.lit(0)
+        count, months, *span = rows.agg(
+            F.count("*"), F.collect_set(self._month()), F.min(micros), F.max(micros)
+        ).first()
+        in_period = F.col("month").isin(months) if name else F.lit(True)
+        if is_timed:
+            first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in span)
+            in_period &= F.col(name).between(first, last) | F.isnull(name)
+        return count, in_period
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
         label = label or uuid.uuid4().hex
@@ -125,7 +137,7 @@ class ParquetTable:
         number = commits[-1].number + 1 if commits else 0
         writer = rows.write
         if self.layout.dated_by:
-            writer = rows.select("*", self._month()).write.partitionBy("month")
+            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.path}/commit={number:010}.{label}.{uuid.uuid4().hex[:8]}"
         )

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as offers, requests and flights arrive.
 
 Rows can be repeated or late by any amount, which rules out watermarks. So that state does not grow
-with every row ever seen, it lives in the output tables: a batch reads only the months it touches
+with every row ever seen, it lives in the output tables: a batch reads only the period it touches
 and commits only what changed, under a label that makes a replayed batch harmless.
 """

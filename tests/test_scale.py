@@ -4,6 +4,7 @@ import random
 import re
 import statistics
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from farecraft import session
 from farecraft.operators import skew
 from farecraft.plans import dimensions, fares, features, offers, ranking, travellers
-from farecraft.schemas import Layout
-from farecraft.sources.catalog import literal_rows
+from farecraft.schemas import SEEN_OFFERS, Layout
+from farecraft.sources.catalog import Warehouse, literal_rows
 from tests.support import assert_same_rows
 
 READINGS = Layout("readings", {"key": "string", "at": "bigint", "value": "double"})
@@ -130,6 +131,21 @@ def test_a_user_id_is_pushed_into_the_scan(spark, tiny):
     assert "EqualTo(user_id,7)" in final_plan(travellers.user_preferences(spark, tiny, 7))
 
 
+def test_a_batch_is_compared_with_its_own_period_only(spark, output):
+    def searches(*days):
+        rows = [(day, datetime(2024, 4, 1, tzinfo=UTC) + timedelta(day), "A", "B") for day in days]
+        return literal_rows(spark, SEEN_OFFERS, rows)
+
+    ledger = Warehouse(spark, output).table(SEEN_OFFERS)
+    ledger.append(searches(0, 1, 2, 3, 40))
+    near = ledger.read_near(searches(1, 3), ["itinerary_id"])
+    assert_same_rows(near, searches(1, 3))
+    scan = near._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    assert "202404" in scan.apply("PartitionFilters")
+    assert "GreaterThanOrEqual(searched_at" in scan.apply("PushedFilters")
+    assert "Exchange hashpartitioning" not in final_plan(near)
+
+
 def test_encoding_takes_one_broadcast_and_no_shuffle(spark, tiny):
     plan = final_plan(features.encode_flight_records(spark, tiny))
     assert plan.count("+- BroadcastExchange") == 1 and "Exchange hashpartitioning" not in plan

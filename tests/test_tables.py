@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farecraft import schemas
@@ -67,6 +68,18 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, table):
     assert_same_rows(table.read(), [(1, APRIL, "x")])
 
 
+def test_tasks_that_die_midway_and_are_retried_store_each_row_once(spark, table):
+    def die_on_the_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made to die")
+
+    ids = spark.range(0, 4000, 1, 4).mapInArrow(die_on_the_first_attempt, "id bigint")
+    table.append(ids.withColumns({"day": F.lit(MAY), "note": F.lit("x")}))
+    assert_same_rows(table.read(), [(number, MAY, "x") for number in range(4000)])
+
+
 def test_only_rows_that_are_missing_are_offered_again(spark, table):
     table.append(notes(spark, (1, APRIL, None), (2, None, "x"), (1, MAY, "x"), (4, APRIL, "x")))
     offered = notes(spark, (1, APRIL, None), (1, APRIL, ""), (2, None, "x"))
