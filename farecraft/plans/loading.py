@@ -147,7 +147,7 @@ def upsert_city_dim(
 
 def load_airports(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
     """Fill ``airport_info`` once the cities are in place, and report the codes left unresolved."""
-    insert_missing(warehouse, schemas.UNRESOLVED_AIRPORTS, places.unresolved_airports(lookups))
+    warehouse.publish(schemas.UNRESOLVED_AIRPORTS, places.unresolved_airports(lookups))
     rows = places.build_airport_dim(lookups, warehouse.table(schemas.CITY_INFO).read())
     return insert_missing(warehouse, schemas.AIRPORT_INFO, rows)
 

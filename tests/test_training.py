@@ -12,8 +12,8 @@ from farecraft.operators.trainers import BroadcastTrainer, ShardedTrainer, start
 from farecraft.operators.vocabulary import fit_vocabulary
 from farecraft.plans import features, ranking, training
 from farecraft.schemas import MODEL_WEIGHTS, USER_FLIGHT_RECORDS, USER_PREFERENCE
-from farecraft.sources.catalog import read_table
-from farecraft.sources.models import load_model
+from farecraft.sources.catalog import Warehouse, read_table
+from farecraft.sources.models import load_model, persist_model
 from tests.dense_model import DenseModel
 from tests.support import assert_same_rows, read_rows
 
@@ -173,3 +173,10 @@ def test_minibatches_are_unrelated_permutations_under_any_partitioning(spark, sm
 )
 def test_no_pairs_give_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0
+
+
+def test_training_on_no_pairs_leaves_the_published_model_alone(spark, awkward, empty, output):
+    published = read_table(spark, awkward, MODEL_WEIGHTS)
+    persist_model(Warehouse(spark, output), published)
+    assert training.train_two_tower(spark, empty, output).isEmpty()
+    assert_same_rows(load_model(spark, output).weights, published)
