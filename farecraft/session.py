@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,28 +69,52 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-class Generations:
-    """Holds the latest state of an iteration in the shared folder, so that disk use stays level."""
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, the shuffle files of each action are freed as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
 
-    _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+class Staging:
+    """Intermediate Parquet tables in the shared folder, removed when a ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = None
-
-    def keep(self, state: DataFrame) -> DataFrame:
-        """Store ``state``, then free the shuffles behind it and the generation kept before."""
-        folder, setting = new_folder(self.spark, "state"), self.spark.conf.get(self._FREE_SHUFFLES)
-        self.spark.conf.set(self._FREE_SHUFFLES, "true")
-        try:
-            state.write.parquet(folder, compression="none")
-        finally:
-            self.spark.conf.set(self._FREE_SHUFFLES, setting)
-        if self._folder:
-            system, made_here = files.locate(self.spark, self._folder)
+        self._folders = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._free(len(self._folders))
+
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Store ``rows`` with these writer options, free their shuffles and read them back."""
+        self._folders.append(folder := new_folder(self.spark, "staged"))
+        with freeing_shuffles(self.spark):
+            rows.write.options(**options).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def _free(self, count: int) -> None:
+        for _ in range(count):
+            system, made_here = files.locate(self.spark, self._folders.pop(0))
             system.delete(made_here, True)
-        self._folder = folder
-        return self.spark.read.schema(state.schema).parquet(folder)
+
+
+class Generations(Staging):
+    """Holds the latest state of an iteration in the shared folder, so that disk use stays level."""
+
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Store ``rows``, then free the shuffles behind them and the generation kept before."""
+        stored = super().keep(rows, **options)
+        self._free(len(self._folders) - 1)
+        return stored
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
