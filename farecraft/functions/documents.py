@@ -1,48 +1,132 @@
-"""Reading JSON strictly.
+"""Reading JSON strictly, and without altering it.
 
-Variants know each value's type, and ``from_json`` keeps numbers as they were written, so the first
-checks documents and the second extracts from them.
+Spark's own parsers pass fractions through a double, accept text after the document, and treat a
+repeated name according to a session setting. Here numbers stay as they were written, and the last
+of a repeated name counts.
 """
 
+import json
+import re
+import sys
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from farecraft.functions.values import read_integer, read_number
+_MALFORMED = (ValueError, IndexError, RecursionError)
+_BLANKS = re.compile(r"[ \t\n\r]*")
 
 
-def parse_document(body: Column) -> Column:
-    """The body as a variant, or null unless it is exactly one well-formed JSON value.
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON.")
 
-    Spark's parser stops after the first value and ignores what follows. So the body is parsed
-    inside an array that ends with its checksum, and must be the only element before that.
-    """
-    checksum = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
 
-    def only_value(parsed: Column) -> Column:
-        ends_there = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(ends_there, F.try_variant_get(parsed, "$[0]", "variant"))
+class _Reader:
+    """Walks through one document, leaving each value that is not looked into to the C decoder."""
+
+    def __init__(self):
+        self.decoder = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_refuse)
+
+    def document(self, text: str, read: Callable[[], object]) -> object:
+        self.text, self.at = text, _BLANKS.match(text).end()
+        content = read()
+        if self.at < len(text):
+            raise ValueError("Text follows the document.")
+        return content
 
-    # Passing the document through a one-element array makes both uses share one parse.
-    return F.transform(F.array(F.try_parse_json(wrapped)), only_value)[0]
+    def value(self) -> object:
+        content, end = self.decoder.raw_decode(self.text, self.at)
+        self.at = _BLANKS.match(self.text, end).end()
+        return content
 
+    def value_and_text(self) -> tuple[object, str]:
+        start = self.at
+        return self.value(), self.text[start : self.at].rstrip()
 
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    def takes(self, mark: str) -> bool:
+        if found := self.text[self.at] == mark:
+            self.at = _BLANKS.match(self.text, self.at + 1).end()
+        return found
 
+    def items(self, brackets: str, read: Callable[[], object]) -> list | None:
+        """The items of the next value if it is within these brackets; otherwise it is skipped."""
+        if not self.takes(brackets[0]):
+            self.value()
+            return None
+        found = []
+        while not self.takes(brackets[1]):
+            if found and not self.takes(","):
+                raise ValueError("A comma is missing.")
+            found.append(read())
+        return found
 
-def read_member(document: Column, texts: Column, name: str, kind: str) -> Column:
-    """A member as ``string``, ``int``, ``bigint`` or ``double``; null if absent or unreadable.
+    def member(self, array_name: str) -> tuple[str, object]:
+        """A name and its value. That of ``array_name`` is a list of values with their texts."""
+        name = self.value() if self.text[self.at] == '"' else None
+        if name is None or not self.takes(":"):
+            raise ValueError("A name is missing.")
+        return name, self.items("[]", self.value_and_text) if name == array_name else self.value()
+
+
+def _scalar(value: object) -> bytes | None:
+    """A text or number in UTF-8, with ``?`` for half a surrogate pair. Other values are null."""
+    return value.encode(errors="replace") if isinstance(value, str) else None
+
+
+def parse_document(body: Column) -> Column:
+    """The body as a variant with numbers as text, or null unless it is one well-formed value."""
 
-    ``texts`` is the JSON text ``document`` as ``from_json`` reads it into string fields. Numbers
-    may be quoted, and a number where text is wanted becomes its text.
+    @F.arrow_udf("string")
+    def rewritten(bodies: pa.Array) -> pa.Array:
+        reader, documents = _Reader(), []
+        for text in bodies.to_pylist():
+            try:
+                documents.append(json.dumps(reader.document(text or "", reader.value)))
+            except _MALFORMED:
+                documents.append(None)
+        return pa.array(documents, pa.string())
+
+    return F.try_parse_json(rewritten(F.make_valid_utf8(body)))
+
+
+def split_request(body: Column, owner: str, array_name: str, members: Sequence[str]) -> Column:
+    """Read in one pass an object with a member ``owner`` and an array of objects ``array_name``.
+
+    The struct holds the ``owner`` as text and the array's ``items``, each with its ``members`` as
+    text and its own ``json`` exactly as posted. Any other body has only a ``reason``.
     """
-    text = texts[name]
-    if kind == "double":
-        return read_number(text)
-    if kind != "string":
-        return read_integer(text, kind)
-    # Flags, arrays and objects turn into text as well, so text that starts like one is checked.
-    is_doubtful = F.ascii(text).isin(*map(ord, "tf[{"))
-    value = F.try_variant_get(F.try_parse_json(document), f"$.{name}", "variant")
-    return F.when(~is_doubtful | (F.schema_of_variant(value) == "STRING"), text)
+    item = pa.struct(dict.fromkeys([*members, "json"], pa.string()))
+    result = pa.struct({"owner": pa.string(), "items": pa.list_(item), "reason": pa.string()})
+
+    def split(text: str | None, reader: _Reader) -> tuple:
+        if not text:
+            return None, None, "empty_body"
+        try:
+            pairs = reader.document(
+                text, lambda: reader.items("{}", lambda: reader.member(array_name))
+            )
+        except _MALFORMED:
+            return None, None, "malformed_json"
+        if pairs is None:
+            return None, None, "not_an_object"
+        request = dict(pairs)
+        if (items := request.get(array_name)) is None:
+            return None, None, "no_ticket_array"
+        if not all(isinstance(content, dict) for content, _ in items):
+            return None, None, "ticket_not_an_object"
+        rows = [(*map(_scalar, map(content.get, members)), posted) for content, posted in items]
+        return _scalar(request.get(owner)), rows, None
+
+    @F.arrow_udf(from_arrow_type(result))
+    def requests(bodies: pa.Array) -> pa.Array:
+        reader = _Reader()
+        return pa.array([split(text, reader) for text in bodies.to_pylist()], result)
+
+    return requests(F.make_valid_utf8(body))
+
+
+# Tasks receive this module with their code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
