@@ -116,7 +116,8 @@ def compare_prices(prices: DataFrame, previous: DataFrame) -> DataFrame:
 def stale_fares(tickets: DataFrame, offers: DataFrame) -> DataFrame:
     """Each ticket beside the fare last seen for its trip when its request came in.
 
-    Tickets and searches are laid on one time line, so no ticket is paired with every search.
+    Searches and the distinct times of asking are laid on one time line, so no ticket is paired with
+    every search, and a trip that everyone asks for at once is looked up once.
     """
     trip = list(_TICKET_TRIP.values())
     asked = tickets.select(
@@ -127,22 +128,21 @@ def stale_fares(tickets: DataFrame, offers: DataFrame) -> DataFrame:
         F.col("received_at").alias("at"),
     )
     asked = checkpointed(asked)
+    moments = asked.select(*trip, "at").dropna().distinct()
     wanted = lookup(offers, asked.select(*trip).distinct(), trip, "left_semi")
     seen = _lowest_per_search(searched_fares(wanted, trip), trip).select(
         *trip, F.col("searched_at").alias("at"), F.struct("searched_at", "fare").alias("search")
     )
-    # Tickets without a time come before every search, and are spread out by their request.
-    timeless = -(2**62) + F.hash("request_id").cast("bigint")
     time_line = with_best_so_far(
-        asked.unionByName(seen, allowMissingColumns=True),
+        moments.unionByName(seen, allowMissingColumns=True),
         "latest",
         F.max,
         F.col("search"),
         keys=trip,
         order=["at", F.isnull("search")],
-        band=F.coalesce(time_slot("at", MICROS_PER_HOUR), timeless),
+        band=time_slot("at", MICROS_PER_HOUR),
     )
-    return time_line.where(F.isnull("search")).select(
+    return lookup(asked, time_line.where(F.isnull("search")), [*trip, "at"]).select(
         "request_id",
         "pos",
         "ticket_fare",
