@@ -63,7 +63,7 @@ def _source(location: str) -> str | Database:
 
 def _converter(annotation) -> Callable[[str], object]:
     kind, *_ = typing.get_args(annotation) or (annotation,)
-    return {Database: _database, datetime: datetime.fromisoformat}.get(kind, kind)
+    return {Database: _database, datetime: datetime.fromisoformat, dict: json.loads}.get(kind, kind)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.functions import values
-from farecraft.operators.skew import lookup
+from farecraft.operators.skew import broadcast_if_small, lookup
 from farecraft.schemas import OFFER_COLUMNS
 
 _QUOTE = '"'
@@ -25,6 +25,16 @@ _READERS = {
 }
 
 
+class Lines(NamedTuple):
+    """A delivery's ``rows`` (file_name, line_no, line_text), and what one pass found out about them.
+
+    ``files`` has a row per file: its ``header``, its number of ``lines`` and their ``checksum``.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+
+
 class DeliverySummary(NamedTuple):
     """``fingerprint`` is the same for the same lines, and so recognises a delivery seen before."""
 
@@ -33,13 +43,26 @@ class DeliverySummary(NamedTuple):
     fingerprint: str
 
 
-def summarise_delivery(lines: DataFrame) -> DeliverySummary:
-    count, headers, digest = lines.agg(
-        F.count("*"),
-        F.count_if(F.col("line_no") == 1),
-        F.hex(F.bit_xor(F.xxhash64("file_name", "line_no", "line_text"))),
-    ).first()
-    return DeliverySummary(count, headers, f"delivery-{count}-{digest or 0}")
+def line_checksum(text: str) -> Column:
+    """A line's share of its file's checksum. Shares are added, so the order of reading is free."""
+    return F.xxhash64(text).cast("decimal(20,0)")
+
+
+def survey_lines(rows: DataFrame) -> Lines:
+    """Find the files' headers, sizes and checksums in lines that are already numbered."""
+    header = F.when(F.col("line_no") == 1, F.col("line_text"))
+    files = rows.groupBy("file_name").agg(
+        F.get(F.collect_set(header), 0).alias("header"),
+        F.count("*").alias("lines"),
+        F.sum(line_checksum("line_text")).alias("checksum"),
+    )
+    return Lines(rows, broadcast_if_small(files))
+
+
+def summarise_delivery(lines: Lines) -> DeliverySummary:
+    digest = F.bit_xor(F.xxhash64("file_name", "header", F.col("checksum").cast("string")))
+    count, headers, digest = lines.files.agg(F.sum("lines"), F.count("header"), F.hex(digest)).first()
+    return DeliverySummary(count or 0, headers, f"delivery-{count or 0}-{digest or 0}")
 
 
 def _unquoted(field: Column) -> Column:
@@ -54,15 +77,14 @@ def _split_fields(line: Column) -> Column:
     )
 
 
-def _checked_lines(lines: DataFrame) -> DataFrame:
+def _checked_lines(lines: Lines) -> DataFrame:
     """Data lines with the ``places`` of the offer columns in their file, and any ``reason``."""
     text = F.col("line_text")
     wanted = F.split(F.lit(",".join(map(values.camel_case, OFFER_COLUMNS))), ",")
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     headers = (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("names", _split_fields(text))
-        .select("file_name", text, F.size("names"), places)
+        lines.files.withColumn("names", _split_fields(F.col("header")))
+        .select("file_name", "header", F.size("names"), places)
         .toDF("file_name", "header", "width", "places")
     )
     unquoted = F.when(text.contains(_QUOTE), F.regexp_replace(text, _QUOTED, "")).otherwise(text)
@@ -75,24 +97,32 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
             "field_count": values.occurrences(unquoted, ",") + 1 != F.col("width"),
         }
     )
-    data = lines.where(F.col("line_no") != 1)
+    data = lines.rows.where(F.col("line_no") != 1)
     return lookup(data, headers, ["file_name"]).withColumn("reason", reason)
 
 
-def parse_offers(lines: DataFrame) -> DataFrame:
-    """One typed offer per sound data line. Empty, absent and unreadable values become null."""
+def parse_lines(lines: Lines) -> DataFrame:
+    """Each data line as a typed offer, or else as its ``line_text`` and the ``reason`` why not.
+
+    Empty, absent and unreadable values become null.
+    """
+    is_sound, text = F.isnull("reason"), F.col("line_text")
     typed = (
         _READERS[kind](F.expr(f"get(fields, places[{place}])")).alias(name)
         for place, (name, kind) in enumerate(OFFER_COLUMNS.items())
     )
     return (
         _checked_lines(lines)
-        .where(F.isnull("reason"))
-        .withColumn("fields", _split_fields(F.col("line_text")))
-        .select("file_name", "line_no", *typed)
+        .withColumn("fields", F.when(is_sound, _split_fields(text)))
+        .select("file_name", "line_no", *typed, F.when(~is_sound, text).alias("line_text"), "reason")
     )
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
+def parse_offers(lines: Lines) -> DataFrame:
+    """One typed offer per sound data line."""
+    return parse_lines(lines).where(F.isnull("reason")).drop("line_text", "reason")
+
+
+def broken_lines(lines: Lines) -> DataFrame:
     """The data lines that ``parse_offers`` leaves out, each with its reason."""
-    return _checked_lines(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    return _checked_lines(lines).where(F.isnotnull("reason")).select(*lines.rows.columns, "reason")

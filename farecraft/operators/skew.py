@@ -59,9 +59,14 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[s
     return stored.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
-def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
-    """Spread narrow rows evenly, for work that is heavier than their size leads Spark to expect."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, id_column)
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES // 8) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast only if it proves small.
+
+    Adaptive execution would come to the same choice, but only after shuffling the other side.
+    """
+    table = checkpointed(table)
+    size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASH
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes else table
 
 
 def even_parts(rows: DataFrame, id_column: str, parts: int) -> list[DataFrame]:

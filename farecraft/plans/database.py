@@ -1,4 +1,4 @@
-"""The whole way from delivered CSV files to the flight database, as one restartable job."""
+"""The whole way from offers to the flight database, as restartable jobs."""
 
 import logging
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from farecraft.operators import code_lists
 from farecraft.operators.fares import price_info
 from farecraft.plans import loading
 from farecraft.sources import csv_files, files
-from farecraft.sources.catalog import Source, Warehouse, read_table
+from farecraft.sources.catalog import Source, Warehouse, literal_rows, read_table
 from farecraft.sources.jdbc import Database
 from farecraft.sources.lookups import read_airlines, read_alliances, read_stored_cities
 
@@ -28,6 +28,9 @@ _TABLES = (
     schemas.CITY_INFO,
     schemas.AIRPORT_INFO,
 )
+_GROWTH = schemas.Layout(
+    "growth", {"table_name": "string", "rows_before": "bigint", "rows_after": "bigint"}
+)
 
 # The stages in running order, each with the stages whose output it reads.
 STAGES = {
@@ -45,10 +48,14 @@ STAGES = {
 }
 
 
-def _stage_actions(
-    warehouse: Warehouse, delivery: loading.Delivery, lookups: Source
+def _dimension_stages(
+    warehouse: Warehouse,
+    offers: DataFrame,
+    lookups: Source,
+    first_cities: Callable[[], DataFrame | None],
 ) -> dict[str, Callable[[], object]]:
-    spark, offers = warehouse.spark, delivery.offers
+    """The stages after flights and prices. ``first_cities`` is what a new city table starts from."""
+    spark = warehouse.spark
 
     def export(extract: csv_files.Extract, list_codes: Callable) -> Callable[[], None]:
         return lambda: csv_files.write_csv_extract(warehouse, extract, list_codes(offers))
@@ -59,10 +66,6 @@ def _stage_actions(
         return loading.look_up_airports(warehouse, responses)
 
     return {
-        "flight_info": lambda: loading.load_with_rejects(warehouse, offers, delivery.label),
-        "predict_price_info": lambda: warehouse.store(
-            schemas.PREDICT_PRICE_INFO, price_info(offers), delivery.label
-        ),
         "unique_airports": export(csv_files.UNIQUE_AIRPORTS, code_lists.segment_airports),
         "unique_airlines": export(csv_files.UNIQUE_AIRLINES, code_lists.distinct_airlines),
         "unique_aircraft_types": export(
@@ -75,9 +78,7 @@ def _stage_actions(
         "airline_info": lambda: loading.load_airlines(
             warehouse, read_airlines(spark, lookups), read_alliances(spark, lookups)
         ),
-        "city_info": lambda: loading.upsert_city_dim(
-            warehouse, airport_lookups(), read_stored_cities(spark, lookups)
-        ),
+        "city_info": lambda: loading.upsert_city_dim(warehouse, airport_lookups(), first_cities()),
         "airport_info": lambda: loading.load_airports(warehouse, airport_lookups()),
         "link_check": lambda: loading.check_links(warehouse),
     }
@@ -119,7 +120,14 @@ def build_flight_database(
     if finished and delivery.label not in finished:
         raise ValueError(f"{warehouse.folder} holds a build of other files. Choose a new folder.")
     progress.record(delivery.label)
-    actions = _stage_actions(warehouse, delivery, lookups or source)
+    (label, offers), lookups = delivery, lookups or source
+    actions = {
+        "flight_info": lambda: loading.load_with_rejects(warehouse, offers),
+        "predict_price_info": lambda: warehouse.store(
+            schemas.PREDICT_PRICE_INFO, price_info(offers), label
+        ),
+        **_dimension_stages(warehouse, offers, lookups, lambda: read_stored_cities(spark, lookups)),
+    }
     for name, needs in STAGES.items():
         if stage in (None, name) and name not in finished:
             if not finished.issuperset(needs):
@@ -131,10 +139,36 @@ def build_flight_database(
     return _row_counts(warehouse)
 
 
-def build_flight_database_in_two_runs(
-    spark: SparkSession, source: str, output: str | None = None, database: Database | None = None
+def load_existing_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    database: Database | None = None,
+    tables: dict | None = None,
+    max_batches: int | None = None,
 ) -> DataFrame:
-    """Build ``flight_info`` and stop, then start again and build everything else."""
-    output = Warehouse(spark, output).folder
-    build_flight_database(spark, source, output, database, stage="flight_info")
-    return build_flight_database(spark, source, output, database)
+    """Load offers, prices and dimensions into existing tables, and count each before and after.
+
+    The seven targets are in ``database``, or else in the folder ``output``. ``tables`` maps the
+    library's names to theirs where they differ. If a target or a column is absent, nothing is
+    written. Stored rows never change, and only rows that a table lacks are added: flights in
+    batches, at most ``max_batches`` in this run, and each other table all at once. After a stop,
+    run it again with the same ``output``, which holds the side outputs and the first counts.
+    """
+    warehouse = Warehouse(spark, output, database, tables)
+    targets = list(map(warehouse.existing_table, _TABLES))
+
+    def row_counts() -> dict[str, int]:
+        return {target.layout.name: target.read().count() for target in targets}
+
+    start = warehouse.table(_GROWTH)
+    if start.is_new():
+        start.append(literal_rows(spark, _GROWTH, [(*each, None) for each in row_counts().items()]))
+    offers = read_table(spark, source, schemas.ITINERARIES)
+    if loading.load_with_rejects(warehouse, offers, 2, max_batches).is_complete:
+        loading.insert_missing(warehouse, schemas.PREDICT_PRICE_INFO, price_info(offers))
+        for action in _dimension_stages(warehouse, offers, source, lambda: None).values():
+            action()
+    before = {row.table_name: row.rows_before for row in start.read().collect()}
+    counts = [(name, before.get(name), after) for name, after in row_counts().items()]
+    return literal_rows(spark, _GROWTH, counts)

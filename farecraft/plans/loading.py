@@ -1,6 +1,9 @@
 """The steps that fill the flight database. Each can be repeated or restarted without harm."""
 
 import logging
+from collections.abc import Callable
+from contextlib import closing
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,15 +11,17 @@ from pyspark.sql import functions as F
 
 from farecraft import schemas
 from farecraft.operators import dimensions, ingest, places
-from farecraft.operators.flight_info import dedup_flight_info, split_rejects
+from farecraft.operators.flight_info import dedup_flight_info, rejection_reason
 from farecraft.schemas import Layout
-from farecraft.session import checkpointed, staged
+from farecraft.session import Staging, checkpointed
 from farecraft.sources import csv_files
-from farecraft.sources.catalog import Warehouse, not_yet_stored
+from farecraft.sources.catalog import Warehouse, in_portions, not_yet_stored
 
 log = logging.getLogger(__name__)
 
-LOAD_BATCHES = 4
+MIN_LOAD_BATCHES = 4
+
+_FLIGHT_TABLES = (schemas.FLIGHT_INFO, schemas.FLIGHT_INFO_REJECTS)
 
 
 class Delivery(NamedTuple):
@@ -27,10 +32,16 @@ class Delivery(NamedTuple):
 
 
 class LoadReport(NamedTuple):
+    """How many distinct rows a load was offered, and how many of them each table now holds."""
+
     distinct_rows: int
     loaded: int
     rejected: int
 
+    @property
+    def is_complete(self) -> bool:
+        return self.distinct_rows == self.loaded + self.rejected
+
 
 def insert_missing(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> DataFrame:
     """Bring a dimension up to ``rows``, repeats included, in one commit; return it as stored."""
@@ -40,16 +51,22 @@ def insert_missing(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> Dat
     return table.read()
 
 
-def ingest_delivery(warehouse: Warehouse, lines: DataFrame) -> Delivery:
-    """Store a delivery's typed offers and its broken lines, and check that no line went missing."""
+def ingest_delivery(warehouse: Warehouse, lines: ingest.Lines) -> Delivery:
+    """Store a delivery's typed offers and its broken lines, and check that no line went missing.
+
+    One pass parses the lines and writes both outcomes, whose files then move into their tables.
+    """
     summary = ingest.summarise_delivery(lines)
     label = summary.fingerprint
     offers = warehouse.table(schemas.DELIVERED_OFFERS)
     progress = warehouse.progress("ingest")
     if label not in progress.finished():
         quarantine = warehouse.table(schemas.BROKEN_LINES)
-        offers.append(ingest.parse_offers(lines), label)
-        quarantine.append(ingest.broken_lines(lines), label)
+        with Staging(warehouse.spark, warehouse.folder) as staging:
+            parsed = ingest.parse_lines(lines).withColumn("broken", F.isnotnull("reason"))
+            parsed.write.parquet(folder := staging.new_folder(), partitionBy="broken")
+            offers.adopt(f"{folder}/broken=false", label)
+            quarantine.adopt(f"{folder}/broken=true", label)
         kept, broken = (table.read_commit(label).count() for table in (offers, quarantine))
         tally = f"{summary.lines} lines, {summary.headers} headers, {kept} kept, {broken} broken"
         if summary.headers + kept + broken != summary.lines:
@@ -59,54 +76,95 @@ def ingest_delivery(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     return Delivery(label, offers.read_commit(label))
 
 
-def load_with_rejects(warehouse: Warehouse, offers: DataFrame, label: str | None = None) -> None:
+def _new_flights(
+    warehouse: Warehouse, offers: DataFrame, staging: Staging
+) -> tuple[DataFrame, DataFrame]:
+    """The offers' distinct rows with any ``reason`` to reject them, and those not yet stored."""
+    target, rejects = map(warehouse.table, _FLIGHT_TABLES)
+    flights = staging.keep(dedup_flight_info(offers).withColumn("reason", rejection_reason()))
+    if target.is_new() and rejects.is_new():
+        return flights, flights
+    accepted, rejected = flights.where("reason IS NULL"), flights.where("reason IS NOT NULL")
+    fresh = not_yet_stored(accepted, target).unionByName(not_yet_stored(rejected, rejects))
+    return flights, staging.keep(fresh)
+
+
+def _store_flights(
+    warehouse: Warehouse,
+    fresh: DataFrame,
+    batches: int = 1,
+    max_batches: int | None = None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> None:
+    target, rejects = map(warehouse.table, _FLIGHT_TABLES)
+    rejected = fresh.where("reason IS NOT NULL")
+    if rejects.is_new() or not rejected.isEmpty():
+        rejects.append(rejected)
+    with closing(in_portions(fresh.where("reason IS NULL"), target, at_least=batches)) as portions:
+        for portion in islice(portions, max_batches):
+            target.append(portion)
+            after_batch()
+
+
+def append_flights(warehouse: Warehouse, offers: DataFrame) -> None:
     """Add the offers' distinct rows to ``flight_info`` or its rejects, unless they are there."""
-    layouts = (schemas.FLIGHT_INFO, schemas.FLIGHT_INFO_REJECTS)
-    for layout, rows in zip(layouts, split_rejects(dedup_flight_info(offers))):
-        table = warehouse.table(layout)
-        table.append(not_yet_stored(rows, table), label)
+    with Staging(warehouse.spark) as staging:
+        _store_flights(warehouse, _new_flights(warehouse, offers, staging)[1])
 
 
-def report_load(warehouse: Warehouse) -> LoadReport:
-    """Count and log the distinct rows offered to ``flight_info`` so far."""
-    loaded = warehouse.table(schemas.FLIGHT_INFO).read().count()
-    rejected = warehouse.table(schemas.FLIGHT_INFO_REJECTS).read().count()
-    report = LoadReport(loaded + rejected, loaded, rejected)
+def load_with_rejects(
+    warehouse: Warehouse,
+    offers: DataFrame,
+    batches: int = 1,
+    max_batches: int | None = None,
+    after_batch: Callable[[], None] = lambda: None,
+) -> LoadReport:
+    """Do as ``append_flights``, and check by the growth of both tables that no row went missing.
+
+    The offers are scanned once. New rows are committed in at least ``batches`` portions, more as
+    their number demands, of which this run stores at most ``max_batches``. Since stored rows are
+    left out, a later run takes up the rest wherever this one stopped.
+    """
+
+    def stored_counts() -> list[int]:
+        tables = map(warehouse.table, _FLIGHT_TABLES)
+        return [0 if table.is_new() else table.read().count() for table in tables]
+
+    def outcomes(rows: DataFrame) -> tuple[int, int]:
+        return tuple(rows.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
+
+    with Staging(warehouse.spark) as staging:
+        before, (flights, fresh) = stored_counts(), _new_flights(warehouse, offers, staging)
+        offered = outcomes(flights)
+        new = offered if fresh is flights else outcomes(fresh)
+        _store_flights(warehouse, fresh, batches, max_batches, after_batch)
+    tallies = zip(offered, new, before, stored_counts())
+    report = LoadReport(sum(offered), *(every - due + now - then for every, due, then, now in tallies))
     log.info("%d distinct rows: %d loaded, %d rejected", *report)
+    if max_batches is None and not report.is_complete:
+        raise RuntimeError(f"The load does not add up: {report}.")
     return report
 
 
 def load_in_batches(
     warehouse: Warehouse,
     delivery: Delivery,
-    batches: int = LOAD_BATCHES,
+    batches: int = MIN_LOAD_BATCHES,
     max_batches: int | None = None,
 ) -> None:
-    """Load a delivery into ``flight_info`` batch by batch, at most ``max_batches`` in this run.
-
-    A row's batch follows from its content, and finished batches are recorded, so a later run takes
-    up the rest. It also leaves out every row already stored, so a stop between storing a batch and
-    recording it does no harm.
-    """
-    progress = warehouse.progress(f"flight_info/{delivery.label}")
-    steps = {number: f"batch-{number + 1}-of-{batches}" for number in range(batches)}
+    """Load a delivery into ``flight_info``, recording each batch, unless it has been loaded."""
+    target = warehouse.table(schemas.FLIGHT_INFO).layout.name
+    progress = warehouse.progress(f"{target}/{delivery.label}")
     finished = progress.finished()
-    due = [number for number, step in steps.items() if step not in finished][:max_batches]
-    if not due:
+    numbers = count(len(finished) + 1)
+
+    def record_batch() -> None:
+        progress.record(f"batch-{next(numbers)}")
+
+    if "all" in finished:
         return
-    accepted, rejected = split_rejects(dedup_flight_info(delivery.offers))
-    rejects = warehouse.table(schemas.FLIGHT_INFO_REJECTS)
-    if not rejects.has(delivery.label):
-        rejects.append(not_yet_stored(rejected, rejects), delivery.label)
-    target = warehouse.table(schemas.FLIGHT_INFO)
-    batch_no = F.pmod(F.xxhash64(*accepted.columns), batches)
-    pending = not_yet_stored(accepted.where(batch_no.isin(due)), target)
-    pending = pending.withColumn("batch_no", batch_no)
-    if len(due) > 1:
-        pending = staged(pending, "batch_no")
-    for number in due:
-        target.append(pending.where(F.col("batch_no") == number))
-        progress.record(steps[number])
+    if load_with_rejects(warehouse, delivery.offers, batches, max_batches, record_batch).is_complete:
+        progress.record("all")
 
 
 def load_aircraft_types(warehouse: Warehouse) -> DataFrame:
@@ -135,11 +193,11 @@ def look_up_airports(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def upsert_city_dim(
-    warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame
+    warehouse: Warehouse, lookups: DataFrame, stored_cities: DataFrame | None = None
 ) -> DataFrame:
     """Start an empty ``city_info`` from ``stored_cities``, then insert the names that it lacks."""
     table = warehouse.table(schemas.CITY_INFO)
-    if table.is_new():
+    if stored_cities is not None and table.is_new():
         table.append(stored_cities)
     table.append(places.missing_cities(lookups, table.read()))
     return table.read()

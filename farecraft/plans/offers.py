@@ -28,7 +28,6 @@ def load_flight_info(
     """Clean, merge and load offers into ``flight_info``, setting aside rows it cannot hold."""
     warehouse = Warehouse(spark, output, database)
     loading.load_with_rejects(warehouse, read_table(spark, source, ITINERARIES))
-    loading.report_load(warehouse)
     return warehouse.table(schemas.FLIGHT_INFO).read()
 
 
@@ -37,25 +36,22 @@ def load_flight_info_from_csv(
     source: str,
     output: str | None = None,
     database: Database | None = None,
-    batches: int = loading.LOAD_BATCHES,
+    table_name: str | None = None,
+    batches: int = loading.MIN_LOAD_BATCHES,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Load CSV files into ``flight_info`` in batches, going on where an earlier run stopped."""
-    warehouse = Warehouse(spark, output, database)
+    """Load CSV files into ``flight_info`` in batches, going on where an earlier run stopped.
+
+    ``table_name`` names another target. The new rows are stored in at least ``batches`` batches,
+    at most ``max_batches`` of them in this run.
+    """
+    names = {schemas.FLIGHT_INFO.name: table_name} if table_name else None
+    warehouse = Warehouse(spark, output, database, names)
     delivery = loading.ingest_delivery(warehouse, read_delivery(spark, source))
     loading.load_in_batches(warehouse, delivery, batches, max_batches)
     return warehouse.table(schemas.FLIGHT_INFO).read()
 
 
-def load_flight_info_in_two_runs(
-    spark: SparkSession, source: str, output: str | None = None, database: Database | None = None
-) -> DataFrame:
-    """Load the first batch of CSV files and stop, then start again and load the rest."""
-    output = Warehouse(spark, output).folder
-    load_flight_info_from_csv(spark, source, output, database, max_batches=1)
-    return load_flight_info_from_csv(spark, source, output, database)
-
-
 def _flights(spark: SparkSession, source: Source) -> DataFrame:
     return flight_info.dedup_flight_info(read_table(spark, source, ITINERARIES))
 

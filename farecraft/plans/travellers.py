@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from farecraft import schemas
 from farecraft.operators import history, personas, users
 from farecraft.operators.flight_info import nan_to_null
-from farecraft.operators.skew import even_parts
+from farecraft.operators.skew import assign_row_ids
 from farecraft.schemas import USER_FLIGHT_RECORDS, USER_INFO, USER_PREFERENCE
 from farecraft.session import checkpointed
-from farecraft.sources.catalog import Source, Warehouse, not_yet_stored, read_table
+from farecraft.sources.catalog import Source, Warehouse, in_portions, not_yet_stored, read_table
 from farecraft.sources.jdbc import Database
 
 SEED = 42
@@ -55,15 +55,19 @@ def seed_flight_records(
 ) -> DataFrame:
     """Draw a starting flight history for every user, store it as training data, and return it.
 
-    Users who already have flights in the target are left alone, so the job can be run again.
+    Users who already have flights in the target are left alone, so the job can be run again. The
+    stored ids follow the highest one without gaps, in order of user and ``record_no``.
     """
     table = Warehouse(spark, output, database).table(USER_FLIGHT_RECORDS)
     accounts = read_table(spark, source, USER_INFO).select("user_id", "user_type")
-    newcomers = checkpointed(not_yet_stored(accounts, table, "user_id"))
+    newcomers = not_yet_stored(accounts, table, "user_id")
     preferences = read_table(spark, source, USER_PREFERENCE)
     flights = users.generate_flight_records(newcomers, preferences, as_of, seed)
-    highest_id = table.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
-    table.append(flights.withColumn("record_id", highest_id + 1 + F.monotonically_increasing_id()))
+    highest_id = 0 if table.is_new() else table.read().agg(F.max("record_id")).first()[0] or 0
+    flights = assign_row_ids(flights, ["user_id", "record_no"])
+    numbered = flights.withColumn("record_id", highest_id + 1 + F.col("row_id"))
+    for portion in in_portions(numbered, table, together=["user_id"]):
+        table.append(portion)
     return flights.select("user_id", "record_no", *list(USER_FLIGHT_RECORDS.columns)[2:])
 
 
@@ -108,8 +112,9 @@ def append_and_scan_history(
     layout = replace(USER_FLIGHT_RECORDS, name=table_name)
     table = Warehouse(spark, output, database).table(layout)
     records = nan_to_null(read_table(spark, source, USER_FLIGHT_RECORDS))
-    for part in even_parts(not_yet_stored(records, table, "record_id"), "record_id", appends):
-        table.append(part)
+    fresh = not_yet_stored(records, table, "record_id")
+    for portion in in_portions(fresh, table, ["record_id"], at_least=appends):
+        table.append(portion)
     return table.read()
 
 

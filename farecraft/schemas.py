@@ -9,7 +9,8 @@ class Layout:
 
     Rows of a table with a ``key`` can be replaced; other tables only grow. ``dated_by`` names the
     column by whose month the files are partitioned. ``served`` tables belong to the booking
-    application, and go to its database when a job is given one.
+    application, and go to its database when a job is given one. A ``distinct`` table holds no row
+    twice, and its files carry a digest of each row by which later copies are recognised.
     """
 
     name: str
@@ -17,6 +18,7 @@ class Layout:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     served: bool = False
+    distinct: bool = False
 
     @property
     def ddl(self) -> str:
@@ -27,6 +29,15 @@ class Layout:
         """SQL expressions that pick the table's columns by name, with their declared types."""
         return [f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()]
 
+    @property
+    def digest(self) -> str:
+        """SQL for 128 bits of a row's SHA-256. Adding zero makes -0.0 the same as 0.0."""
+        values = ", ".join(
+            f"CAST(`{name}` AS {kind}){' + 0' * (kind == 'double')} AS `{name}`"
+            for name, kind in self.columns.items()
+        )
+        return f"unhex(left(sha2(to_json(struct({values}), map('ignoreNullFields', 'true')), 256), 32))"
+
 
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -127,8 +138,14 @@ FLIGHT_INFO = Layout(
     },
     dated_by="departure_date",
     served=True,
+    distinct=True,
+)
+FLIGHT_INFO_REJECTS = Layout(
+    "flight_info_rejects",
+    {**FLIGHT_INFO.columns, "reason": "string"},
+    dated_by="departure_date",
+    distinct=True,
 )
-FLIGHT_INFO_REJECTS = Layout("flight_info_rejects", {**FLIGHT_INFO.columns, "reason": "string"})
 
 # Fares.
 PREDICT_PRICE_INFO = Layout(
@@ -263,6 +280,18 @@ OPTIMIZER_STATE = Layout(
     },
 )
 EPOCH_LOSSES = Layout("epoch_losses", {"epoch": "int", "pairs": "bigint", "loss": "double"})
+RIVAL_LOSSES = Layout(
+    "rival_losses", {"epoch": "int", "pairs": "bigint", "rivals": "bigint", "loss": "double"}
+)
+MODEL_COMPARISON = Layout(
+    "model_comparison",
+    {
+        "model": "string",
+        "records": "bigint",
+        "mean_reciprocal_rank": "double",
+        "first_share": "double",
+    },
+)
 STEP_LOSSES = Layout("step_losses", {"step": "int", "pairs": "bigint", "loss": "double"})
 
 # Tables that the streams maintain.
@@ -291,6 +320,7 @@ CHEAPEST_FARES = Layout(
         "searched_at": "timestamp",
     },
     key=ROUTE_DAY,
+    dated_by="flight_date",
 )
 CODE_LISTS = Layout(
     "code_lists",
@@ -328,6 +358,9 @@ ANSWERED_TICKETS = Layout(
     },
     dated_by="received_at",
 )
+SEEN_RECORDS = Layout(
+    "seen_records", {"record_id": "bigint", "flight_date": "date"}, dated_by="flight_date"
+)
 MODEL_VERSIONS = Layout(
     "model_versions",
     {

@@ -17,7 +17,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and stream batches repeat the same stages; these let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -61,14 +60,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, so that later reads can skip columns and files."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, the shuffle files of each action are freed as soon as it ends."""
@@ -82,10 +73,15 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 class Staging:
-    """Intermediate Parquet tables in the shared folder, removed when a ``with`` block ends."""
+    """Intermediate Parquet tables, removed when a ``with`` block ends.
+
+    They lie in new folders inside ``parent``, by default the shared folder. Unlike checkpoints,
+    they let later reads skip columns and files.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
+        self._parent = parent or shared_folder(spark)
         self._folders = []
 
     def __enter__(self) -> Self:
@@ -94,12 +90,26 @@ class Staging:
     def __exit__(self, *_) -> None:
         self._free(len(self._folders))
 
-    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
-        """Store ``rows`` with these writer options, free their shuffles and read them back."""
-        self._folders.append(folder := new_folder(self.spark, "staged"))
+    def new_folder(self) -> str:
+        self._folders.append(f"{self._parent}/staged-{uuid.uuid4().hex}")
+        return self._folders[-1]
+
+    def keep(self, rows: DataFrame, by: str | None = None, buckets: int = 0) -> DataFrame:
+        """Store ``rows``, free the shuffles behind them, and read them back.
+
+        Files are partitioned ``by`` a column if one is named. With ``buckets`` they are bucketed by
+        it instead, so that grouping by it needs no shuffle.
+        """
+        folder, name = self.new_folder(), f"staged_{uuid.uuid4().hex}"
         with freeing_shuffles(self.spark):
-            rows.write.options(**options).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            if not buckets:
+                rows.write.parquet(folder, partitionBy=by)
+                return self.spark.read.schema(rows.schema).parquet(folder)
+            rows.write.bucketBy(buckets, by).saveAsTable(name, "parquet", path=folder)
+        # The DataFrame keeps the bucketing, and the files outlast the catalog's entry for them.
+        stored = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
 
     def _free(self, count: int) -> None:
         for _ in range(count):
@@ -110,9 +120,9 @@ class Staging:
 class Generations(Staging):
     """Holds the latest state of an iteration in the shared folder, so that disk use stays level."""
 
-    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+    def keep(self, rows: DataFrame, by: str | None = None, buckets: int = 0) -> DataFrame:
         """Store ``rows``, then free the shuffles behind them and the generation kept before."""
-        stored = super().keep(rows, **options)
+        stored = super().keep(rows, by, buckets)
         self._free(len(self._folders) - 1)
         return stored
 

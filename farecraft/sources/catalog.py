@@ -1,17 +1,22 @@
 """Where jobs find their input tables and put their output tables."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farecraft.operators.skew import missing_from
+from farecraft.operators.skew import lookup, missing_from
 from farecraft.schemas import Layout
-from farecraft.session import checkpointed, new_folder
+from farecraft.session import Staging, checkpointed, new_folder
 from farecraft.sources import files
-from farecraft.sources.jdbc import Database, JdbcTable, read_database_table
+from farecraft.sources.jdbc import Database, JdbcTable, create_table, read_database_table
 from farecraft.sources.parquet import KeyedTable, ParquetTable
 
+ROWS_PER_FILE_COMMIT = 500_000_000
+
 Source = str | Database
 Table = ParquetTable | JdbcTable
 
@@ -31,12 +36,19 @@ def read_table(spark: SparkSession, source: Source, layout: Layout) -> DataFrame
     """
     if isinstance(source, Database):
         return read_database_table(spark, source, layout)
+    if path := plain_path(spark, source, layout):
+        return spark.read.schema(layout.ddl).parquet(path)
+    return Warehouse(spark, source).table(layout).read()
+
+
+def plain_path(spark: SparkSession, source: Source, layout: Layout) -> str | None:
+    """Where a table lies as ordinary Parquet; None if it is in a database or made of commits."""
+    if isinstance(source, Database):
+        return None
     path = f"{source}/{layout.name}"
     if files.exists(spark, f"{path}.parquet"):
-        path += ".parquet"
-    elif files.glob(spark, f"{path}/commit=*"):
-        return Warehouse(spark, source).table(layout).read()
-    return spark.read.schema(layout.ddl).parquet(path)
+        return f"{path}.parquet"
+    return None if files.glob(spark, f"{path}/commit=*") else path
 
 
 def literal_rows(spark: SparkSession, layout: Layout, rows: Sequence[tuple]) -> DataFrame:
@@ -46,13 +58,44 @@ def literal_rows(spark: SparkSession, layout: Layout, rows: Sequence[tuple]) ->
 
 
 def not_yet_stored(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
-    """The rows that no stored row equals in ``keys``, by default all columns."""
+    """The rows that no stored row equals in ``keys``.
+
+    Without keys, whole rows are compared by their digests, so that no stored row is shuffled; they
+    are then read twice, and should come from storage.
+    """
     if table.is_new():
         return rows
-    rows, keys = checkpointed(rows), keys or rows.columns
+    if not keys:
+        digested = rows.withColumn("digest", F.expr(table.layout.digest))
+        return lookup(digested, table.digests_near(rows), ["digest"], "left_anti").drop("digest")
+    rows = checkpointed(rows)
     return missing_from(rows, table.read_near(rows, keys), keys)
 
 
+def in_portions(
+    rows: DataFrame, table: Table, together: Sequence[str] = (), at_least: int = 1
+) -> Iterator[DataFrame]:
+    """Cut a large load into portions of a size that the table can commit, to append one by one.
+
+    Rows that agree in ``together`` share a portion. If several portions are asked for and the rows
+    allow it, the first is neither empty nor everything. No rows give no portions.
+    """
+    is_served = isinstance(table, JdbcTable)
+    most_rows = table.database.rows_per_commit if is_served else ROWS_PER_FILE_COMMIT
+    count = rows.count()
+    portions = min(count, max(at_least, math.ceil(count / most_rows)))
+    if portions <= 1:
+        yield from [rows] * portions
+        return
+    lot = F.xxhash64(*together or rows.columns).cast("double")
+    low, high = rows.agg(F.min(lot), F.max(lot)).first()
+    portion = F.least(F.floor((lot - low) / (high - low or 1) * portions), F.lit(portions - 1))
+    with Staging(rows.sparkSession) as staging:
+        cut = staging.keep(rows.withColumn("portion", portion).hint("rebalance", "portion"), "portion")
+        for number in range(portions):
+            yield cut.where(F.col("portion") == number).drop("portion")
+
+
 def append_unseen(ledger: ParquetTable, rows: DataFrame, id_column: str, label: str) -> DataFrame:
     """Enter the rows with new ids in a ledger and return them. The same label returns the same."""
     if not ledger.has(label):
@@ -63,20 +106,44 @@ def append_unseen(ledger: ParquetTable, rows: DataFrame, id_column: str, label:
 class Warehouse:
     """A job's outputs: a folder, and optionally a database for the application's own tables.
 
-    Without a folder, the outputs go to a new one inside ``spark.checkpoint.dir``.
+    Without a folder, the outputs go to a new one inside ``spark.checkpoint.dir``. ``names`` adds to
+    the database's ``tables``, the caller's names for tables that the library knows by others.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, database: Database | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        database: Database | None = None,
+        names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder or new_folder(spark, "warehouse")
         self.database = database
+        self.names = {**(database.tables if database else {}), **(names or {})}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, layout: Layout) -> Table:
+        """A table, made at need. But one that the caller has named in a database must exist."""
+        if self.database and layout.served:
+            if layout.name in self.names:
+                return self.existing_table(layout)
+            create_table(self.spark, self.database, layout)
+        return self._open(layout)
+
+    def existing_table(self, layout: Layout) -> Table:
+        """A table, after checking that it exists and has all the layout's columns, in any order."""
+        table = self._open(layout)
+        if (columns := table.stored_columns()) is None:
+            raise LookupError(f"There is no table {table.layout.name}.")
+        if absent := set(layout.columns) - set(map(str.lower, columns)):
+            raise LookupError(f"{table.layout.name} lacks {', '.join(sorted(absent))}.")
+        return table
+
+    def _open(self, layout: Layout) -> Table:
+        layout = replace(layout, name=self.names.get(layout.name, layout.name))
         if self.database and layout.served:
             return JdbcTable(self.spark, self.database, layout)
         kind = KeyedTable if layout.key else ParquetTable

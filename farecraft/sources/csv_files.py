@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecraft import schemas
-from farecraft.operators.ingest import parse_offers
-from farecraft.operators.skew import lookup
-from farecraft.session import staged
+from farecraft.operators.ingest import Lines, line_checksum, parse_offers, survey_lines
+from farecraft.operators.skew import broadcast_if_small, lookup
 from farecraft.sources import files
 from farecraft.sources.catalog import Warehouse, has_table, read_table
 
@@ -45,34 +44,50 @@ UNIQUE_AIRCRAFT_TYPES = Extract(
 )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str) -> Lines:
     """Every line of the CSV files at ``path`` as (file_name, line_no, line_text).
 
-    A large file is read by many tasks. Each numbers the lines of its own block, and adding the
-    sizes of the file's earlier blocks gives line numbers without sorting the text.
+    A large file is read by many tasks. A first pass counts the lines of each block and finds the
+    headers; with those counts, tasks number their lines without copying or sorting the text. Both
+    passes must cut the files alike, so the session's least number of splits, which otherwise
+    follows the executors present, is fixed at its present value.
     """
+    splits = "spark.sql.files.minPartitionNum"
+    spark.conf.set(splits, spark.conf.get(splits, None) or spark.sparkContext.defaultParallelism)
     text = spark.read.text(path, pathGlobFilter="*.{csv,CSV}*")
     names = Counter(found.rsplit("/", 1)[1] for found in text.inputFiles())
     if not names:
         raise FileNotFoundError(f"{path} holds no CSV files.")
     if repeated := [name for name, count in names.items() if count > 1]:
         raise ValueError(f"A delivery's files need distinct names, but {repeated[0]} recurs.")
-    lines = staged(
-        text.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
+    lines = text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
     )
+    opening = F.when(F.col("block") == 0, F.col("line_text"))
     so_far = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
+    blocks = broadcast_if_small(
+        lines.withColumns({"opening": opening, "checksum": line_checksum("line_text")})
+        .groupBy("file_name", "block")
+        .agg(
+            F.min_by("opening", "read_order").alias("header"),
+            F.count("*").alias("lines"),
+            F.sum("checksum").alias("checksum"),
+            F.max("read_order").alias("last"),
+        )
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last"))
     )
-    return lookup(lines, blocks, ["file_name", "block"], "inner").select(
-        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
+    totals = F.max("header").alias("header"), *(F.sum(n).alias(n) for n in ("lines", "checksum"))
+    as_counted = (F.col("last") - F.col("read_order")).between(0, F.col("lines") - 1)
+    line_no = F.when(as_counted, F.col("read_order") + F.col("shift")).otherwise(
+        F.raise_error("The files changed, or were cut differently, after their lines were counted.")
+    )
+    numbered = lookup(lines, blocks, ["file_name", "block"])
+    return Lines(
+        numbered.select("file_name", line_no.alias("line_no"), "line_text"),
+        broadcast_if_small(blocks.groupBy("file_name").agg(*totals)),
     )
 
 
@@ -81,10 +96,10 @@ def scan_itineraries(spark: SparkSession, path: str) -> DataFrame:
     return parse_offers(scan_lines(spark, path))
 
 
-def read_delivery(spark: SparkSession, source: str) -> DataFrame:
+def read_delivery(spark: SparkSession, source: str) -> Lines:
     """The lines of a delivery: the folder's ``itinerary_lines`` table, or else its CSV files."""
     if has_table(spark, source, schemas.ITINERARY_LINES):
-        return read_table(spark, source, schemas.ITINERARY_LINES)
+        return survey_lines(read_table(spark, source, schemas.ITINERARY_LINES))
     return scan_lines(spark, source)
 
 

@@ -18,6 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, located = locate(spark, path)
+    return system.getFileStatus(located).isFile()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    system, located = locate(spark, path)
+    system.createNewFile(located)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, located = locate(spark, pattern)
@@ -64,5 +74,4 @@ class Progress:
         return {path.rsplit("/", 1)[1] for path in glob(self.spark, f"{self.folder}/*")}
 
     def record(self, step: str) -> None:
-        system, marker = locate(self.spark, f"{self.folder}/{step}")
-        system.createNewFile(marker)
+        touch(self.spark, f"{self.folder}/{step}")

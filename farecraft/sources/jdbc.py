@@ -5,6 +5,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,17 @@ class Database:
     """Connection settings, all from the caller.
 
     ``options`` go to Spark's JDBC source as they are (``user``, ``password`` and so on).
-    ``connections`` bounds how many tasks talk to the database at once.
+    ``connections`` bounds how many tasks talk to the database at once, and large loads commit about
+    ``rows_per_commit`` rows at a time. ``tables`` gives the database's own names for tables, such as
+    ``{"city_info": "City_Info"}``; a table named there must exist and is never created.
     """
 
     url: str = field(repr=False)
     options: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
     batch_size: int = 1000
+    rows_per_commit: int = 1_000_000
+    tables: dict[str, str] = field(default_factory=dict)
 
     def settings(self) -> dict[str, str | int]:
         return {
@@ -48,12 +54,29 @@ def _ask(spark: SparkSession, database: Database, query: str) -> tuple:
     return tuple(spark.read.load(format="jdbc", query=query, **database.settings()).first())
 
 
+def _stored_columns(spark: SparkSession, database: Database, table: str) -> list[str] | None:
+    try:
+        return scan_table(spark, database, table).columns
+    except Py4JJavaError as error:
+        # Errors of SQL state class 42 are about the statement, as opposed to the connection.
+        cause = error.java_exception
+        is_sql = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
+        if is_sql and (cause.getSQLState() or "").startswith("42"):
+            return None
+        raise
+
+
+def _spelt_as_in(stored: Sequence[str], column: str) -> str:
+    return next((name for name in stored if name.lower() == column.lower()), column)
+
+
 def scan_table(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
     """Read a whole table, in parallel ranges of the number or date column ``split_by``."""
     reader = spark.read.format("jdbc").options(dbtable=table, **database.settings())
     if split_by:
+        split_by = _spelt_as_in(reader.load().columns, split_by)
         column = _quoted(spark, database, split_by)
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         low, high = _ask(spark, database, bounds)
@@ -67,6 +90,12 @@ def write_table_append(rows: DataFrame, database: Database, table: str) -> None:
     rows.write.save(format="jdbc", mode="append", dbtable=table, **database.settings())
 
 
+def create_table(spark: SparkSession, database: Database, layout: Layout) -> None:
+    """Create a table unless it exists."""
+    if _stored_columns(spark, database, layout.name) is None:
+        write_table_append(no_rows(spark, layout.ddl), database, layout.name)
+
+
 class JdbcTable:
     """A database table that only grows.
 
@@ -81,10 +110,13 @@ class JdbcTable:
         self.spark = spark
         self.database = database
         self.layout = layout
-        for needed in (layout, _LOAD_LOG):
-            write_table_append(no_rows(spark, needed.ddl), database, needed.name)
+
+    def stored_columns(self) -> list[str] | None:
+        """The columns as the database spells them, or None if it has no such table."""
+        return _stored_columns(self.spark, self.database, self.layout.name)
 
     def has(self, label: str) -> bool:
+        create_table(self.spark, self.database, _LOAD_LOG)
         # Some databases cannot compare the long text type that Spark creates, so Spark compares.
         log = self.spark.read.load(
             format="jdbc",
@@ -99,7 +131,8 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. A ``label`` that was committed before adds nothing."""
-        if label and self.has(label):
+        label = label or uuid.uuid4().hex
+        if self.has(label):
             return
         rows = checkpointed(rows.selectExpr(*self.layout.casts))
         expected = (rows.count(),)
@@ -107,7 +140,7 @@ class JdbcTable:
             with self._staging_table(rows) as staging:
                 counted = _ask(self.spark, self.database, f"SELECT COUNT(*) AS n FROM {staging}")
                 if counted == expected:
-                    self._publish(staging, label or uuid.uuid4().hex)
+                    self._publish(staging, label)
                     return
         raise RuntimeError(f"Retried tasks kept repeating rows meant for {self.layout.name}.")
 
@@ -116,12 +149,18 @@ class JdbcTable:
 
     def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in ``keys``, and as few others as is cheap."""
-        stored = self.read()
-        if self.layout.dated_by:
-            day = F.col(self.layout.dated_by)
-            first, last = rows.agg(F.min(day), F.max(day)).first()
-            stored = stored.where(day.between(first, last) | day.isNull())
-        return narrowed_to(stored, rows, rows.count(), keys)
+        return narrowed_to(self._in_period_of(rows), rows, rows.count(), keys)
+
+    def digests_near(self, rows: DataFrame) -> DataFrame:
+        """The digests of the stored rows in the period of ``rows``."""
+        return self._in_period_of(rows).selectExpr(f"{self.layout.digest} AS digest")
+
+    def _in_period_of(self, rows: DataFrame) -> DataFrame:
+        if not self.layout.dated_by:
+            return self.read()
+        day = F.col(self.layout.dated_by)
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        return self.read().where(day.between(first, last) | day.isNull())
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -150,13 +189,15 @@ class JdbcTable:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
     def _publish(self, staging: str, label: str) -> None:
-        columns, log_columns = (
-            ", ".join(_quoted(self.spark, self.database, name) for name in layout.columns)
-            for layout in (self.layout, _LOAD_LOG)
+        stored = self.stored_columns()
+        targets = [_spelt_as_in(stored, name) for name in self.layout.columns]
+        into, columns, log_columns = (
+            ", ".join(_quoted(self.spark, self.database, name) for name in names)
+            for names in (targets, self.layout.columns, _LOAD_LOG.columns)
         )
         with self._transaction() as connection:
             connection.createStatement().executeUpdate(
-                f"INSERT INTO {self.layout.name} ({columns}) SELECT {columns} FROM {staging}"
+                f"INSERT INTO {self.layout.name} ({into}) SELECT {columns} FROM {staging}"
             )
             entry = connection.prepareStatement(
                 f"INSERT INTO {_LOAD_LOG.name} ({log_columns}) VALUES (?, ?)"

@@ -20,7 +20,11 @@ from farecraft.schemas import Layout
 from farecraft.session import checkpointed, no_rows
 from farecraft.sources import files
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT, _MERGED = "snapshot", "merged"
+_TIME_SCALES = {
+    "date": (F.unix_date, F.date_from_unix_date),
+    "timestamp": (F.unix_micros, F.timestamp_micros),
+}
 
 
 class Commit(NamedTuple):
@@ -28,36 +32,67 @@ class Commit(NamedTuple):
     label: str
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> "Commit":
+        number, label, _ = folder.rsplit("=", 1)[1].split(".")
+        return cls(int(number), label, folder)
+
+    @property
+    def first(self) -> int:
+        """The number of the oldest commit that this one stands for."""
+        if merged := re.fullmatch(rf"{_MERGED}-(\d+)-to-\d+", self.label):
+            return int(merged[1])
+        return 0 if self.label.startswith(_SNAPSHOT) else self.number
+
 
 class ParquetTable:
-    """A table that is appended to, or replaced as a whole by a snapshot."""
+    """A table that is appended to, or replaced as a whole by a snapshot.
 
-    _bookkeeping = ("commit string",)
+    A dated table merges every ``COMPACT_AFTER`` commits of like size into one, so reads touch few
+    folders and a row is rewritten only a logarithmic number of times.
+    """
+
+    COMPACT_AFTER = 24
+    _bookkeeping = ("digest binary", "commit string")
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.path}/commit=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, label, _ = folder.rsplit("=", 1)[1].split(".")
-            found.append(Commit(int(number), label, folder))
-        return found
+    def commits(self, label: str = "*") -> list[Commit]:
+        """The finished writes, or the one with a label, oldest first."""
+        markers = files.glob(self.spark, f"{self.path}/commit=*.{label}.*/_SUCCESS")
+        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return bool(self.commits(label))
+
+    def stored_columns(self) -> list[str] | None:
+        """The columns that the table's files have, or None if there is no such table."""
+        if sample := self.read().inputFiles()[:1]:
+            return self.spark.read.parquet(*sample).columns
+        return None if self.is_new() else list(self.layout.columns)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet, which lets a load skip comparing with the table."""
-        return not self.commits()
+        return not self._live_commits()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none. A ``label`` that was committed before adds nothing."""
-        self._commit(rows.selectExpr(*self.layout.casts), label)
+        digest = [f"{self.layout.digest} AS digest"] * self.layout.distinct
+        self._commit(rows.selectExpr(*self.layout.casts, *digest), label)
+        recent = self._live_commits()[-self.COMPACT_AFTER :] if self.layout.dated_by else []
+        if len(recent) == self.COMPACT_AFTER and len({c.number - c.first for c in recent}) == 1:
+            self.append(self._scan(recent), f"{_MERGED}-{recent[0].first}-to-{recent[-1].number}")
+
+    def adopt(self, written: str, label: str) -> None:
+        """Append the undated rows in a folder of Parquet files, if it exists, by moving it here."""
+        if not self.has(label):
+            folder = self._next_folder(label)
+            if files.exists(self.spark, written):
+                files.move_into(self.spark, written, *folder.rsplit("/", 1))
+            files.touch(self.spark, f"{folder}/_SUCCESS")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows or the new ones, never a mix."""
@@ -80,9 +115,15 @@ class ParquetTable:
             stored = narrowed_to(stored.where(in_period), rows, count, keys)
         return self._current(stored, commits)
 
+    def digests_near(self, rows: DataFrame) -> DataFrame:
+        """The digests of the stored rows in the period of ``rows``, computed where files lack them."""
+        stored = self._scan(self._live_commits()).where(self._count_and_period(rows)[1])
+        lacking = stored.where("digest IS NULL").selectExpr(self.layout.digest)
+        return stored.select("digest").dropna().union(lacking)
+
     def read_commit(self, label: str | None = None) -> DataFrame:
         """The rows of the commit with that label, or of the latest one."""
-        commits = [commit for commit in self.commits() if label in (None, commit.label)]
+        commits = self.commits(label) if label else self._live_commits()
         if not commits:
             raise FileNotFoundError(f"{self.path} has no commit {label or 'yet'}.")
         return self._scan(commits[-1:]).select(*self.layout.columns)
@@ -90,12 +131,16 @@ class ParquetTable:
     def superseded(self) -> list[str]:
         """The folders whose Parquet files no read needs any more, for a retention job to clear."""
         live = self._live_commits()
-        return [commit.folder for commit in self.commits() if commit.number < live[0].number]
+        return [commit.folder for commit in self.commits() if commit not in live]
 
     def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.label.startswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        """One listing of the table's folder; superseded commits are not looked into."""
+        live = []
+        for commit in map(Commit.at, reversed(files.glob(self.spark, f"{self.path}/commit=*"))):
+            is_needed = not live or commit.number < live[0].first
+            if is_needed and files.exists(self.spark, f"{commit.folder}/_SUCCESS"):
+                live.insert(0, commit)
+        return live
 
     def _current(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
         """The rows that count among those ``stored`` by some ``commits``."""
@@ -114,32 +159,34 @@ class ParquetTable:
         return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
     def _count_and_period(self, rows: DataFrame) -> tuple[int, Column]:
-        """How many rows there are, and a filter by which a scan skips other months and times."""
+        """How many rows there are, and a filter by which a scan skips other months and days."""
         name = self.layout.dated_by
-        is_timed = self.layout.columns.get(name) == "timestamp"
-        micros = F.unix_micros(name) if is_timed else F.lit(0)
+        to_number, from_number = _TIME_SCALES.get(self.layout.columns.get(name), (None, None))
+        time = to_number(name) if to_number else F.lit(0)
         count, months, *span = rows.agg(
-            F.count("*"), F.collect_set(self._month()), F.min(micros), F.max(micros)
+            F.count("*"), F.collect_set(self._month()), F.min(time), F.max(time)
         ).first()
         in_period = F.col("month").isin(months) if name else F.lit(True)
-        if is_timed:
-            first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in span)
+        if from_number:
+            first, last = (from_number(F.lit(bound or 0)) for bound in span)
             in_period &= F.col(name).between(first, last) | F.isnull(name)
         return count, in_period
 
+    def _next_folder(self, label: str) -> str:
+        number = max((commit.number + 1 for commit in self._live_commits()), default=0)
+        return f"{self.path}/commit={number:010}.{label}.{uuid.uuid4().hex[:8]}"
+
     def _commit(self, rows: DataFrame, label: str | None) -> None:
-        label = label or uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+        if label and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"A label takes letters, digits, '_' and '-', not {label!r}.")
-        commits = self.commits()
-        if any(commit.label == label for commit in commits):
+        if label and self.has(label):
             return
-        number = commits[-1].number + 1 if commits else 0
         writer = rows.write
-        if self.layout.dated_by:
-            writer = rows.withColumn("month", self._month()).write.partitionBy("month")
+        if day := self.layout.dated_by:
+            dated = rows.withColumn("month", self._month()).sortWithinPartitions("month", day)
+            writer = dated.write.partitionBy("month")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/commit={number:010}.{label}.{uuid.uuid4().hex[:8]}"
+            self._next_folder(label or uuid.uuid4().hex)
         )
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -158,7 +205,6 @@ class KeyedTable(ParquetTable):
     then start.
     """
 
-    COMPACT_AFTER = 24
     _bookkeeping = ("removed boolean", "commit string")
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:

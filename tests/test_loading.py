@@ -3,13 +3,15 @@
 import csv
 import gzip
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from farecraft import schemas
-from farecraft.operators import flight_info
+from farecraft.operators import flight_info, ingest
 from farecraft.plans import database, database_sql, dimensions, fares, loading, offers, offers_sql
+from farecraft.session import shared_folder
 from farecraft.sources import csv_files, files
 from farecraft.sources.catalog import Warehouse, literal_rows, read_table
 from tests.support import assert_same_rows, frame, read_rows, rows_of, run_sql, write_table
@@ -52,7 +54,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(
         {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
     )
     lines = csv_files.scan_lines(spark, csv_folder)
-    named = lines.selectExpr("replace(file_name, '.gz') AS file_name", "line_no", "line_text")
+    named = lines.rows.selectExpr("replace(file_name, '.gz') AS file_name", "line_no", "line_text")
     assert_same_rows(named, read_table(spark, small, schemas.ITINERARY_LINES))
 
 
@@ -94,7 +96,7 @@ def test_a_load_killed_before_recording_a_batch_stores_each_row_once(
 ):
     expected = run_sql(small, offers_sql.DELIVERED_FLIGHT_INFO)
     table = Warehouse(spark, output).table(schemas.FLIGHT_INFO)
-    stop_before_recording(monkeypatch, "batch-2-of-4")
+    stop_before_recording(monkeypatch, "batch-2")
     with pytest.raises(Stopped):
         offers.load_flight_info_from_csv(spark, csv_folder, output)
     assert 0 < table.read().count() < expected.num_rows
@@ -109,7 +111,8 @@ def test_loaded_and_rejected_rows_make_up_the_distinct_ones(spark, awkward, outp
         offers.load_flight_info(spark, awkward, output)
     rejects = read_table(spark, output, schemas.FLIGHT_INFO_REJECTS)
     assert_same_rows(rejects, run_sql(awkward, offers_sql.REJECTED_FLIGHTS))
-    report = loading.report_load(Warehouse(spark, output))
+    offered = read_table(spark, awkward, schemas.ITINERARIES)
+    report = loading.load_with_rejects(Warehouse(spark, output), offered)
     assert_same_rows([report], run_sql(awkward, offers_sql.FLIGHT_COUNTS))
 
 
@@ -215,5 +218,33 @@ def test_offers_that_differ_only_in_airline_or_sign_of_zero_are_one_flight(spark
     warehouse = Warehouse(spark, output)
     for airline, fare in (("Alpha", 0.0), ("Beta", -0.0)):
         variant = offer | {"segments_airline_name": airline, "total_fare": fare}
-        loading.load_with_rejects(warehouse, frame(spark, schemas.ITINERARIES, [variant]))
-    assert loading.report_load(warehouse) == (1, 1, 0)
+        report = loading.load_with_rejects(warehouse, frame(spark, schemas.ITINERARIES, [variant]))
+        assert report == (1, 1, 0)
+    assert warehouse.table(schemas.FLIGHT_INFO).read().count() == 1
+
+
+def test_a_load_that_loses_rows_is_noticed(spark, awkward, output, monkeypatch):
+    monkeypatch.setattr(loading, "in_portions", lambda rows, *_, **__: (p for p in [rows.limit(3)]))
+    with pytest.raises(RuntimeError, match="does not add up"):
+        offers.load_flight_info(spark, awkward, output)
+
+
+def test_a_stop_falls_between_the_rows_of_a_short_file(spark, tmp_path, output):
+    lines = [f"ATL,BOS,2024-05-01,{fare}" for fare in (1, 2, 3)]
+    header = "startingAirport,destinationAirport,flightDate,totalFare"
+    (tmp_path / "offers.csv").write_text("\n".join([header, *lines]))
+    source, shared = str(tmp_path / "offers.csv"), Path(shared_folder(spark).removeprefix("file:"))
+    staged = set(shared.glob("staged-*"))
+    load = partial(offers.load_flight_info_from_csv, spark, source, output, table_name="Flights")
+    assert 0 < load(max_batches=1).count() < 3
+    assert load().count() == 3
+    assert Path(output, "Flights").exists() and not Path(output, "flight_info").exists()
+    assert {*shared.glob("staged-*"), *Path(output).glob("staged-*")} == staged
+
+
+def test_files_and_their_stored_lines_are_recognised_as_one_delivery(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("totalFare\n1\n1\n")
+    rows = [("a.csv", 1, "totalFare"), ("a.csv", 2, "1"), ("a.csv", 3, "1")]
+    as_table = ingest.survey_lines(literal_rows(spark, schemas.ITINERARY_LINES, rows))
+    summary = ingest.summarise_delivery(csv_files.scan_lines(spark, str(tmp_path)))
+    assert summary == ingest.summarise_delivery(as_table) and summary[:2] == (3, 1)

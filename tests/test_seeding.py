@@ -113,3 +113,15 @@ def test_backfilling_again_adds_nothing(spark, awkward, output):
 def test_one_users_preferences_can_be_looked_up(spark, awkward):
     assert [row.user_id for row in travellers.user_preferences(spark, awkward, 3).collect()] == [3]
     assert travellers.user_preferences(spark, awkward, 0).isEmpty()
+
+
+def test_stored_flights_get_the_same_gapless_ids_from_one_file_or_four(spark, tiny, tmp_path):
+    stored = []
+    for count in (1, 4):
+        folder = str(tmp_path / str(count))
+        for layout in (USER_INFO, USER_PREFERENCE):
+            read_table(spark, tiny, layout).repartition(count).write.parquet(f"{folder}/{layout.name}")
+        travellers.seed_flight_records(spark, folder, folder)
+        stored.append(read_table(spark, folder, USER_FLIGHT_RECORDS).toArrow())
+    assert_same_rows(*stored)
+    assert sorted(stored[0]["record_id"].to_pylist()) == list(range(1, len(stored[0]) + 1))

@@ -13,15 +13,18 @@ from farecraft import schemas
 from farecraft.plans import (
     dimensions,
     dimensions_sql,
+    fares_sql,
     offers,
     offers_sql,
+    restarts,
     travellers,
     travellers_sql,
 )
+from farecraft.plans.database import load_existing_tables
 from farecraft.schemas import Layout
 from farecraft.sources import jdbc
 from farecraft.sources.catalog import Warehouse, literal_rows, not_yet_stored, read_table
-from farecraft.sources.parquet import KeyedTable
+from farecraft.sources.parquet import KeyedTable, ParquetTable
 from tests.support import assert_same_rows, read_rows, run_sql, write_table
 
 NOTES = Layout(
@@ -144,7 +147,7 @@ def test_compaction_keeps_rows_removals_and_labels(spark, output, monkeypatch):
 def test_rows_that_a_retried_task_inserted_twice_never_reach_the_table(
     spark, database, monkeypatch
 ):
-    table, write = jdbc.JdbcTable(spark, database, NOTES), jdbc.write_table_append
+    table, write = Warehouse(spark, None, database).table(NOTES), jdbc.write_table_append
     repeats = [2]
 
     def write_twice_once(rows, *target):
@@ -183,10 +186,83 @@ def test_a_value_the_database_cannot_hold_fails_the_whole_append(spark, awkward,
 @pytest.mark.parametrize(
     "job, expected",
     [
-        (offers.load_flight_info_in_two_runs, offers_sql.DELIVERED_FLIGHT_INFO),
+        (restarts.load_flight_info_in_two_runs, offers_sql.DELIVERED_FLIGHT_INFO),
         (dimensions.load_airport_info, dimensions_sql.AIRPORT_DIMENSION),
     ],
     ids=["flights", "airports"],
 )
 def test_loads_fill_a_database_like_a_folder(spark, awkward, output, database, job, expected):
     assert_same_rows(job(spark, awkward, output, database), run_sql(awkward, expected))
+
+
+def test_appended_commits_are_merged_in_tiers_and_keep_their_labels(spark, output, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "COMPACT_AFTER", 2)
+    table = Warehouse(spark, output).table(NOTES)
+    for number in (0, 1, 2, 3, 4, 0):
+        table.append(notes(spark, (number, MAY, "x")), f"load-{number}")
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), [(number, MAY, "x") for number in range(5)])
+    assert_same_rows(table.read_commit("load-1"), [(1, MAY, "x")])
+
+
+def test_new_flights_are_compared_with_the_digests_of_their_own_days(spark, awkward, output):
+    stored = offers.load_flight_info(spark, awkward, output)
+    one_day = stored.where(F.col("departure_date") == stored.first().departure_date)
+    digests = Warehouse(spark, output).table(schemas.FLIGHT_INFO).digests_near(one_day)
+    assert digests.dtypes == [("digest", "binary")]
+    assert digests.count() == one_day.count() < stored.count()
+
+
+APPLICATION_TABLES = {
+    "Flights": (schemas.FLIGHT_INFO, offers_sql.FLIGHT_INFO),
+    "Prices": (schemas.PREDICT_PRICE_INFO, fares_sql.PRICE_INFO),
+    "Alliances": (schemas.AIRLINE_ALLIANCE_INFO, "SELECT alliance_id, alliance_name FROM alliance_lookup"),
+    "Aircraft": (schemas.AIRCRAFT_TYPE_INFO, dimensions_sql.AIRCRAFT_DIMENSION),
+    "Airlines": (schemas.AIRLINE_INFO, dimensions_sql.AIRLINE_DIMENSION),
+    "Cities": (schemas.CITY_INFO, dimensions_sql.CITY_DIMENSION),
+    "Airports": (schemas.AIRPORT_INFO, dimensions_sql.AIRPORT_DIMENSION),
+}
+
+
+@pytest.mark.parametrize("in_database", [False, True], ids=["parquet", "database"])
+def test_existing_tables_of_other_names_are_filled_in_portions_across_a_kill(
+    spark, awkward, output, database, in_database, monkeypatch
+):
+    names = {layout.name: name for name, (layout, _) in APPLICATION_TABLES.items()}
+    flights = run_sql(awkward, offers_sql.FLIGHT_INFO).num_rows
+    database = replace(database, rows_per_commit=flights // 3) if in_database else None
+    setup, warehouse = Warehouse(spark, output, database), Warehouse(spark, output, database, names)
+
+    def load(**renamed):
+        return load_existing_tables(spark, awkward, output, database, names | renamed)
+
+    for name, (layout, _) in APPLICATION_TABLES.items():
+        columns = {column.upper(): kind for column, kind in reversed(layout.columns.items())}
+        backwards = Layout(name, columns, served=True)
+        setup.table(replace(backwards, dated_by=layout.dated_by and layout.dated_by.upper())).append(
+            literal_rows(spark, backwards, [])
+        )
+    warehouse.table(schemas.CITY_INFO).append(cities := read_table(spark, awkward, schemas.STORED_CITIES))
+    with pytest.raises(LookupError, match="no table Absent"):
+        load(airport_info="Absent")
+    with pytest.raises(LookupError, match="Cities lacks airport_code"):
+        load(airport_info="Cities")
+
+    target = warehouse.table(schemas.FLIGHT_INFO)
+    append = type(target).append
+
+    def append_and_die(table, *arguments):
+        append(table, *arguments)
+        if table.layout.name == "Flights":
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(target), "append", append_and_die)
+        load()
+    assert 0 < target.read().count() < flights * (0.4 if in_database else 1)
+    reports, counts = [load(), load()], []
+    for name, (layout, statement) in APPLICATION_TABLES.items():
+        assert_same_rows(warehouse.table(layout).read(), expected := run_sql(awkward, statement))
+        counts.append((name, cities.count() * (name == "Cities"), expected.num_rows))
+    for report in reports:
+        assert_same_rows(report, counts)
