@@ -1,8 +1,8 @@
 """Jobs that run a stream until it has caught up, and return the table that it maintains.
 
 With an ``inbox`` they take the Parquet files that have arrived there since their last run on the
-same ``output``. Without one they backfill: the source's stored table is replayed in several
-deliveries, and the stream is stopped after each and resumed from its checkpoint.
+same ``output``. Without one they backfill, reading the files of the source's stored table in
+several batches. Either way a stopped run can be resumed, and a repeated one changes nothing.
 """
 
 from collections.abc import Callable
@@ -14,13 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farecraft import schemas
 from farecraft.schemas import ITINERARIES, RANKING_REQUESTS, USER_PREFERENCE, Layout
-from farecraft.sources.catalog import Source, Warehouse, read_table
+from farecraft.sources.catalog import Source, Warehouse, not_yet_stored, plain_path, read_table
 from farecraft.sources.jdbc import Database
 from farecraft.sources.models import load_model
 from farecraft.streaming import offers, requests, training
-from farecraft.streaming.runner import drain, replay, watch_folder
+from farecraft.streaming.runner import backfill, drain, watch_folder
 
-BACKFILL_DELIVERIES = 3
+BACKFILL_BATCHES = 3
 
 
 def _catch_up(
@@ -34,9 +34,22 @@ def _catch_up(
     if inbox:
         drain(maintain(watch_folder(spark, inbox, layout), warehouse))
         return
-    inbox = warehouse.path(f"inbox/{layout.name}")
-    for _ in replay(read_table(spark, source, layout), inbox, BACKFILL_DELIVERIES):
-        drain(maintain(watch_folder(spark, inbox, layout), warehouse))
+    job = getattr(maintain, "func", maintain).__name__
+    for path in _stored_files(warehouse, source, layout):
+        for name, stream in backfill(spark, path, layout, BACKFILL_BATCHES).items():
+            checkpoint = warehouse.path(f"checkpoints/{job}-{name}")
+            drain(maintain(stream, warehouse).option("checkpointLocation", checkpoint))
+
+
+def _stored_files(warehouse: Warehouse, source: Source, layout: Layout) -> list[str]:
+    """Where a table's rows lie as Parquet. If they do not, those with new ids are first exported."""
+    if path := plain_path(warehouse.spark, source, layout):
+        return [path]
+    exports = warehouse.table(Layout(f"exported_{layout.name}", layout.columns))
+    rows = read_table(warehouse.spark, source, layout)
+    if not (fresh := not_yet_stored(rows, exports, rows.columns[0])).isEmpty():
+        exports.append(fresh)
+    return [commit.folder for commit in exports.commits()]
 
 
 def stream_flight_info(

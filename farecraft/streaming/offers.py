@@ -12,7 +12,7 @@ from farecraft.operators.code_lists import airport_traffic, code_sightings, firs
 from farecraft.operators.fare_history import record_lows, searched_fares
 from farecraft.operators.fares import cheapest_fare
 from farecraft.operators.offers import priced_offers
-from farecraft.plans.loading import load_with_rejects
+from farecraft.plans.loading import append_flights
 from farecraft.schemas import ROUTE_DAY, Layout
 from farecraft.sources.catalog import Warehouse, append_unseen
 from farecraft.streaming.runner import for_each_batch
@@ -23,7 +23,7 @@ def maintain_flight_info(offers: DataFrame, warehouse: Warehouse) -> DataStreamW
     return for_each_batch(
         offers,
         warehouse.checkpoint(schemas.FLIGHT_INFO),
-        lambda batch, label: load_with_rejects(warehouse, batch, label),
+        lambda batch, _: append_flights(warehouse, batch),
     )
 
 

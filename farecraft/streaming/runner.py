@@ -1,7 +1,8 @@
 """Feeding streams from folders, and running them to a restartable checkpoint."""
 
-import uuid
-from collections.abc import Callable, Iterator
+import math
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from farecraft.schemas import Layout
 from farecraft.sources import files
 
+FILES_PER_BATCH = 1000
+
 
 def watch_folder(
-    spark: SparkSession, inbox: str, layout: Layout, files_per_batch: int = 1000
+    spark: SparkSession, inbox: str, layout: Layout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream of declared types."""
     return spark.readStream.schema(layout.ddl).load(
@@ -38,12 +41,22 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, inbox: str, deliveries: int) -> Iterator[None]:
-    """Put a stored table into an inbox in several deliveries, pausing after each one."""
-    spark, run = rows.sparkSession, uuid.uuid4().hex
-    waiting = f"{inbox}-waiting/{run}"
-    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    for number, folder in enumerate(files.glob(spark, f"{waiting}/delivery=*")):
-        files.move_into(spark, folder, inbox, f"{run}-{number}")
-        yield
+def backfill(spark: SparkSession, path: str, layout: Layout, batches: int) -> dict[str, DataFrame]:
+    """A stored table's own files as streams of about ``batches`` batches or more, by lasting names.
+
+    That is one stream, unless there are too few files: those are read in interleaved slices of rows.
+    """
+    file_count = max(len(spark.read.schema(layout.ddl).parquet(path).inputFiles()), 1)
+    slices, per_batch = math.ceil(batches / file_count), math.ceil(file_count / batches)
+    folder, name = path.rsplit("/", 1)
+    # Only as a pattern is a single file accepted for a stream's source.
+    location = f"{folder}/{{{name}}}" if files.is_file(spark, path) else path
+    stream = spark.readStream.schema(layout.ddl).load(
+        location, format="parquet", maxFilesPerTrigger=min(per_batch, FILES_PER_BATCH)
+    )
+    return {
+        f"{zlib.crc32(path.encode()):08x}-{number + 1}-of-{slices}": stream.where(
+            F.col("_metadata.row_index") % slices == number
+        )
+        for number in range(slices)
+    }

@@ -7,7 +7,7 @@ from farecraft import schemas
 from farecraft.operators.model import TwoTowerModel
 from farecraft.operators.pairs import Pairs
 from farecraft.operators.trainers import start_training
-from farecraft.sources.catalog import Warehouse, literal_rows
+from farecraft.sources.catalog import Warehouse, append_unseen, literal_rows
 from farecraft.sources.models import persist_model
 from farecraft.streaming.runner import for_each_batch
 
@@ -25,15 +25,18 @@ def update_model(
 
     The vocabulary stays that of ``model``. A batch saves Adam's state and the weights, and then its
     row in ``model_versions``. The next batch starts from the state that the last such row names, so
-    a batch replayed after a stop starts where it did before and is never learnt twice.
+    a batch replayed after a stop starts where it did before. Record ids are kept in a ledger, so
+    no flight is learnt twice, however often it arrives.
     """
     states = warehouse.table(schemas.OPTIMIZER_STATE)
-    versions = warehouse.table(schemas.MODEL_VERSIONS)
+    versions, seen = warehouse.table(schemas.MODEL_VERSIONS), warehouse.table(schemas.SEEN_RECORDS)
 
     def learn(batch: DataFrame, label: str) -> None:
         if versions.has(label):
             return
-        pairs = Pairs.encode(model, preferences, batch)
+        arrived = batch.dropDuplicates(["record_id"])
+        unseen = append_unseen(seen, arrived.select(*seen.layout.columns), "record_id", label)
+        pairs = Pairs.encode(model, preferences, arrived.join(unseen, "record_id", "left_semi"))
         if pairs.count == 0:
             return
         if versions.is_new():

@@ -7,6 +7,7 @@ import pytest
 
 from farecraft import schemas
 from farecraft.plans import offers_sql, ranking_sql, streams, streams_sql
+from farecraft.sources.catalog import Warehouse, read_table
 from farecraft.sources.models import load_model
 from farecraft.sources.parquet import ParquetTable
 from farecraft.streaming.training import STEPS_PER_BATCH
@@ -118,3 +119,33 @@ def test_each_batch_of_flights_is_learnt_once_and_published(
     assert_same_rows(learn([{"record_id": 10**9, "user_id": 999}]), versions)
     published = DenseModel(load_model(spark, output).weights.toArrow().to_pylist())
     assert published.weights == pytest.approx(expected.weights, abs=1e-7)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [job for name, job in vars(streams).items() if name.startswith("stream_")],
+    ids=lambda job: job.__name__,
+)
+def test_a_second_backfill_changes_nothing(spark, awkward, output, job):
+    first, written = job(spark, awkward, output).toArrow(), set(Path(output).glob("*/commit=*"))
+    assert first.num_rows and len(written) >= streams.BACKFILL_BATCHES
+    assert_same_rows(job(spark, awkward, output), first)
+    assert set(Path(output).glob("*/commit=*")) == written
+
+
+def test_flights_that_arrive_again_are_not_learnt_again(awkward, deliver):
+    records = read_rows(awkward, schemas.USER_FLIGHT_RECORDS)
+    for _ in range(2):
+        versions = deliver(streams.stream_model_updates, schemas.USER_FLIGHT_RECORDS, records * 2)
+    ((version, pairs),) = versions.select("version", "pairs").collect()
+    assert version == 1 and pairs <= len(records)
+
+
+def test_an_earlier_jobs_output_can_be_backfilled_from(spark, awkward, tmp_path, output):
+    earlier, offers = Warehouse(spark, str(tmp_path / "earlier")), schemas.ITINERARIES
+    for half in (0, 1):
+        rows = read_table(spark, awkward, offers).where(f"pmod(itinerary_id, 2) = {half}")
+        earlier.store(offers, rows.repartition(3))
+        cheapest = streams.stream_cheapest_fares(spark, earlier.folder, output)
+    assert_same_rows(cheapest, run_sql(awkward, streams_sql.CHEAPEST_FARES))
+    assert all("/month=" in path for path in cheapest.inputFiles())
