@@ -1,7 +1,6 @@
 """Between the Arrow batches that Spark hands to a task and the NumPy arrays it computes on."""
 
 import sys
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +43,5 @@ def extents(groups: ArrowColumn) -> list[slice]:
     return list(map(slice, [0, *ends], ends))
 
 
-def matrices_by_slot(rows: pa.Table, names: Sequence[str]) -> dict[str, np.ndarray]:
-    """Writable matrices in slot order. Absent columns give zeros in the shape of the first."""
-    found = to_arrays(rows.sort_by("slot"))
-    return {
-        name: found[name].copy() if name in found else np.zeros_like(found[names[0]])
-        for name in names
-    }
-
-
-def with_payload(messages: pa.Table, matrix: np.ndarray) -> pa.Table:
-    """Give each message the bytes of the matrix rows that belong to its ``slots``."""
-    payload = [matrix[extent].tobytes() for extent in extents(messages["slots"])]
-    others = [name for name in messages.column_names if name != "payload"]
-    return messages.select(others).append_column("payload", pa.array(payload, pa.binary()))
-
-
-def in_first_row(total: float, rows: int) -> pa.Array:
-    """A column that sums to ``total``, by which a task's one number travels with its rows."""
-    return pa.array(np.where(np.arange(rows) == 0, total, 0.0))
-
-
 # Tasks receive this module with their code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """The model's arithmetic, on the rows that one task holds."""
 
 import sys
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,6 @@ def with_zero_row(weights: np.ndarray) -> np.ndarray:
     return np.vstack([weights, np.zeros((1, weights.shape[1]), weights.dtype)])
 
 
-def places_in(available: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Renumber ``slots`` by their places among the ``available`` ones; -1 stays -1."""
-    order = np.argsort(available)
-    return np.where(slots < 0, -1, order[np.searchsorted(available[order], slots)])
-
-
 def sum_rows(weights: np.ndarray, slots: np.ndarray, dtype=np.float64) -> np.ndarray:
     """A linear layer on one-hot input: the sum of the weight rows in each row of ``slots``."""
     sums = np.empty((len(slots), weights.shape[1]), dtype)
@@ -56,6 +51,10 @@ def norms(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.sqrt((vectors * vectors).sum(axis=1)), NORM_FLOOR)
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / norms(vectors)[:, None]
+
+
 def cosine_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each left row with the same right row. A zero vector scores 0."""
     return np.clip((left * right).sum(axis=1) / (norms(left) * norms(right)), -1, 1)
@@ -111,25 +110,56 @@ def _sum_by_slot(slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(found), np.concatenate(sums)
 
 
+def summed_scores(users: np.ndarray, flights: np.ndarray, _: Mapping) -> tuple[np.ndarray, ...]:
+    """The slopes, at the unit vectors of each row, of the sum of the rows' cosines."""
+    return flights, users
+
+
+def summed_leads(users: np.ndarray, flights: np.ndarray, rows: Mapping) -> tuple[np.ndarray, ...]:
+    """The same for the summed leads of records over the rivals of their ``tile`` on another ``trip``.
+
+    A rival's row has no user. The sum is linear in each side, so totals per tile and per trip stand
+    in for the comparisons.
+    """
+    is_rival = rows["user_input"][:, :1] < 0
+    tiles, trips = (
+        np.unique(key, axis=0, return_inverse=True)[1].reshape(-1, 1)
+        for key in (rows["tile"], np.hstack([rows["tile"], rows["trip"]]))
+    )
+
+    def on_other_trips(values: np.ndarray) -> np.ndarray:
+        by_tile, by_trip = (_sum_by_slot(group, values)[1][group[:, 0]] for group in (tiles, trips))
+        return by_tile - by_trip
+
+    rivals = on_other_trips(is_rival.astype(users.dtype))
+    towards_users = (rivals * flights - on_other_trips(flights * is_rival)) * ~is_rival
+    return towards_users, np.where(is_rival, -on_other_trips(users), rivals * users)
+
+
 def score_gradient(
-    weights: np.ndarray, user_slots: np.ndarray, flight_slots: np.ndarray
+    weights: np.ndarray,
+    user_slots: np.ndarray,
+    flight_slots: np.ndarray,
+    objective: Callable = summed_scores,
+    rows: Mapping | None = None,
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The pairs' summed cosine, the slots that they touch, and that sum's gradient at each."""
+    """An objective's value on some examples, the slots that they touch, and its gradient at each."""
     users, flights = (sum_rows(weights, each, weights.dtype) for each in (user_slots, flight_slots))
-    scores = cosine_similarity(users, flights)[:, None]
+    user_norms, flight_norms = norms(users)[:, None], norms(flights)[:, None]
+    users, flights = users / user_norms, flights / flight_norms
+    towards_users, towards_flights = objective(users, flights, rows)
 
-    def slope(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        length = norms(own)[:, None]
+    def slope(unit: np.ndarray, length: np.ndarray, pull: np.ndarray) -> np.ndarray:
         # A floored norm is a constant, so it takes no part in the derivative.
-        along_own = (length > NORM_FLOOR) * scores / length
-        return (other / norms(other)[:, None] - own * along_own) / length
+        along_own = (length > NORM_FLOOR) * (pull * unit).sum(axis=1, keepdims=True)
+        return (pull - unit * along_own) / length
 
     towers = (
-        _sum_by_slot(user_slots, slope(users, flights)),
-        _sum_by_slot(flight_slots, slope(flights, users)),
+        _sum_by_slot(user_slots, slope(users, user_norms, towards_users)),
+        _sum_by_slot(flight_slots, slope(flights, flight_norms, towards_flights)),
     )
     slots, gradient = map(np.concatenate, zip(*towers))
-    return float(scores.sum(dtype=np.float64)), slots, gradient
+    return float((users * towards_users).sum(dtype=np.float64)), slots, gradient
 
 
 def adam_update(

@@ -53,6 +53,12 @@ def _with_numbers(values: DataFrame) -> DataFrame:
     )
 
 
+def with_values(categories: DataFrame) -> DataFrame:
+    """Add each category as a ``number_value`` or else a ``text_value``. A bias has neither."""
+    is_text = F.isnull("number_value") & (F.col("idx") >= 0)
+    return _with_numbers(categories).withColumn("text_value", F.when(is_text, F.col("category")))
+
+
 def _value_order() -> list[Column]:
     return [F.asc_nulls_last("number_value"), F.asc("exact_value"), F.asc("category")]
 
@@ -65,13 +71,8 @@ def fit_vocabulary(preferences: DataFrame, records: DataFrame) -> DataFrame:
     )
     values = _with_numbers(users.unionByName(flights))
     numbered = assign_row_ids(values, ["field_no", *_value_order()], within="tower", name="idx")
-    return numbered.select(
-        "tower",
-        F.col("idx").cast("int"),
-        "field_name",
-        F.when(F.isnull("number_value"), F.col("category")).alias("text_value"),
-        "number_value",
-        "category",
+    return with_values(numbered).select(
+        "tower", F.col("idx").cast("int"), "field_name", "text_value", "number_value", "category"
     )
 
 

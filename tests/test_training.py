@@ -5,6 +5,7 @@ import pytest
 
 from farecraft import schemas
 from farecraft.functions import vectors
+from farecraft.operators import pairs as pairing
 from farecraft.operators import trainers
 from farecraft.operators.model import TwoTowerModel
 from farecraft.operators.pairs import Pairs
@@ -51,31 +52,47 @@ def test_the_gradient_matches_finite_differences(scale):
 
 @pytest.fixture
 def many_small_tasks(monkeypatch):
-    monkeypatch.setattr(Pairs, "tasks", 100)
-    monkeypatch.setattr(trainers, "_PAIRS_PER_BLOCK", 40)
+    monkeypatch.setattr(pairing, "_BLOCK_ROWS", (40, 40))
     monkeypatch.setattr(trainers, "_ROWS_PER_SHARD", 7)
+    monkeypatch.setattr(trainers, "_BLOCKS_PER_SUM", 3)
 
 
+@pytest.mark.parametrize("precision, tolerance", [("double", 1e-12), ("float", 1e-6)])
 @pytest.mark.parametrize(
     "max_broadcast_bytes, kind",
-    [(2**27, BroadcastTrainer), (45_000, BroadcastTrainer), (1500, ShardedTrainer)],
-    ids=["collected gradients", "summed gradients", "sharded weights"],
+    [(2**27, BroadcastTrainer), (20_000, ShardedTrainer), (1500, ShardedTrainer)],
+    ids=["broadcast weights", "partly sharded weights", "sharded weights"],
 )
 def test_every_way_of_spreading_the_work_takes_the_same_steps(
-    spark, awkward, many_small_tasks, max_broadcast_bytes, kind
+    spark, awkward, many_small_tasks, max_broadcast_bytes, kind, precision, tolerance
 ):
+    max_broadcast_bytes //= 2 if precision == "float" else 1
     model = TwoTowerModel(read_table(spark, awkward, MODEL_WEIGHTS), max_broadcast_bytes)
     expected = dense(model.weights)
     pairs, one_hot = Pairs.encode(model, *frames(spark, awkward)), dense_pairs(expected, awkward)
-    trainer = start_training(model, pairs)
-    assert isinstance(trainer, kind)
-    assert kind is ShardedTrainer or trainer._can_collect_unsummed == (max_broadcast_bytes == 2**27)
+    trainer = start_training(model, pairs, precision=precision)
+    assert type(trainer) is kind
     for _ in range(2):
-        assert trainer.step() == pytest.approx(expected.step(*one_hot), abs=1e-12)
-    resumed = start_training(model, pairs, trainer.state(), trainer.steps)
-    assert resumed.step() == pytest.approx(expected.step(*one_hot), abs=1e-12)
-    assert resumed.loss() == pytest.approx(expected.loss(*one_hot), abs=1e-12)
-    assert dense(resumed.weights()).weights == pytest.approx(expected.weights, abs=1e-7)
+        assert trainer.step() == pytest.approx(expected.step(*one_hot), abs=tolerance)
+    resumed = start_training(model, pairs, trainer.state(), trainer.steps, precision)
+    assert resumed.step() == pytest.approx(expected.step(*one_hot), abs=tolerance)
+    assert resumed.loss() == pytest.approx(expected.loss(*one_hot), abs=tolerance)
+    saved = dense(resumed.weights()).weights
+    assert saved == pytest.approx(expected.weights, abs=max(tolerance, 1e-7))
+
+
+def test_a_block_exchanges_few_messages_however_many_blocks_there_are(spark, many_small_tasks):
+    flights = [
+        {"record_id": n, "user_id": n % 3, "starting_airport": "AB"[n % 2], "total_fare": n * 37 % 801}
+        | {"segments_departure_time_epoch": n // 3, "segments_arrival_time_epoch": n // 3 + n % 5}
+        for n in range(800)
+    ]
+    preferences = frame(spark, USER_PREFERENCE, [{"user_id": user} for user in range(3)])
+    tables = preferences, frame(spark, USER_FLIGHT_RECORDS, flights)
+    model = TwoTowerModel.untrained(fit_vocabulary(*tables), 1, max_broadcast_bytes=30_000)
+    pairs = Pairs.encode(model, *tables)
+    messages = start_training(model, pairs).requests(pairs).groupBy("block").count().collect()
+    assert len(messages) == 20 and max(count for _, count in messages) <= 2
 
 
 def test_fine_tuning_resumes_after_a_stop_with_the_same_losses(spark, tiny, output, monkeypatch):
@@ -128,6 +145,8 @@ def test_a_trained_model_is_saved_whole_and_ranks_from_the_saved_copy(spark, awk
     assert_same_rows(read_table(spark, output, schemas.EPOCH_LOSSES), losses, tolerance=1e-5)
 
     saved = dense(load_model(spark, output).weights)
+    trained = np.vstack(one_hot).any(axis=0)
+    assert not trained.all() and np.array_equal(saved.weights.any(axis=1), trained)
     tickets = features.candidate_features(spark, awkward).join(ranked, ["request_id", "pos"])
     tickets = tickets.toArrow().to_pylist()
     scores = saved.scores(*saved.pairs(read_rows(awkward, USER_PREFERENCE), tickets))
