@@ -1,6 +1,6 @@
 """Finding each user's best-scoring offers."""
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farecraft.functions import batches, vectors
-from farecraft.functions.draws import draw_bits
+from farecraft.functions.cells import Cells
+from farecraft.functions.draws import draw_real
 from farecraft.operators.fares import cheapest_fare
 from farecraft.operators.features import FLIGHT, offer_features
 from farecraft.operators.history import usual_routes
 from farecraft.operators.model import TwoTowerModel
 from farecraft.operators.offers import priced_offers
-from farecraft.operators.skew import over_all_cores, pair_tiles
+from farecraft.operators.skew import MAX_BROADCAST_BYTES, lookup, pair_tiles
 from farecraft.schemas import ROUTE
 from farecraft.session import checkpointed
 
-log = logging.getLogger(__name__)
-
 _MATCH_SCHEMA = "user_id bigint, itinerary_id bigint, score double"
+_CELLS_PER_ROOT = 4
+_LLOYD_STEPS = 4
+_VECTORS_PER_TASK = 2**15
 
 
 def daily_bargains(offers: DataFrame, model: TwoTowerModel) -> DataFrame:
@@ -72,39 +74,80 @@ def recommend_on_usual_route(
     return exact_top_offers(users, daily_bargains(offers, model), ROUTE, model, k)
 
 
-def _share_vectors(rows: DataFrame, model: TwoTowerModel):
-    """Broadcast rows of an id and a tower input as (ids, vectors). The caller bounds the rows."""
-    ids, inputs = rows.toArrow().columns
-    embedded = (ids.to_numpy(), model.embed(batches.to_matrix(inputs)))
-    return rows.sparkSession.sparkContext.broadcast(embedded)
-
-
-def _shortlists(scouts, catalogue: DataFrame, model: TwoTowerModel, depth: int) -> DataFrame:
-    """The exact ``depth`` best offers of each of the broadcast ``scouts``."""
-    embed = model.embed
-
-    def best_per_task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, offers = np.empty(0, np.int64), scouts.value[1][:0]
-        for batch in rows:
-            ids = np.concatenate([ids, batch["itinerary_id"].to_numpy()])
-            offers = np.concatenate([offers, embed(batches.to_matrix(batch["flight_input"]))])
-            contenders = np.unique(vectors.best_matches(scouts.value[1], offers, ids, depth)[1])
-            ids, offers = ids[contenders], offers[contenders]
-        if len(ids):
-            yield vectors.match_batch(*scouts.value, ids, offers, depth)
-
-    return _keep_best(catalogue.mapInArrow(best_per_task, _MATCH_SCHEMA), depth)
-
+def _spread(rows: DataFrame, id_column: str) -> tuple[DataFrame, int]:
+    """Store narrow rows in tasks sized for the arithmetic to come, and count them."""
+    count = (rows := checkpointed(rows)).count()
+    return rows.repartition(1 + count // _VECTORS_PER_TASK, id_column), count
 
-def _best_in_pool(users: DataFrame, pool, model: TwoTowerModel, k: int) -> DataFrame:
-    embed = model.embed
 
-    def best_per_user(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            asking = embed(batches.to_matrix(batch["user_input"]))
-            yield vectors.match_batch(batch["user_id"].to_numpy(), asking, *pool.value, k)
+def _sums(rows: DataFrame, model: TwoTowerModel, cells: Cells) -> tuple[np.ndarray, ...]:
+    """For the directions of a column of tower inputs: each cell's count and sum, and their moments.
 
-    return _keep_best(users.mapInArrow(best_per_user, _MATCH_SCHEMA), k)
+    Tasks sum their own rows and Spark sums the tasks, so one matrix row per cell comes back.
+    """
+    embed, width, count = model.embed, model.hidden, len(cells.centres)
+
+    def partial_sums(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((count + width, 1 + width))
+        for batch in inputs:
+            units = vectors.directions(embed(batches.to_matrix(batch[0])))
+            np.add.at(sums, cells.nearest(units), np.insert(units, 0, 1, axis=1))
+            sums[count:, 1:] += units.T @ units
+        yield pa.record_batch({"line": np.arange(len(sums)), "sums": batches.to_lists(sums)})
+
+    totals = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(1 + width))})")
+    lines = rows.mapInArrow(partial_sums, "line bigint, sums array<double>").groupBy("line")
+    sums = batches.to_matrix(lines.agg(totals.alias("sums")).toArrow().sort_by("line")["sums"])
+    return sums[:count, 0], sums[:count, 1:], sums[count:, 1:]
+
+
+def _fit_cells(
+    catalogue: DataFrame, size: int, profiles: DataFrame, model: TwoTowerModel, seed: int
+) -> Cells:
+    """Cluster all offers by k-means, counting most the directions in which users' tastes lie."""
+    identity = np.eye(model.hidden)
+    users, _, tastes = _sums(profiles.select("user_input"), model, Cells(identity, identity[:1]))
+    metric = tastes / users.sum() + 0.05 * identity / model.hidden
+    count = min(math.ceil(_CELLS_PER_ROOT * size**0.5), MAX_BROADCAST_BYTES // (8 * model.hidden))
+    lot = draw_real((0, size), seed, "centre", "itinerary_id")
+    first = catalogue.where(lot < 2 * count + 32).orderBy(lot).limit(count).toArrow()
+    cells = Cells(metric, vectors.directions(model.embed(batches.to_matrix(first["flight_input"]))))
+    for _ in range(_LLOYD_STEPS):
+        sizes, sums, moments = _sums(catalogue.select("flight_input"), model, cells)
+        sizes, sums = sizes[sizes > 0], sums[sizes > 0]
+        centres = sums / sizes[:, None]
+        scatter = (moments - sums.T @ centres) / max(size - len(sizes), 1)
+        cells = Cells(metric, centres, sizes, scatter)
+    return cells
+
+
+def cell_search(
+    profiles: DataFrame, catalogue: DataFrame, model: TwoTowerModel, k: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each user once for every ``cell`` worth searching, and each offer with its one ``cell``."""
+    (profiles, users), (catalogue, size) = _spread(profiles, "user_id"), _spread(catalogue, "itinerary_id")
+    if not (users and size):
+        return tuple(side.limit(0).withColumn("cell", F.lit(0)) for side in (profiles, catalogue))
+    embed, fitted = model.embed, _fit_cells(catalogue, size, profiles, model, seed)
+
+    def directions(inputs: pa.Array) -> np.ndarray:
+        return vectors.directions(embed(batches.to_matrix(inputs)))
+
+    @F.arrow_udf("bigint")
+    def home(inputs: pa.Array) -> pa.Array:
+        return pa.array(fitted.nearest(directions(inputs)))
+
+    indexed = checkpointed(catalogue.withColumn("cell", home("flight_input")))
+    held = indexed.groupBy("cell").count().toArrow()
+    sizes = np.bincount(held["cell"], held["count"], len(fitted.centres))
+    cells = Cells(fitted.metric, fitted.centres, sizes, fitted.scatter)
+
+    @F.arrow_udf("array<bigint>")
+    def searched(inputs: pa.Array) -> pa.Array:
+        owners, chosen = cells.worth_searching(directions(inputs), k, recall)
+        return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(inputs) + 1)), chosen)
+
+    return profiles.withColumn("cell", F.explode(searched("user_input"))), indexed
 
 
 def approximate_top_offers(
@@ -112,43 +155,18 @@ def approximate_top_offers(
     offers: DataFrame,
     model: TwoTowerModel,
     k: int = 10,
-    min_recall: float = 0.9,
-    scouts: int = 512,
+    recall: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
     """About the ``k`` best daily bargains across all routes for each user, with their true scores.
 
-    Scoring every user against every offer would grow with the product of the two. But tastes
-    overlap: a random sample of users, the scouts, is scored against the catalogue, and everyone is
-    then scored only against the pool of offers that some scout shortlisted.
-
-    How many of a scout's best offers other scouts also shortlisted estimates the recall for a user
-    outside the sample. While that is below ``min_recall`` the sample grows, and once the pool could
-    outgrow a broadcast the search is made exactly instead.
+    Scoring every user against every offer would grow with the product of the two. Instead every
+    offer is put in a cell of similar ones, and each distinct profile of preferences is scored against
+    the cells that are expected to hold the share ``recall`` of its own best offers.
     """
-    users = checkpointed(over_all_cores(model.represent_users(preferences), "user_id"))
-    bargains = daily_bargains(offers, model).drop(*ROUTE)
-    catalogue = checkpointed(over_all_cores(bargains, "itinerary_id"))
-    shuffled = users.orderBy(draw_bits(seed, "scout", "user_id"), "user_id")
-    depth = 3 * k
-    while scouts * depth * model.hidden * 8 <= model.max_broadcast_bytes:
-        sample = _share_vectors(shuffled.limit(scouts), model)
-        sampled = len(sample.value[0])
-        if sampled == 0:
-            break
-        listed = checkpointed(
-            _shortlists(sample, catalogue, model, depth)
-            .groupBy("itinerary_id")
-            .agg(F.count("*").alias("lists"), F.count_if(F.col("rank") <= k).alias("wins"))
-        )
-        shared_wins = F.sum(F.when(F.col("lists") > 1, F.col("wins")).otherwise(0))
-        recall = listed.agg(shared_wins / F.sum("wins")).first()[0]
-        if recall is None:
-            break
-        log.info("%d scouts give an estimated recall of %.3f", sampled, recall)
-        if recall >= min_recall or sampled < scouts:
-            pool = _share_vectors(catalogue.join(listed, "itinerary_id", "left_semi"), model)
-            return _best_in_pool(users, pool, model, k)
-        scouts *= 4
-    everyone, everything = (side.withColumn("market", F.lit(0)) for side in (users, catalogue))
-    return exact_top_offers(everyone, everything, ["market"], model, k)
+    users = checkpointed(model.represent_users(preferences))
+    profiles = users.groupBy("user_input").agg(F.min("user_id").alias("user_id"))
+    catalogue = daily_bargains(offers, model).drop(*ROUTE)
+    best = exact_top_offers(*cell_search(profiles, catalogue, model, k, recall, seed), ["cell"], model, k)
+    alike = lookup(users, profiles.toDF("user_input", "profile"), ["user_input"]).drop("user_input")
+    return lookup(alike, best.withColumnRenamed("user_id", "profile"), ["profile"], "inner").drop("profile")

@@ -1,6 +1,7 @@
 """Replies, retrieval, and models too large to broadcast."""
 
 import json
+from decimal import Decimal
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from farecraft.schemas import ITINERARIES, MODEL_WEIGHTS, USER_PREFERENCE
 from farecraft.sources import models
 from farecraft.sources.catalog import read_table
 from tests.dense_model import DenseModel
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, frame, read_rows, run_sql, write_table
 
 
 def test_each_usable_request_gets_its_own_tickets_back_in_rank_order(spark, awkward, output):
@@ -40,6 +41,28 @@ def test_each_usable_request_gets_its_own_tickets_back_in_rank_order(spark, awkw
         assert json.loads(reply) == [json.loads(row.ticket) for row in own]
 
 
+def test_posted_numbers_and_repeated_names_come_back_unchanged(spark, awkward, tmp_path):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    tickets = [
+        '{"ticketRef": 12345678.5, "extra": 0.12345678901234567890123, "totalFare": 1e999}',
+        '{"ticketRef": 12.50, "note": 1, "note": 2, "totalFare": "7.5", "startAirport": true}',
+        '{"ticketRef": 1e3, "extra": [{"a": "]},"}], "totalFare": 2E1, "startAirport": "true"}',
+    ]
+    body = f'{{"candidate_tickets": 0, "user_id": "1", "candidate_tickets": [{" , ".join(tickets)}] }}'
+    broken = [body + "x", body.replace("] }", ",]}"), body.replace("1e999", "NaN"), "[" * 10**5]
+    rows = [{"request_id": number, "body": text} for number, text in enumerate([body, *broken])]
+    write_table(tmp_path, schemas.REQUEST_BODIES, rows)
+    write_table(tmp_path, USER_PREFERENCE, [])
+    parsed = ranking.parse_ranking_requests(spark, str(tmp_path))
+    assert_same_rows(
+        parsed.select("request_id", "user_id", "ticket_ref", "total_fare", "start_airport"),
+        [(0, 1, "12345678.5", None, None), (0, 1, "12.50", 7.5, None), (0, 1, "1e3", 20.0, "true")],
+    )
+    returned = ranking.rerank_requests(spark, str(tmp_path), model=awkward).orderBy("rank").collect()
+    exactly = partial(json.loads, parse_float=Decimal, object_pairs_hook=list)
+    assert [exactly(row.ticket) for row in returned] == list(map(exactly, tickets))
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
@@ -95,9 +118,10 @@ def test_a_dense_width_that_is_too_narrow_is_refused(spark, awkward):
         features.dense_flight_features(spark, awkward, width=17)
 
 
-def recall_of(spark, folder, found) -> float:
+def recall_of(spark, folder, found, users=None) -> float:
     """Check ranks and scores against scoring every pair; return the share in the true top ten."""
-    model, users = DenseModel(read_rows(folder, MODEL_WEIGHTS)), read_rows(folder, USER_PREFERENCE)
+    model = DenseModel(read_rows(folder, MODEL_WEIGHTS))
+    users = users or read_rows(folder, USER_PREFERENCE)
     catalogue = offer_features(cheapest_fare(priced_offers(read_table(spark, folder, ITINERARIES))))
     catalogue = catalogue.toArrow().to_pylist()
     column = {offer["itinerary_id"]: place for place, offer in enumerate(catalogue)}
@@ -115,20 +139,38 @@ def recall_of(spark, folder, found) -> float:
     return float(np.mean(hits))
 
 
-def test_with_fewer_users_than_scouts_retrieval_is_exact(spark, awkward):
-    assert recall_of(spark, awkward, ranking.approx_top_flights(spark, awkward)) == 1
+@pytest.mark.parametrize("tables", ["awkward", "small"])
+def test_retrieval_finds_most_of_each_users_best_offers(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert recall_of(spark, folder, ranking.approx_top_flights(spark, folder)) >= 0.9
+
+
+def test_a_few_users_with_unusual_tastes_are_served_as_well(spark, small):
+    usual, *others = read_rows(small, USER_PREFERENCE)
+    unusual = sorted(others, key=lambda user: len(user.items() & usual.items()))[:12]
+    crowd = [usual | {"user_id": -number} for number in range(1, 3000)]
+    preferences = frame(spark, USER_PREFERENCE, crowd + unusual)
+    offers, model = read_table(spark, small, ITINERARIES), models.load_model(spark, small)
+    found = retrieval.approximate_top_offers(preferences, offers, model).where("user_id >= 0")
+    assert recall_of(spark, small, found, unusual) >= 0.85
 
 
-def test_too_few_scouts_are_noticed_and_more_are_sent(spark, small):
-    tables = (read_table(spark, small, layout) for layout in (USER_PREFERENCE, ITINERARIES))
-    found = retrieval.approximate_top_offers(*tables, models.load_model(spark, small), scouts=8)
-    assert 0.9 <= recall_of(spark, small, found) < 1
+def test_the_share_of_pairs_that_are_scored_falls_as_the_catalogue_grows(spark, tiny, small):
+    model, shares = models.load_model(spark, small), []
+    users = model.represent_users(read_table(spark, small, USER_PREFERENCE))
+    for folder in (tiny, small):
+        catalogue = retrieval.daily_bargains(read_table(spark, folder, ITINERARIES), model)
+        probes, indexed = retrieval.cell_search(users, catalogue, model, k=10, recall=0.95, seed=0)
+        assert indexed.count() == catalogue.count()
+        shares.append(probes.join(indexed, "cell").count() / users.count() / indexed.count())
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.2
 
 
-def test_retrieval_is_exact_when_the_pool_could_outgrow_a_broadcast(spark, tiny):
+def test_retrieval_works_alike_with_a_model_too_large_to_broadcast(spark, tiny):
     tables = (read_table(spark, tiny, layout) for layout in (USER_PREFERENCE, ITINERARIES))
-    model = TwoTowerModel(read_table(spark, tiny, MODEL_WEIGHTS), max_broadcast_bytes=2**20)
-    assert recall_of(spark, tiny, retrieval.approximate_top_offers(*tables, model)) == 1
+    model = TwoTowerModel(read_table(spark, tiny, MODEL_WEIGHTS), max_broadcast_bytes=2**19)
+    assert not model.fits_broadcast
+    assert recall_of(spark, tiny, retrieval.approximate_top_offers(*tables, model)) >= 0.9
 
 
 def test_no_users_or_no_offers_give_no_recommendations(spark, tiny, empty):
