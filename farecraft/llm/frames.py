@@ -7,11 +7,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecraft.functions.draws import draw_real
-from farecraft.session import checkpointed
-
-MAX_BROADCAST_BYTES = 16 * 2**20
-
-_ROW_OVERHEAD_BYTES = 64
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -47,14 +42,6 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") ->
     return joined.withColumns(added).drop(own, found)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and measure a table, and mark it for broadcast only if it proves small."""
-    table = checkpointed(table)
-    size = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    measured = table.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(table) if measured <= MAX_BROADCAST_BYTES else table
-
-
 def one_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
     """Each key's first row. Tasks drop their own repeats before the shuffle."""
     place = unused_name(rows, "_place")

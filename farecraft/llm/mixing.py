@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from farecraft.functions.draws import draw_real
 from farecraft.llm.expressions import NON_SPACE, bind, matches, words
-from farecraft.llm.frames import attach, broadcast_if_small, unused_name
-from farecraft.operators.skew import assign_row_ids, preceding
+from farecraft.llm.frames import attach, unused_name
+from farecraft.operators.skew import assign_row_ids, broadcast_if_small, preceding
 from farecraft.session import checkpointed
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farecraft.llm.expressions import bind, matches
-from farecraft.llm.frames import attach, broadcast_if_small, unused_name
-from farecraft.operators.skew import with_best_so_far
+from farecraft.llm.frames import attach, unused_name
+from farecraft.operators.skew import broadcast_if_small, with_best_so_far
 from farecraft.session import checkpointed
 
 # Of entries with one pattern and date, the last of these prevails.
