@@ -36,7 +36,7 @@ MIN_BYTES = 200
 
 _SEGMENT_FIELDS = {"start": "integer", "windows": "integer", "anchor": "long", "digest": "long"}
 _CONTENT = ["anchor", "digest"]
-_MAX_WINDOWS = 256
+_PERIODIC_WINDOWS = 256
 _WINDOWS_AT_ONCE = 2**15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,15 +48,24 @@ def _doubling_steps(covered: int, wanted: int) -> Iterator[int]:
         covered += step
 
 
-def _anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:
-    """The anchor of each window of ``min_bytes``."""
+def _anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window of ``min_bytes``, and the windows at which segments start or end."""
     width = 8 if anchor_bytes >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * _MULTIPLIER
     for step in _doubling_steps(width, anchor_bytes):
         hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(29))) * _MULTIPLIER + hashes[step:]
+    anchors = hashes
     for step in _doubling_steps(1, min_bytes - anchor_bytes + 1):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-    return hashes
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+    changes = anchors[1:] != anchors[:-1]
+    cuts = np.concatenate([[True], changes, [True]]).nonzero()[0]
+    # An anchor that outlasts its string recurs within the segment, as in periodic text. Cutting
+    # there now and then keeps segments short, and shows that this anchor occurs more than once.
+    if len(again := (~changes & (hashes[: len(changes)] == anchors[1:])).nonzero()[0] + 1):
+        starts = cuts[cuts.searchsorted(again) - 1]
+        stretches = again - (again - starts) % _PERIODIC_WINDOWS
+        cuts = np.union1d(cuts, again[np.diff(stretches, prepend=-1) > 0])
+    return anchors, cuts
 
 
 def _segments(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:
@@ -64,11 +73,7 @@ def _segments(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:
     found = [np.empty((len(_SEGMENT_FIELDS), 0), np.int64)]
     for at in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
         part = data[at : at + _WINDOWS_AT_ONCE + min_bytes - 1]
-        anchors = _anchors(part, min_bytes, anchor_bytes)
-        cuts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
-        if len(periodic := np.flatnonzero(cuts[1:] - cuts[:-1] > _MAX_WINDOWS)):
-            more = [np.arange(cuts[run], cuts[run + 1], _MAX_WINDOWS) for run in periodic]
-            cuts = np.union1d(cuts, np.concatenate(more))
+        anchors, cuts = _anchors(part, min_bytes, anchor_bytes)
         starts, ends = cuts[:-1], cuts[1:]
         contents = map(part.__getitem__, map(slice, starts.tolist(), (ends + min_bytes - 1).tolist()))
         digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
