@@ -59,9 +59,10 @@ def _stored_columns(spark: SparkSession, database: Database, table: str) -> list
         return scan_table(spark, database, table).columns
     except Py4JJavaError as error:
         # Errors of SQL state class 42 are about the statement, as opposed to the connection.
-        cause = error.java_exception
-        is_sql = is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException")
-        if is_sql and (cause.getSQLState() or "").startswith("42"):
+        cause, gateway = error.java_exception, spark.sparkContext._gateway
+        while cause and not is_instance_of(gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        if cause and (cause.getSQLState() or "").startswith("42"):
             return None
         raise
 

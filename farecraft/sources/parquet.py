@@ -84,7 +84,8 @@ class ParquetTable:
         self._commit(rows.selectExpr(*self.layout.casts, *digest), label)
         recent = self._live_commits()[-self.COMPACT_AFTER :] if self.layout.dated_by else []
         if len(recent) == self.COMPACT_AFTER and len({c.number - c.first for c in recent}) == 1:
-            self.append(self._scan(recent), f"{_MERGED}-{recent[0].first}-to-{recent[-1].number}")
+            merged = self._scan(recent).hint("rebalance", "month")
+            self.append(merged, f"{_MERGED}-{recent[0].first}-to-{recent[-1].number}")
 
     def adopt(self, written: str, label: str) -> None:
         """Append the undated rows in a folder of Parquet files, if it exists, by moving it here."""

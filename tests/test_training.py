@@ -16,7 +16,7 @@ from farecraft.schemas import MODEL_WEIGHTS, USER_FLIGHT_RECORDS, USER_PREFERENC
 from farecraft.sources.catalog import Warehouse, read_table
 from farecraft.sources.models import load_model, persist_model
 from tests.dense_model import DenseModel
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 PAIR_TABLES = (USER_PREFERENCE, USER_FLIGHT_RECORDS)
 
