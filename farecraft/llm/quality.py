@@ -53,11 +53,11 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.13
+    max_char_distance: float = 0.12
     max_word_distance: float = 0.27
     min_chars_compared: int = 40
     min_words_compared: int = 50
-    char_allowance: float = 8.0
+    char_allowance: float = 6.0
     word_allowance: float = 1.5
 
 
@@ -84,9 +84,14 @@ class _Texts:
         return np.bincount(owners, weights, self.rows).astype(np.int64)
 
     def char_histograms(self, classes: np.ndarray) -> np.ndarray:
+        """A run of digits counts once: a table of numbers is suspect, but one long number is not."""
         owners = np.repeat(np.arange(self.rows), pc.utf8_length(self.texts).to_numpy())
         kinds = classes[code_points("".join(self.texts.to_pylist()))]
-        return histograms(owners, kinds, self.rows, _CLASSES)
+        counts, digits = histograms(owners, kinds, self.rows, _CLASSES), kinds == CharacterClass.DIGIT
+        further = np.flatnonzero(digits[1:] & digits[:-1])
+        further = further[owners[further] == owners[further + 1]]
+        counts[:, CharacterClass.DIGIT] -= self.per_text(owners[further])
+        return counts
 
     def word_histograms(self, common: Sequence[str]) -> np.ndarray:
         bins = pc.index_in(self.terms, pa.array(common, self.terms.type)).fill_null(len(common))
