@@ -59,14 +59,14 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[s
     return stored.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES // 8) -> DataFrame:
-    """Compute and measure a table, and mark it for broadcast only if it proves small.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast if it is within the session's limit.
 
     Adaptive execution would come to the same choice, but only after shuffling the other side.
     """
-    table = checkpointed(table)
-    size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASH
-    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes else table
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    table, size = checkpointed(table), F.octet_length(F.to_json(F.struct("*")))
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= limit else table
 
 
 def even_parts(rows: DataFrame, id_column: str, parts: int) -> list[DataFrame]:
