@@ -59,7 +59,9 @@ def running_totals(numbers: Column) -> Column:
         totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
         bases = F.slice(_sums_from(F.lit(0), totals), 1, F.size(parts))
         return F.flatten(
-            F.zip_with(bases, parts, lambda base, part: F.slice(_sums_from(base, part), 2, _STRETCH))
+            F.zip_with(
+                bases, parts, lambda base, part: F.slice(_sums_from(base, part), 2, _STRETCH)
+            )
         )
 
     return bind(bind(numbers, stretches), summed)

@@ -142,7 +142,9 @@ def train_language_model(
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sample = _training_sample(usable, max_training_rows, seed)
-    vectors = np.frombuffer(b"".join(sample["examples"].to_pylist()), np.float16).reshape(-1, _WIDTH)
+    vectors = np.frombuffer(
+        b"".join(sample["examples"].to_pylist()), np.float16
+    ).reshape(-1, _WIDTH)
     lettered = vectors.any(axis=1)
     vectors = vectors[lettered].astype(np.float32)
     langs = np.repeat(sample["lang"].to_pylist(), 2)[lettered]
@@ -153,7 +155,9 @@ def train_language_model(
         members.setdefault(family_of.get(language, language), []).append(language)
 
     def duels(languages: Sequence[str]) -> np.ndarray:
-        pairs = [(first, np.isin(langs, (first, other))) for first, other in combinations(languages, 2)]
+        pairs = [
+            (first, np.isin(langs, (first, other))) for first, other in combinations(languages, 2)
+        ]
         machines = [fit_svm(vectors[rows], langs[rows] == first) for first, rows in pairs]
         return np.array(machines, np.float32).reshape(-1, _WIDTH)
 
@@ -179,7 +183,9 @@ def _predict(vector: np.ndarray, model: LanguageModel) -> tuple[str, float, str
 
 
 def _identify(texts: pa.Array, model: LanguageModel, classes: np.ndarray) -> pa.StructArray:
-    langs, scores, families = zip(*(_predict(_features(t, classes), model) for t in texts.to_pylist()))
+    langs, scores, families = zip(
+        *(_predict(_features(t, classes), model) for t in texts.to_pylist())
+    )
     return records(
         lang_pred=pa.array(langs), score=pa.array(scores), family=pa.array(families, pa.string())
     )

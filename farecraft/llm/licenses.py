@@ -45,7 +45,9 @@ class LicenseModel:
 
 
 def _tokens(paragraph: Column | str) -> Column:
-    return matches(F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), r"[\p{L}\p{N}]+")
+    return matches(
+        F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens")), r"[\p{L}\p{N}]+"
+    )
 
 
 def _grams(tokens: Column) -> Column:
@@ -78,7 +80,9 @@ def labelled_paragraphs(
     The prose is up to ``max_background`` paragraphs from as many of the documents. It shows the
     classifier what ``unknown`` looks like in this corpus, so anything legal-sounding is left out.
     """
-    given = [{"family": family, "paragraph": words} for family, words in notices or standard_notices()]
+    given = [
+        {"family": family, "paragraph": words} for family, words in notices or standard_notices()
+    ]
     legal = "(?i)licen[cs]|right|permi|public domain|distribut|reproduc|prohibit| under "
     background = (
         bounded_sample(docs, text, max_background, seed)
@@ -88,7 +92,9 @@ def labelled_paragraphs(
         .limit(max_background)
         .select(F.lit(UNKNOWN), "paragraph")
     )
-    return constant_table(docs.sparkSession, given, "family string, paragraph string").union(background)
+    return constant_table(
+        docs.sparkSession, given, "family string, paragraph string"
+    ).union(background)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -221,27 +227,35 @@ def find_licenses(
 
     Columns: the document's ``key``, the ``paragraph``'s number from 0, ``family``, ``probability``,
     ``similarity`` (the largest share of one of the family's templates that the paragraph contains)
-    and whether that makes it ``confirmed``. Null and empty texts have no rows, and repeated rows are
-    reported once.
+    and whether that makes it ``confirmed``. Null and empty texts have no rows, and repeated rows
+    are reported once.
     """
     paragraphs = docs.select(document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     paragraphs = paragraphs.select("key", F.posexplode(F.split("text", paragraph_break))).select(
         "key", F.col("pos").alias("paragraph"), _tokens("col").alias("tokens")
     )
     rows = [
-        {"label": label, "family": family, "templates": [t for of, t in model.templates if of == label]}
+        {
+            "label": label,
+            "family": family,
+            "templates": [t for of, t in model.templates if of == label],
+        }
         for label, family in enumerate(model.classes)
         if family != UNKNOWN
     ]
     fields = "label int, family string, templates array<array<int>>"
     families = F.broadcast(constant_table(docs.sparkSession, rows, fields))
-    shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "features")) / F.size(t))
+    shares = F.transform(
+        "templates", lambda t: F.size(F.array_intersect(t, "features")) / F.size(t)
+    )
     return (
         _classified(paragraphs, model)
         .select("*", F.posexplode("chances").alias("label", "probability"))
         .where(F.col("probability") >= min_probability)
         .join(families, "label")
-        .select("key", "paragraph", "family", "probability", F.array_max(shares).alias("similarity"))
+        .select(
+            "key", "paragraph", "family", "probability", F.array_max(shares).alias("similarity")
+        )
         .withColumn("confirmed", F.col("similarity") >= min_similarity)
     )
 
@@ -260,7 +274,12 @@ def scan_licenses(
     summary = found.groupBy("key").agg(
         F.max(details).alias("best"), F.sort_array(F.collect_set("family")).alias("licenses")
     )
-    scanned = attach(docs, document_key(id_column, text), summary.select("key", "best.*", "licenses"))
+    scanned = attach(
+        docs, document_key(id_column, text), summary.select("key", "best.*", "licenses")
+    )
     return scanned.withColumns(
-        {"license": F.coalesce("license", F.lit(UNKNOWN)), "licenses": F.coalesce("licenses", F.array())}
+        {
+            "license": F.coalesce("license", F.lit(UNKNOWN)),
+            "licenses": F.coalesce("licenses", F.array()),
+        }
     )

@@ -5,7 +5,8 @@ three scalars, those bits give an unbiased estimate of any inner product and a b
 A vector is scored exactly only if its bound leaves it a chance of being among the nearest.
 
 Queries and index are cut into blocks by id, and each pair of blocks is one unit of work that passes
-on only its best few per query. A crowd of equal vectors therefore burdens no task more than another.
+on only its best few per query. A crowd of equal vectors therefore burdens no task more than
+another.
 """
 
 import math
@@ -102,8 +103,9 @@ def build_index(
 ) -> BitIndex:
     """Encode every usable vector.
 
-    Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a null
-    or non-finite number. Repeated ids count once. Vectors of each length form an index of their own.
+    Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a
+    null or non-finite number. Repeated ids count once. Vectors of each length form an index of
+    their own.
     """
     vectors = checkpointed(usable_vectors(rows, id_column, vector))
     means = (
@@ -126,7 +128,9 @@ def build_index(
                 own = batch.filter(pc.equal(lengths, length))
                 yield _encoded(own, centres[length], rotations[length])
 
-    encoded = vectors.mapInArrow(encode, f"id long, vector {dict(vectors.dtypes)['vector']}, {_CODES}")
+    encoded = vectors.mapInArrow(
+        encode, f"id long, vector {dict(vectors.dtypes)['vector']}, {_CODES}"
+    )
     return BitIndex(encoded, centres, {length: count for length, count, _ in means}, seed)
 
 
@@ -157,11 +161,15 @@ def _search_block(
         return np.where(query_ids[rows] == ids[columns], -np.inf, exact)
 
     found, probes = [], min(4 * k + 1, len(ids))
-    for part in np.array_split(np.arange(len(queries)), 1 + len(queries) * len(ids) // _CELLS_AT_ONCE):
+    for part in np.array_split(
+        np.arange(len(queries)), 1 + len(queries) * len(ids) // _CELLS_AT_ONCE
+    ):
         estimates = (rotated[part] @ signs.T) * scale + shift
         # The true scores of the likeliest few set the bar that the others' bounds must reach.
         likeliest = np.argpartition(estimates, -probes, axis=1)[:, -probes:]
-        probed = np.sort(cosines(part.repeat(probes), likeliest.ravel()).reshape(-1, probes), axis=1)
+        probed = np.sort(
+            cosines(part.repeat(probes), likeliest.ravel()).reshape(-1, probes), axis=1
+        )
         bar = probed[:, -min(k, probes)] - units[part] @ centre - 1e-5
         hopeful = estimates + reach[part, None] * slack >= bar[:, None]
         np.put_along_axis(hopeful, likeliest, True, axis=1)
@@ -211,7 +219,9 @@ def nearest_neighbours(
         partners = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
         return rows.withColumns(placed).withColumn(other, partners).groupBy("length", *blocks)
 
-    centres, search = index.centres, partial(_search_block, seed=index.seed, k=k, confidence=confidence)
+    centres, search = index.centres, partial(
+        _search_block, seed=index.seed, k=k, confidence=confidence
+    )
     nothing = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def meet(own: pa.Table, held: pa.Table) -> pa.Table:

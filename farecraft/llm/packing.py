@@ -47,7 +47,8 @@ def best_fit(
 
     Open bins are tuples (residual, number, source bitmap, cluster bitmap) in residual order. The
     search starts at the first with enough room and goes on through its successors. Bins that hold
-    the current cluster are parked while its pieces last, so a flood of copies passes each only once.
+    the current cluster are parked while its pieces last, so a flood of copies passes each only
+    once.
     """
     source_bits = {source: 1 << bit for bit, source in enumerate(dict.fromkeys(sources))}
     shared = [cluster for cluster, count in Counter(clusters).items() if count > 1]
@@ -62,7 +63,9 @@ def best_fit(
     for length, source, cluster in zip(lengths, sources, clusters):
         while parked and cluster != current:
             insort(bins, parked.pop())
-        source_bit, cluster_bit, current = source_bits[source], cluster_bits.get(cluster, 0), cluster
+        source_bit, cluster_bit, current = source_bits[source], cluster_bits.get(
+            cluster, 0
+        ), cluster
         at = bisect_left(bins, (length,))
         while at < len(bins):
             _, _, held_sources, held_clusters = bins[at]
@@ -102,7 +105,8 @@ def place_documents(
     """Decide where every token goes. Only these four narrow values are read and shuffled.
 
     Returns a row per piece: ``doc_id`` (the ``identity``), ``source``, ``cluster``, ``copy``,
-    ``piece``, its ``start`` and ``length`` in the document, and its ``bin_id`` and ``offset`` there.
+    ``piece``, its ``start`` and ``length`` in the document, and its ``bin_id`` and ``offset``
+    there.
 
     Repeated rows are all placed and numbered by ``copy``. Null is a source like any other, and a
     document without a cluster conflicts only with its own copies. A document whose size is null or
@@ -118,7 +122,9 @@ def place_documents(
     distinct = checkpointed(described.groupBy(*described.columns).count())
     piece_count = F.greatest(F.ceil(F.col("size") / rules.capacity), F.lit(1))
     total = distinct.agg(F.sum(piece_count * F.col("count"))).first()[0] or 1
-    pieces = _numbered_up_to(_numbered_up_to(distinct, F.col("count"), "copy"), piece_count, "piece")
+    pieces = _numbered_up_to(
+        _numbered_up_to(distinct, F.col("count"), "copy"), piece_count, "piece"
+    )
     start = F.col("piece") * rules.capacity
     pieces = pieces.select(
         *("doc_id", "source", "cluster", "copy", "piece"),
@@ -131,10 +137,14 @@ def place_documents(
     dealt = pieces.withColumns({"lot": lot, "clan": clan, "shard": shard})
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("clan", "ascending"), ("lot", "ascending")])
+        table = table.sort_by(
+            [("length", "descending"), ("clan", "ascending"), ("lot", "ascending")]
+        )
         empty = table["length"].to_numpy() == 0
         filled = table.slice(0, np.count_nonzero(~empty))
-        placed = best_fit(*(filled[name].to_pylist() for name in ("length", "source", "clan")), rules)
+        placed = best_fit(
+            *(filled[name].to_pylist() for name in ("length", "source", "clan")), rules
+        )
         places = np.zeros((len(table), 2), np.int64)
         places[~empty] = np.fromiter(placed, (np.int64, 2))
         bin_ids = table["shard"].to_numpy() * _BINS_PER_SHARD + places[:, 0]

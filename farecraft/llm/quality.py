@@ -46,9 +46,9 @@ class QualityRules:
     """The limits. Distances run from 0 to 1.
 
     A distance is only taken of a text with ``min_chars_compared`` characters, or
-    ``min_words_compared`` words. Above those guards, a squared limit is widened by a multiple of the
-    divergence that chance alone gives a text of that length. The multiple is larger for characters,
-    which come in bursts: one number or address should not sink a short text.
+    ``min_words_compared`` words. Above those guards, a squared limit is widened by a multiple of
+    the divergence that chance alone gives a text of that length. The multiple is larger for
+    characters, which come in bursts: one number or address should not sink a short text.
     """
 
     min_words: int = 10
@@ -87,7 +87,9 @@ class _Texts:
         """A run of digits counts once: a table of numbers is suspect, but one long number is not."""
         owners = np.repeat(np.arange(self.rows), pc.utf8_length(self.texts).to_numpy())
         kinds = classes[code_points("".join(self.texts.to_pylist()))]
-        counts, digits = histograms(owners, kinds, self.rows, _CLASSES), kinds == CharacterClass.DIGIT
+        counts, digits = histograms(
+            owners, kinds, self.rows, _CLASSES
+        ), kinds == CharacterClass.DIGIT
         further = np.flatnonzero(digits[1:] & digits[:-1])
         further = further[owners[further] == owners[further + 1]]
         counts[:, CharacterClass.DIGIT] -= self.per_text(owners[further])
@@ -226,7 +228,9 @@ def fit_references(
             _shares(np.array(char_steps)).tolist(),
             _shares(np.array([*word_steps[: len(common[name])], word_steps[-1]])).tolist(),
         )
-        for name, char_steps, word_steps in sorted(bounded_rows(centres, MAX_LANGUAGES, "languages"))
+        for name, char_steps, word_steps in sorted(
+            bounded_rows(centres, MAX_LANGUAGES, "languages")
+        )
         if name in common
     ]
 

@@ -113,7 +113,9 @@ def secrets_found(spark: SparkSession, source: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     docs, kinds = read_documents(spark, source), secret_scan.PATTERN_KINDS
     model = secret_scan.train_secret_model(secret_scan.labelled_samples(docs))

@@ -102,7 +102,9 @@ def labelled_samples(
 
     def key(alphabet: Column) -> Column:
         def character(place: Column) -> Column:
-            return alphabet.substr(drawn((0, 2**30), "at", place) % F.length(alphabet) + 1, F.lit(1))
+            return alphabet.substr(
+                drawn((0, 2**30), "at", place) % F.length(alphabet) + 1, F.lit(1)
+            )
 
         return F.array_join(F.transform(F.sequence(F.lit(1), drawn((20, 44), "n")), character), "")
 
@@ -193,8 +195,8 @@ def secret_spans(text: Column | str, model: SecretModel) -> Column:
     """A text's secrets as structs (``start``, ``end``, ``kind``, ``secret_start``).
 
     Positions count code points from 0, ends excluded. Spans come by start, then in the order of
-    ``KINDS``. Those of one kind never overlap, and a ``random`` span that merely repeats a pattern's
-    secret is left out. An ``assign`` span is the whole assignment, with the value from
+    ``KINDS``. Those of one kind never overlap, and a ``random`` span that merely repeats a
+    pattern's secret is left out. An ``assign`` span is the whole assignment, with the value from
     ``secret_start`` on. A null or empty text has no spans.
     """
     text = or_empty(text)
@@ -204,7 +206,9 @@ def secret_spans(text: Column | str, model: SecretModel) -> Column:
         return F.when(length >= MIN_ASSIGNED_LENGTH, length)
 
     def random(token: Column) -> Column:
-        needed = F.greatest((F.length(token) - 1) * model.min_ratio_per_step, F.lit(model.min_ratio))
+        needed = F.greatest(
+            (F.length(token) - 1) * model.min_ratio_per_step, F.lit(model.min_ratio)
+        )
         return F.when(log_likelihood_ratio(token, model) >= needed, F.length(token))
 
     def secrets(spans: Column) -> Column:
@@ -246,7 +250,9 @@ def masked(text: Column, spans: Column, mask: str) -> Column:
         )
 
         def uncovered(characters: Column) -> Column:
-            return F.transform(gaps, lambda g: F.array_join(F.slice(characters, g[0] + 1, g[1]), ""))
+            return F.transform(
+                gaps, lambda g: F.array_join(F.slice(characters, g[0] + 1, g[1]), "")
+            )
 
         changed = F.array_join(bind(F.split(text, ""), uncovered), mask)
         return F.when(F.size(found) > 0, changed).otherwise(text)

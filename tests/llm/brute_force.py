@@ -32,7 +32,9 @@ def components(prints: dict[int, int], radius: int) -> dict[int, int]:
         found.setdefault(first, first)
         while frontier:
             own = prints[frontier.pop()]
-            near = [i for i, p in prints.items() if i not in found and (p ^ own).bit_count() <= radius]
+            near = [
+                i for i, p in prints.items() if i not in found and (p ^ own).bit_count() <= radius
+            ]
             found.update(dict.fromkeys(near, first))
             frontier += near
     return found
@@ -78,7 +80,9 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list, by
         for at in range(len(data) - length + 1):
             if seen[data[at : at + length]] > 1:
                 gone[at : at + length] = True
-        runs = [list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed
+        ]
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results

@@ -36,14 +36,18 @@ def prose(seed: int, words: int = 120, lang: str = "en") -> str:
         return draw.choice(frequent) if draw.random() < 0.35 else invented
 
     sentences = (" ".join(word() for _ in range(min(10, words - at))) for at in range(0, words, 10))
-    return "".join(f"{sentence.capitalize()}.{draw.choice('   \n')}" for sentence in sentences).strip()
+    return "".join(
+        f"{sentence.capitalize()}.{draw.choice('   \n')}" for sentence in sentences
+    ).strip()
 
 
 def odd_rows() -> list[dict]:
     """Nulls in every column, empty and very long texts, repeated rows and a reused id."""
     texts = [None, "", " \t\n\v\f\r", "one", "É é \x1c𝔘\x00  x", "12 34 !", "a" * 9000]
     texts += [prose(1, 30_000), prose(2), prose(2), "ab " * 400]
-    rows = [{"doc_id": n, "text": text, "lang": "en", "source": "web"} for n, text in enumerate(texts)]
+    rows = [
+        {"doc_id": n, "text": text, "lang": "en", "source": "web"} for n, text in enumerate(texts)
+    ]
     repeated = {"doc_id": 20, "text": prose(3), "lang": "en", "source": "books"}
     return [
         *rows,

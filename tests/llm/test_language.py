@@ -23,7 +23,9 @@ def test_held_out_documents_are_recognised(spark, small):
     predicted = corpus.listed(queries.languages(spark, small))
     assert len(predicted) == len(truth) and all(0 <= row["score"] <= 1 for row in predicted)
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 5 == 0) for r in predicted)
-    assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in predicted if r["held_out"]]) > 0.98
+    assert np.mean(
+        [r["lang_pred"] == truth[r["doc_id"]] for r in predicted if r["held_out"]]
+    ) > 0.98
 
 
 def test_relatives_are_told_apart_within_their_family_even_in_short_texts(spark):
@@ -51,7 +53,9 @@ def test_odd_rows_are_predicted_from_their_whole_text_or_left_undetermined(spark
     predicted = corpus.listed(language.identify_languages(docs, model))
     assert len(predicted) == len(rows) and corpus.keeps_clashing_columns(predicted)
     for row in predicted:
-        assert (row["lang_pred"] != "und") == any(map(str.isalpha, row["text"] or "")) == (row["score"] > 0)
+        assert (row["lang_pred"] != "und") == any(map(str.isalpha, row["text"] or "")) == (
+            row["score"] > 0
+        )
         assert row["doc_id"] != 99 or row["lang_pred"] == "fr"
     # These bytes are deliberately not UTF-8.
     broken = spark.range(1).select(F.unhex(F.lit("FF20C3")).cast("string").alias("text"))

@@ -39,7 +39,9 @@ def test_stored_notices_are_found_without_python_on_the_executors(spark, small):
     scanned = queries.document_licenses(spark, small)
     found = {row["doc_id"]: row["licenses"] for row in corpus.listed(scanned)}
     assert found == {
-        row["doc_id"]: ",".join(family for family, mark in STORED_NOTICES.items() if mark in row["text"])
+        row["doc_id"]: ",".join(
+            family for family, mark in STORED_NOTICES.items() if mark in row["text"]
+        )
         for row in corpus.stored(small)
     }
     assert corpus.is_native(scanned)
@@ -51,7 +53,9 @@ def test_unseen_wordings_are_classified(spark, model):
 
 
 def test_a_prediction_that_no_template_supports_is_not_confirmed(spark, model):
-    docs = corpus.documents(spark, ["Binary forms, following conditions, must retain, without modification."])
+    docs = corpus.documents(
+        spark, ["Binary forms, following conditions, must retain, without modification."]
+    )
     (found,) = licenses.find_licenses(docs, model).collect()
     assert found.family == "BSD" and found.similarity < 0.5 and not found.confirmed
 
@@ -64,6 +68,8 @@ def test_odd_rows_each_get_the_families_of_all_their_paragraphs(spark, model):
     assert len(scanned) == len(rows) and corpus.keeps_clashing_columns(scanned)
     for row in scanned:
         assert row["licenses"] == (["MIT", "proprietary"] if row["text"] == both else [])
-        assert (row["license"] == "unknown") == (row["probability"] is None) == (not row["licenses"])
+        assert (row["license"] == "unknown") == (row["probability"] is None) == (
+            not row["licenses"]
+        )
     assert len({row["probability"] for row in scanned}) == 2
     assert licenses.scan_licenses(docs.limit(0), model).count() == 0

@@ -26,14 +26,18 @@ def is_allowed(pieces: list[tuple], rules: PackingRules) -> bool:
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.integers(1, 12), st.sampled_from(["a", "b", "c", None]), st.integers(0, 6))),
+    st.lists(
+        st.tuples(st.integers(1, 12), st.sampled_from(["a", "b", "c", None]), st.integers(0, 6))
+    ),
     st.sampled_from([None, 1, 2]),
     st.sampled_from([(), [("a", None)], [("b", "b"), ("c", "absent")]]),
 )
 def test_the_successor_search_chooses_as_a_scan_of_all_bins_does(pieces, max_sources, kept_apart):
     rules, bins, expected = PackingRules(12, max_sources, kept_apart), [[] for _ in pieces], []
     for piece in pieces:
-        fills = [sum(p[0] for p in held) if is_allowed([*held, piece], rules) else -1 for held in bins]
+        fills = [
+            sum(p[0] for p in held) if is_allowed([*held, piece], rules) else -1 for held in bins
+        ]
         expected.append((fills.index(max(fills)), max(fills)))
         bins[expected[-1][0]].append(piece)
     columns = [[piece[field] for piece in pieces] for field in range(3)]
@@ -68,7 +72,9 @@ def test_a_hot_source_and_cluster_are_packed_alike_under_any_partitioning(spark)
         "cluster": F.when(number % 3 == 1, -1).otherwise(number),
     }
     first, second = (
-        packing.place_documents(spark.range(0, 3000, 1, parts), rules, shard_pieces=500, **described)
+        packing.place_documents(
+            spark.range(0, 3000, 1, parts), rules, shard_pieces=500, **described
+        )
         for parts in (1, 7)
     )
     assert_same_rows(first, second)

@@ -17,8 +17,12 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
         # The credential is made up for this test.
         104: f"{corpus.prose(52)} password = hunter22 {corpus.prose(53)}",
     }
-    rows = [{"doc_id": n, "text": text, "lang": "en", "source": "web"} for n, text in planted.items()]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, [*corpus.odd_rows(), *rows]), "kept")
+    rows = [
+        {"doc_id": n, "text": text, "lang": "en", "source": "web"} for n, text in planted.items()
+    ]
+    docs = corpus.with_clashing_columns(
+        corpus.documents(spark, [*corpus.odd_rows(), *rows]), "kept"
+    )
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -36,7 +40,10 @@ def test_every_stage_acts_on_what_the_one_before_has_kept(spark, tmp_path):
     assert changed["n_chars"] == len(changed["text"])
     assert all(row in masked for row in mixed) and ids(mixed)[-7] == 3
     assert corpus.keeps_clashing_columns(mixed)
-    words = [Counter(w for row in side for w in brute_force.words(row["text"])) for side in (mixed, packed)]
+    words = [
+        Counter(w for row in side for w in brute_force.words(row["text"]))
+        for side in (mixed, packed)
+    ]
     assert words[0] == words[1]
 
 

@@ -19,7 +19,9 @@ def test_the_distance_runs_from_zero_for_equal_shares_to_one_for_disjoint_ones()
 def test_stored_documents_get_exact_counts_and_verdicts_that_follow_their_labels(spark, small):
     judged = {row["doc_id"]: row for row in corpus.listed(queries.quality_verdicts(spark, small))}
     for row in corpus.stored(small):
-        assert tuple(map(judged[row["doc_id"]].get, COUNTS)) == brute_force.quality_counts(row["text"])
+        assert tuple(
+            map(judged[row["doc_id"]].get, COUNTS)
+        ) == brute_force.quality_counts(row["text"])
     kept = {0: [], 1: []}
     for label in corpus.stored(small, "labels"):
         if not judged[label["doc_id"]]["base_failed"]:

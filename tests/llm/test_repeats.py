@@ -46,7 +46,9 @@ def test_induced_sorting_gives_the_order_and_prefixes_of_plain_sorting(
     strings = [*strings, strings[0][1:] * 2]
     text = np.array([symbol for string in strings for symbol in (*string, 0)], np.uint16)
     with Scratch(str(tmp_path_factory.getbasetemp()), *allowance) as scratch:
-        found = [pair for block in sorted_suffixes(text, 10, depth, scratch) for pair in zip(*block[1:])]
+        found = [
+            pair for block in sorted_suffixes(text, 10, depth, scratch) for pair in zip(*block[1:])
+        ]
     assert found == brute_force.suffix_order(strings, depth)
 
 
@@ -68,28 +70,39 @@ def test_stored_documents_lose_exactly_their_repeated_bytes(spark, tiny):
     expected = [
         (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans))
         + (hashlib.sha256(kept).hexdigest(),)
-        for row, (spans, kept) in zip(rows, brute_force.without_repeats([r["text"] for r in rows], 200))
+        for row, (spans, kept) in zip(
+            rows, brute_force.without_repeats([r["text"] for r in rows], 200)
+        )
     ]
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_same_rows(queries.repeated_passages(spark, tiny), expected)
 
 
 @pytest.mark.parametrize("min_bytes, shard_bytes", [(200, 10_000), (21, 2**16)])
-def test_odd_rows_and_a_passage_that_overflows_a_shard_are_handled_exactly(spark, min_bytes, shard_bytes):
+def test_odd_rows_and_a_passage_that_overflows_a_shard_are_handled_exactly(
+    spark, min_bytes, shard_bytes
+):
     draw, passage, other = random.Random(0), corpus.prose(8, 90, "fr"), corpus.prose(9)
-    texts = [corpus.prose(100 + n, 30) + passage[: draw.randint(150, 400)] + str(n) for n in range(150)]
+    texts = [
+        corpus.prose(100 + n, 30) + passage[: draw.randint(150, 400)] + str(n) for n in range(150)
+    ]
     texts += [f"<{other[:min_bytes]}>", other[:min_bytes], *[other[300 : 299 + min_bytes]] * 2]
     texts += [f"é{other[500:]}è", f"©{other[500:]}é"]
     texts += [f"<{(f'{n}:' + 'x' * n) * 400:.{min_bytes + n + n % 9}}>" for n in range(70)]
     rows = corpus.as_table([*corpus.odd_rows(), *texts]).to_pylist()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "kept")
-    cleaned = repeats.remove_repeats(docs, min_bytes=min_bytes, shard_bytes=shard_bytes, memory_bytes=9000)
+    cleaned = repeats.remove_repeats(
+        docs, min_bytes=min_bytes, shard_bytes=shard_bytes, memory_bytes=9000
+    )
     cleaned = corpus.listed(cleaned.withColumn("left", repeats.kept_text()))
     assert corpus.keeps_clashing_columns(cleaned)
     assert all(row["left"] == row["kept"].decode(errors="replace") for row in cleaned)
     expected = brute_force.without_repeats([row["text"] for row in rows], min_bytes)
     assert_same_rows(
-        [(r["doc_id"], [tuple(span.values()) for span in r["removed"]], r["kept"]) for r in cleaned],
+        [
+            (r["doc_id"], [tuple(span.values()) for span in r["removed"]], r["kept"])
+            for r in cleaned
+        ],
         [(row["doc_id"], *result) for row, result in zip(rows, expected)],
     )
 

@@ -26,9 +26,13 @@ def test_stored_secrets_are_found_without_python_on_the_executors(spark, small):
     scanned = queries.secrets_found(spark, small)
     found = {row.pop("doc_id"): tuple(row.values()) for row in corpus.listed(scanned)}
     for row in corpus.stored(small):
-        listed = ",".join(":".join(map(str, span)) for span in brute_force.pattern_spans(row["text"]))
+        listed = ",".join(
+            ":".join(map(str, span)) for span in brute_force.pattern_spans(row["text"])
+        )
         counts = map(listed.count, secret_scan.PATTERN_KINDS)
-        assert found[row["doc_id"]] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert found[row["doc_id"]] == (
+            *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        )
     assert any(row[0] for row in found.values()) and corpus.is_native(scanned)
 
 
@@ -37,12 +41,21 @@ def test_patterns_are_located_in_code_points_in_odd_and_crowded_texts(spark, mod
     parts += ["AKIA", "ABCD1234", "0123456789ab", "secret=", "toKen="]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)]
-    texts += ["token=token = abcdefg", "𝔘 password: hunter22 " * 3000, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, [*corpus.odd_rows(), *texts]), "secrets")
+    texts += [
+        "token=token = abcdefg",
+        "𝔘 password: hunter22 " * 3000,
+        "AKIA" + "Z" * 15,
+        "AKIA" + "Z" * 16,
+    ]
+    docs = corpus.with_clashing_columns(
+        corpus.documents(spark, [*corpus.odd_rows(), *texts]), "secrets"
+    )
     scanned = corpus.listed(secret_scan.find_secrets(docs, model))
     assert len(scanned) == docs.count() and corpus.keeps_clashing_columns(scanned)
     for row in scanned:
-        assert [s for s in spans_of(row) if s[0] != "random"] == brute_force.pattern_spans(row["text"])
+        assert [
+            s for s in spans_of(row) if s[0] != "random"
+        ] == brute_force.pattern_spans(row["text"])
 
 
 def test_unseen_random_strings_are_told_from_identifiers(spark, model):
@@ -52,7 +65,9 @@ def test_unseen_random_strings_are_told_from_identifiers(spark, model):
         usr/share/documentation/examples getElementsByClassName 12345678901234567890123
         quarterly-report-2024-final-draft counterrevolutionaries convertUtf8ToBase64String""".split()
     docs = corpus.documents(spark, [f"é {token}." for token in keys + ordinary])
-    found = {r["text"][2:-1]: spans_of(r) for r in corpus.listed(secret_scan.find_secrets(docs, model))}
+    found = {
+        r["text"][2:-1]: spans_of(r) for r in corpus.listed(secret_scan.find_secrets(docs, model))
+    }
     assert sum(found[key] == [("random", 2, 2 + len(key))] for key in keys) >= 196
     assert not [token for token in ordinary if found[token]]
 
@@ -69,11 +84,15 @@ def test_overlapping_secrets_get_one_mask_and_other_text_stays(spark, model):
 
 
 def test_without_usable_samples_the_model_adds_nothing(spark):
-    samples = spark.createDataFrame([(None, True), ("abc", None)], "sample string, is_secret boolean")
+    samples = spark.createDataFrame(
+        [(None, True), ("abc", None)], "sample string, is_secret boolean"
+    )
     assert not any(secret_scan.train_secret_model(samples).ratios)
 
 
 def test_running_totals_carry_on_from_stretch_to_stretch(spark):
     lengths = spark.createDataFrame([(n,) for n in (0, 1, 256, 257, 700)], "n int")
-    for count, totals in lengths.select("n", running_totals(F.array_repeat(F.lit(2), "n"))).collect():
+    for count, totals in lengths.select(
+        "n", running_totals(F.array_repeat(F.lit(2), "n"))
+    ).collect():
         assert totals == list(range(2, 2 * count + 1, 2))

@@ -25,7 +25,9 @@ def test_no_link_is_lost_between_buckets_slabs_or_tiles(spark, monkeypatch, radi
     draw, prints = random.Random(radius), [0, 2**64 - 1]
     for _ in range(900):
         near = draw.choice([prints[0], prints[-1], draw.getrandbits(64)])
-        prints.append(near ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, radius + 1))))
+        prints.append(
+            near ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, radius + 1)))
+        )
     monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
     docs = corpus.documents(spark, [str(bits - (bits >> 63 << 64)) for bits in prints])
     groups = simhash.near_duplicate_groups(docs, radius=radius, slab_rows=slab_rows)
@@ -45,17 +47,23 @@ def test_some_mask_ignores_any_four_differing_bits(buckets):
 def test_a_long_chain_and_a_hub_are_joined_across_tasks(spark, configure, monkeypatch):
     configure(UNCOALESCED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     monkeypatch.setattr(components, "_LINKS_AT_ONCE", 30)
-    links = spark.range(1, 600).selectExpr("if(id < 300, id, 1000) node", "if(id < 300, id - 1, id) parent")
+    links = spark.range(1, 600).selectExpr(
+        "if(id < 300, id, 1000) node", "if(id < 300, id - 1, id) parent"
+    )
     expected = [(n, 0) for n in range(1, 300)] + [(n, 300) for n in (*range(301, 600), 1000)]
     assert_same_rows(components.connected_components(links), expected)
 
 
 def test_odd_rows_each_keep_a_row_and_one_of_each_group_stays(spark):
     rows = corpus.odd_rows()
-    docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "fingerprint", "component_id")
+    docs = corpus.with_clashing_columns(
+        corpus.documents(spark, rows), "fingerprint", "component_id"
+    )
     prints = [brute_force.fingerprint(row.get("text")) for row in rows]
     smallest = {
-        bits: min((r["doc_id"] for r, p in zip(rows, prints) if p == bits and "doc_id" in r), default=None)
+        bits: min(
+            (r["doc_id"] for r, p in zip(rows, prints) if p == bits and "doc_id" in r), default=None
+        )
         for bits in prints
     }
     grouped = corpus.listed(simhash.near_duplicate_groups(docs))
@@ -65,7 +73,9 @@ def test_odd_rows_each_keep_a_row_and_one_of_each_group_stays(spark):
     )
     kept = corpus.listed(simhash.drop_near_duplicates(docs))
     assert list(kept[0]) == docs.columns and corpus.keeps_clashing_columns(grouped + kept)
-    assert_same_rows([(brute_force.fingerprint(r["text"]), r["doc_id"]) for r in kept], [*smallest.items()])
+    assert_same_rows(
+        [(brute_force.fingerprint(r["text"]), r["doc_id"]) for r in kept], [*smallest.items()]
+    )
 
 
 def test_no_documents_give_no_groups(spark):

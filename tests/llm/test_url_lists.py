@@ -11,7 +11,9 @@ ENTRIES = "list_name string, pattern string, action string, listed_at timestamp,
 
 
 def at(minutes: int | None) -> datetime | None:
-    return None if minutes is None else datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+    return None if minutes is None else datetime(
+        2024, 1, 1, tzinfo=UTC
+    ) + timedelta(minutes=minutes)
 
 
 def entries(spark, rows: list[tuple]):
@@ -19,7 +21,9 @@ def entries(spark, rows: list[tuple]):
 
 
 def captures(spark, rows: list[tuple]):
-    return spark.createDataFrame([(u, at(t)) for u, t, *_ in rows], "url string, fetched_at timestamp")
+    return spark.createDataFrame(
+        [(u, at(t)) for u, t, *_ in rows], "url string, fetched_at timestamp"
+    )
 
 
 def replayed(history: list[tuple], host: str, path: str, time: int) -> str:
@@ -30,7 +34,9 @@ def replayed(history: list[tuple], host: str, path: str, time: int) -> str:
             state[name, pattern] = action if expires is None or time < expires else "remove"
     for (_, pattern), action in state.items():
         domain, _, prefix = f"{pattern}/".partition("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}"):
+        if action != "remove" and f".{host}".endswith(
+            f".{domain}"
+        ) and f"{path}/".startswith(f"/{prefix}"):
             rulings.append((domain.count("."), prefix.count("/"), action))
     return max(rulings, default=["unlisted"])[-1]
 
@@ -44,7 +50,9 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
         for listed in draw.sample(range(200), 90)
     ]
     fetches = [(draw.choice(hosts), draw.choice(paths), draw.randint(-5, 220)) for _ in range(900)]
-    fetched = captures(spark, [(f"https://{host}{path}?q=/a", time) for host, path, time in fetches])
+    fetched = captures(
+        spark, [(f"https://{host}{path}?q=/a", time) for host, path, time in fetches]
+    )
     judged = url_lists.judge_captures(fetched, entries(spark, history))
     expected = [(f"https://{h}{p}?q=/a", at(t), replayed(history, h, p, t)) for h, p, t in fetches]
     assert {verdict for *_, verdict in expected} == {"allow", "block", "unlisted"}
@@ -85,7 +93,9 @@ def test_odd_and_disguised_urls_get_a_defined_verdict(spark):
         ("https://bad.example/a", None, "undated"),
         *((url, 5, "invalid_url") for url in (None, "", "not a url", "https:///a")),
     ]
-    listed = entries(spark, [("x", "bad.example/a", "block", 0, 10), ("x", "[::1]", "block", 0, None)])
+    listed = entries(
+        spark, [("x", "bad.example/a", "block", 0, 10), ("x", "[::1]", "block", 0, None)]
+    )
     fetched = corpus.with_clashing_columns(captures(spark, cases), "verdict", "pattern")
     judged = corpus.listed(url_lists.judge_captures(fetched, listed))
     assert corpus.keeps_clashing_columns(judged)
