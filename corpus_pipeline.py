@@ -28,7 +28,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     model = secret_scan.train_secret_model(secret_scan.labelled_samples(docs))
     masked = secret_scan.redact_secrets(docs, model)
     changed = F.col("text").contains(secret_scan.MASK)
-    return masked.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return masked.withColumn(
+        "n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
