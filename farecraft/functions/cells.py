@@ -35,7 +35,9 @@ class Cells:
         pulls = self.centres @ self.metric
         offsets = (pulls * self.centres).sum(axis=1) / 2
         portions = self._portions(len(vectors))
-        return np.concatenate([(vectors[rows] @ pulls.T - offsets).argmax(axis=1) for rows in portions])
+        return np.concatenate(
+            [(vectors[rows] @ pulls.T - offsets).argmax(axis=1) for rows in portions]
+        )
 
     def worth_searching(self, users: np.ndarray, k: int, recall: float) -> np.ndarray:
         """Pairs (user, cell), as two rows, of cells expected to hold ``recall`` of a user's ``k`` best.
@@ -56,7 +58,9 @@ class Cells:
             order = np.argsort(-means, axis=1, kind="stable")
             expected, sizes = np.take_along_axis(expected, order, axis=1), self.sizes[order]
             wanted = recall * expected.sum(axis=1, keepdims=True)
-            is_due = (expected.cumsum(axis=1) - expected < wanted) | (sizes.cumsum(axis=1) - sizes < k)
+            is_due = (expected.cumsum(axis=1) - expected < wanted) | (
+                sizes.cumsum(axis=1) - sizes < k
+            )
             found.append([rows[np.nonzero(is_due)[0]], order[is_due]])
         return np.hstack(found)
 

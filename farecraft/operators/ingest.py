@@ -61,7 +61,9 @@ def survey_lines(rows: DataFrame) -> Lines:
 
 def summarise_delivery(lines: Lines) -> DeliverySummary:
     digest = F.bit_xor(F.xxhash64("file_name", "header", F.col("checksum").cast("string")))
-    count, headers, digest = lines.files.agg(F.sum("lines"), F.count("header"), F.hex(digest)).first()
+    count, headers, digest = lines.files.agg(
+        F.sum("lines"), F.count("header"), F.hex(digest)
+    ).first()
     return DeliverySummary(count or 0, headers, f"delivery-{count or 0}-{digest or 0}")
 
 
@@ -114,7 +116,9 @@ def parse_lines(lines: Lines) -> DataFrame:
     return (
         _checked_lines(lines)
         .withColumn("fields", F.when(is_sound, _split_fields(text)))
-        .select("file_name", "line_no", *typed, F.when(~is_sound, text).alias("line_text"), "reason")
+        .select(
+            "file_name", "line_no", *typed, F.when(~is_sound, text).alias("line_text"), "reason"
+        )
     )
 
 

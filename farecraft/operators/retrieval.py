@@ -125,7 +125,9 @@ def cell_search(
     profiles: DataFrame, catalogue: DataFrame, model: TwoTowerModel, k: int, recall: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each user once for every ``cell`` worth searching, and each offer with its one ``cell``."""
-    (profiles, users), (catalogue, size) = _spread(profiles, "user_id"), _spread(catalogue, "itinerary_id")
+    (profiles, users), (catalogue, size) = _spread(profiles, "user_id"), _spread(
+        catalogue, "itinerary_id"
+    )
     if not (users and size):
         return tuple(side.limit(0).withColumn("cell", F.lit(0)) for side in (profiles, catalogue))
     embed, fitted = model.embed, _fit_cells(catalogue, size, profiles, model, seed)
@@ -161,12 +163,16 @@ def approximate_top_offers(
     """About the ``k`` best daily bargains across all routes for each user, with their true scores.
 
     Scoring every user against every offer would grow with the product of the two. Instead every
-    offer is put in a cell of similar ones, and each distinct profile of preferences is scored against
-    the cells that are expected to hold the share ``recall`` of its own best offers.
+    offer is put in a cell of similar ones, and each distinct profile of preferences is scored
+    against the cells that are expected to hold the share ``recall`` of its own best offers.
     """
     users = checkpointed(model.represent_users(preferences))
     profiles = users.groupBy("user_input").agg(F.min("user_id").alias("user_id"))
     catalogue = daily_bargains(offers, model).drop(*ROUTE)
-    best = exact_top_offers(*cell_search(profiles, catalogue, model, k, recall, seed), ["cell"], model, k)
+    best = exact_top_offers(
+        *cell_search(profiles, catalogue, model, k, recall, seed), ["cell"], model, k
+    )
     alike = lookup(users, profiles.toDF("user_input", "profile"), ["user_input"]).drop("user_input")
-    return lookup(alike, best.withColumnRenamed("user_id", "profile"), ["profile"], "inner").drop("profile")
+    return lookup(
+        alike, best.withColumnRenamed("user_id", "profile"), ["profile"], "inner"
+    ).drop("profile")

@@ -139,7 +139,9 @@ def load_with_rejects(
         new = offered if fresh is flights else outcomes(fresh)
         _store_flights(warehouse, fresh, batches, max_batches, after_batch)
     tallies = zip(offered, new, before, stored_counts())
-    report = LoadReport(sum(offered), *(every - due + now - then for every, due, then, now in tallies))
+    report = LoadReport(
+        sum(offered), *(every - due + now - then for every, due, then, now in tallies)
+    )
     log.info("%d distinct rows: %d loaded, %d rejected", *report)
     if max_batches is None and not report.is_complete:
         raise RuntimeError(f"The load does not add up: {report}.")
@@ -163,7 +165,9 @@ def load_in_batches(
 
     if "all" in finished:
         return
-    if load_with_rejects(warehouse, delivery.offers, batches, max_batches, record_batch).is_complete:
+    if load_with_rejects(
+        warehouse, delivery.offers, batches, max_batches, record_batch
+    ).is_complete:
         progress.record("all")
 
 

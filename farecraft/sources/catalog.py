@@ -91,7 +91,9 @@ def in_portions(
     low, high = rows.agg(F.min(lot), F.max(lot)).first()
     portion = F.least(F.floor((lot - low) / (high - low or 1) * portions), F.lit(portions - 1))
     with Staging(rows.sparkSession) as staging:
-        cut = staging.keep(rows.withColumn("portion", portion).hint("rebalance", "portion"), "portion")
+        cut = staging.keep(
+            rows.withColumn("portion", portion).hint("rebalance", "portion"), "portion"
+        )
         for number in range(portions):
             yield cut.where(F.col("portion") == number).drop("portion")
 

@@ -23,8 +23,8 @@ class Database:
 
     ``options`` go to Spark's JDBC source as they are (``user``, ``password`` and so on).
     ``connections`` bounds how many tasks talk to the database at once, and large loads commit about
-    ``rows_per_commit`` rows at a time. ``tables`` gives the database's own names for tables, such as
-    ``{"city_info": "City_Info"}``; a table named there must exist and is never created.
+    ``rows_per_commit`` rows at a time. ``tables`` gives the database's own names for tables, such
+    as ``{"city_info": "City_Info"}``; a table named there must exist and is never created.
     """
 
     url: str = field(repr=False)

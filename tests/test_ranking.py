@@ -58,7 +58,9 @@ def test_posted_numbers_and_repeated_names_come_back_unchanged(spark, awkward, t
         parsed.select("request_id", "user_id", "ticket_ref", "total_fare", "start_airport"),
         [(0, 1, "12345678.5", None, None), (0, 1, "12.50", 7.5, None), (0, 1, "1e3", 20.0, "true")],
     )
-    returned = ranking.rerank_requests(spark, str(tmp_path), model=awkward).orderBy("rank").collect()
+    returned = ranking.rerank_requests(
+        spark, str(tmp_path), model=awkward
+    ).orderBy("rank").collect()
     exactly = partial(json.loads, parse_float=Decimal, object_pairs_hook=list)
     assert [exactly(row.ticket) for row in returned] == list(map(exactly, tickets))
 

@@ -60,12 +60,16 @@ def test_the_summed_leads_and_their_gradient_match_the_single_comparisons():
         scores = [vectors.pair_scores(at, users[records], flights[s]) for s in (records, rivals)]
         return (scores[0] - scores[1]).sum()
 
-    value, slots, gradient = vectors.score_gradient(weights, users, flights, vectors.summed_leads, rows)
+    value, slots, gradient = vectors.score_gradient(
+        weights, users, flights, vectors.summed_leads, rows
+    )
     assert value == pytest.approx(total(weights))
     for (row, place), slope in np.ndenumerate(gradient):
         nudge = np.zeros_like(weights)
         nudge[slots[row], place] = 1e-6
-        assert slope == pytest.approx((total(weights + nudge) - total(weights - nudge)) / 2e-6, abs=1e-6)
+        assert slope == pytest.approx(
+            (total(weights + nudge) - total(weights - nudge)) / 2e-6, abs=1e-6
+        )
 
 
 def test_flown_flights_learn_to_lead_all_their_rivals(spark, tiny, output):
@@ -87,7 +91,9 @@ def test_later_flights_are_ranked_by_models_that_they_did_not_shape(spark, tiny,
     compared = contests(spark, tiny)
     first_day = max(record["flight_date"] for _, record, _ in compared) - timedelta(days=6)
     tested = [each for each in compared if each[1]["flight_date"] >= first_day]
-    models = [saved(spark, folder) for folder in (tiny, f"{output}/flown_only", f"{output}/with_rivals")]
+    models = [
+        saved(spark, folder) for folder in (tiny, f"{output}/flown_only", f"{output}/with_rivals")
+    ]
     places = [[1 + int((own <= 1e-9).sum()) for own in leads(model, tested)] for model in models]
     described = [(record["record_id"], len(rivals)) for _, record, rivals in tested]
     assert_same_rows(ranks, [(*each, *own) for each, own in zip(described, zip(*places))])

@@ -120,7 +120,9 @@ def test_stored_flights_get_the_same_gapless_ids_from_one_file_or_four(spark, ti
     for count in (1, 4):
         folder = str(tmp_path / str(count))
         for layout in (USER_INFO, USER_PREFERENCE):
-            read_table(spark, tiny, layout).repartition(count).write.parquet(f"{folder}/{layout.name}")
+            read_table(spark, tiny, layout).repartition(count).write.parquet(
+                f"{folder}/{layout.name}"
+            )
         travellers.seed_flight_records(spark, folder, folder)
         stored.append(read_table(spark, folder, USER_FLIGHT_RECORDS).toArrow())
     assert_same_rows(*stored)

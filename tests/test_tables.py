@@ -216,7 +216,9 @@ def test_new_flights_are_compared_with_the_digests_of_their_own_days(spark, awkw
 APPLICATION_TABLES = {
     "Flights": (schemas.FLIGHT_INFO, offers_sql.FLIGHT_INFO),
     "Prices": (schemas.PREDICT_PRICE_INFO, fares_sql.PRICE_INFO),
-    "Alliances": (schemas.AIRLINE_ALLIANCE_INFO, "SELECT alliance_id, alliance_name FROM alliance_lookup"),
+    "Alliances": (
+        schemas.AIRLINE_ALLIANCE_INFO, "SELECT alliance_id, alliance_name FROM alliance_lookup"
+    ),
     "Aircraft": (schemas.AIRCRAFT_TYPE_INFO, dimensions_sql.AIRCRAFT_DIMENSION),
     "Airlines": (schemas.AIRLINE_INFO, dimensions_sql.AIRLINE_DIMENSION),
     "Cities": (schemas.CITY_INFO, dimensions_sql.CITY_DIMENSION),
@@ -239,10 +241,14 @@ def test_existing_tables_of_other_names_are_filled_in_portions_across_a_kill(
     for name, (layout, _) in APPLICATION_TABLES.items():
         columns = {column.upper(): kind for column, kind in reversed(layout.columns.items())}
         backwards = Layout(name, columns, served=True)
-        setup.table(replace(backwards, dated_by=layout.dated_by and layout.dated_by.upper())).append(
+        setup.table(
+            replace(backwards, dated_by=layout.dated_by and layout.dated_by.upper())
+        ).append(
             literal_rows(spark, backwards, [])
         )
-    warehouse.table(schemas.CITY_INFO).append(cities := read_table(spark, awkward, schemas.STORED_CITIES))
+    warehouse.table(schemas.CITY_INFO).append(
+        cities := read_table(spark, awkward, schemas.STORED_CITIES)
+    )
     with pytest.raises(LookupError, match="no table Absent"):
         load(airport_info="Absent")
     with pytest.raises(LookupError, match="Cities lacks airport_code"):

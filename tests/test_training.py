@@ -83,7 +83,12 @@ def test_every_way_of_spreading_the_work_takes_the_same_steps(
 
 def test_a_block_exchanges_few_messages_however_many_blocks_there_are(spark, many_small_tasks):
     flights = [
-        {"record_id": n, "user_id": n % 3, "starting_airport": "AB"[n % 2], "total_fare": n * 37 % 801}
+        {
+            "record_id": n,
+            "user_id": n % 3,
+            "starting_airport": "AB"[n % 2],
+            "total_fare": n * 37 % 801,
+        }
         | {"segments_departure_time_epoch": n // 3, "segments_arrival_time_epoch": n // 3 + n % 5}
         for n in range(800)
     ]
