@@ -68,7 +68,7 @@ class LanguageModel:
 
 
 def _features(text: str, classes: np.ndarray) -> np.ndarray:
-    """The roots of the shares of a text's hashed n-grams: a unit vector, or zero without letters."""
+    """A unit vector of the roots of a text's hashed n-gram shares, or zero without letters."""
     points = code_points(f" {text.lower()} ")
     kinds = classes[points]
     if not (kinds <= CharacterClass.UNCASED).any():
@@ -92,7 +92,9 @@ def _examples(texts: pa.Array, classes: np.ndarray) -> pa.Array:
     return pa.array([np.array(pair, np.float16).tobytes() for pair in pairs], pa.binary())
 
 
-def fit_svm(vectors: np.ndarray, positive: np.ndarray, cost: float = 1.0, passes: int = 15):
+def fit_svm(
+    vectors: np.ndarray, positive: np.ndarray, cost: float = 1.0, passes: int = 15
+) -> np.ndarray:
     """A linear machine's weights under hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
     The vectors have unit length.
@@ -142,9 +144,8 @@ def train_language_model(
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sample = _training_sample(usable, max_training_rows, seed)
-    vectors = np.frombuffer(
-        b"".join(sample["examples"].to_pylist()), np.float16
-    ).reshape(-1, _WIDTH)
+    packed = b"".join(sample["examples"].to_pylist())
+    vectors = np.frombuffer(packed, np.float16).reshape(-1, _WIDTH)
     lettered = vectors.any(axis=1)
     vectors = vectors[lettered].astype(np.float32)
     langs = np.repeat(sample["lang"].to_pylist(), 2)[lettered]
@@ -192,7 +193,7 @@ def _identify(texts: pa.Array, model: LanguageModel, classes: np.ndarray) -> pa.
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's language ``lang_pred``, a confidence ``score`` to 1, and its ``family``.
+    """Add each whole text's ``lang_pred``, a confidence ``score`` up to 1, and its ``family``.
 
     Only the text is read, so equal texts get equal answers; ties go to the first name. A null text,
     one without a letter, and any text under an empty model get ``und``, 0 and no family. Nothing is

@@ -6,7 +6,6 @@ contains most of one of that family's templates.
 """
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -92,9 +91,8 @@ def labelled_paragraphs(
         .limit(max_background)
         .select(F.lit(UNKNOWN), "paragraph")
     )
-    return constant_table(
-        docs.sparkSession, given, "family string, paragraph string"
-    ).union(background)
+    known = constant_table(docs.sparkSession, given, "family string, paragraph string")
+    return known.union(background)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -103,7 +101,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 class _Examples:
-    """Labelled rows of binary features, held as the coordinates of their ones. Classes weigh alike."""
+    """Labelled rows of binary features, as the coordinates of their ones. Classes weigh alike."""
 
     def __init__(self, rows: Sequence[tuple[int, Sequence[int]]], features: int, classes: int):
         self.labels = np.array([label for label, _ in rows], np.int64)
@@ -151,7 +149,7 @@ class _Examples:
 
 
 def train_license_model(labelled: DataFrame, max_training_rows: int = 20_000) -> LicenseModel:
-    """Fit and calibrate the classifier on at most ``max_training_rows`` (``family``, ``paragraph``).
+    """Fit and calibrate a model on at most ``max_training_rows`` (``family``, ``paragraph``).
 
     Rows with a null are ignored and repeated rows count once. The features are the n-grams of the
     notices, at most ``MAX_FEATURES``, and each notice is also a template of its family.
@@ -261,7 +259,12 @@ def find_licenses(
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, *, id_column: str = "doc_id", text: str = "text", **options
+    docs: DataFrame,
+    model: LicenseModel,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    **options,
 ) -> DataFrame:
     """Add what ``find_licenses`` confirms in each row's text, given these options.
 

@@ -5,8 +5,7 @@ three scalars, those bits give an unbiased estimate of any inner product and a b
 A vector is scored exactly only if its bound leaves it a chance of being among the nearest.
 
 Queries and index are cut into blocks by id, and each pair of blocks is one unit of work that passes
-on only its best few per query. A crowd of equal vectors therefore burdens no task more than
-another.
+on only its best few per query. A crowd of equal vectors therefore burdens all tasks alike.
 """
 
 import math
@@ -56,7 +55,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors in double precision, scaled exactly so that squares cannot overflow, and their norms."""
+    """Vectors as doubles, scaled exactly so that squares cannot overflow, and their norms."""
     vectors = vectors.astype(np.float64)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
@@ -161,9 +160,8 @@ def _search_block(
         return np.where(query_ids[rows] == ids[columns], -np.inf, exact)
 
     found, probes = [], min(4 * k + 1, len(ids))
-    for part in np.array_split(
-        np.arange(len(queries)), 1 + len(queries) * len(ids) // _CELLS_AT_ONCE
-    ):
+    parts = min(len(queries), 1 + len(queries) * len(ids) // _CELLS_AT_ONCE)
+    for part in np.array_split(np.arange(len(queries)), parts):
         estimates = (rotated[part] @ signs.T) * scale + shift
         # The true scores of the likeliest few set the bar that the others' bounds must reach.
         likeliest = np.argpartition(estimates, -probes, axis=1)[:, -probes:]
@@ -200,7 +198,7 @@ def nearest_neighbours(
     confidence: float = 2.5,
     block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
-    """Each query's ``k`` nearest found, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest found, or all if fewer, as (query_id, rank, vec_id, score).
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query meets
     every indexed vector of its length but the one with its own id. Queries are cleaned as in
@@ -219,9 +217,8 @@ def nearest_neighbours(
         partners = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
         return rows.withColumns(placed).withColumn(other, partners).groupBy("length", *blocks)
 
-    centres, search = index.centres, partial(
-        _search_block, seed=index.seed, k=k, confidence=confidence
-    )
+    centres = index.centres
+    search = partial(_search_block, seed=index.seed, k=k, confidence=confidence)
     nothing = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def meet(own: pa.Table, held: pa.Table) -> pa.Table:

@@ -43,12 +43,11 @@ class PackingRules:
 def best_fit(
     lengths: Sequence[int], sources: Sequence, clusters: Sequence[int], rules: PackingRules
 ) -> Iterator[tuple[int, int]]:
-    """Give each piece in turn its bin and offset: the tightest compatible bin, the oldest of equals.
+    """Give each piece in turn its tightest compatible bin, the oldest of equals, and its offset.
 
     Open bins are tuples (residual, number, source bitmap, cluster bitmap) in residual order. The
     search starts at the first with enough room and goes on through its successors. Bins that hold
-    the current cluster are parked while its pieces last, so a flood of copies passes each only
-    once.
+    the current cluster are parked while its pieces last, so a flood of copies passes each once.
     """
     source_bits = {source: 1 << bit for bit, source in enumerate(dict.fromkeys(sources))}
     shared = [cluster for cluster, count in Counter(clusters).items() if count > 1]
@@ -63,9 +62,9 @@ def best_fit(
     for length, source, cluster in zip(lengths, sources, clusters):
         while parked and cluster != current:
             insort(bins, parked.pop())
-        source_bit, cluster_bit, current = source_bits[source], cluster_bits.get(
-            cluster, 0
-        ), cluster
+        source_bit = source_bits[source]
+        cluster_bit = cluster_bits.get(cluster, 0)
+        current = cluster
         at = bisect_left(bins, (length,))
         while at < len(bins):
             _, _, held_sources, held_clusters = bins[at]
@@ -105,8 +104,7 @@ def place_documents(
     """Decide where every token goes. Only these four narrow values are read and shuffled.
 
     Returns a row per piece: ``doc_id`` (the ``identity``), ``source``, ``cluster``, ``copy``,
-    ``piece``, its ``start`` and ``length`` in the document, and its ``bin_id`` and ``offset``
-    there.
+    ``piece``, its ``start`` and ``length`` in the document, and its ``bin_id`` and ``offset``.
 
     Repeated rows are all placed and numbered by ``copy``. Null is a source like any other, and a
     document without a cluster conflicts only with its own copies. A document whose size is null or

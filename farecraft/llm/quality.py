@@ -84,12 +84,11 @@ class _Texts:
         return np.bincount(owners, weights, self.rows).astype(np.int64)
 
     def char_histograms(self, classes: np.ndarray) -> np.ndarray:
-        """A run of digits counts once: a table of numbers is suspect, but one long number is not."""
+        """A run of digits counts once: a table of numbers is suspect, one long number is not."""
         owners = np.repeat(np.arange(self.rows), pc.utf8_length(self.texts).to_numpy())
         kinds = classes[code_points("".join(self.texts.to_pylist()))]
-        counts, digits = histograms(
-            owners, kinds, self.rows, _CLASSES
-        ), kinds == CharacterClass.DIGIT
+        counts = histograms(owners, kinds, self.rows, _CLASSES)
+        digits = kinds == CharacterClass.DIGIT
         further = np.flatnonzero(digits[1:] & digits[:-1])
         further = further[owners[further] == owners[further + 1]]
         counts[:, CharacterClass.DIGIT] -= self.per_text(owners[further])

@@ -87,7 +87,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """What removing all repeated strings of 200 bytes takes from each document, and leaves of it."""
+    """What removing all repeated strings of 200 bytes takes from each document, and leaves."""
     cleaned = repeats.remove_repeats(read_documents(spark, source).select("doc_id", "text"))
     return cleaned.select(
         *("doc_id", "n_bytes", "n_removed"),

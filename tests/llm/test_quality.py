@@ -1,4 +1,4 @@
-"""The counts are exact, prose is kept, and junk that passes the base rules is caught by distance."""
+"""The counts are exact, prose is kept, and junk that passes the base rules is caught."""
 
 import random
 

@@ -61,9 +61,10 @@ def test_patterns_are_located_in_code_points_in_odd_and_crowded_texts(spark, mod
 def test_unseen_random_strings_are_told_from_identifiers(spark, model):
     draw, alphabets = random.Random(1), [string.ascii_letters + string.digits, "0123456789ABCDEF"]
     keys = ["".join(draw.choices(alphabets[n % 2], k=draw.randint(28, 48))) for n in range(200)]
-    ordinary = """AbstractSingletonProxyFactoryBean internationalization_settings MAX_CONNECTIONS_PER_HOST
+    ordinary = """AbstractSingletonProxyFactoryBean internationalization_settings
         usr/share/documentation/examples getElementsByClassName 12345678901234567890123
-        quarterly-report-2024-final-draft counterrevolutionaries convertUtf8ToBase64String""".split()
+        quarterly-report-2024-final-draft counterrevolutionaries convertUtf8ToBase64String
+        MAX_CONNECTIONS_PER_HOST""".split()
     docs = corpus.documents(spark, [f"é {token}." for token in keys + ordinary])
     found = {
         r["text"][2:-1]: spans_of(r) for r in corpus.listed(secret_scan.find_secrets(docs, model))

@@ -7,7 +7,9 @@ from farecraft.llm import url_lists
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 
 
 def at(minutes: int | None) -> datetime | None:
