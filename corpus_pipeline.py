@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents until the sources, null being one, weigh 5, 2 and 1 in turn."""
+    """Repeat or drop whole documents until the sources (null is one) weigh 5, 2 and 1 in turn."""
     return mixing.mix_sources(
         docs,
         mixing.cyclic_weights(docs),
