@@ -40,7 +40,7 @@ class Cells:
         )
 
     def worth_searching(self, users: np.ndarray, k: int, recall: float) -> np.ndarray:
-        """Pairs (user, cell), as two rows, of cells expected to hold ``recall`` of a user's ``k`` best.
+        """Columns (user, cell) for the cells that should hold ``recall`` of a user's ``k`` best.
 
         A user's scores within a cell are taken to be normal around the centre's. That gives the
         score of the ``k``-th best offer, and how many above it each cell should hold. The worse the
@@ -58,9 +58,8 @@ class Cells:
             order = np.argsort(-means, axis=1, kind="stable")
             expected, sizes = np.take_along_axis(expected, order, axis=1), self.sizes[order]
             wanted = recall * expected.sum(axis=1, keepdims=True)
-            is_due = (expected.cumsum(axis=1) - expected < wanted) | (
-                sizes.cumsum(axis=1) - sizes < k
-            )
+            is_due = expected.cumsum(axis=1) - expected < wanted
+            is_due |= sizes.cumsum(axis=1) - sizes < k
             found.append([rows[np.nonzero(is_due)[0]], order[is_due]])
         return np.hstack(found)
 

@@ -116,7 +116,7 @@ def summed_scores(users: np.ndarray, flights: np.ndarray, _: Mapping) -> tuple[n
 
 
 def summed_leads(users: np.ndarray, flights: np.ndarray, rows: Mapping) -> tuple[np.ndarray, ...]:
-    """The same for the summed leads of records over the rivals of their ``tile`` on another ``trip``.
+    """The same for the leads of records over the rivals of their ``tile`` on another ``trip``.
 
     A rival's row has no user. The sum is linear in each side, so totals per tile and per trip stand
     in for the comparisons.
@@ -143,7 +143,7 @@ def score_gradient(
     objective: Callable = summed_scores,
     rows: Mapping | None = None,
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """An objective's value on some examples, the slots that they touch, and its gradient at each."""
+    """An objective's value on some examples, the slots they touch, and its gradient at each."""
     users, flights = (sum_rows(weights, each, weights.dtype) for each in (user_slots, flight_slots))
     user_norms, flight_norms = norms(users)[:, None], norms(flights)[:, None]
     users, flights = users / user_norms, flights / flight_norms

@@ -26,7 +26,7 @@ _READERS = {
 
 
 class Lines(NamedTuple):
-    """A delivery's ``rows`` (file_name, line_no, line_text), and what one pass found out about them.
+    """A delivery's ``rows`` (file_name, line_no, line_text), and what one pass found in them.
 
     ``files`` has a row per file: its ``header``, its number of ``lines`` and their ``checksum``.
     """

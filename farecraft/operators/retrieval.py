@@ -122,12 +122,16 @@ def _fit_cells(
 
 
 def cell_search(
-    profiles: DataFrame, catalogue: DataFrame, model: TwoTowerModel, k: int, recall: float, seed: int
+    profiles: DataFrame,
+    catalogue: DataFrame,
+    model: TwoTowerModel,
+    k: int,
+    recall: float,
+    seed: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Each user once for every ``cell`` worth searching, and each offer with its one ``cell``."""
-    (profiles, users), (catalogue, size) = _spread(profiles, "user_id"), _spread(
-        catalogue, "itinerary_id"
-    )
+    profiles, users = _spread(profiles, "user_id")
+    catalogue, size = _spread(catalogue, "itinerary_id")
     if not (users and size):
         return tuple(side.limit(0).withColumn("cell", F.lit(0)) for side in (profiles, catalogue))
     embed, fitted = model.embed, _fit_cells(catalogue, size, profiles, model, seed)
@@ -173,6 +177,5 @@ def approximate_top_offers(
         *cell_search(profiles, catalogue, model, k, recall, seed), ["cell"], model, k
     )
     alike = lookup(users, profiles.toDF("user_input", "profile"), ["user_input"]).drop("user_input")
-    return lookup(
-        alike, best.withColumnRenamed("user_id", "profile"), ["profile"], "inner"
-    ).drop("profile")
+    by_profile = best.withColumnRenamed("user_id", "profile")
+    return lookup(alike, by_profile, ["profile"], "inner").drop("profile")

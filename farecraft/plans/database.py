@@ -54,7 +54,7 @@ def _dimension_stages(
     lookups: Source,
     first_cities: Callable[[], DataFrame | None],
 ) -> dict[str, Callable[[], object]]:
-    """The stages after flights and prices. ``first_cities`` is what a new city table starts from."""
+    """The stages after flights and prices. A new city table starts from ``first_cities``."""
     spark = warehouse.spark
 
     def export(extract: csv_files.Extract, list_codes: Callable) -> Callable[[], None]:

@@ -165,9 +165,8 @@ def load_in_batches(
 
     if "all" in finished:
         return
-    if load_with_rejects(
-        warehouse, delivery.offers, batches, max_batches, record_batch
-    ).is_complete:
+    report = load_with_rejects(warehouse, delivery.offers, batches, max_batches, record_batch)
+    if report.is_complete:
         progress.record("all")
 
 

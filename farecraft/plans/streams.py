@@ -42,7 +42,7 @@ def _catch_up(
 
 
 def _stored_files(warehouse: Warehouse, source: Source, layout: Layout) -> list[str]:
-    """Where a table's rows lie as Parquet. If they do not, those with new ids are first exported."""
+    """Where a table's rows lie as Parquet. If they do not, those with new ids are exported."""
     if path := plain_path(warehouse.spark, source, layout):
         return [path]
     exports = warehouse.table(Layout(f"exported_{layout.name}", layout.columns))

@@ -36,7 +36,8 @@ class Layout:
             f"CAST(`{name}` AS {kind}){' + 0' * (kind == 'double')} AS `{name}`"
             for name, kind in self.columns.items()
         )
-        return f"unhex(left(sha2(to_json(struct({values}), map('ignoreNullFields', 'true')), 256), 32))"
+        as_text = f"to_json(struct({values}), map('ignoreNullFields', 'true'))"
+        return f"unhex(left(sha2({as_text}, 256), 32))"
 
 
 def _ddl(columns: dict[str, str]) -> str:

@@ -117,7 +117,7 @@ class ParquetTable:
         return self._current(stored, commits)
 
     def digests_near(self, rows: DataFrame) -> DataFrame:
-        """The digests of the stored rows in the period of ``rows``, computed where files lack them."""
+        """The digests stored for the period of ``rows``, computed where files lack them."""
         stored = self._scan(self._live_commits()).where(self._count_and_period(rows)[1])
         lacking = stored.where("digest IS NULL").selectExpr(self.layout.digest)
         return stored.select("digest").dropna().union(lacking)

@@ -44,8 +44,7 @@ def drain(writer: DataStreamWriter) -> None:
 def backfill(spark: SparkSession, path: str, layout: Layout, batches: int) -> dict[str, DataFrame]:
     """A stored table's own files as streams of about ``batches`` batches or more, by lasting names.
 
-    That is one stream, unless there are too few files: those are read in interleaved slices of
-    rows.
+    That is one stream, unless there are too few files: those are read in interleaved slices.
     """
     file_count = max(len(spark.read.schema(layout.ddl).parquet(path).inputFiles()), 1)
     slices, per_batch = math.ceil(batches / file_count), math.ceil(file_count / batches)

@@ -48,7 +48,8 @@ def test_posted_numbers_and_repeated_names_come_back_unchanged(spark, awkward, t
         '{"ticketRef": 12.50, "note": 1, "note": 2, "totalFare": "7.5", "startAirport": true}',
         '{"ticketRef": 1e3, "extra": [{"a": "]},"}], "totalFare": 2E1, "startAirport": "true"}',
     ]
-    body = f'{{"candidate_tickets": 0, "user_id": "1", "candidate_tickets": [{" , ".join(tickets)}] }}'
+    posted = " , ".join(tickets)
+    body = f'{{"candidate_tickets": 0, "user_id": "1", "candidate_tickets": [{posted}] }}'
     broken = [body + "x", body.replace("] }", ",]}"), body.replace("1e999", "NaN"), "[" * 10**5]
     rows = [{"request_id": number, "body": text} for number, text in enumerate([body, *broken])]
     write_table(tmp_path, schemas.REQUEST_BODIES, rows)
