@@ -27,16 +27,22 @@ def _index_type(text: np.ndarray) -> type:
     return np.int32 if len(text) < 2**29 else np.int64
 
 
-def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray, most) -> np.ndarray:
-    """Compare pairs of suffixes directly, up to ``most`` symbols. For pairs that soon differ."""
+def _common_prefixes(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray | int
+) -> np.ndarray:
+    """Compare pairs of suffixes up to ``most`` symbols: singly at first, then in stretches."""
     lengths = np.broadcast_to(most, left.shape).astype(left.dtype)
     pairs, depth = np.flatnonzero(lengths), 0
     while len(pairs):
-        symbols = text.take(left[pairs] + depth)
-        equal = (symbols == text.take(right[pairs] + depth)) & (symbols != 0)
-        lengths[pairs[~equal]] = depth
-        depth += 1
-        pairs = pairs[lengths[pairs] > depth]
+        ahead = np.arange(depth, depth := depth + (1 if depth < 4 else min(depth, 32)))[:, None]
+        symbols, others = (
+            text.take(side.take(pairs) + ahead, mode="clip") for side in (left, right)
+        )
+        differs = (symbols != others) | (symbols == 0)
+        done = np.flatnonzero(differs.any(axis=0))
+        first = differs[:, done].argmax(axis=0) if len(ahead) > 1 else 0
+        lengths[pairs[done]] = np.minimum(lengths[pairs[done]], ahead[first, 0])
+        pairs = pairs.compress(lengths.take(pairs) > depth)
     return lengths
 
 
@@ -46,7 +52,9 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level, below in enumerate(table[:-1]):
-        np.minimum(below[: -(1 << level)], below[1 << level :], out=table[level + 1, : -(1 << level)])
+        np.minimum(
+            below[: -(1 << level)], below[1 << level :], out=table[level + 1, : -(1 << level)]
+        )
     rows = levels * len(values)
     return np.minimum(table.take(rows + starts), table.take(rows + stops - (1 << levels)))
 
@@ -63,25 +71,32 @@ class _PrefixInduction:
         self.last_inducer = scratch.zeros(symbols, np.int64)
         self.last_at_most = np.zeros(depth + 1, np.int64)
 
-    def shared(self, values: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The values for the suffixes, in order, that these places of the current block induce."""
-        firsts = np.flatnonzero(np.diff(symbols, prepend=0))
+    def scan(self, values: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """From a block's values, those of the ordered suffixes that these places of it induce."""
+        values = values.astype(np.min_scalar_type(self.depth))
+        bounds = np.flatnonzero(np.diff(symbols, prepend=0, append=0))
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
         starts = np.roll(inducers, 1) + 1
         starts[firsts] = 0
         least = _range_minima(values, starts, inducers + 1).astype(np.int32)
+        # A symbol's first suffix in this block follows one that an earlier block induced, if any.
         earlier = self.last_inducer[symbols[firsts]]
         since = np.minimum(least[firsts], self.last_at_most.searchsorted(earlier, "right"))
         least[firsts] = np.where(earlier > 0, since, -1)
-        return np.minimum(least + 1, self.depth)
 
-    def advance(self, values: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> None:
-        """Remember what later blocks need to know of this one."""
-        lasts = np.flatnonzero(np.diff(symbols, append=0))
         self.last_inducer[symbols[lasts]] = self.scanned + inducers[lasts]
         least_from = np.minimum.accumulate(values[::-1])[::-1]
         reach = least_from.searchsorted(np.arange(self.depth + 1, dtype=values.dtype), "right")
         self.last_at_most[reach > 0] = self.scanned + reach[reach > 0] - 1
         self.scanned += len(values)
+        return np.minimum(least + 1, self.depth)
+
+
+def _one_back(tuples: np.ndarray) -> np.ndarray:
+    """Move tuples, in place, to the suffixes one symbol longer, with unknown prefixes."""
+    tuples[POSITION] -= 1
+    tuples[SHARED:] = -1
+    return tuples
 
 
 class _Pass:
@@ -90,51 +105,51 @@ class _Pass:
     def __init__(self, text: np.ndarray, direction: int, prefixes: _PrefixInduction | None):
         self.text, self.direction, self.prefixes = text, direction, prefixes
 
-    def _induced(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tuples that a block induces, in order, and the places of those that induce them."""
-        keys = self.text.take(block[POSITION] - 1).astype(block.dtype) * (2 * self.direction)
-        inducers = np.flatnonzero((keys >= block[KEY]) & (keys != 0))
-        inducers = inducers[key_order(keys[inducers])]
-        induced = block.take(inducers, axis=1)
-        induced[KEY] = keys[inducers]
-        induced[POSITION] -= 1
-        induced[SHARED:] = -1
+    def _keys_before(self, tuples: np.ndarray) -> np.ndarray:
+        return self.text.take(tuples[POSITION] - 1).astype(tuples.dtype) * (2 * self.direction)
+
+    def _induced(self, tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What some tuples induce, in order, and the places of those that induce it."""
+        keys = self._keys_before(tuples)
+        inducers = np.flatnonzero((keys >= tuples[KEY]) & (keys != 0))
+        inducers = inducers.take(key_order(keys.take(inducers)))
+        induced = _one_back(tuples.take(inducers, axis=1))
+        induced[KEY] = keys.take(inducers)
         return induced, inducers
 
     def _completed(self, block: np.ndarray) -> np.ndarray:
-        """Insert the suffixes that the block induces into its own range of keys, and theirs."""
+        """Insert what the block induces into its own range of keys, and what that induces there."""
+        limit = block[KEY, -1]
 
-        def inducing_inside(tuples: np.ndarray) -> np.ndarray:
-            keys = self.text.take(tuples[POSITION] - 1).astype(block.dtype) * (2 * self.direction)
-            return tuples.compress((keys >= tuples[KEY]) & (keys < block[KEY, -1]) & (keys != 0), 1)
+        def inducing(tuples: np.ndarray, rise: int) -> np.ndarray:
+            keys = self._keys_before(tuples)
+            return tuples.compress((keys >= tuples[KEY] + rise) & (keys < limit) & (keys != 0), 1)
 
-        if block[KEY, 0] == block[KEY, -1]:
+        def runs(tuples: np.ndarray) -> Iterator[np.ndarray]:
+            """Along runs of one symbol, each generation simply follows the one before."""
+            while (tuples := tuples.compress(self._keys_before(tuples) == tuples[KEY], 1)).size:
+                yield _one_back(tuples)
+
+        if block[KEY, 0] == limit or not (given := inducing(block, 0)).size:
             return block
-        inducing = given = inducing_inside(block)
+        from_lower_keys = given[:, :0]
         while True:
-            inside, _ = self._induced(inducing)
-            more = inducing_inside(inside)
-            if given.size + more.size == inducing.size:
-                return by_key([block, inside]) if inside.size else block
-            inducing = by_key([given, more])
-
-    def _share_prefixes(self, block: np.ndarray, before: np.ndarray, induced, inducers) -> None:
-        """Fill in the values that the block lacks, and then those of the tuples it induces."""
+            inside = [from_lower_keys, *runs(np.hstack([given, from_lower_keys]))]
+            again, _ = self._induced(inducing(by_key([given, *inside]), 1))
+            if again.size == from_lower_keys.size:
+                return by_key([block, *inside])
+            from_lower_keys = again
+
+    def _fill_in_prefixes(self, block: np.ndarray, before: np.ndarray) -> None:
+        """Compare those neighbours for which the queue has carried no value.
+
+        They are the suffixes inserted by ``_completed``, and a seed that follows an induced suffix.
+        """
         keys, positions = np.hstack([before, block[:SHARED]])
-        changes = np.flatnonzero(keys[1:] == keys[:-1] + 1)
-        seams = changes[keys[changes] % 2 == 0]
-        depth = self.prefixes.depth
-        unknown = np.flatnonzero(block[SHARED] < 0)
-        values = block[SHARED].astype(np.min_scalar_type(depth))
-        values[seams] = _common_prefixes(self.text, positions[seams], positions[seams + 1], depth)
-        symbols, found = np.abs(induced[KEY]) >> 1, np.full(len(unknown), depth)
-        inside = inducers[: len(unknown)], symbols[: len(unknown)]
-        values[unknown] = 0
-        while not np.array_equal(values[unknown], found):
-            values[unknown] = found
-            found = self.prefixes.shared(values, *inside)
-        block[SHARED], induced[SHARED] = values, self.prefixes.shared(values, inducers, symbols)
-        self.prefixes.advance(values, inducers, symbols)
+        seams = (keys[1:] ^ keys[:-1]) == 1
+        places = np.flatnonzero(seams | (block[SHARED] < 0))
+        neighbours = positions[places], positions[places + 1]
+        block[SHARED, places] = _common_prefixes(self.text, *neighbours, self.prefixes.depth)
 
     def scan(self, seeds: Iterable[np.ndarray], scratch: Scratch) -> Iterator[np.ndarray]:
         """The seeds and all that they induce, in this pass's order. Each seed block is ordered."""
@@ -147,7 +162,10 @@ class _Pass:
             block = self._completed(block)
             induced, inducers = self._induced(block)
             if self.prefixes:
-                self._share_prefixes(block, before, induced, inducers)
+                self._fill_in_prefixes(block, before)
+                induced[SHARED] = self.prefixes.scan(
+                    block[SHARED], inducers, abs(induced[KEY]) >> 1
+                )
             queue.push(induced[:, induced[KEY].searchsorted(block[KEY, -1]) :])
             before = block[:SHARED, -1:].copy()
             yield block
@@ -210,7 +228,9 @@ def _name_stretches(
     numbers = scratch.zeros(len(text), valleys.dtype)
     for part in _stretches(len(valleys), scratch):
         numbers[valleys[part]] = np.arange(part.start, part.stop) + 1
-    unsorted = (by_key([_as_seeds(text, valleys[part])]) for part in _stretches(len(valleys), scratch))
+    unsorted = (
+        by_key([_as_seeds(text, valleys[part])]) for part in _stretches(len(valleys), scratch)
+    )
     names, distinct, last = scratch.zeros(len(valleys), valleys.dtype), 0, (0, 0)
     for block in _induce(text, symbols, unsorted, 0, scratch):
         found = numbers.take(block[POSITION].compress(block[KEY] & 1 == 0))
@@ -245,14 +265,16 @@ def _sorted_valleys(
         neighbours, last = np.concatenate([last, numbers[:-1]]), numbers[-1:]
         positions, rest = valleys.take(numbers), valleys.take(numbers + names_shared)
         shared = np.minimum(rest - positions, depth)
-        shared += _common_prefixes(text, valleys.take(neighbours + names_shared), rest, depth - shared)
+        shared += _common_prefixes(
+            text, valleys.take(neighbours + names_shared), rest, depth - shared
+        )
         yield _as_seeds(text, positions, shared)
 
 
 def sorted_suffixes(
     text: np.ndarray, symbols: int, depth: int, scratch: Scratch
 ) -> Iterator[np.ndarray]:
-    """Blocks of all suffixes but the ends, in descending order, of a text of symbols below ``symbols``.
+    """Blocks of all suffixes but the ends, descending, of a text with values below ``symbols``.
 
     Each has its ``POSITION`` and the prefix ``SHARED`` with the suffix before, up to ``depth``.
     """

@@ -22,7 +22,7 @@ class Scratch:
     files if it is a mounted file system, and otherwise stay in memory.
     """
 
-    def __init__(self, shared: str, memory_bytes: int, block_records: int = 2**15):
+    def __init__(self, shared: str, memory_bytes: int, block_records: int = 2**14):
         self.memory_bytes, self.block_records = memory_bytes, block_records
         self._shared = shared.replace("s3a://", "s3://", 1)
         self._system, self._folder, self._numbers = None, None, count()
@@ -67,7 +67,9 @@ class Scratch:
             file.write(np.ascontiguousarray(records.T))
         return self._read_back(path, records.dtype, len(records), records.nbytes)
 
-    def _read_back(self, path: str, dtype: np.dtype, fields: int, size: int) -> Iterator[np.ndarray]:
+    def _read_back(
+        self, path: str, dtype: np.dtype, fields: int, size: int
+    ) -> Iterator[np.ndarray]:
         step = self.block_records * fields * dtype.itemsize
         for at in range(0, size, step):
             with self._system.open_input_file(path) as file:
@@ -94,9 +96,11 @@ class SpillingStack:
 
 
 def key_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of integer keys. Sorting them with their places appended beats ``argsort``."""
-    bits = len(keys).bit_length()
-    packed = (keys.astype(np.int64) << bits) | np.arange(len(keys))
+    """The stable order of integer keys. Sorting with places appended beats ``argsort``."""
+    least, bits = keys.min(initial=np.iinfo(keys.dtype).max), len(keys).bit_length()
+    keys = keys - least
+    narrowest = np.int32 if int(keys.max(initial=0)) < 2 ** (31 - bits) else np.int64
+    packed = (keys.astype(narrowest, copy=False) << bits) | np.arange(len(keys), dtype=narrowest)
     packed.sort()
     return packed & ((1 << bits) - 1)
 
@@ -104,7 +108,8 @@ def key_order(keys: np.ndarray) -> np.ndarray:
 def by_key(blocks: Iterable[np.ndarray]) -> np.ndarray:
     """The blocks' records in order of their first field, equal ones staying in the given order."""
     records = np.hstack(list(blocks))
-    return records.take(key_order(records[0]), axis=1)
+    is_ordered = (records[0, 1:] >= records[0, :-1]).all()
+    return records if is_ordered else records.take(key_order(records[0]), axis=1)
 
 
 class _Run:
