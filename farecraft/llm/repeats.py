@@ -28,7 +28,7 @@ from farecraft.llm.expressions import document_key
 from farecraft.llm.frames import attach, unused_name, with_fields
 from farecraft.llm.induced_sort import POSITION, SHARED, sorted_suffixes
 from farecraft.llm.spill import Scratch
-from farecraft.llm.text_batches import records, slices, text_function, utf8_bytes
+from farecraft.llm.text_batches import records, text_function, utf8_bytes
 from farecraft.operators.skew import lookup
 from farecraft.session import Staging, checkpointed, freeing_shuffles, shared_folder
 
@@ -49,7 +49,7 @@ def _doubling_steps(covered: int, wanted: int) -> Iterator[int]:
 
 
 def _anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of ``min_bytes``, and the windows at which segments start or end."""
+    """The anchor of each window of ``min_bytes``, and the windows that bound segments."""
     width = 8 if anchor_bytes >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * _MULTIPLIER
     for step in _doubling_steps(width, anchor_bytes):
@@ -75,29 +75,21 @@ def _segments(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:
         part = data[at : at + _WINDOWS_AT_ONCE + min_bytes - 1]
         anchors, cuts = _anchors(part, min_bytes, anchor_bytes)
         starts, ends = cuts[:-1], cuts[1:]
-        contents = map(part.__getitem__, map(slice, starts.tolist(), (ends + min_bytes - 1).tolist()))
+        contents = map(
+            part.__getitem__, map(slice, starts.tolist(), (ends + min_bytes - 1).tolist())
+        )
         digests = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
         found.append([starts + at, ends - starts, anchors[starts].view(np.int64), digests])
     return np.hstack(found)
 
 
-def _cut_into_segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Replace the column ``data`` by a row for each of its segments."""
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["data"]):
-                contents = batch["data"][part].to_pylist()
-                found = [_segments(data, min_bytes, anchor_bytes) for data in contents]
-                owners = np.repeat(np.arange(part.start, part.stop), [f.shape[1] for f in found])
-                rows = batch.drop_columns("data").take(owners)
-                for (name, kind), values in zip(_SEGMENT_FIELDS.items(), np.hstack(found)):
-                    typed = pa.array(values, pa.int64() if kind == "long" else pa.int32())
-                    rows = rows.append_column(name, typed)
-                yield rows
-
-    blanks = {name: F.lit(None).cast(kind) for name, kind in _SEGMENT_FIELDS.items()}
-    return texts.mapInArrow(cut, texts.drop("data").withColumns(blanks).schema)
+def _segment_lists(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> pa.StructArray:
+    found = [_segments(data, min_bytes, anchor_bytes) for data in texts.to_pylist()]
+    offsets = np.cumsum([0, *(own.shape[1] for own in found)])
+    start, windows, anchor, digest = np.hstack(found)
+    columns = start.astype(np.int32), windows.astype(np.int32), anchor, digest
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in columns)
+    return records(**dict(zip(_SEGMENT_FIELDS, lists)))
 
 
 def repeated_windows(
@@ -127,7 +119,7 @@ def repeated_windows(
 def _search_shards(
     contents: DataFrame, shards: int, min_bytes: int, memory_bytes: int
 ) -> DataFrame:
-    """For distinct segments with their ``data``, each ``run`` of repeated windows and its offset."""
+    """For distinct segments with their ``data``, each ``run`` of repeated windows."""
     folder = shared_folder(contents.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +141,15 @@ def _search_shards(
 
 def _candidates(texts: DataFrame, min_bytes: int, anchor_bytes: int, staging: Staging) -> DataFrame:
     """The segments whose anchor occurs more than once."""
-    with Staging(texts.sparkSession) as passing:
-        segments = passing.keep(_cut_into_segments(texts, min_bytes, anchor_bytes))
-        shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-        return staging.keep(lookup(segments, passing.keep(shared), ["anchor"], "left_semi"))
+    cut = text_function(
+        partial(_segment_lists, min_bytes=min_bytes, anchor_bytes=anchor_bytes),
+        ", ".join(f"{name} array<{kind}>" for name, kind in _SEGMENT_FIELDS.items()),
+    )
+    lists = checkpointed(with_fields(texts, cut("data")).drop("data"))
+    anchors = lists.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
+    shared = staging.keep(anchors.where("count > 1").select("anchor"))
+    segments = lists.select("key", F.inline(F.arrays_zip(*_SEGMENT_FIELDS)))
+    return staging.keep(lookup(segments, shared, ["anchor"], "left_semi"))
 
 
 def _repeated_runs(
@@ -212,13 +209,9 @@ def _without_runs(texts: pa.Array, runs: pa.Array, min_bytes: int) -> pa.StructA
                 edges += [start, end]
         all_spans.append(list(zip(edges[1::2], edges[2::2])))
         all_kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], [*edges[1::2], None])))
-    kept = pa.array(all_kept, pa.binary())
-    n_bytes = pc.binary_length(texts).cast(pa.int64())
+    span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     return records(
-        n_bytes=n_bytes,
-        n_removed=pc.subtract(n_bytes, pc.binary_length(kept)),
-        removed=pa.array(all_spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
-        kept=kept,
+        removed=pa.array(all_spans, pa.list_(span)), kept=pa.array(all_kept, pa.binary())
     )
 
 
@@ -228,7 +221,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text: str = "text",
     min_bytes: int = MIN_BYTES,
-    shard_bytes: int = 2**21,
+    shard_bytes: int = 2**20,
     memory_bytes: int = 2**25,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts somewhere else.
@@ -239,7 +232,8 @@ def remove_repeats(
     and repeated rows are copies of each other like any others. Ids may be null or reused.
 
     Shards hold about ``shard_bytes`` of text. Each queue or array of the sort may take
-    ``memory_bytes``, and continues in ``spark.checkpoint.dir`` beyond that. Neither changes results.
+    ``memory_bytes``, and continues in ``spark.checkpoint.dir`` beyond that. Neither changes
+    results.
     """
     spark, key, name = docs.sparkSession, document_key(id_column, text), unused_name(docs, "_runs")
     texts = docs.select(key.alias("key"), utf8_bytes(text).alias("data"))
@@ -250,9 +244,19 @@ def remove_repeats(
         by_document = checkpointed(runs.groupBy("key").agg(gathered))
     cut = text_function(
         partial(_without_runs, min_bytes=min_bytes),
-        "n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept binary",
+        "removed array<struct<start: int, end: int>>, kept binary",
     )
-    return with_fields(attach(docs, key, by_document), cut(utf8_bytes(text), name)).drop(name)
+    # Texts without repeats stay in the JVM.
+    data, has_repeats = utf8_bytes(text), F.isnotnull(name)
+    outcome = cut(F.when(has_repeats, data).otherwise(b""), name)
+    kept = F.when(has_repeats, outcome["kept"]).otherwise(data)
+    results = {
+        "n_bytes": F.octet_length(data).cast("long"),
+        "n_removed": (F.octet_length(data) - F.octet_length(kept)).cast("long"),
+        "removed": outcome["removed"],
+        "kept": kept,
+    }
+    return attach(docs, key, by_document).withColumns(results).drop(name)
 
 
 def kept_text(kept: Column | str = "kept") -> Column:
