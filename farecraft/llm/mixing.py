@@ -6,6 +6,7 @@ sizes add up to what is left.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from farecraft.session import checkpointed
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 _QUALITY_RANGE = (1e-9, 1e9)
-_BANDS_PER_E_FOLD = 4096
+_BANDS_PER_E_FOLD = (16, 4096)
 _PLAIN_WORD = rf"(?<!{NON_SPACE})\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}'-]*+[.,;:!?]?(?!{NON_SPACE})"
 
 
@@ -66,36 +67,38 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
         level, full_before = (share * size - given) / open_weight, count
 
 
-def _crossing(steps: DataFrame, order: str) -> DataFrame:
-    """Each source's step at which the sizes, summed in ``order``, pass what is ``left`` to take."""
-    before = F.coalesce(F.sum("size").over(preceding(["key"], order)), F.lit(0))
-    return steps.withColumn("left", F.col("left") - before).where("0 <= left and left < size")
+def _cuts(draws: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the draw at which its documents' sizes, summed in order, pass what is ``left``.
 
+    The prefix sums are taken over wide bands of draws, then over narrow ones within the band where
+    the budget runs out. Only the last, at most a ten-thousandth of a source, is sorted in full.
+    """
+    before = F.coalesce(F.sum("size").over(preceding(["key"], "step")), F.lit(0))
+    bands = [F.floor(F.log("draw") * per_e_fold) for per_e_fold in _BANDS_PER_E_FOLD]
+    crossing = budgets.withColumn("step", F.lit(0))
+    for outer, step in pairwise([F.lit(0), *bands, F.col("draw")]):
+        chosen = broadcast_if_small(crossing.select(F.struct("key", "step").alias("key"), "left"))
+        crossing = (
+            attach(draws, F.struct("key", outer.alias("step")), chosen, "inner")
+            .groupBy("key", "left", step.alias("step"))
+            .agg(F.sum("size").alias("size"))
+            .withColumn("left", F.col("left") - before)
+            .where("0 <= left and left < size")
+        )
+    takes_cut = F.expr("2 * left > size").alias("takes_cut")
+    return crossing.select("key", F.col("step").alias("cut"), takes_cut)
 
-def _plan(draws: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Per source: its target, complete epochs, and the draw at which the last epoch is cut.
 
-    Sizes are summed over narrow bands of draws first. Only the band in which the budget runs out,
-    at most a ten-thousandth of a source, is put in order document by document.
-    """
-    usable = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    weighted = weights.groupBy(_source_key("source").alias("key")).agg(F.max(usable).alias("weight"))
+def _plan(draws: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Per source: its target, its complete epochs, and the draw at which the last epoch is cut."""
+    weight = F.max(F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)))
+    weighted = weights.groupBy(_source_key("source").alias("key")).agg(weight.alias("weight"))
     sizes = draws.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = checkpointed(sizes.join(weighted, "key", "left").fillna(0.0, "weight"))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = _with_targets(sources, share, max_epochs).withColumn("epochs", epochs)
     left = F.col("target") - F.col("epochs") * F.col("source_size")
-
-    banded = draws.withColumn("band", F.floor(F.log("draw") * _BANDS_PER_E_FOLD))
-    bands = banded.groupBy("key", "band").agg(F.sum("size").alias("size"))
-    last_bands = _crossing(bands.join(sources.select("key", left.alias("left")), "key"), "band")
-    band = F.struct("key", "band")
-    within = attach(banded, band, last_bands.select(band.alias("key"), "left"), "inner")
-    steps = within.groupBy("key", "left", "draw").agg(F.sum("size").alias("size"))
-    cuts = _crossing(steps, "draw").select(
-        "key", F.col("draw").alias("cut"), F.expr("2 * left > size").alias("takes_cut")
-    )
-    return sources.join(cuts, "key", "left")
+    return sources.join(_cuts(draws, sources.select("key", left.alias("left"))), "key", "left")
 
 
 def plan_mix(

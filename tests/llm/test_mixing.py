@@ -19,9 +19,13 @@ def check_mix(mixed: list[dict]) -> None:
     sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
     for source, target in brute_force.targets(sizes).items():
         rows, epochs = by_source[source], int(target / (sizes[source] or 1) + 1e-9)
-        assert all((r["source_size"], r["target"]) == (sizes[source], pytest.approx(target)) for r in rows)
+        assert all(
+            (r["source_size"], r["target"]) == (sizes[source], pytest.approx(target)) for r in rows
+        )
         assert {row["copies"] for row in rows if row["size"]} <= {epochs, min(epochs + 1, 3)}
-        assert abs(sum(row["taken"] for row in rows) - target) <= max(row["size"] for row in rows) / 2
+        assert abs(sum(row["taken"] for row in rows) - target) <= max(
+            row["size"] for row in rows
+        ) / 2
 
 
 def test_the_stored_sources_come_near_their_targets(spark, small):
@@ -34,20 +38,28 @@ def test_the_stored_sources_come_near_their_targets(spark, small):
 def test_small_sources_stop_at_three_epochs_and_bands_change_nothing(spark, tmp_path, monkeypatch):
     counts = {"hot": 400, "B": 3, "a": 45, "é": 60, "": 20, None: 30}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [{"doc_id": n, "text": corpus.prose(n, n % 40), "source": s} for n, s in enumerate(sources)]
+    rows = [
+        {"doc_id": n, "text": corpus.prose(n, n % 40), "source": s} for n, s in enumerate(sources)
+    ]
     pq.write_table(corpus.as_table([*rows, {"source": "void"}]), tmp_path / "documents.parquet")
     mixed = queries.source_mix(spark, str(tmp_path)).toArrow()
     check_mix(mixed.to_pylist())
     assert set(mixed["copies"].to_pylist()) == {0, 1, 2, 3}
-    monkeypatch.setattr(mixing, "_BANDS_PER_E_FOLD", 0)
+    monkeypatch.setattr(mixing, "_BANDS_PER_E_FOLD", ())
     assert_same_rows(queries.source_mix(spark, str(tmp_path)), mixed)
 
 
 def test_the_chance_of_being_left_out_falls_exponentially_with_quality(spark):
-    docs = spark.range(12_000).select("id", F.lit("web").alias("source"), (F.col("id") % 3).alias("q"))
+    docs = spark.range(12_000).select(
+        "id", F.lit("web").alias("source"), (F.col("id") % 3).alias("q")
+    )
     quality = F.when(F.col("q") > 0, F.col("q") ** 2).when(F.col("id") % 2 == 0, float("nan"))
     options = {"size": F.lit(1), "quality": quality, "identity": F.col("id"), "share": 0.3}
-    taken = dict(mixing.mix_sources(docs, mixing.cyclic_weights(docs), **options).groupBy("q").count().collect())
+    taken = dict(
+        mixing.mix_sources(
+            docs, mixing.cyclic_weights(docs), **options
+        ).groupBy("q").count().collect()
+    )
     assert sum(taken.values()) == 3600 and 0 not in taken
     assert np.log(1 - taken[2] / 4000) / np.log(1 - taken[1] / 4000) == pytest.approx(4, rel=0.15)
 
@@ -55,7 +67,9 @@ def test_the_chance_of_being_left_out_falls_exponentially_with_quality(spark):
 def test_odd_rows_are_repeated_unchanged_and_unweighted_sources_give_nothing(spark):
     rows = corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
-    weights = spark.createDataFrame([(None, 1.0), ("books", 1.0), ("", -1.0)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [(None, 1.0), ("books", 1.0), ("", -1.0)], "source string, weight double"
+    )
     options = {"size": F.length("text"), "quality": F.col("n_chars"), "identity": F.col("doc_id")}
     mixed = corpus.listed(mixing.mix_sources(docs, weights, **options))
     assert list(mixed[0]) == docs.columns and corpus.keeps_clashing_columns(mixed)
