@@ -30,7 +30,7 @@ from farecraft.llm.induced_sort import POSITION, SHARED, sorted_suffixes
 from farecraft.llm.spill import Scratch
 from farecraft.llm.text_batches import records, text_function, utf8_bytes
 from farecraft.operators.skew import lookup
-from farecraft.session import Staging, checkpointed, freeing_shuffles, shared_folder
+from farecraft.session import Staging, checkpointed, freeing_shuffles
 
 MIN_BYTES = 200
 
@@ -117,10 +117,9 @@ def repeated_windows(
 
 
 def _search_shards(
-    contents: DataFrame, shards: int, min_bytes: int, memory_bytes: int
+    contents: DataFrame, shards: int, min_bytes: int, memory_bytes: int, folder: str
 ) -> DataFrame:
     """For distinct segments with their ``data``, each ``run`` of repeated windows."""
-    folder = shared_folder(contents.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = []
@@ -186,7 +185,8 @@ def _repeated_runs(
     contents = staging.keep(contents.distinct())
     totals = dict(contents.groupBy("hot").agg(F.sum(F.octet_length("data"))).collect())
     shards = math.ceil(totals.get(False, 1) / shard_bytes)
-    runs = _search_shards(contents.where("not hot"), shards, min_bytes, memory_bytes)
+    sharded, spills = contents.where("not hot"), staging.new_folder()
+    runs = _search_shards(sharded, shards, min_bytes, memory_bytes, spills)
     runs = runs.union(distinct.where("copies > 1").select(*_CONTENT, F.lit(0), "windows"))
     if totals.get(True):
         crowd = contents.where("hot").select(F.struct(*_CONTENT).alias("key"), "data")
