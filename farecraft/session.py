@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -35,15 +37,16 @@ def build_session(name: str = "farecraft", settings: dict[str, str] | None = Non
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session falls back to a temporary folder: on a cluster, files on one machine's
-    disk would be invisible to the others and lost with it.
+    Only a local session falls back to a temporary folder, which lasts as long as the process. On a
+    cluster, files on one machine's disk would be invisible to the others and lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="farecraft-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -39,16 +39,15 @@ def update_model(
         pairs = Pairs.encode(model, preferences, arrived.join(unseen, "record_id", "left_semi"))
         if pairs.count == 0:
             return
-        if versions.is_new():
-            version, trainer = 1, start_training(model, pairs)
-        else:
+        version, resumed = 1, ()
+        if not versions.is_new():
             last = versions.read_commit().first()
-            version = last.version + 1
-            trainer = start_training(model, pairs, states.read_commit(last.label), last.steps)
-        losses = [trainer.step() for _ in range(steps_per_batch)]
-        summary = (version, trainer.steps, pairs.count, losses[0], trainer.loss(), label)
-        states.append(trainer.state(), label)
-        persist_model(warehouse, trainer.weights(), label)
+            version, resumed = last.version + 1, (states.read_commit(last.label), last.steps)
+        with start_training(model, pairs, *resumed) as trainer:
+            losses = [trainer.step() for _ in range(steps_per_batch)]
+            summary = (version, trainer.steps, pairs.count, losses[0], trainer.loss(), label)
+            states.append(trainer.state(), label)
+            persist_model(warehouse, trainer.weights(), label)
         versions.append(literal_rows(warehouse.spark, schemas.MODEL_VERSIONS, [summary]), label)
 
     return for_each_batch(records, warehouse.checkpoint(schemas.MODEL_VERSIONS), learn)
