@@ -48,7 +48,7 @@ def line_checksum(text: str) -> Column:
     return F.xxhash64(text).cast("decimal(20,0)")
 
 
-def survey_lines(rows: DataFrame) -> Lines:
+def describe_lines(rows: DataFrame) -> Lines:
     """Find the files' headers, sizes and checksums in lines that are already numbered."""
     header = F.when(F.col("line_no") == 1, F.col("line_text"))
     files = rows.groupBy("file_name").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecraft import schemas
-from farecraft.operators.ingest import Lines, line_checksum, parse_offers, survey_lines
+from farecraft.operators.ingest import Lines, line_checksum, parse_offers, describe_lines
 from farecraft.operators.skew import broadcast_if_small, lookup
 from farecraft.sources import files
 from farecraft.sources.catalog import Warehouse, has_table, read_table
@@ -99,7 +99,7 @@ def scan_itineraries(spark: SparkSession, path: str) -> DataFrame:
 def read_delivery(spark: SparkSession, source: str) -> Lines:
     """The lines of a delivery: the folder's ``itinerary_lines`` table, or else its CSV files."""
     if has_table(spark, source, schemas.ITINERARY_LINES):
-        return survey_lines(read_table(spark, source, schemas.ITINERARY_LINES))
+        return describe_lines(read_table(spark, source, schemas.ITINERARY_LINES))
     return scan_lines(spark, source)
 
 

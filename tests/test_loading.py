@@ -245,6 +245,6 @@ def test_a_stop_falls_between_the_rows_of_a_short_file(spark, tmp_path, output):
 def test_files_and_their_stored_lines_are_recognised_as_one_delivery(spark, tmp_path):
     (tmp_path / "a.csv").write_text("totalFare\n1\n1\n")
     rows = [("a.csv", 1, "totalFare"), ("a.csv", 2, "1"), ("a.csv", 3, "1")]
-    as_table = ingest.survey_lines(literal_rows(spark, schemas.ITINERARY_LINES, rows))
+    as_table = ingest.describe_lines(literal_rows(spark, schemas.ITINERARY_LINES, rows))
     summary = ingest.summarise_delivery(csv_files.scan_lines(spark, str(tmp_path)))
     assert summary == ingest.summarise_delivery(as_table) and summary[:2] == (3, 1)
