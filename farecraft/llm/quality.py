@@ -244,7 +244,7 @@ def _strain(
     return distances, np.nan_to_num(distances / np.sqrt(limit**2 + allowance * by_chance))
 
 
-def _judge(
+def _assess(
     batch: pa.Array,
     references: Sequence[LanguageReference],
     rules: QualityRules,
@@ -283,8 +283,8 @@ def _judge(
 
 
 def _verdict(text: str, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    judge = partial(_judge, references=references, rules=rules, classes=character_classes())
-    return text_function(judge, _VERDICT)(readable(text))
+    assess = partial(_assess, references=references, rules=rules, classes=character_classes())
+    return text_function(assess, _VERDICT)(readable(text))
 
 
 def assess_quality(
