@@ -19,7 +19,8 @@ _URL = (
     r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/\\?#]*@)?"
     r"(\[[0-9A-Fa-f:.]+\]|[^\s/\\?#:@\[\]]+)(?::[0-9]*)?([/\\][^?#]*|(?=[?#]|\s*$))"
 )
-_BAND_MICROSECONDS = 600 * 10**6
+# A day, an hour, a minute, a second, a millisecond and a microsecond, in microseconds.
+_TIME_UNITS = (86_400 * 10**6, 3_600 * 10**6, 60 * 10**6, 10**6, 10**3, 1)
 
 
 def _labels(url: Column | str) -> Column:
@@ -38,8 +39,13 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _band(time: str) -> Column:
-    return F.floor(F.unix_micros(time) / _BAND_MICROSECONDS)
+def _rounded_down(time: str, unit: int = _TIME_UNITS[0]) -> Column:
+    return F.unix_micros(time) - F.pmod(F.unix_micros(time), unit)
+
+
+def _coarsest_unit(time: str) -> Column:
+    fitting = (F.when(F.unix_micros(time) % unit == 0, unit) for unit in _TIME_UNITS)
+    return F.greatest(*fitting)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -48,8 +54,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Entries have a ``list_name``, a ``pattern`` (a domain, optionally with a path), an ``action``
     among ``ACTIONS``, the time ``listed_at`` and optionally ``expires_at``. An entry holds from
     ``valid_from`` until just before ``valid_to``: its expiry or that list's next entry for the
-    pattern, whichever is first, or for ever (null). Entries without a host, a known action or a date
-    are ignored, a null list name is the empty name, and repeated entries count once.
+    pattern, whichever is first, or for ever (null). Entries without a host, a known action or a
+    date are ignored, a null list name is the empty name, and repeated entries count once.
     """
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
     dated = entries.select(
@@ -69,7 +75,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("valid_from"),
         keys=["list_name", "pattern"],
         order=[F.desc("valid_from")],
-        band=-_band("valid_from"),
+        band=-_rounded_down("valid_from"),
     )
     valid_to = F.least("next_change", "entry.expires_at").alias("valid_to")
     intervals = followed.select("list_name", "pattern", "entry.action", "valid_from", valid_to)
@@ -97,7 +103,7 @@ def _in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: give each (``list_name``, ``pattern``, ``at``) the ``entry`` then in force.
 
     Moments and interval starts are merged in time order, and each moment takes the latest start
-    before it. That order is cut into bands of ten minutes, so no task gets all of a pattern's rows.
+    before it. That order is cut into days, so no task gets all of a pattern's rows.
     """
     entry = F.struct("valid_from", "valid_to", "action").alias("start")
     starts = intervals.select("list_name", "pattern", F.col("valid_from").alias("at"), entry)
@@ -108,20 +114,30 @@ def _in_force(moments: DataFrame, intervals: DataFrame) -> DataFrame:
         F.col("start"),
         keys=["list_name", "pattern"],
         order=["at", F.isnull("start")],
-        band=_band("at"),
+        band=_rounded_down("at"),
     )
     running = F.isnull("entry.valid_to") | (F.col("at") < F.col("entry.valid_to"))
     return timeline.where(F.isnull("start") & F.isnotnull("entry") & running).drop("start")
 
 
 def _rulings(fetches: DataFrame, entries: DataFrame) -> DataFrame:
-    """The deciding entry of each fetch ``key`` (its ``url`` and time ``at``) that any entry covers."""
+    """The deciding entry of each fetch ``key`` (its ``url`` and time ``at``) that any entry covers.
+
+    Times are rounded down to the precision of the lists' own dates. That changes no verdict, and
+    lets all fetches from a busy site within one day, or second, be judged as one.
+    """
     intervals = checkpointed(validity_intervals(entries))
     depths = F.size(_labels("pattern")), F.regexp_count("pattern", F.lit("/"))
-    deepest = [depth or 0 for depth in intervals.agg(*map(F.max, depths)).first()]
-    listed = broadcast_if_small(intervals.select(F.col("pattern").alias("key"), "list_name").distinct())
-    probes = fetches.withColumn("pattern", F.explode(_covering_patterns(F.col("key.url"), *deepest)))
-    probes = checkpointed(attach(probes, F.col("pattern"), listed, "inner").select("*", "key.at"))
+    precision = F.min(F.least(_coarsest_unit("valid_from"), _coarsest_unit("valid_to")))
+    unit, *deepest = (value or 0 for value in intervals.agg(precision, *map(F.max, depths)).first())
+    listed = broadcast_if_small(
+        intervals.select(F.col("pattern").alias("key"), "list_name").distinct()
+    )
+    probes = fetches.withColumn(
+        "pattern", F.explode(_covering_patterns(F.col("key.url"), *deepest))
+    )
+    at = F.timestamp_micros(_rounded_down("key.at", unit or 1))
+    probes = checkpointed(attach(probes, F.col("pattern"), listed, "inner").withColumn("at", at))
     moment = ["list_name", "pattern", "at"]
     in_force = _in_force(probes.select(*moment).distinct(), intervals)
     in_force = in_force.select(F.struct(*moment).alias("key"), "entry")
@@ -151,13 +167,13 @@ def _fetches(captures: DataFrame, fetch: Column) -> DataFrame:
 def judge_captures(
     captures: DataFrame, entries: DataFrame, *, url: str = "url", fetched_at: str = "fetched_at"
 ) -> DataFrame:
-    """Add each capture's ``verdict``, and the deciding ``list_name``, ``pattern`` and ``listed_at``.
+    """Add a ``verdict``, and the deciding ``list_name``, ``pattern`` and ``listed_at``.
 
-    A pattern covers its subdomains and the paths below its own, by whole labels and segments. Of the
-    entries in force at the fetch (see ``validity_intervals``), the longest host decides, then the
-    longest path, then ``block`` over ``allow``, then the last list name. Without any, the verdict is
-    ``unlisted``; it is ``invalid_url`` if the URL is null or has no host, and otherwise ``undated``
-    if the fetch time is null. Repeated captures each keep their row.
+    A pattern covers its subdomains and the paths below its own, by whole labels and segments. Of
+    the entries in force at the fetch (see ``validity_intervals``), the longest host decides, then
+    the longest path, then ``block`` over ``allow``, then the last list name. Without any, the
+    verdict is ``unlisted``; it is ``invalid_url`` if the URL is null or has no host, and otherwise
+    ``undated`` if the fetch time is null. Repeated captures each keep their row.
     """
     fetch = _fetch(url, fetched_at)
     fallback = (
