@@ -104,7 +104,7 @@ class Staging:
         it instead, so that grouping by it needs no shuffle.
         """
         folder, name = self.new_folder(), f"staged_{uuid.uuid4().hex}"
-        with freeing_shuffles(self.spark):
+        with freeing_shuffles(rows.sparkSession):
             if not buckets:
                 rows.write.parquet(folder, partitionBy=by)
                 return self.spark.read.schema(rows.schema).parquet(folder)
