@@ -1,5 +1,7 @@
 """Training gives the losses and weights of a dense single-machine model, however it is spread."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -100,6 +102,16 @@ def test_a_block_exchanges_few_messages_however_many_blocks_there_are(spark, man
     assert len(messages) == 20 and max(count for _, count in messages) <= 2
 
 
+def test_a_sharded_step_shuffles_neither_examples_nor_moments(spark, awkward, monkeypatch, capsys):
+    model = TwoTowerModel(read_table(spark, awkward, MODEL_WEIGHTS), 1500)
+    with start_training(model, Pairs.encode(model, *frames(spark, awkward))) as trainer:
+        monkeypatch.setattr(trainer, "_keep", lambda shards: shards.explain("formatted"))
+        trainer.step()
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "weights" in shuffled and "gradient" in shuffled
+    assert "moment" not in shuffled and "flight_input" not in shuffled
+
+
 def test_fine_tuning_resumes_after_a_stop_with_the_same_losses(spark, tiny, output, monkeypatch):
     expected = DenseModel(read_rows(tiny, MODEL_WEIGHTS))
     one_hot = dense_pairs(expected, tiny)
