@@ -22,6 +22,7 @@ QUERY_EVERY = 50
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The folder's documents as they are."""
     return spark.read.parquet(f"{source}/documents.parquet")
 
 
