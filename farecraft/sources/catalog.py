@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, source: Source, layout: Layout) -> DataFrame
     earlier job's output folder, or a database.
     """
     if isinstance(source, Database):
-        return read_database_table(spark, source, layout)
+        named = replace(layout, name=source.tables.get(layout.name, layout.name))
+        return read_database_table(spark, source, named)
     if path := plain_path(spark, source, layout):
         return spark.read.schema(layout.ddl).parquet(path)
     return Warehouse(spark, source).table(layout).read()

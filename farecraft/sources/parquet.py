@@ -82,7 +82,9 @@ class ParquetTable:
         """Add all of ``rows`` or none. A ``label`` that was committed before adds nothing."""
         digest = [f"{self.layout.digest} AS digest"] * self.layout.distinct
         self._commit(rows.selectExpr(*self.layout.casts, *digest), label)
-        recent = self._live_commits()[-self.COMPACT_AFTER :] if self.layout.dated_by else []
+        if self.layout.key or not self.layout.dated_by:
+            return
+        recent = self._live_commits()[-self.COMPACT_AFTER :]
         if len(recent) == self.COMPACT_AFTER and len({c.number - c.first for c in recent}) == 1:
             merged = self._scan(recent).hint("rebalance", "month")
             self.append(merged, f"{_MERGED}-{recent[0].first}-to-{recent[-1].number}")

@@ -160,6 +160,15 @@ def test_rows_that_a_retried_task_inserted_twice_never_reach_the_table(
     assert_same_rows(table.read(), [(1, MAY, "x")])
 
 
+def test_a_table_named_in_the_settings_is_used_but_never_created(spark, output, database):
+    renamed = replace(database, tables={NOTES.name: "Jottings"})
+    with pytest.raises(LookupError, match="no table Jottings"):
+        Warehouse(spark, output, renamed).table(NOTES)
+    jdbc.create_table(spark, database, replace(NOTES, name="Jottings"))
+    Warehouse(spark, output, renamed).store(NOTES, notes(spark, (1, MAY, "x")))
+    assert_same_rows(read_table(spark, renamed, NOTES), [(1, MAY, "x")])
+
+
 def test_connection_settings_stay_out_of_logs():
     # The password is made up for this test.
     assert "sesame" not in repr(jdbc.Database("jdbc:x://h?password=sesame", {"password": "sesame"}))
