@@ -4,14 +4,16 @@ A unit vector's offset from the centre of all is rotated at random and reduced t
 three scalars, those bits give an unbiased estimate of any inner product and a bound on its error.
 A vector is scored exactly only if its bound leaves it a chance of being among the nearest.
 
-Queries and index are cut into blocks by id, and each pair of blocks is one unit of work that passes
-on only its best few per query. A crowd of equal vectors therefore burdens all tasks alike.
+A task holds one block of queries while one slab of the index streams past it, tile by tile, and
+passes on only its best few per query. The better those get, the fewer bounds can reach them. Blocks
+and slabs are dealt by id, so a crowd of equal vectors burdens all tasks alike.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,17 @@ from pyspark.sql import functions as F
 
 from farecraft.functions.batches import to_lists, to_matrix
 from farecraft.llm.expressions import bind
-from farecraft.llm.frames import bounded_rows
+from farecraft.llm.frames import bounded_rows, constant_table
 from farecraft.session import checkpointed
 
 MAX_DIMENSIONALITIES = 1024
 
 _MIN_CODE_BITS = 128
-_BLOCK_BYTES = 2**23
-_CELLS_AT_ONCE = 2**20
+_BLOCK_BYTES = 2**26
+_BLOCKS_PER_SLAB = 4
+_TILE_ROWS = 2**10
+_CELLS_AT_ONCE = 2**18
+_ROUNDING = 1e-5
 _CODES = "code array<tinyint>, scale float, slack float, shift float"
 
 
@@ -133,59 +138,131 @@ def build_index(
     return BitIndex(encoded, centres, {length: count for length, count, _ in means}, seed)
 
 
-def _best(queries: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of each query's ``k`` highest scores, earlier places winning ties."""
-    order = np.lexsort((-scores, queries))
-    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+def _best(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of each group's ``k`` highest scores in order, smaller ids winning ties."""
+    order = np.lexsort((ids, -scores, groups))
+    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < k]
 
 
-def _search_block(
-    asked: pa.Table, held: pa.Table, centre: np.ndarray, seed: int, k: int, confidence: float
-) -> pa.Table:
-    held = held.sort_by("id")
-    ids, query_ids = held["id"].to_numpy(), asked["id"].to_numpy()
-    vectors, norms = _scaled(to_matrix(held["vector"]))
-    queries, query_norms = _scaled(to_matrix(asked["vector"]))
-    scale, slack, shift = (held[name].to_numpy() for name in ("scale", "slack", "shift"))
-    signs = np.unpackbits(to_matrix(held["code"]).view(np.uint8), axis=1) * np.float32(2) - 1
-    units = queries / query_norms[:, None]
-    rotated = ((units - centre) @ _rotation(len(centre), seed)).astype(np.float32)
-    reach = np.float32(confidence) * np.linalg.norm(rotated, axis=1)
+class _Tile:
+    """Some indexed vectors, unpacked for comparison.
 
-    def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        portions = 1 + len(rows) * len(centre) // _CELLS_AT_ONCE
-        pairs = zip(np.array_split(rows, portions), np.array_split(columns, portions))
-        products = np.concatenate([(queries[r] * vectors[c]).sum(axis=1) for r, c in pairs])
-        exact = products / (query_norms[rows] * norms[columns])
-        return np.where(query_ids[rows] == ids[columns], -np.inf, exact)
-
-    found, probes = [], min(4 * k + 1, len(ids))
-    parts = min(len(queries), 1 + len(queries) * len(ids) // _CELLS_AT_ONCE)
-    for part in np.array_split(np.arange(len(queries)), parts):
-        estimates = (rotated[part] @ signs.T) * scale + shift
-        # The true scores of the likeliest few set the bar that the others' bounds must reach.
-        likeliest = np.argpartition(estimates, -probes, axis=1)[:, -probes:]
-        probed = np.sort(
-            cosines(part.repeat(probes), likeliest.ravel()).reshape(-1, probes), axis=1
+    Equal vectors tie, so only the ``k + 1`` with the smallest ids can be among anyone's nearest.
+    """
+
+    def __init__(self, rows: pa.Table, k: int):
+        matrix = to_matrix(rows["vector"])
+        kinds = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)[1]
+        rows = rows.take(_best(kinds, np.zeros(len(rows)), rows["id"].to_numpy(), k + 1))
+        self.vectors, self.norms = _scaled(to_matrix(rows["vector"]))
+        bits = np.unpackbits(to_matrix(rows["code"]).view(np.uint8), axis=1)
+        self.signs = bits * np.float32(2) - 1
+        self.ids, self.scale, self.slack, self.shift = (
+            rows[name].to_numpy() for name in ("id", "scale", "slack", "shift")
         )
-        bar = probed[:, -min(k, probes)] - units[part] @ centre - 1e-5
-        hopeful = estimates + reach[part, None] * slack >= bar[:, None]
-        np.put_along_axis(hopeful, likeliest, True, axis=1)
-        rows, columns = np.nonzero(hopeful & (query_ids[part, None] != ids))
-        scores = cosines(part[rows], columns)
-        best = _best(rows, scores, k)
-        pairs = {"query_id": query_ids[part[rows[best]]], "vec_id": ids[columns[best]]}
-        found.append(pa.table({**pairs, "score": scores[best]}))
-    return pa.concat_tables(found)
-
-
-def _block_count(counts: Mapping[int, int], block_bytes: int) -> Column:
-    """Into how many blocks the vectors of a row's length are cut; null for other lengths."""
-    blocks = F.when(F.lit(False), 0)
-    for length, count in counts.items():
-        needed = math.ceil(count * (8 * length + 64) / block_bytes)
-        blocks = blocks.when(F.size("vector") == length, needed)
-    return blocks
+
+
+class _Search:
+    """A block of queries, each with the ``k`` best ``scores`` so far and the ids ``found``."""
+
+    def __init__(
+        self,
+        asked: pa.Table,
+        centres: Mapping[int, np.ndarray],
+        seed: int,
+        k: int,
+        confidence: float,
+    ):
+        self.k, self.ids = k, asked["id"].to_numpy()
+        self.vectors, self.norms = _scaled(to_matrix(asked["vector"]))
+        units, centre = self.vectors / self.norms[:, None], centres[self.vectors.shape[1]]
+        self.rotated = ((units - centre) @ _rotation(len(centre), seed)).astype(np.float32)
+        self.reach = np.float32(confidence) * np.linalg.norm(self.rotated, axis=1)
+        self.own_terms = units @ centre
+        self.scores = np.full((len(asked), k), -np.inf)
+        self.found = np.zeros((len(asked), k), np.int64)
+
+    def scan(self, rows: pa.Table) -> None:
+        """Rerank those of some indexed rows whose upper bound reaches a query's ``k``-th best."""
+        tile = _Tile(rows, self.k)
+        parts = min(len(self.ids), 1 + len(self.ids) * len(tile.ids) // _CELLS_AT_ONCE)
+        for part in np.array_split(np.arange(len(self.ids)), parts):
+            estimates = (self.rotated[part] @ tile.signs.T) * tile.scale + tile.shift
+            unscored = self.ids[part, None] != tile.ids
+            if np.isneginf(self.scores[part, -1]).any():
+                # The true scores of the likeliest few set the first bar.
+                probes = min(4 * self.k + 1, len(tile.ids))
+                likeliest = estimates >= np.partition(estimates, -probes, axis=1)[:, [-probes]]
+                self._rerank(part, tile, unscored & likeliest)
+                unscored &= ~likeliest
+            bar = self.scores[part, -1] - self.own_terms[part] - _ROUNDING
+            bounds = estimates + self.reach[part, None] * tile.slack
+            self._rerank(part, tile, unscored & (bounds >= bar.astype(np.float32)[:, None]))
+
+    def results(self) -> pa.RecordBatch:
+        filled = np.isfinite(self.scores)
+        columns = self.ids[filled.nonzero()[0]], self.found[filled], self.scores[filled]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    def _rerank(self, part: np.ndarray, tile: _Tile, chosen: np.ndarray) -> None:
+        """Score the ``chosen`` pairs of some queries and a tile exactly, and keep the best."""
+        rows, columns = np.divmod(np.flatnonzero(chosen), len(tile.ids))
+        rows, portions = part[rows], 1 + len(rows) * tile.vectors.shape[1] // _CELLS_AT_ONCE
+        pairs = zip(np.array_split(rows, portions), np.array_split(columns, portions))
+        products = [(self.vectors[own] * tile.vectors[held]).sum(axis=1) for own, held in pairs]
+        cosines = np.concatenate(products) / (self.norms[rows] * tile.norms[columns])
+        good = cosines >= self.scores[rows, -1]
+        scores = np.append(self.scores[part], cosines[good])
+        ids = np.append(self.found[part], tile.ids[columns[good]])
+        best = _best(np.append(part.repeat(self.k), rows[good]), scores, ids, self.k)
+        best = best.reshape(len(part), self.k)
+        self.scores[part], self.found[part] = scores[best], ids[best]
+
+
+def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in tiles of one size, so that results do not depend on how Spark batches them."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        whole = len(rows) - len(rows) % _TILE_ROWS
+        yield from (rows.slice(at, _TILE_ROWS) for at in range(0, whole, _TILE_ROWS))
+        waiting = [rest for rest in rows.slice(whole).to_batches() if len(rest)]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _meet(
+    batches: Iterator[pa.RecordBatch], start: Callable[[pa.Table], _Search]
+) -> Iterator[pa.RecordBatch]:
+    """Search a task's rows: first come its queries, which have no code, and then its slab."""
+    asked, held = [], ()
+    for batch in batches:
+        asked.append(batch.slice(0, count := batch["code"].null_count))
+        if count < len(batch):
+            held = chain([batch.slice(count)], batches)
+            break
+    search = start(pa.Table.from_batches(asked)) if any(map(len, asked)) else None
+    for rows in _in_tiles(held):
+        if search:
+            search.scan(rows)
+    if search:
+        yield search.results()
+
+
+def _grids(asked: Mapping[int, int], held: Mapping[int, int], block_bytes: int) -> list[dict]:
+    """Per length of vector: how many ``blocks`` meet how many ``slabs``, and their ``first`` task.
+
+    Slabs grow with the root of the index, so that a small one is spread over several tasks and a
+    large one needs few copies of the queries.
+    """
+    grids, tasks = [], 0
+    for length in sorted(asked.keys() & held.keys()):
+        block_rows = max(1, block_bytes // (8 * length + 64))
+        slab_rows = min(32 * math.sqrt(held[length]), _BLOCKS_PER_SLAB * block_rows)
+        blocks, slabs = math.ceil(asked[length] / block_rows), math.ceil(held[length] / slab_rows)
+        grids.append({"length": length, "blocks": blocks, "slabs": slabs, "first": tasks})
+        tasks += blocks * slabs
+    return grids
 
 
 def nearest_neighbours(
@@ -202,34 +279,34 @@ def nearest_neighbours(
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query meets
     every indexed vector of its length but the one with its own id. Queries are cleaned as in
-    ``build_index``. Error bounds are ``confidence`` standard errors wide: more finds more.
+    ``build_index``. Error bounds are ``confidence`` standard errors wide: more finds more. A task
+    holds about ``block_bytes`` of queries, and the index is shuffled once for each such block.
     """
+    if k < 1:
+        raise ValueError("Ask for at least one neighbour.")
     asked = checkpointed(usable_vectors(queries, id_column, vector))
     lengths = asked.groupBy(F.size("vector")).count()
     asked_counts = dict(bounded_rows(lengths, MAX_DIMENSIONALITIES, "lengths of vector"))
-    blocks = {
-        "query_block": _block_count(asked_counts, block_bytes),
-        "index_block": _block_count(index.counts, block_bytes),
-    }
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        placed = {own: F.pmod(F.hash("id"), blocks[own]), "length": F.size("vector")}
-        partners = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
-        return rows.withColumns(placed).withColumn(other, partners).groupBy("length", *blocks)
-
-    centres = index.centres
-    search = partial(_search_block, seed=index.seed, k=k, confidence=confidence)
-    nothing = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-    def meet(own: pa.Table, held: pa.Table) -> pa.Table:
-        if not (len(own) and len(held)):
-            return nothing.empty_table()
-        return search(own, held, centres[held["length"][0].as_py()])
-
-    meetings = dealt(asked, *blocks).cogroup(dealt(index.rows, *reversed(blocks)))
+    grids = _grids(asked_counts, index.counts, block_bytes)
+    fields = "length int, blocks int, slabs int, first int"
+    layout = F.broadcast(constant_table(asked.sparkSession, grids, fields))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(layout, F.size("vector") == F.col("length"))
+            .withColumn(own, F.pmod(F.hash("id"), f"{own}s"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(F.expr("first + block * slabs + slab").alias("task"), *rows.columns)
+        )
+
+    start = partial(_Search, centres=index.centres, seed=index.seed, k=k, confidence=confidence)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        meetings.applyInArrow(meet, "query_id long, vec_id long, score double")
+        dealt(index.rows, "slab", "block")
+        .unionByName(dealt(asked, "block", "slab"), allowMissingColumns=True)
+        .repartitionById(sum(grid["blocks"] * grid["slabs"] for grid in grids) or 1, "task")
+        .sortWithinPartitions(F.when(F.isnotnull("code"), F.col("id")).asc_nulls_first(), "id")
+        .mapInArrow(partial(_meet, start=start), "query_id long, vec_id long, score double")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
