@@ -31,6 +31,7 @@ from farecraft.llm.spill import Scratch
 from farecraft.llm.text_batches import records, text_function, utf8_bytes
 from farecraft.operators.skew import lookup
 from farecraft.session import Staging, checkpointed, freeing_shuffles
+from farecraft.sources import files
 
 MIN_BYTES = 200
 
@@ -120,6 +121,9 @@ def _search_shards(
     contents: DataFrame, shards: int, min_bytes: int, memory_bytes: int, folder: str
 ) -> DataFrame:
     """For distinct segments with their ``data``, each ``run`` of repeated windows."""
+    # PyArrow would take a path without a scheme for one on the executor's own disk.
+    system, path = files.locate(contents.sparkSession, folder)
+    spills = system.makeQualified(path).toUri().toASCIIString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = []
@@ -129,7 +133,7 @@ def _search_shards(
                 names.append(np.stack([batch[name].to_numpy() for name in _CONTENT]))
                 yield batch["data"]
 
-        with Scratch(folder, memory_bytes) as scratch:
+        with Scratch(spills, memory_bytes) as scratch:
             owners, *places = np.hstack(list(repeated_windows(strings(), min_bytes, scratch)))
         columns = [*np.hstack(names)[:, owners], *np.array(places, np.int32)]
         yield pa.record_batch(columns, [*_CONTENT, "offset", "run"])

@@ -1,6 +1,7 @@
 """Suffixes are sorted and repeats removed exactly, with little memory or much."""
 
 import hashlib
+import os
 import random
 import tracemalloc
 
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from farecraft.llm import queries, repeats
 from farecraft.llm.induced_sort import sorted_suffixes
 from farecraft.llm.spill import Scratch, SpillingQueue, by_key
+from farecraft.session import Staging
 from tests.llm import brute_force, corpus
 from tests.support import assert_same_rows
 
@@ -109,3 +111,15 @@ def test_odd_rows_and_a_passage_that_overflows_a_shard_are_handled_exactly(
 
 def test_no_documents_give_no_rows(spark):
     assert repeats.remove_repeats(corpus.documents(spark, [])).count() == 0
+
+
+def test_spills_go_where_spark_finds_the_shared_folder(spark, tmp_path, monkeypatch):
+    relative = os.path.relpath(tmp_path / "shared folder")
+    monkeypatch.setattr(repeats, "Staging", lambda session: Staging(session, relative))
+    passage = corpus.prose(1, 60)
+    docs = corpus.documents(spark, [f"{n}{passage}{n}" for n in range(10)])
+    cleaned = repeats.remove_repeats(docs, memory_bytes=256)
+    assert sorted(row["kept"] for row in corpus.listed(cleaned)) == [
+        f"{n}{n}".encode() for n in range(10)
+    ]
+    assert not any((tmp_path / "shared folder").iterdir())
