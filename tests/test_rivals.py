@@ -122,3 +122,10 @@ def test_later_flights_are_ranked_by_models_that_they_did_not_shape(spark, tiny,
 @pytest.mark.parametrize("job", [training.train_with_rivals, training.held_out_ranking_quality])
 def test_no_rivals_give_no_rows(spark, empty, job):
     assert job(spark, empty).count() == 0
+
+
+def test_rivals_are_chosen_without_reading_columns_that_no_tower_uses(spark, awkward):
+    offered = rival_offers(read_table(spark, awkward, schemas.ITINERARIES))
+    scan = offered._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    read = scan.apply("ReadSchema")
+    assert "total_fare" in read and "airline" not in read and "airport_code" not in read
