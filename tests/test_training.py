@@ -1,12 +1,16 @@
 """Training gives the losses and weights of a dense single-machine model, however it is spread."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farecraft import schemas
 from farecraft.functions import vectors
+from farecraft.functions.batches import to_lists
+from farecraft.functions.parcels import Packing, opened
 from farecraft.operators import pairs as pairing
 from farecraft.operators import trainers
 from farecraft.operators.model import TwoTowerModel
@@ -216,3 +220,26 @@ def test_training_on_no_pairs_leaves_the_published_model_alone(spark, awkward, e
     persist_model(Warehouse(spark, output), published)
     assert training.train_two_tower(spark, empty, output).isEmpty()
     assert_same_rows(load_model(spark, output).weights, published)
+
+
+def test_a_task_streams_many_blocks_into_one_gradient_in_little_memory():
+    random = np.random.default_rng(3)
+    weights = random.normal(size=(400, 64))
+    users, flights = random.integers(0, 3, (10_000, 1)), random.integers(3, 400, (10_000, 1))
+    inputs = {"user_input": to_lists(users), "flight_input": to_lists(flights)}
+    blocks = (pa.record_batch(inputs | {"block": np.full(10_000, n)}) for n in range(20))
+    shared, packing = (np.arange(400, dtype=np.int32), weights), Packing(weights.dtype, 64, 400)
+    tracemalloc.start()
+    try:
+        (sent,) = packing.gradients(blocks, shared, [], vectors.summed_scores, 1 / 20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200_000 * packing.row_bytes / 3
+
+    lengths, expected = np.linalg.norm(weights, axis=1, keepdims=True), np.zeros_like(weights)
+    units = weights / lengths
+    for own, other in ((users[:, 0], flights[:, 0]), (flights[:, 0], users[:, 0])):
+        cosines = (units[own] * units[other]).sum(axis=1, keepdims=True)
+        np.add.at(expected, own, (units[other] - cosines * units[own]) / lengths[own])
+    assert np.allclose(np.frombuffer(opened(sent)[0]["gradient"]), expected.ravel(), atol=1e-12)
