@@ -17,6 +17,7 @@ from farecraft.session import checkpointed
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 _BYTES_PER_HASH = 64
+_BYTES_PER_BITMAP = 4096
 _BANDS_PER_E_FOLD = 256
 
 
@@ -59,6 +60,29 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[s
     return stored.join(wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
+def picked_in_place(stored: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a Parquet scan that ``pick`` keeps, by joins or otherwise.
+
+    Only the rows' positions go through the shuffles of ``pick``. The outcome is a bit per row, by
+    which later scans are filtered; if those bits pass a broadcast, the rows are stored instead.
+    """
+    number = F.col("_metadata.row_index") + 1
+    placed = stored.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.bitmap_bucket_number(number).alias("_bucket"),
+        F.bitmap_bit_position(number).alias("_bit"),
+    )
+    stretches = pick(placed).groupBy("_file", "_bucket")
+    bitmaps = checkpointed(stretches.agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_bit") / 8).cast("int") + 1, 1)), 16, 10)
+    is_picked = F.getbit(byte.cast("int"), (F.col("_bit") % 8).cast("int")) == 1
+    is_small = bitmaps.count() * _BYTES_PER_BITMAP <= MAX_BROADCAST_BYTES
+    marked = placed.join(F.broadcast(bitmaps) if is_small else bitmaps, ["_file", "_bucket"])
+    picked = marked.where(is_picked).select(*stored.columns)
+    return picked if is_small else checkpointed(picked)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute and measure a table, and mark it for broadcast if it is within the session's limit.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farecraft import schemas
 from farecraft.operators import dimensions, ingest, places
 from farecraft.operators.flight_info import dedup_flight_info, rejection_reason
+from farecraft.operators.skew import picked_in_place
 from farecraft.schemas import Layout
 from farecraft.session import Staging, checkpointed
 from farecraft.sources import csv_files
@@ -84,9 +85,12 @@ def _new_flights(
     flights = staging.keep(dedup_flight_info(offers).withColumn("reason", rejection_reason()))
     if target.is_new() and rejects.is_new():
         return flights, flights
-    accepted, rejected = flights.where("reason IS NULL"), flights.where("reason IS NOT NULL")
-    fresh = not_yet_stored(accepted, target).unionByName(not_yet_stored(rejected, rejects))
-    return flights, staging.keep(fresh)
+
+    def unstored(rows: DataFrame) -> DataFrame:
+        accepted, rejected = rows.where("reason IS NULL"), rows.where("reason IS NOT NULL")
+        return not_yet_stored(accepted, target).unionByName(not_yet_stored(rejected, rejects))
+
+    return flights, picked_in_place(flights, unstored)
 
 
 def _store_flights(
@@ -100,7 +104,8 @@ def _store_flights(
     rejected = fresh.where("reason IS NOT NULL")
     if rejects.is_new() or not rejected.isEmpty():
         rejects.append(rejected)
-    with closing(in_portions(fresh.where("reason IS NULL"), target, at_least=batches)) as portions:
+    accepted = fresh.where("reason IS NULL")
+    with closing(in_portions(accepted, target, at_least=batches, is_stored=True)) as portions:
         for portion in islice(portions, max_batches):
             target.append(portion)
             after_batch()

@@ -17,6 +17,8 @@ from farecraft.sources.parquet import KeyedTable, ParquetTable
 
 ROWS_PER_FILE_COMMIT = 500_000_000
 
+_MOST_REREADS = 8
+
 Source = str | Database
 Table = ParquetTable | JdbcTable
 
@@ -74,12 +76,17 @@ def not_yet_stored(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
 
 
 def in_portions(
-    rows: DataFrame, table: Table, together: Sequence[str] = (), at_least: int = 1
+    rows: DataFrame,
+    table: Table,
+    together: Sequence[str] = (),
+    at_least: int = 1,
+    is_stored: bool = False,
 ) -> Iterator[DataFrame]:
     """Cut a large load into portions of a size that the table can commit, to append one by one.
 
     Rows that agree in ``together`` share a portion. If several portions are asked for and the rows
-    allow it, the first is neither empty nor everything. No rows give no portions.
+    allow it, the first is neither empty nor everything. No rows give no portions. If the rows
+    come from storage (``is_stored``), a few portions are read from there without another copy.
     """
     is_served = isinstance(table, JdbcTable)
     most_rows = table.database.rows_per_commit if is_served else ROWS_PER_FILE_COMMIT
@@ -91,6 +98,9 @@ def in_portions(
     lot = F.xxhash64(*together or rows.columns).cast("double")
     low, high = rows.agg(F.min(lot), F.max(lot)).first()
     portion = F.least(F.floor((lot - low) / (high - low or 1) * portions), F.lit(portions - 1))
+    if is_stored and portions <= _MOST_REREADS:
+        yield from (rows.where(portion == number) for number in range(portions))
+        return
     with Staging(rows.sparkSession) as staging:
         cut = staging.keep(
             rows.withColumn("portion", portion).hint("rebalance", "portion"), "portion"

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 
 from farecraft import schemas
-from farecraft.operators import flight_info, ingest
+from farecraft.operators import flight_info, ingest, skew
 from farecraft.plans import database, database_sql, dimensions, fares, loading, offers, offers_sql
-from farecraft.session import shared_folder
+from farecraft.session import Staging, shared_folder
 from farecraft.sources import csv_files, files
 from farecraft.sources.catalog import Warehouse, literal_rows, read_table
 from tests.support import assert_same_rows, frame, read_rows, rows_of, run_sql, write_table
@@ -248,3 +248,26 @@ def test_files_and_their_stored_lines_are_recognised_as_one_delivery(spark, tmp_
     as_table = ingest.describe_lines(literal_rows(spark, schemas.ITINERARY_LINES, rows))
     summary = ingest.summarise_delivery(csv_files.scan_lines(spark, str(tmp_path)))
     assert summary == ingest.summarise_delivery(as_table) and summary[:2] == (3, 1)
+
+
+def test_a_resumed_load_stages_its_flights_once_in_each_run(spark, output, monkeypatch):
+    offer = {"starting_airport": "A", "destination_airport": "B", "flight_date": 19_800}
+    offered = frame(spark, schemas.ITINERARIES, [offer | {"total_fare": n} for n in range(-2, 30)])
+    warehouse, keep, copies = Warehouse(spark, output), Staging.keep, []
+    monkeypatch.setattr(Staging, "keep", lambda *given: copies.append(given) or keep(*given))
+    assert 0 < loading.load_with_rejects(warehouse, offered, 2, max_batches=1).loaded < 30
+    assert loading.load_with_rejects(warehouse, offered, 2) == (32, 30, 2)
+    assert len(copies) == 2
+    stored = warehouse.table(schemas.FLIGHT_INFO).read().select("total_fare")
+    assert_same_rows(stored, [(float(fare),) for fare in range(30)])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [2**27, 0], ids=["broadcast", "joined"])
+def test_rows_picked_by_position_are_exactly_those_kept(
+    spark, output, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    spark.range(0, 140_000, 1, 2).write.parquet(output)
+    picked = skew.picked_in_place(spark.read.parquet(output), lambda rows: rows.where("id % 7 < 3"))
+    assert picked.columns == ["id"]
+    assert sorted(picked.toArrow()["id"].to_pylist()) == [n for n in range(140_000) if n % 7 < 3]
